@@ -42,6 +42,12 @@ def null_to_nan(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(math.nan))
 
 
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    """The value held between two limits. Null stays null."""
+    value = as_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division towards zero, without a detour through doubles."""
     return F.call_function("div", dividend, F.lit(divisor))

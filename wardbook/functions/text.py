@@ -38,3 +38,8 @@ def is_blank(text: ColumnOrName) -> Column:
 def words(text: ColumnOrName) -> Column:
     """All runs of letters and all runs of digits, in ``comparable`` form; empty for null."""
     return F.regexp_extract_all(F.coalesce(comparable(text), F.lit("")), F.lit(r"[\p{L}\p{M}]+|\p{N}+"), 0)
+
+
+def fingerprint(text: ColumnOrName) -> Column:
+    """A hash of all of a text's ``words``, so that copies match in any case and spacing; null if it has none."""
+    return F.when(as_column(text).rlike(r"[\p{L}\p{N}]"), F.xxhash64(words(text)))

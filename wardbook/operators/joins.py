@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from wardbook.sources.scratch import checkpoint
 
-# A lookup table is broadcast while its rows times its columns stay below this: some 30 MB of numbers.
-BROADCAST_VALUES = 4_000_000
+# A lookup table is broadcast only if its measured size is below this.
+BROADCAST_BYTES = 48 * 2**20
 # Rows of one key that one task of a shuffle join is expected to take.
 ROWS_PER_SPLIT = 100_000
 # Only this many keys are split, the heaviest. Any other holds less than that fraction of the rows.
@@ -16,16 +17,17 @@ SPLIT_KEYS = 50_000
 
 
 class Lookup:
-    """A table of narrow rows, few per key, computed and counted once so that it can be joined many times."""
+    """A table with few rows per key, computed and measured once so that it can be joined many times."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = checkpoint(table)
         self.keys = list(keys)
-        self.size = self.table.count()
+        row_bytes = _bytes_of(F.struct("*"), table.schema)
+        self.size, self.bytes = self.table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table: by broadcast if it is small, else by a salted shuffle."""
-        if self.size * len(self.table.columns) <= BROADCAST_VALUES:
+        if self.bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how)
 
@@ -59,3 +61,15 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         *table.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt")
     )
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, ArrayType):
+        return 8 + F.zeroifnull(F.aggregate(value, F.lit(0), lambda total, item: total + _bytes_of(item, kind.elementType)))
+    if isinstance(kind, StructType):
+        variable = [f for f in kind if isinstance(f.dataType, StringType | BinaryType | ArrayType | StructType)]
+        return sum((_bytes_of(value[f.name], f.dataType) for f in variable), F.lit(8 * (1 + len(kind) - len(variable))))
+    return F.lit(8)

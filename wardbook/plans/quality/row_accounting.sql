@@ -2,9 +2,9 @@
 -- What becomes of each day's raw rows on their way into table house.
 WITH read AS (
     SELECT list_time, count(*) AS rows_read, count(*) FILTER (dropped) AS dropped_rows,
-        count(*) FILTER (NOT dropped AND isnan(rooms) AND category IN (1030, 1040)) AS rooms_filled,
+        count(*) FILTER (NOT dropped AND isnan(rooms + 0) AND category IN (1030, 1040)) AS rooms_filled,
         count(*) FILTER (NOT dropped AND ad_id IS NULL) AS rows_without_id
-    FROM (SELECT *, coalesce(isnan(latitude) OR isnan(longitude), false) AS dropped FROM raw_listings)
+    FROM (SELECT *, coalesce(isnan(latitude + 0) OR isnan(longitude + 0), false) AS dropped FROM raw_listings)
     GROUP BY list_time
 )
 SELECT read.*, rows_read - dropped_rows - coalesce(written, 0) AS repeated_rows, coalesce(written, 0) AS house_rows
