@@ -4,7 +4,7 @@ A file may start with a line such as ``-- with: pending_rows AS listings, cleane
 becomes a common table expression: the file or input table of that name, under the alias if one is given.
 
 DuckDB answers some tests on a bare column from Parquet statistics, which leave NaN out. That is why
-the statements say ``isnan(x + 0)`` and ask ``isfinite`` before testing a range.
+the statements look for NaN with ``list_contains`` and ask ``isfinite`` before testing a range.
 """
 
 from pathlib import Path

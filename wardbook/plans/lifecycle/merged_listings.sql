@@ -1,6 +1,6 @@
 -- Each ad's latest raw row, replaced by its latest placed sighting where that is news.
 WITH stored AS (
-    SELECT ad_id, list_time, area_v2, ward, category, if(isnan(price + 0), NULL, price) AS known_price
+    SELECT ad_id, list_time, area_v2, ward, category, if(list_contains([price], 'NaN'::DOUBLE), NULL, price) AS known_price
     FROM raw_listings
     WHERE ad_id IS NOT NULL
     QUALIFY row_number() OVER (
@@ -10,7 +10,7 @@ WITH stored AS (
     SELECT ad_id,
         CASE WHEN list_time BETWEEN -62135596800000 AND 253402300799999
             THEN DATE '1970-01-01' + CAST(floor(list_time / 86400000) AS INT) END AS list_time,
-        area_v2, ward, category, if(isnan(price + 0), NULL, price) AS known_price
+        area_v2, ward, category, if(list_contains([price], 'NaN'::DOUBLE), NULL, price) AS known_price
     FROM ad_sightings
     WHERE COLUMNS(['ad_id', 'area_v2', 'ward', 'category', 'list_time']) IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY fetched_at DESC, sighting_id DESC) = 1

@@ -7,7 +7,7 @@ WITH typed AS (
         TRY_CAST(parts['x'] AS DOUBLE) AS x,
         coalesce(abs(y) <= 90 AND abs(x) <= 180 AND (y <> 0 OR x <> 0), false) AS readable
     FROM raw_listings
-    WHERE isnan(latitude + 0) OR isnan(longitude + 0)
+    WHERE list_contains([latitude, longitude], 'NaN'::DOUBLE)
 ), centres AS (
     SELECT * FROM ward_centres
     QUALIFY row_number() OVER (PARTITION BY area_v2, ward ORDER BY centre_latitude, centre_longitude) = 1

@@ -9,5 +9,5 @@ FROM (
         ['number', 'unit']
     ) AS parts
     FROM raw_listings
-    WHERE price IS NULL OR isnan(price + 0)
+    WHERE price IS NULL OR list_contains([price], 'NaN'::DOUBLE)
 )

@@ -5,7 +5,7 @@ SELECT ad_id, region_v2, area_v2, ward, list_time, category,
         AS price_million_per_m2,
     coalesce(TRY_CAST(size::VARCHAR AS DECIMAL(38, 2))::DOUBLE, size) AS size,
     latitude, longitude,
-    CASE WHEN isnan(rooms + 0) AND category IN (1030, 1040) THEN 0 ELSE rooms END AS rooms,
+    CASE WHEN list_contains([rooms], 'NaN'::DOUBLE) AND category IN (1030, 1040) THEN 0 ELSE rooms END AS rooms,
     'portal' AS sources
 FROM listings
-WHERE NOT coalesce(isnan(latitude + 0), false) AND NOT coalesce(isnan(longitude + 0), false)
+WHERE NOT list_contains([latitude, longitude], 'NaN'::DOUBLE)
