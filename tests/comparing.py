@@ -1,6 +1,8 @@
 """Comparison of results, regardless of row order."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -32,7 +34,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     with duck(data_dir) as connection:
         expected = connection.sql(definition(name))
-        assert result.dtypes == [(column, SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == list(zip(expected.columns, [SPARK_TYPES[str(kind)] for kind in expected.types]))
         assert_rows(result, expected.fetchall())
 
 
@@ -44,6 +46,12 @@ def assert_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"extra {actual[len(expected) :][:3]}, missing {expected[len(actual) :][:3]}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _in_order(rows) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.samples import awkward_tables, write_tables
+from wardbook.operators import joins, skew
 from wardbook.session import build_session
 from wardbook.sources.folders import Folder
 
@@ -13,7 +14,8 @@ def spark():
     session = build_session(
         "wardbook-tests",
         {
-            "spark.master": "local[*]",
+            # Two tries per task, so that a test can lose one.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -46,7 +48,7 @@ def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["supplied", "awkward", "empty"])
+@pytest.fixture(scope="session", params=["supplied", "awkward", "empty"])
 def any_data(request) -> str:
     return request.getfixturevalue(f"{request.param}_data")
 
@@ -54,3 +56,11 @@ def any_data(request) -> str:
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def at_scale(monkeypatch) -> None:
+    """Makes small inputs take the ways of large ones: keys count as heavy, and no lookup table fits a broadcast."""
+    monkeypatch.setattr(skew, "SAMPLING_STEP", 1)
+    monkeypatch.setattr(skew, "LEAST_HEAVY_ROWS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)

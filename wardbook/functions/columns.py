@@ -1,5 +1,7 @@
 """Small helpers for building expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,8 @@ def evaluated_once(expression: Column) -> Column:
     alone, so a costly expression is computed once per row.
     """
     return F.explode(F.array(expression))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with a costly ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]

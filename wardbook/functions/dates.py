@@ -21,11 +21,16 @@ def epoch_ms_to_date(milliseconds: ColumnOrName, zone: str = "UTC") -> Column:
     if zone == "UTC":
         day = F.date_from_unix_date(F.floor(milliseconds / DAY_MS).cast("int"))
     else:
-        instant = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL '0.001' SECOND") * milliseconds
-        day = F.convert_timezone(F.lit("UTC"), F.lit(zone), instant).cast("date")
+        day = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time(F.timestamp_millis(milliseconds))).cast("date")
     return F.when(milliseconds.between(_FIRST_MS, _LAST_MS), day)
 
 
+def utc_time(instant: ColumnOrName) -> Column:
+    """A ``timestamp`` as the ``timestamp_ntz`` that a clock in UTC shows."""
+    since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+
+
 def month_of(day: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

@@ -1,11 +1,43 @@
-"""Strict reading of JSON whose values may have any type, by way of Spark's VARIANT."""
+"""Strict reading of JSON whose values may have any type.
+
+Spark's parsers accept some text that isn't JSON and ignore whatever follows the first value. The
+two ``parse`` functions put the text into a frame, so that a tail breaks the frame and is noticed.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from wardbook.functions.columns import ColumnOrName
+from wardbook.functions.columns import ColumnOrName, as_column, bind
+from wardbook.schemas import BOOLEAN, TEXT, layout
 
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
+
+def parse_any(text: ColumnOrName) -> Column:
+    """The VARIANT of a text that is exactly one JSON value, else null."""
+
+    def content(frame: Column) -> Column:
+        is_whole = member(frame, "closed", "boolean") & member(frame, "values[1]", "variant").isNull()
+        return F.when(is_whole, member(frame, "values[0]", "variant"))
+
+    return bind(F.try_parse_json(_framed(text)), content)
+
+
+def parse_object(text: ColumnOrName, shape: StructType) -> Column:
+    """The struct of a text that is exactly one JSON object whose members fit ``shape``, else null.
+
+    A string or VARIANT field takes a member of any type. This is several times as fast as
+    ``parse_any`` followed by a lookup for each field.
+    """
+
+    def content(frame: Column) -> Column:
+        is_whole = frame["closed"] & frame["fault"].isNull() & (F.size(frame["values"]) == 1)
+        return F.when(is_whole, frame["values"][0])
+
+    frame_shape = layout(values=ArrayType(shape), closed=BOOLEAN, fault=TEXT)
+    return bind(F.from_json(_framed(text), frame_shape, _STRICT), content)
 
 
 def member(document: ColumnOrName, key: str, as_type: str = "string") -> Column:
@@ -30,9 +62,9 @@ def json_type(value: ColumnOrName) -> Column:
     )
 
 
-def integer_member(document: ColumnOrName, key: str) -> Column:
-    """A member written as a bare integer that fits 64 bits; null for ``7.0``, ``"7"`` and all else."""
-    return F.when(F.schema_of_variant(member(document, key, "variant")) == "BIGINT", member(document, key, "bigint"))
+def bare_integer(value: ColumnOrName) -> Column:
+    """A VARIANT written as an integer that fits 64 bits; null for ``7.0``, ``"7"`` and all else."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", as_column(value).try_cast("long"))
 
 
 def is_number(text: Column) -> Column:
@@ -47,6 +79,10 @@ def to_double(text: Column) -> Column:
 
 def to_long(text: Column) -> Column:
     """The number in a member's text without its fraction; null if there is none or it exceeds 64 bits."""
-    digits_before_point = F.regexp_replace(text, r"\.[0-9]+\z", "").try_cast("long")
-    with_exponent = text.try_cast("decimal(38,18)").try_cast("long")
-    return F.when(is_number(text), F.coalesce(text.try_cast("long"), digits_before_point, with_exponent))
+    has_exponent = text.contains("e") | text.contains("E")
+    whole = F.when(has_exponent, text.try_cast("decimal(38,18)").try_cast("long"))
+    return F.when(is_number(text), whole.otherwise(F.substring_index(text, ".", 1).try_cast("long")))
+
+
+def _framed(text: ColumnOrName) -> Column:
+    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))

@@ -12,6 +12,8 @@ BILLION = 1e9
 
 # A double holds every decimal number of this many digits exactly enough to give it back.
 _EXACT_DIGITS = 15
+# Such a number is summed as two parts of this many bits, so that 2**38 of them can't overflow a long.
+_PART_BITS = 25
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -53,6 +55,18 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def round_decimal(value: ColumnOrName, places: int) -> Column:
+    """``F.round``: halves of the decimal number go away from zero, and null, NaN and the infinities stay.
+
+    Spark formats every double as text to round it. Only a value near a tie needs that.
+    """
+    value = as_column(value)
+    scaled = value * 10**places
+    is_clear = (F.abs(scaled) < 1e12) & (F.abs(scaled - F.rint(scaled)) < 0.499)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, F.rint(scaled) / 10**places + 0.0).otherwise(F.round(value, places))
+
+
 def rounded_mean(value: ColumnOrName, value_places: int, mean_places: int, copies: str | None = None) -> Column:
     """Aggregate: the exact mean of numbers with ``value_places`` decimals, rounded half away from zero.
 
@@ -69,12 +83,14 @@ def rounded_mean(value: ColumnOrName, value_places: int, mean_places: int, copie
     def total(amount: Column) -> Column:
         return F.sum(amount * F.col(copies) if copies else amount)
 
-    units = total(F.when(countable, F.rint(value * scale).cast("long").cast("decimal(18,0)")))
+    own_units = F.when(countable, F.rint(value * scale).cast("long"))
+    high, low = total(F.shiftright(own_units, _PART_BITS)), total(own_units.bitwiseAND(2**_PART_BITS - 1))
+    units = high.cast("decimal(19,0)") * 2**_PART_BITS + low
     others = total(F.when(~countable, value))
     count = total(F.when(value.isNotNull(), 1))
 
     divisor = count * 10 ** (value_places - mean_places)
-    magnitude = whole_quotient(F.abs(units) * 2 + divisor, divisor * 2)
-    exact = F.when(units < 0, -magnitude).otherwise(magnitude) / 10**mean_places
-    inexact = F.round((others + F.coalesce(units.cast("double"), F.lit(0.0)) / scale) / count, mean_places)
+    half_away = F.when(units < 0, -divisor).otherwise(divisor)
+    exact = whole_quotient(units * 2 + half_away, divisor * 2) / 10**mean_places
+    inexact = F.round((others + F.zeroifnull(units.cast("double")) / scale) / count, mean_places)
     return F.when(others.isNull(), exact).otherwise(inexact)

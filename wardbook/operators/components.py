@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.joins import Lookup
-from wardbook.sources.scratch import checkpoint
+from wardbook.sources.scratch import written
 
 
 def label_components(nodes: DataFrame, node: str, links: DataFrame, label: str) -> DataFrame:
@@ -33,7 +33,7 @@ def label_components(nodes: DataFrame, node: str, links: DataFrame, label: str)
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-    return checkpoint(ordered.where(F.col("one") != F.col("other")).distinct())
+    return written(ordered.where(F.col("one") != F.col("other")).distinct())
 
 
 def _merge_neighbours(links: DataFrame, by_number: bool) -> Lookup:

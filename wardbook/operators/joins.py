@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from wardbook.operators.skew import tasks_per_key
 from wardbook.sources.scratch import checkpoint
 
 # A lookup table is broadcast only if its measured size is below this.
-BROADCAST_BYTES = 48 * 2**20
-# Rows of one key that one task of a shuffle join is expected to take.
-ROWS_PER_SPLIT = 100_000
-# Only this many keys are split, the heaviest. Any other holds less than that fraction of the rows.
-SPLIT_KEYS = 50_000
+BROADCAST_BYTES = 32 * 2**20
 
 
 class Lookup:
@@ -45,21 +42,13 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     and should be merged first. ``rows`` is read twice.
     """
     keys = list(keys)
-    splits = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SPLIT).alias("_splits"))
-    heavy = checkpoint(splits.where(F.col("_splits") > 1).orderBy(F.desc("_splits")).limit(SPLIT_KEYS))
-    if heavy.isEmpty():
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise ValueError(f"the keys {keys} must have the same types on both sides")
+    tasks = tasks_per_key(rows, keys)
+    if tasks is None:
         return rows.join(table, keys, how)
-
-    # Structs compare null as equal, so a heavy null key is spread too.
-    heavy = F.broadcast(heavy.select(F.struct(*keys).alias("_heavy"), "_splits"))
-    is_heavy = F.struct(*keys) == F.col("_heavy")
-    ways = F.coalesce("_splits", F.lit(1))
-    spread = rows.join(heavy, is_heavy, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), ways).alias("_salt")
-    )
-    copied = table.join(heavy, is_heavy, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt")
-    )
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), tasks).cast("int"))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -68,8 +57,10 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType | BinaryType):
         return 8 + F.zeroifnull(F.octet_length(value))
     if isinstance(kind, ArrayType):
-        return 8 + F.zeroifnull(F.aggregate(value, F.lit(0), lambda total, item: total + _bytes_of(item, kind.elementType)))
+        items = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes_of(item, kind.elementType))
+        return 8 + F.zeroifnull(items)
     if isinstance(kind, StructType):
         variable = [f for f in kind if isinstance(f.dataType, StringType | BinaryType | ArrayType | StructType)]
-        return sum((_bytes_of(value[f.name], f.dataType) for f in variable), F.lit(8 * (1 + len(kind) - len(variable))))
+        fixed = F.lit(8 * (1 + len(kind) - len(variable)))
+        return sum((_bytes_of(value[field.name], field.dataType) for field in variable), fixed)
     return F.lit(8)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.geo import EARTH_RADIUS_M, whole_metres, z_order
 from wardbook.operators.joins import join_lookup, salted_join
-from wardbook.operators.ordering import OrderedGroups, first_per_group
-from wardbook.sources.scratch import checkpoint
+from wardbook.operators.ordering import SlicedGroups, first_per_group
+from wardbook.sources.scratch import checkpoint, written
 
 # How many members a cube answers with at a time. In cubes of two metres or less nearly all
 # distances tie and the ids decide, so a few are enough.
@@ -44,8 +44,9 @@ def nearest_neighbours(points: DataFrame, k: int, max_distance_m: int) -> DataFr
     ``points`` has a unique bigint ``id``, a ``group``, a valid ``latitude`` and ``longitude``, and
     any ``value``. The result has ``id``, ``rank``, ``other_id``, ``distance_m`` and ``other_value``.
     """
-    points = checkpoint(points.select("id", "group", "value", *_position(), z_order("latitude", "longitude").alias("curve")))
-    leading = OrderedGroups.of(first_per_group(points, _SPOT, ["id"], k + 1, "on_spot"), ["group"], ["curve", "id"])
+    curve = z_order("latitude", "longitude").alias("curve")
+    points = checkpoint(points.select("id", "group", "value", *_position(), curve))
+    leading = SlicedGroups.of(first_per_group(points, _SPOT, ["id"], k + 1, "on_spot"), ["group"], ["curve", "id"])
     found = _search(checkpoint(_with_bounds(leading, k, max_distance_m)), leading.rows, k)
 
     answer = ["rank", "other_id", "distance_m", "other_value"]
@@ -71,7 +72,7 @@ def _standing(distance: Column, other_id: Column) -> Column:
     return F.struct(distance.cast("long").alias("distance_m"), other_id.alias("other_id"))
 
 
-def _with_bounds(leading: OrderedGroups, k: int, max_distance_m: int) -> DataFrame:
+def _with_bounds(leading: SlicedGroups, k: int, max_distance_m: int) -> DataFrame:
     steps = [step for step in range(-k, k + 1) if step]
     beside = leading.sliced.select(
         "id",
@@ -103,7 +104,7 @@ def _search(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         improved = _best(so_far, k).where(F.col("rank") == k)
         bounds = improved.select("id", _standing(F.col("distance_m"), F.col("other_id")).alias("improved"))
         unfinished = unfinished.join(bounds, "id", "left").withColumn("bound", F.least("bound", "improved"))
-        probes = checkpoint(_subdivide(unfinished).select(*probes.columns))
+        probes = written(_subdivide(unfinished).select(*probes.columns))
         members = join_lookup(_members(candidates, probes), probes.select(*_CUBE).distinct(), _CUBE, "semi")
         meetings.append(_meet(probes, members, k))
     return checkpoint(_best(reduce(DataFrame.unionByName, meetings), k))

@@ -1,12 +1,14 @@
-"""Work that follows the order of the rows in a group, for groups too large for one task."""
+"""Work that follows the order of the rows in a group, where a group may be too large for one task."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardbook.functions.columns import ColumnOrName
+from wardbook.operators.skew import tasks_per_key
 from wardbook.sources.scratch import checkpoint
 
 # Spark cuts each group down to its first rows before the shuffle only for limits up to this.
@@ -31,8 +33,22 @@ def first_per_group(
 
 
 @dataclass(frozen=True)
-class OrderedGroups:
-    """Rows sorted by group and order, and cut into slices of even size without regard to the groups.
+class WholeGroups:
+    """Groups that are small enough for a plain window."""
+
+    rows: DataFrame
+    window: WindowSpec
+
+    def with_running_total(self, name: str, amount: Column) -> "WholeGroups":
+        return replace(self, rows=self.rows.withColumn(name, F.sum(amount).over(_so_far(self.window))))
+
+    def with_previous(self, name: str, value: str) -> "WholeGroups":
+        return replace(self, rows=self.rows.withColumn(name, F.lag(value).over(self.window)))
+
+
+@dataclass(frozen=True)
+class SlicedGroups:
+    """Large groups, sorted by group and order, and cut into slices of even size without regard to the groups.
 
     A window over a whole group would send it to one task. Here windows cover a group's part of one
     slice, and what they lack from earlier slices is handed over separately. Only a slice's first
@@ -44,7 +60,7 @@ class OrderedGroups:
     order: Sequence[ColumnOrName]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> "SlicedGroups":
         """Slice ``rows``. No two rows of a group may be equal in ``order``."""
         # The cuts come from a sample; the checkpoint makes every reader and every retry see the same ones.
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
@@ -59,15 +75,12 @@ class OrderedGroups:
         """A window on ``sliced``: the part of a group that lies in one slice, in order."""
         return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
 
-    def with_running_total(self, name: str, amount: Column) -> "OrderedGroups":
-        """Add the sum of ``amount``, which is never null, over the group's rows up to and including each one."""
-        local = F.sum(amount).over(self.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def with_running_total(self, name: str, amount: Column) -> "SlicedGroups":
         carried = self._with_carry(F.sum(amount), F.sum("_part"))
-        total = local + F.coalesce("_carry", F.lit(0))
+        total = F.sum(amount).over(_so_far(self.within_slice)) + F.zeroifnull("_carry")
         return replace(self, sliced=carried.withColumn(name, total).drop("_carry"))
 
-    def with_previous(self, name: str, value: str) -> "OrderedGroups":
-        """Add ``value`` of the group's preceding row, null for its first. The order must be ascending."""
+    def with_previous(self, name: str, value: str) -> "SlicedGroups":
         entry = F.struct(F.struct(*self.order).alias("place"), F.col(value).alias("value"))
         carried = self._with_carry(F.max(entry), F.max("_part"))
         opens_slice = F.row_number().over(self.within_slice) == 1
@@ -85,3 +98,35 @@ class OrderedGroups:
             .where(F.col("_carry").isNotNull())
         )
         return self.sliced.join(F.broadcast(carries), part_key == F.col("_receiver"), "left").drop("_receiver")
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Groups of any size. The heavy ones are sliced, and all others take the cheaper plain window."""
+
+    parts: Sequence[WholeGroups | SlicedGroups]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
+        """No two rows of a group may be equal in ``order``. ``rows`` is read more than once."""
+        window = Window.partitionBy(*keys).orderBy(*order)
+        tasks = tasks_per_key(rows, keys)
+        if tasks is None:
+            return cls([WholeGroups(rows, window)])
+        return cls([WholeGroups(rows.where(tasks == 1), window), SlicedGroups.of(rows.where(tasks > 1), keys, order)])
+
+    @property
+    def rows(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, [part.rows for part in self.parts])
+
+    def with_running_total(self, name: str, amount: Column) -> "OrderedGroups":
+        """Add the sum of ``amount``, which is never null, over the group's rows up to and including each one."""
+        return OrderedGroups([part.with_running_total(name, amount) for part in self.parts])
+
+    def with_previous(self, name: str, value: str) -> "OrderedGroups":
+        """Add ``value`` of the group's preceding row, null for its first. The order must be ascending."""
+        return OrderedGroups([part.with_previous(name, value) for part in self.parts])
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,60 +1,77 @@
 """Reads the listing service's answers: JSON documents like ``{"total": 57, "ads": [{...}, ...]}``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from wardbook.functions.columns import evaluated_once
-from wardbook.functions.json_values import integer_member, is_object, member, to_double, to_long
-from wardbook.schemas import BOOLEAN, DOUBLE, RAW_LISTINGS, TEXT
+from wardbook.functions.columns import bind, evaluated_once
+from wardbook.functions.json_values import bare_integer, is_object, member, parse_any, parse_object, to_double, to_long
+from wardbook.schemas import BOOLEAN, DOUBLE, RAW_LISTINGS, TEXT, TEXTS, VARIANT, layout
 
-_END = "end of payload"
 
+def page_ads(pages: DataFrame) -> DataFrame:
+    """One row per ad on a page: ``page_id``, ``fetched_at``, ``ad_position`` from 1 and the 64 stored fields.
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed payload, and ``ads``, its array of ads. Each is null if there is none.
-
-    This sets the session to let the last of a repeated JSON key win, where Spark would otherwise
-    call the whole document invalid.
+    ``list_time`` is still in epoch milliseconds. A field that is absent or has no value of its type
+    is null, and other keys are dropped. Broken pages give no rows.
     """
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value. Framing the payload exposes such a tail.
-    framed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END}"]')))
-    is_whole = F.try_variant_get("framed", "$[1]", "string") == _END
-    return (
-        pages.withColumn("framed", evaluated_once(framed))
-        .withColumn("document", F.when(is_whole, F.try_variant_get("framed", "$[0]", "variant")))
-        .withColumn("ads", evaluated_once(member("document", "ads", "array<variant>")))
-        .drop("framed")
+    answers = _with_answer(pages, layout(**dict.fromkeys(RAW_LISTINGS.names, TEXT)))
+    elements = answers.select("page_id", "fetched_at", F.posexplode("answer.ads").alias("index", "ad"))
+    return elements.where(F.isnotnull("ad")).select(
+        "page_id", "fetched_at", (F.col("index") + 1).alias("ad_position"), *map(_typed, RAW_LISTINGS)
     )
 
 
-def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of a page's ads, as ``ad``, with its ``ad_position`` from 1 and the page's columns."""
-    elements = parse_pages(pages).select(*pages.columns, F.posexplode("ads").alias("ad_position", "ad"))
-    return elements.withColumn("ad_position", F.col("ad_position") + 1)
+def page_summaries(pages: DataFrame) -> DataFrame:
+    """Each page with the ``total`` that it reports and ``ad_ids``, one entry per ad; null on a broken page."""
+    ad_ids = F.transform(F.array_compact("answer.ads"), lambda ad: bare_integer(ad["ad_id"]))
+    return _with_answer(pages, layout(ad_id=VARIANT)).select(
+        *pages.drop("payload").columns, bare_integer("answer.total").alias("total"), ad_ids.alias("ad_ids")
+    )
 
 
-def page_ads(pages: DataFrame) -> DataFrame:
-    """One row per ad on a page: ``page_id``, ``fetched_at``, ``ad_position`` and the 64 stored fields.
+def page_documents(pages: DataFrame) -> DataFrame:
+    """Add ``document``, the payload as it is, and ``ads``, its array, as VARIANTs. Each is null if there is none."""
+    _let_last_key_win(pages.sparkSession)
+    parsed = _spread(pages).withColumn("document", evaluated_once(parse_any("payload")))
+    return parsed.withColumn("ads", evaluated_once(member("document", "ads", "array<variant>")))
 
-    ``list_time`` is still in epoch milliseconds. A field that is absent or has no value of its type
-    is null, and other keys are dropped. Broken pages give no rows.
+
+def _with_answer(pages: DataFrame, ad: StructType) -> DataFrame:
+    """Add ``answer``, with the page's ``total`` and its ``ads``. An element that is no object is null.
+
+    One such element makes the quick reading of a whole page fail. Only then is it read ad by ad.
     """
-    ads = page_elements(pages).where(is_object("ad"))
-    return ads.select("page_id", "fetched_at", "ad_position", *[_typed(field) for field in RAW_LISTINGS])
 
+    def ad_by_ad(document: Column) -> Column:
+        texts = F.from_json("payload", layout(ads=TEXTS))["ads"]
+        ads = F.zip_with(
+            member(document, "ads", "array<variant>"),
+            texts,
+            lambda element, text: F.when(is_object(element), parse_object(text, ad)),
+        )
+        return F.struct(member(document, "total", "variant").alias("total"), ads.alias("ads"))
 
-def page_summaries(pages: DataFrame) -> DataFrame:
-    """Each page with the ``total`` that it reports and ``ad_ids``, one entry per ad; null on a broken page."""
-    ad_ids = F.transform(F.filter("ads", is_object), lambda ad: integer_member(ad, "ad_id"))
-    return parse_pages(pages).select(
-        *pages.drop("payload").columns, integer_member("document", "total").alias("total"), evaluated_once(ad_ids).alias("ad_ids")
-    )
+    _let_last_key_win(pages.sparkSession)
+    at_once = parse_object("payload", layout(total=VARIANT, ads=ArrayType(ad)))
+    return _spread(pages).withColumn("answer", evaluated_once(F.coalesce(at_once, bind(parse_any("payload"), ad_by_ad))))
+
+
+def _let_last_key_win(spark: SparkSession) -> None:
+    """Spark would otherwise call a document with a repeated key invalid. It reads this setting when the query runs."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _spread(pages: DataFrame) -> DataFrame:
+    """Pages compress well and parse slowly, so an input with too few splits for the cores is dealt out first."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.isStreaming or 2 * pages.rdd.getNumPartitions() > cores:
+        return pages
+    return pages.repartition(cores, "page_id")
 
 
 def _typed(field: StructField) -> Column:
-    text = member("ad", field.name)
+    text = F.col("ad")[field.name]
     if field.dataType == TEXT:
         value = text
     elif field.dataType == DOUBLE:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import whole_quotient
-from wardbook.operators.ordering import OrderedGroups, first_per_group, greatest_per_key
+from wardbook.operators.ordering import OrderedGroups, SlicedGroups, first_per_group, greatest_per_key
 from wardbook.plans.crawl.pages import page_summaries
+from wardbook.sources.scratch import checkpoint
 
 ADS_PER_PAGE = 20
 ADS_PER_DISTRICT = 200
@@ -44,7 +45,7 @@ def ads_until_stop(pages: DataFrame, cap: int = ADS_PER_DISTRICT) -> DataFrame:
     answers = greatest_per_key(readable, [*CRAWL, "page_no"], ["fetched_at", "page_id", "total", "ad_ids"])
     stops_here = (F.col("obtained") >= F.least("total", F.lit(cap))).cast("int")
     counted = (
-        OrderedGroups.of(answers, CRAWL, ["page_no"])
+        OrderedGroups.of(checkpoint(answers), CRAWL, ["page_no"])
         .with_running_total("obtained", F.size("ad_ids"))
         .with_running_total("stops", stops_here)
     )
@@ -56,7 +57,7 @@ def ads_until_stop(pages: DataFrame, cap: int = ADS_PER_DISTRICT) -> DataFrame:
 
 def paginate_districts(raw: DataFrame, page_size: int = ADS_PER_PAGE, cap: int = ADS_PER_DISTRICT) -> DataFrame:
     """Every ad of every district with its place, page and page offset in the district's newest-first list."""
-    ordered = OrderedGroups.of(_district_ads(raw), ["area_v2"], [F.desc("list_time"), "ad_id"])
+    ordered = SlicedGroups.of(_district_ads(raw), ["area_v2"], [F.desc("list_time"), "ad_id"])
     earlier_pages = whole_quotient(F.col("row_no") - 1, page_size)
     return ordered.with_running_total("row_no", F.lit(1)).rows.withColumns(
         {"page_no": earlier_pages + 1, "page_offset": earlier_pages * page_size, "within_cap": F.col("row_no") <= cap}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.json_values import is_number, is_object, json_type, member
 from wardbook.plans.crawl.cleaning import REQUIRED_FIELDS
-from wardbook.plans.crawl.pages import page_elements, parse_pages
+from wardbook.plans.crawl.pages import page_documents
 from wardbook.schemas import INT, LONG, RAW_LISTINGS, SKIPPED_AD_FIELDS, TEXT, layout
 from wardbook.sources.folders import Folder
 from wardbook.sources.tables import ParquetTable
@@ -24,8 +24,9 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     for name in REQUIRED_FIELDS:
         ad_fault = ad_fault.when(~is_number(member("ad", name)), f"missing_{name}")
 
-    judged_pages = parse_pages(pages).select(
-        "page_id", "area_v2", "ads", page_fault.alias("fault"), F.when(F.col("ads").isNull(), F.col("payload")).alias("text")
+    broken_text = F.when(F.col("ads").isNull(), F.col("payload"))
+    judged_pages = page_documents(pages).select(
+        "page_id", "area_v2", "ads", page_fault.alias("fault"), broken_text.alias("text")
     )
     return (
         judged_pages.select("*", F.posexplode_outer("ads").alias("index", "ad"))
@@ -54,8 +55,10 @@ def quarantine_pages(pages: DataFrame, folder: Folder) -> tuple[ParquetTable, Pa
 
 def field_usage(pages: DataFrame) -> DataFrame:
     """How often and when each top-level key came with each JSON type, and whether the load knows the key."""
-    members = page_elements(pages).select(
-        "page_id", "fetched_at", F.explode(F.try_variant_get("ad", "$", "map<string,variant>")).alias("field_name", "value")
+    members = (
+        page_documents(pages)
+        .withColumn("ad", F.explode("ads"))
+        .select("*", F.explode(F.try_variant_get("ad", "$", "map<string,variant>")).alias("field_name", "value"))
     )
     status = (
         F.when(F.col("field_name").isin(RAW_LISTINGS.names), "kept")
@@ -68,4 +71,4 @@ def field_usage(pages: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     )
-    return usage.select("field_name", "json_type", status.alias("field_status"), "ads", "pages", "first_seen", "last_seen")
+    return usage.select("field_name", "json_type", status.alias("field_status"), *usage.columns[2:])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import is_positive
 from wardbook.operators.ordering import OrderedGroups
-from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, Revision, moment, sighting_log
+from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, Revision, moment, sighting_log, timelines
 from wardbook.schemas import BOOLEAN, DOUBLE, INT, LONG, UTC_TIME, layout
 from wardbook.sources.folders import Folder
 from wardbook.sources.keyed import KeyedTable
@@ -32,7 +32,7 @@ DROP_PARTS = 20
 
 def price_steps(sightings: DataFrame) -> OrderedGroups:
     """Distinct, priced sightings in each ad's order, with the ``previous_price``."""
-    return OrderedGroups.of(sightings, ["ad_id"], SIGHTING_ORDER).with_previous("previous_price", "price")
+    return timelines(sightings).with_previous("previous_price", "price")
 
 
 def price_periods(steps: OrderedGroups) -> DataFrame:
@@ -82,20 +82,20 @@ class PriceHistory:
         return cls(
             sighting_log(folder / "sightings", "price"),
             KeyedTable(folder / "periods", PRICE_PERIODS, ["ad_id", "version_no"]),
-            KeyedTable(folder / "alerts", PRICE_DROPS, ["sighting_id"]) if with_alerts else None,
+            KeyedTable(folder / "alerts", PRICE_DROPS, ["ad_id", "sighting_id"]) if with_alerts else None,
         )
 
     def load(self, sightings: DataFrame) -> None:
         """Merge sightings in. A late one may split or renumber periods, and add, correct or withdraw an alert."""
         usable = sightings.where(F.isnotnull("ad_id") & is_positive("price"))
-        stored, start = self.periods.read(), moment("valid_from", "first_sighting_id")
-        revision = Revision.begin(usable, self.log, stored.select("ad_id", "version_no", "valid_from", "first_sighting_id"), start)
-        steps = price_steps(revision.sightings())
+        start = moment("valid_from", "first_sighting_id")
+        revision = Revision.begin(usable, self.log, self.periods, start)
+        steps = price_steps(revision.sightings)
 
         version_no = F.col("version_no") + F.coalesce("reopened.version_no", F.lit(1)) - 1
         rebuilt = revision.points.attach(price_periods(steps)).withColumn("version_no", version_no.cast("int"))
-        self.periods.replace(revision.affected(stored, start >= F.col("resume")), rebuilt)
+        self.periods.replace(revision.affected(self.periods, start >= F.col("resume")), rebuilt)
         if self.alerts is not None:
             # An alert on the very sighting that an ad resumes from rests on earlier ones, and stands.
-            open_to_change = revision.affected(self.alerts.read(), moment(*SIGHTING_ORDER) > F.col("resume"))
+            open_to_change = revision.affected(self.alerts, moment(*SIGHTING_ORDER) > F.col("resume"))
             self.alerts.replace(open_to_change, price_drops(steps))

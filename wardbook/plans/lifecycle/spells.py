@@ -2,16 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import is_positive
-from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, Revision, moment, sighting_log
-from wardbook.operators.joins import join_lookup
+from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, Revision, moment, sighting_log, timelines
 from wardbook.schemas import DOUBLE, LONG, UTC_TIME, layout
 from wardbook.sources.folders import Folder
 from wardbook.sources.keyed import KeyedTable
-from wardbook.sources.scratch import checkpoint
 from wardbook.sources.tables import ParquetTable
 
 SPELLS = layout(ad_id=LONG, first_seen=UTC_TIME, last_seen=UTC_TIME, sightings=LONG, postings=LONG, last_price=DOUBLE)
@@ -20,32 +18,22 @@ LONGEST_GAP_DAYS = 7
 
 
 def market_spells(sightings: DataFrame) -> DataFrame:
-    """One row per spell of distinct ``sightings``.
-
-    No spell can end within a day, so the gaps are looked for among each ad's days, of which there
-    are few however often it is seen.
-    """
-    ad_day = ["ad_id", "day"]
-    dated = checkpoint(sightings.withColumn("day", F.col("fetched_at").cast("date")))
-    in_order = Window.partitionBy("ad_id").orderBy("day")
-    days = dated.groupBy(*ad_day).agg(
-        F.min("fetched_at").alias("first_of_day"), F.lag(F.max("fetched_at")).over(in_order).alias("seen_before")
+    """One row per spell of distinct ``sightings``."""
+    returns = F.col("fetched_at") > F.col("seen_before") + F.make_dt_interval(F.lit(LONGEST_GAP_DAYS))
+    numbered = (
+        timelines(sightings)
+        .with_previous("seen_before", "fetched_at")
+        .with_running_total("spell", F.when(returns, 1).otherwise(0))
     )
-    continues = F.col("first_of_day") <= F.col("seen_before") + F.make_dt_interval(F.lit(LONGEST_GAP_DAYS))
-    spell_start = F.when(continues, None).otherwise(F.col("first_of_day"))
-    spell_of_day = days.select(*ad_day, F.max(spell_start).over(in_order).alias("first_seen"))
-
     last_priced = F.max(F.when(is_positive("price"), F.struct(*SIGHTING_ORDER, "price")))
-    return (
-        join_lookup(dated, spell_of_day, ad_day)
-        .groupBy("ad_id", "first_seen")
-        .agg(
-            F.max("fetched_at").alias("last_seen"),
-            F.count("*").alias("sightings"),
-            F.count_distinct("list_time").alias("postings"),
-            last_priced["price"].alias("last_price"),
-        )
+    spells = numbered.rows.groupBy("ad_id", "spell").agg(
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.count("*").alias("sightings"),
+        F.count_distinct("list_time").alias("postings"),
+        last_priced["price"].alias("last_price"),
     )
+    return spells.drop("spell")
 
 
 @dataclass(frozen=True)
@@ -64,6 +52,7 @@ class SpellHistory:
 
     def load(self, sightings: DataFrame) -> None:
         """Merge sightings in. A late one may move a spell's start, or join two spells into one."""
-        stored, start = self.spells.read(), moment("first_seen")
-        revision = Revision.begin(sightings.dropna(subset="ad_id"), self.log, stored.select(*self.spells.keys), start)
-        self.spells.replace(revision.affected(stored, start >= F.col("resume")), market_spells(revision.sightings()))
+        start = moment("first_seen")
+        revision = Revision.begin(sightings.dropna(subset="ad_id"), self.log, self.spells, start)
+        stored = revision.affected(self.spells, start >= F.col("resume"))
+        self.spells.replace(stored, market_spells(revision.sightings))

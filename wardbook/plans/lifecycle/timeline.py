@@ -10,11 +10,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardbook.functions.columns import ColumnOrName, as_column
 from wardbook.operators.joins import Lookup
+from wardbook.operators.ordering import OrderedGroups
 from wardbook.schemas import AD_SIGHTINGS, DATE, layout
 from wardbook.sources.folders import Folder
+from wardbook.sources.keyed import KeyedTable
+from wardbook.sources.scratch import checkpoint
 from wardbook.sources.tables import ParquetTable
 
 SIGHTING_ORDER = ["fetched_at", "sighting_id"]
@@ -26,9 +30,16 @@ def sighting_log(folder: Folder, *columns: str) -> ParquetTable:
     return ParquetTable(folder, layout(**kept, fetch_day=DATE), "fetch_day")
 
 
-def log_entries(sightings: DataFrame, log: ParquetTable) -> DataFrame:
-    """The distinct ``sightings`` as rows of ``log``."""
-    return log.as_stored(sightings.withColumn("fetch_day", F.col("fetched_at").cast("date"))).distinct()
+def log_sightings(sightings: DataFrame, log: ParquetTable) -> DataFrame:
+    """Append the distinct ``sightings`` to ``log``, and return the appended rows."""
+    entries = checkpoint(log.as_stored(sightings.withColumn("fetch_day", F.col("fetched_at").cast("date"))).distinct())
+    log.append(entries)
+    return entries
+
+
+def timelines(sightings: DataFrame) -> OrderedGroups:
+    """Distinct ``sightings``, each ad's in the order in which they were made."""
+    return OrderedGroups.of(sightings, ["ad_id"], SIGHTING_ORDER)
 
 
 def moment(time: ColumnOrName, sighting_id: ColumnOrName | None = None) -> Column:
@@ -39,32 +50,40 @@ def moment(time: ColumnOrName, sighting_id: ColumnOrName | None = None) -> Colum
 
 @dataclass(frozen=True)
 class Revision:
-    """The ads that a load touches, each with the moment ``resume`` and the stored stretch ``reopened`` there."""
+    """What a load works out anew.
+
+    ``points`` has each touched ad with the moment from which it ``resume``s, and the key of the
+    stored stretch that is ``reopened`` there, if any. ``sightings`` are its distinct ones from then on.
+    """
 
     points: Lookup
-    log: ParquetTable
+    sightings: DataFrame
 
     @classmethod
-    def begin(cls, sightings: DataFrame, log: ParquetTable, stretches: DataFrame, start: Column) -> "Revision":
-        """Log new ``sightings`` and find where their ads resume. ``start`` is the ``moment`` of a stored stretch."""
-        log.append(log_entries(sightings, log))
-        touched = Lookup(sightings.groupBy("ad_id").agg(moment(F.min("fetched_at")).alias("earliest")), ["ad_id"])
-        last_before = (
-            touched.attach(stretches)
-            .where(start < F.col("earliest"))
-            .groupBy("ad_id")
-            .agg(F.max(F.struct(start.alias("start"), *stretches.columns)).alias("reopened"))
-        )
-        resume = F.coalesce("reopened.start", "earliest").alias("resume")
-        points = touched.table.join(last_before, "ad_id", "left").select("ad_id", resume, "reopened")
-        return cls(Lookup(points, ["ad_id"]), log)
-
-    def sightings(self) -> DataFrame:
-        """The touched ads' distinct sightings from where they resume. Earlier days of the log aren't read."""
-        first_day = self.points.table.agg(F.min("resume.time").cast("date")).first()[0]
-        logged = self.log.read_days([]) if first_day is None else self.log.read_from(first_day)
-        return self.affected(logged.drop("fetch_day"), moment(*SIGHTING_ORDER) >= F.col("resume")).distinct()
-
-    def affected(self, rows: DataFrame, condition: Column) -> DataFrame:
-        """The touched ads' ``rows`` that meet a condition on ``resume``."""
-        return self.points.attach(rows).where(condition).select(*rows.columns)
+    def begin(cls, arrived: DataFrame, log: ParquetTable, stretches: KeyedTable, start: Column) -> "Revision":
+        """Log the ``arrived`` sightings and find where their ads resume. ``start`` is a stretch's ``moment``."""
+        is_first = not log.folder.exists()
+        entries = log_sightings(arrived, log).drop("fetch_day")
+        earliest = entries.groupBy("ad_id").agg(moment(F.min("fetched_at")).alias("resume"))
+        no_stretch = F.lit(None).cast(StructType([stretches.schema[key] for key in stretches.keys]))
+        touched = Lookup(earliest.withColumn("reopened", no_stretch), ["ad_id"])
+        if is_first:
+            return cls(touched, entries)
+
+        stored = stretches.read(lambda rows: touched.attach(rows, "semi"))
+        earlier = touched.attach(stored).where(start < F.col("resume"))
+        options = earlier.select("ad_id", start.alias("resume"), F.struct(*stretches.keys).alias("reopened"))
+        # An ad resumes at the last stretch that began before its new sightings, or at these if there is none.
+        best = F.max(F.struct(F.isnotnull("reopened"), "resume", "reopened"))
+        chosen = options.unionByName(touched.table).groupBy("ad_id").agg(best.alias("best"))
+        points = Lookup(chosen.select("ad_id", "best.resume", "best.reopened"), ["ad_id"])
+
+        first_day = points.table.agg(F.min("resume.time").cast("date")).first()[0]
+        logged = log.read_days([]) if first_day is None else log.read_from(first_day)
+        resumed = points.attach(logged).where(moment(*SIGHTING_ORDER) >= F.col("resume"))
+        return cls(points, checkpoint(resumed.select(*entries.columns).distinct()))
+
+    def affected(self, table: KeyedTable, condition: Column) -> DataFrame:
+        """The touched ads' rows of ``table`` that meet a condition on ``resume``."""
+        stored = table.read(lambda rows: self.points.attach(rows, "semi"))
+        return self.points.attach(stored).where(condition).select(*stored.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import clamp, positive_or_null
-from wardbook.operators.ordering import OrderedGroups
+from wardbook.operators.ordering import SlicedGroups
 from wardbook.plans.models.training import Scored, reported
 from wardbook.sources.folders import Folder
 from wardbook.sources.scratch import checkpoint
@@ -65,7 +65,7 @@ def score_sellers(raw: DataFrame, folder: Folder) -> Scored:
 def share_ordered_rightly(rows: DataFrame, score: str, label: str) -> float | None:
     """The share of all pairs of a true and a false ``label`` in which the true one scores higher, ties counting half."""
     scores = rows.groupBy(score).agg(F.count_if(label).alias("trues"), F.count_if(~F.col(label)).alias("falses"))
-    ranked = OrderedGroups.of(scores, [], [score]).with_running_total("falses_so_far", F.col("falses")).rows
+    ranked = SlicedGroups.of(scores, [], [score]).with_running_total("falses_so_far", F.col("falses")).rows
     wins = F.sum(F.col("trues") * (F.col("falses_so_far") - F.col("falses") / 2))
     return ranked.agg(F.try_divide(wins, F.sum("trues").cast("double") * F.sum("falses"))).first()[0]
 

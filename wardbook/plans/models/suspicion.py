@@ -16,7 +16,7 @@ from wardbook.functions.geo import distance_m, is_valid_point
 from wardbook.functions.numbers import clamp, positive_or_null
 from wardbook.functions.text import fingerprint
 from wardbook.operators.joins import join_lookup
-from wardbook.operators.ordering import OrderedGroups
+from wardbook.operators.ordering import SlicedGroups
 from wardbook.plans.market.offers import is_offer, unit_price
 from wardbook.plans.warehouse.analysis import WARD
 from wardbook.sources.scratch import checkpoint
@@ -56,7 +56,7 @@ def suspicion_scores(raw: DataFrame, sightings: DataFrame) -> DataFrame:
             *signs,
         )
     )
-    ranked = OrderedGroups.of(scored, [], [F.desc("suspicion_score"), "ad_id"]).with_running_total("suspicion_rank", F.lit(1))
+    ranked = SlicedGroups.of(scored, [], [F.desc("suspicion_score"), "ad_id"]).with_running_total("suspicion_rank", F.lit(1))
     return ranked.rows.select("suspicion_rank", *scored.columns)
 
 

@@ -27,7 +27,8 @@ CASE = ["ad_id", "list_time", "category", "size", "price"]
 IMPLAUSIBLE_FACTOR = 20
 # The penalty weighs as much as this many cases without any effect.
 PRIOR_CASES = 2.0
-HASHED_WEIGHTS = 2**17
+# The terms are hashed to about one weight per case, within these powers of two.
+WEIGHT_BITS = (12, 20)
 
 _COUNTS = ("rooms", "toilets", "floors")
 _DETAILS = ("region_v2", "area_v2", "ward", "projectid", "street_name", *_COUNTS, *FEATURES)
@@ -41,9 +42,11 @@ def price_cases(raw: DataFrame) -> DataFrame:
 
 def fit_prices(cases: DataFrame) -> PipelineModel:
     """Learn from ``cases``, each by its column ``weight``."""
-    hasher = FeatureHasher(inputCols=list(_terms()), outputCol="features", numFeatures=HASHED_WEIGHTS)
+    count, (fewest, most) = cases.count(), WEIGHT_BITS
+    weights = 2 ** min(max(count.bit_length() - 1, fewest), most)
+    hasher = FeatureHasher(inputCols=list(_terms()), outputCol="features", numFeatures=weights)
     ridge = LinearRegression(
-        weightCol="weight", regParam=PRIOR_CASES / cases.count(), standardization=False, solver="l-bfgs", maxIter=25
+        weightCol="weight", regParam=PRIOR_CASES / count, standardization=False, solver="l-bfgs", maxIter=25
     )
     return Pipeline(stages=[hasher, ridge]).fit(cases.withColumns(_terms() | {"label": _log_unit_price()}))
 

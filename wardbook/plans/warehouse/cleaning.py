@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.numbers import BILLION
+from wardbook.functions.numbers import BILLION, round_decimal
 from wardbook.schemas import HOUSE
 
 # Commercial premises and land.
@@ -56,8 +56,8 @@ def convert_units(rows: DataFrame) -> DataFrame:
     """Give prices in billions, and round the measures as decimal numbers, halves away from zero."""
     return rows.withColumns(
         {
-            "price": F.round(F.col("price") / BILLION, PRICE_PLACES),
-            **{measure: F.round(measure, MEASURE_PLACES) for measure in ("price_million_per_m2", "size")},
+            "price": round_decimal(F.col("price") / BILLION, PRICE_PLACES),
+            **{measure: round_decimal(measure, MEASURE_PLACES) for measure in ("price_million_per_m2", "size")},
         }
     )
 

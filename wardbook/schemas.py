@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    VariantType,
 )
 
 BOOLEAN = BooleanType()
@@ -22,6 +23,7 @@ LONG = LongType()
 TEXT = StringType()
 TEXTS = ArrayType(TEXT)
 UTC_TIME = TimestampNTZType()
+VARIANT = VariantType()
 
 
 def layout(*bases: StructType, **columns: DataType) -> StructType:

@@ -1,6 +1,6 @@
 """A Parquet table with one row per key, for jobs that upsert."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,15 +30,17 @@ class KeyedTable:
     keys: Sequence[str]
     change_sets_per_snapshot: int = 16
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows. ``narrow`` may drop some by their keys, which spares them the shuffle of the merge."""
         versions = self._live_versions()
         if not versions:
             return empty_frame(self.folder.spark, self.schema)
         stored = layout(self.schema, _removed=BOOLEAN, _version=INT)
-        entries = self.folder.spark.read.schema(stored).parquet(*[(self.folder / name).path for name in versions])
+        paths = [(self.folder / name).path for name in versions]
+        entries = narrow(self.folder.spark.read.schema(stored).parquet(*paths))
         if len(versions) > 1:
-            newest = F.max_by(F.struct(*self._values, "_removed"), "_version")
-            entries = entries.groupBy(*self.keys).agg(newest.alias("entry")).select(*self.keys, "entry.*")
+            newest = [F.max_by(name, "_version").alias(name) for name in (*self._values, "_removed")]
+            entries = entries.groupBy(*self.keys).agg(*newest)
         return entries.where(~F.col("_removed")).select(*self.schema.names)
 
     def exists(self) -> bool:

@@ -37,6 +37,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, for the rows that a loop hands from one step to the next.
+
+    A checkpoint keeps its plan's size estimate, and every join multiplies two of these. After a few
+    steps the number has millions of digits and planning all but stops. A table starts from its true size.
+    """
+    path = new_workspace(rows.sparkSession, "step").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions inside the block. A lost part is computed again."""

@@ -1,7 +1,8 @@
 """Tables as the jobs see them. A job takes ``Table`` objects and doesn't know what stores them."""
 
+import secrets
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -52,6 +53,10 @@ class Table(ABC):
         """The rows of the mark's day and later; all rows without a mark."""
         return self.read().where(on_or_after("list_time", mark))
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some days."""
+        return self.read().where(F.col("list_time").isin(*days))
+
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` as they would be read back after writing them."""
         return rows.select(*self.schema.names)
@@ -74,10 +79,12 @@ class ParquetTable(Table):
     def read_from(self, mark: date | None) -> DataFrame:
         if self.day_column is None or mark is None:
             return super().read_from(mark)
-        return self.read_days(day for day in self._days() if day >= mark)
+        return self.read_days([day for day in self._days() if day >= mark])
 
-    def read_days(self, days: Iterable[date]) -> DataFrame:
-        """The rows of some days. The other days' folders aren't even listed."""
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """With a folder per day, the other days' folders aren't even listed."""
+        if self.day_column is None:
+            return super().read_days(days)
         paths = [self._folder_of(day).path for day in sorted(set(days).intersection(self._days()))]
         if not paths:
             return empty_frame(self.folder.spark, self.schema)
@@ -91,11 +98,15 @@ class ParquetTable(Table):
 
     def read_stream(self, files_per_batch: int) -> DataFrame:
         """The table's present and future files as a stream."""
-        reader = self.folder.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.folder.path)
+        # A column that comes from the folder names is delivered last, even if no such folder exists yet.
+        in_file_order = StructType(sorted(self.schema, key=lambda column: column.name == self.day_column))
+        reader = self.folder.spark.readStream.schema(in_file_order).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.folder.path).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        # A killed append leaves its finished tasks' files staged under its attempt number. With the
+        # same number the next append would publish them along with its own.
+        self._write(rows, "append", **{"mapreduce.job.application.attempt.id": str(secrets.randbits(31))})
 
     def overwrite(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", partitionOverwriteMode="static")

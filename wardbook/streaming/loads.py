@@ -11,7 +11,8 @@ from wardbook.plans.warehouse.cleaning import LoadRules, clean_listings
 from wardbook.schemas import HOUSE, HOUSE_ANALYSIS, INT, LONG, RAW_LISTINGS, SEGMENT_DAY, layout
 from wardbook.sources.folders import Folder
 from wardbook.sources.keyed import KeyedTable
-from wardbook.sources.tables import ParquetTable
+from wardbook.sources.scratch import checkpoint
+from wardbook.sources.tables import ParquetTable, Table
 from wardbook.streaming.running import each_batch
 
 
@@ -25,13 +26,13 @@ def streamed_analysis_table(folder: Folder) -> KeyedTable:
 
 
 def pages_to_raw(pages: DataFrame, raw: ParquetTable, zone: str = "UTC") -> DataStreamWriter:
-    """Append every usable ad of the arriving pages. There is no shuffle, and Spark's file sink commits each batch once."""
+    """Append every usable ad of the arriving pages. Nothing is shuffled, and the file sink commits each batch once."""
     ads = raw.as_stored(clean_ads(page_ads(pages), zone))
     return ads.writeStream.format("parquet").partitionBy(raw.day_column).option("path", raw.folder.path)
 
 
 def sightings_to_house(
-    sightings: DataFrame, house: ParquetTable, rules: LoadRules = LoadRules(), zone: str = "UTC"
+    sightings: DataFrame, house: Table, rules: LoadRules = LoadRules(), zone: str = "UTC"
 ) -> DataStreamWriter:
     """Append the cleaned rows that table house doesn't hold yet.
 
@@ -40,10 +41,9 @@ def sightings_to_house(
     """
 
     def append_new(cleaned: DataFrame) -> None:
-        days = cleaned.agg(F.collect_set("list_time")).first()[0]
-        held = house.read_days(days).select(F.struct(*HOUSE.names).alias("row"))
-        arrived = cleaned.select(F.struct(*HOUSE.names).alias("row")).distinct()
-        house.append(arrived.join(held, "row", "anti").select("row.*"))
+        arrived = checkpoint(house.as_stored(cleaned).distinct())
+        held = house.read_days(arrived.agg(F.collect_set("list_time")).first()[0])
+        house.append(arrived.join(held, [arrived[name].eqNullSafe(held[name]) for name in HOUSE.names], "anti"))
 
     house.create()
     return each_batch(clean_listings(clean_ads(sightings, zone), rules), append_new)

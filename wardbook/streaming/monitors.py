@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardbook.operators.joins import Lookup
 from wardbook.plans.crawl.cleaning import REQUIRED_FIELDS
-from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, log_entries, sighting_log
+from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, log_sightings, sighting_log
 from wardbook.schemas import DOUBLE, LONG, TEXT, UTC_TIME, layout
 from wardbook.sources.folders import Folder
 from wardbook.sources.keyed import KeyedTable
@@ -60,8 +60,7 @@ class DistrictActivity:
         return cls(sighting_log(folder / "sightings", *REQUIRED_FIELDS), windows, districts)
 
     def load(self, sightings: DataFrame) -> None:
-        placed = sightings.dropna(subset="area_v2")
-        self.log.append(log_entries(placed, self.log))
+        placed = log_sightings(sightings.dropna(subset="area_v2"), self.log)
         touched = Lookup(placed.select(_window_start(), "area_v2").distinct(), DISTRICT_WINDOW)
         first_days = touched.table.agg(F.collect_set(F.col("window_start").cast("date"))).first()[0]
         logged = self.log.read_days(first_days + [day + timedelta(days=1) for day in first_days]).distinct()

@@ -15,14 +15,18 @@ def each_batch(stream: DataFrame, load: Callable[[DataFrame], None]) -> DataStre
     return stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: load(batch))
 
 
-def run_stream(job: DataStreamWriter, progress: Folder, every: str | None = None) -> None:
-    """Process all that has arrived since the saved ``progress`` and return; or go on, with ``every="5 minutes"``."""
+def run_stream(job: DataStreamWriter, progress: Folder, every: str | None = None) -> int | None:
+    """Process all that has arrived since the saved ``progress``; or go on for good, with ``every="5 minutes"``.
+
+    Returns the number of the last batch that had any rows, if this run saw one.
+    """
     triggered = job.trigger(processingTime=every) if every else job.trigger(availableNow=True)
     query = triggered.option("checkpointLocation", progress.path).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    return max((batch.batchId for batch in query.recentProgress if batch.numInputRows), default=None)
 
 
 def replay(table: ParquetTable, landing: Folder, batches: int = 3) -> DataFrame:
