@@ -31,6 +31,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str, statement: str) -> list[tuple]:
+    """The rows that DuckDB gives for a statement over a data folder."""
+    with duck(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     with duck(data_dir) as connection:
         expected = connection.sql(definition(name))

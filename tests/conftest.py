@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.samples import awkward_tables, write_tables
+from tests.samples import awkward_tables, frame, write_tables
 from wardbook.operators import joins, skew
+from wardbook.schemas import RAW_LISTINGS
 from wardbook.session import build_session
 from wardbook.sources.folders import Folder
+from wardbook.sources.tables import ParquetTable
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +60,23 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def stored(spark, folder):
+    """Writes rows as a table in the test's folder."""
+
+    def table(name: str, schema, rows, day_column: str | None = None) -> ParquetTable:
+        written = ParquetTable(folder / name, schema, day_column)
+        written.append(frame(spark, schema, list(rows)))
+        return written
+
+    return table
+
+
+@pytest.fixture
+def raw_table(stored):
+    return lambda *rows: stored("raw", RAW_LISTINGS, rows, "list_time")
+
+
 @pytest.fixture
 def at_scale(monkeypatch) -> None:
     """Makes small inputs take the ways of large ones: keys count as heavy, and no lookup table fits a broadcast."""

@@ -2,8 +2,8 @@
 
 import os
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, fields
 from pathlib import Path
 from string import Template
 
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardbook import schemas
+from wardbook.plans.market.estimates import DAILY_SUMMARIES
+from wardbook.plans.quality.rules import FAULTY_ROWS
 from wardbook.plans.warehouse.cleaning import LoadRules
 from wardbook.plans.warehouse.load import Warehouse
 from wardbook.sources.database import DatabaseTable
@@ -25,6 +27,8 @@ RESULT_SCHEMAS = {
     "analysis_history": schemas.ANALYSIS_HISTORY,
     "house_export": schemas.HOUSE,
     "compacted_listings": schemas.RAW_LISTINGS,
+    "faulty_rows": FAULTY_ROWS,
+    "daily_summaries": DAILY_SUMMARIES,
 }
 TABLE_SCHEMAS = INPUT_SCHEMAS | RESULT_SCHEMAS
 
@@ -49,9 +53,11 @@ class Deployment:
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "Deployment":
         settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        if unknown := settings.get("tables", {}).keys() - TABLE_SCHEMAS.keys():
-            raise ValueError(f"unknown tables in {path}: {', '.join(sorted(unknown))}")
-        return cls(spark, rules=LoadRules(**settings.pop("rules", {})), **settings)
+        rules = settings.pop("rules", {})
+        _refuse_unknown("settings", settings, [setting.name for setting in fields(cls)])
+        _refuse_unknown("rules", rules, [rule.name for rule in fields(LoadRules)])
+        _refuse_unknown("tables", settings.get("tables", {}), TABLE_SCHEMAS)
+        return cls(spark, rules=LoadRules(**rules), **settings)
 
     @property
     def work(self) -> Folder:
@@ -89,6 +95,11 @@ class Deployment:
         raise ValueError(f"[tables.{name}] needs a path, a url or a format")
 
 
+def _refuse_unknown(kind: str, given: Iterable[str], known: Iterable[str]) -> None:
+    if unknown := set(given).difference(known):
+        raise ValueError(f"unknown {kind}: {', '.join(sorted(unknown))}")
+
+
 def _with_environment(entry: Mapping[str, object]) -> dict:
     try:
         texts = {key: Template(text).substitute(os.environ) for key, text in entry.items() if isinstance(text, str)}

@@ -12,6 +12,7 @@ from wardbook.functions.columns import ColumnOrName, as_column, bind
 from wardbook.schemas import BOOLEAN, TEXT, layout
 
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_FLAG = r"(?i)\A(true|false|1|0)\z"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
@@ -84,5 +85,10 @@ def to_long(text: Column) -> Column:
     return F.when(is_number(text), whole.otherwise(F.substring_index(text, ".", 1).try_cast("long")))
 
 
+def to_flag(text: Column) -> Column:
+    """The truth value in a member's text: true or false in any case, or 1 or 0. Else null."""
+    return F.when(text.rlike(_FLAG), text.try_cast("boolean"))
+
+
 def _framed(text: ColumnOrName) -> Column:
     return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))

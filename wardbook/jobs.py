@@ -4,13 +4,21 @@ A job returns a few figures for the log.
 """
 
 from dataclasses import asdict
+from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardbook.deployment import Deployment
 from wardbook.plans.crawl.load import load_late_ads, load_new_days
+from wardbook.plans.crawl.validation import quarantine_pages
+from wardbook.plans.lifecycle import current
 from wardbook.plans.lifecycle.prices import PriceHistory
 from wardbook.plans.lifecycle.spells import SpellHistory
+from wardbook.plans.market.estimates import refresh_summaries
+from wardbook.plans.models import brokers, categories, forecast, matching, rooms, submarkets, valuation
+from wardbook.plans.quality import rules, wards
 from wardbook.plans.warehouse import load, marks, upkeep
 from wardbook.streaming import loads, monitors
 from wardbook.streaming.running import each_batch, run_stream
@@ -18,6 +26,16 @@ from wardbook.streaming.running import each_batch, run_stream
 # All jobs that append to the raw table keep one journal, so any of them finishes another's stopped run.
 _RAW_JOURNAL = "journals/raw_listings"
 
+MODELS = {
+    "valuation": valuation.value_newest,
+    "rooms": rooms.impute_rooms,
+    "categories": categories.check_categories,
+    "brokers": brokers.score_sellers,
+    "submarkets": submarkets.find_submarkets,
+    "forecast": forecast.backtest_supply,
+    "matching": matching.match_properties,
+}
+
 
 def gate(site: Deployment) -> dict:
     """Tell whether the raw table holds days that the warehouse lacks."""
@@ -77,6 +95,55 @@ def export(site: Deployment) -> dict:
     return {"last_day": load.export_house(site.table("raw_listings").read(), site.table("house_export"), site.rules)}
 
 
+def audit(site: Deployment) -> dict:
+    """Name the days of house_analysis whose figures are no longer those that the raw table gives."""
+    return {"stale_days": upkeep.stale_days(site.table("raw_listings"), site.table("house_analysis"), site.rules)}
+
+
+def check_pages(site: Deployment) -> dict:
+    """Sort the landed pages' contents into accepted and quarantined, in page_verdicts in the work folder."""
+    _, quarantined = quarantine_pages(site.table("listing_pages").read(), site.work / "page_verdicts")
+    return {"quarantined": _tally(quarantined.read(), "reason")}
+
+
+def check_rows(site: Deployment) -> dict:
+    """Overwrite faulty_rows with the raw rows that break a rule."""
+    inputs = [site.table(name).read() for name in ("raw_listings", "ward_info", "districts")]
+    breaches = rules.quarantine_faulty_rows(*inputs, site.table("faulty_rows"))
+    return {"broken_rules": _tally(breaches, "rule_name", "bad_rows")}
+
+
+def merge_wards(site: Deployment) -> dict:
+    """Add the wards and names that only the ads know to locations in the work folder."""
+    locations = wards.location_table(site.work / "locations", site.table("ward_info").read())
+    return {"wards": _tally(wards.merge_observed_wards(site.table("raw_listings").read(), locations), "merge_action")}
+
+
+def merge_listings(site: Deployment) -> dict:
+    """Merge the latest sightings into current_listings, one row per ad, in the work folder."""
+    listings = current.current_table(site.work / "current_listings", site.table("raw_listings").read())
+    current.merge_sightings(site.table("ad_sightings").read(), listings, site.zone)
+    return {"ads": _tally(listings.read(), "merge_action")}
+
+
+def summarise(site: Deployment) -> dict:
+    """Bring daily_summaries, the sketches of each district's ads and sellers, up to date."""
+    summaries = site.table("daily_summaries")
+    refresh_summaries(site.table("raw_listings"), summaries, site.work / "journals/summaries")
+    return {"last_day": summaries.last_day()}
+
+
+def train(site: Deployment) -> dict:
+    """Fit every model anew and save it, with its report and its scored rows, under models in the work folder."""
+    version = site.work / "models" / f"{datetime.now(UTC):%Y%m%dT%H%M%S}"
+    raw, reports = site.table("raw_listings").read(), {}
+    for name, fit_and_score in MODELS.items():
+        scored = fit_and_score(raw, version / name)
+        scored.rows.write.parquet((version / name / "rows").path)
+        reports[name] = scored.report
+    return {"folder": version.path, **reports}
+
+
 def stream_pages(site: Deployment) -> dict:
     """Append the ads of arriving pages to streamed_listings in the work folder."""
     raw = loads.streamed_raw_table(site.work / "streamed_listings")
@@ -123,5 +190,10 @@ def _marks(found: marks.Marks) -> dict:
     return {f"{table}_mark": day for table, day in asdict(found).items()} | {"loaded": found.has_new}
 
 
+def _tally(rows: DataFrame, label: str, amount: str | None = None) -> dict:
+    """The number of rows, or the sum of ``amount``, for each of the few values of ``label``."""
+    return dict(rows.groupBy(label).agg(F.sum(amount or F.lit(1))).collect())
+
+
 def _run(site: Deployment, name: str, job: DataStreamWriter) -> dict:
     return {"last_batch": run_stream(job, site.work / "progress" / name, site.every)}

@@ -1,10 +1,18 @@
 """Daily series. The calendar bounds a series' length, so a window may cover a whole one."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.functions.columns import ColumnOrName
+
+
+def days_in(rows: DataFrame, day: ColumnOrName = "list_time") -> list[date]:
+    """The distinct days that occur in ``rows``, in order."""
+    return sorted(rows.agg(F.collect_set(day)).first()[0])
+
 
 def fill_days(daily: DataFrame, keys: Sequence[str], day: str, through: str | None = None) -> DataFrame:
     """Give each series a row for every day from its first on, with 0 in the amounts of the added days.

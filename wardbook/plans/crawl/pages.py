@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from wardbook.functions.columns import bind, evaluated_once
-from wardbook.functions.json_values import bare_integer, is_object, member, parse_any, parse_object, to_double, to_long
+from wardbook.functions.json_values import (
+    bare_integer,
+    is_object,
+    member,
+    parse_any,
+    parse_object,
+    to_double,
+    to_flag,
+    to_long,
+)
 from wardbook.schemas import BOOLEAN, DOUBLE, RAW_LISTINGS, TEXT, TEXTS, VARIANT, layout
 
 
@@ -77,7 +86,7 @@ def _typed(field: StructField) -> Column:
     elif field.dataType == DOUBLE:
         value = to_double(text)
     elif field.dataType == BOOLEAN:
-        value = text.try_cast("boolean")
+        value = to_flag(text)
     else:
         value = to_long(text)
     return value.alias(field.name)

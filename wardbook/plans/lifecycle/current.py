@@ -27,11 +27,11 @@ def current_table(folder: Folder, raw: DataFrame) -> KeyedTable:
     return table
 
 
-def merge_sightings(sightings: DataFrame, current: KeyedTable) -> None:
+def merge_sightings(sightings: DataFrame, current: KeyedTable, zone: str = "UTC") -> None:
     """Write each ad's latest placed sighting, unless the stored row is the same or of a later day."""
     placed = sightings.dropna(subset=["ad_id", "area_v2", "ward", "category", "list_time"])
     latest = greatest_per_key(placed, ["ad_id"], ["fetched_at", "sighting_id", *_TRACKED])
-    incoming = date_postings(latest).withColumn("price", nan_to_null("price"))
+    incoming = date_postings(latest, zone).withColumn("price", nan_to_null("price"))
     stored = current.read().select("ad_id", F.struct(*_TRACKED).alias("stored"))
     is_news = (F.col("list_time") >= F.col("stored.list_time")) & (F.struct(*_TRACKED) != F.col("stored"))
     action = F.when(F.isnull("stored"), "inserted").when(is_news, "updated")

@@ -8,9 +8,12 @@ from wardbook.functions.dates import month_of
 from wardbook.functions.numbers import is_positive
 from wardbook.plans.market.offers import LOCAL_MARKET
 from wardbook.schemas import DATE, LONG, layout
+from wardbook.sources.folders import Folder
+from wardbook.sources.journal import journalled_run
+from wardbook.sources.tables import Table
 
 DAILY_SUMMARIES = layout(area_v2=LONG, list_time=DATE, row_count=LONG, ads=BinaryType(), sellers=BinaryType())
-# 2**14 registers: at most 8 KB per sketch, with a standard error of 0.8%.
+# 2**14 registers of a byte each: about 16 KB per sketch at most, with a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
 MEASURES = ("price", "price_million_per_m2", "size")
@@ -31,6 +34,13 @@ def daily_summaries(raw: DataFrame) -> DataFrame:
     )
 
 
+def refresh_summaries(raw: Table, summaries: Table, journal: Folder) -> None:
+    """Replace the stored summaries from their own last day on. Earlier raw rows aren't read again."""
+    summaries.create()
+    with journalled_run(journal, summaries.last_day) as run:
+        summaries.replace_days(daily_summaries(raw.read_from(run.mark)))
+
+
 def distinct_supply(summaries: DataFrame) -> DataFrame:
     """Distinct ads and sellers per district and month, with null for "all", from ``daily_summaries`` alone."""
     levels = summaries.withColumn("list_month", month_of("list_time")).cube("area_v2", "list_month")

@@ -1,4 +1,4 @@
-"""Repairs behind the mark: districts and days that never arrived, and repeats in the raw table."""
+"""Care behind the mark: districts and days that never arrived, figures gone stale, and repeats in the raw table."""
 
 from datetime import date
 from itertools import batched
@@ -6,6 +6,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.calendar import days_in
 from wardbook.operators.joins import Lookup
 from wardbook.plans.warehouse.analysis import daily_averages
 from wardbook.plans.warehouse.cleaning import LoadRules, clean_listings
@@ -32,18 +33,25 @@ def backfill_gaps(
     No stored row is rewritten, and a restart repeats at most the step that was stopped.
     """
     analysis.create()
-    raw_rows = raw.read()
-    gaps = Lookup(find_gaps(raw_rows, loads.read()), DISTRICT_DAY)
-    gap_days = gaps.table.agg(F.sort_array(F.collect_set("list_time"))).first()[0]
-    for days in batched(gap_days, days_per_step):
-        in_step = F.col("list_time").isin(*days)
-        cleaned = gaps.attach(clean_listings(raw_rows.where(in_step), rules), "semi")
-        stored = analysis.read_from(days[0]).where(in_step)
-        analysis.append(daily_averages(cleaned, rules).join(stored, SEGMENT_DAY.names, "anti"))
-        record_loads(loads, gaps.table.where(in_step), rules)
+    gaps = Lookup(find_gaps(raw.read(), loads.read()), DISTRICT_DAY)
+    for days in batched(days_in(gaps.table), days_per_step):
+        cleaned = gaps.attach(clean_listings(raw.read_days(days), rules), "semi")
+        analysis.append(daily_averages(cleaned, rules).join(analysis.read_days(days), SEGMENT_DAY.names, "anti"))
+        record_loads(loads, gaps.table.where(F.col("list_time").isin(*days)), rules)
     return gaps.size
 
 
+def stale_days(raw: Table, analysis: Table, rules: LoadRules = LoadRules()) -> list[date]:
+    """The days of ``analysis`` on which a row is missing, doubled or other than the raw table now gives.
+
+    A load never returns to the days before its mark, so raw rows that are added to them go unnoticed.
+    """
+    stored = analysis.read()
+    fresh = analysis.as_stored(daily_averages(clean_listings(raw.read_days(days_in(stored)), rules), rules))
+    both = stored.withColumn("side", F.lit(1)).unionByName(fresh.withColumn("side", F.lit(-1)))
+    return days_in(both.groupBy(*stored.columns).agg(F.sum("side").alias("surplus")).where(F.col("surplus") != 0))
+
+
 def compact_raw(raw: Table, compacted: Table, since: date | None = None) -> DataFrame:
     """Write each distinct raw row once to ``compacted``, from ``since`` on; return the counts per day.
 
@@ -54,4 +62,5 @@ def compact_raw(raw: Table, compacted: Table, since: date | None = None) -> Data
     compacted.replace_days(rows.distinct())
     before = rows.groupBy("list_time").agg(F.count("*").alias("rows_before"))
     written = compacted.read_from(since).groupBy("list_time")
-    return before.join(written.agg(F.count("*").alias("rows_after"), F.count_distinct("ad_id").alias("ads")), "list_time")
+    after = written.agg(F.count("*").alias("rows_after"), F.count_distinct("ad_id").alias("ads"))
+    return before.join(after, "list_time")

@@ -1,9 +1,9 @@
 """The crawl load and the warehouse load as streams. They track their progress by file, so no mark applies."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardbook.operators.calendar import days_in
 from wardbook.plans.crawl.cleaning import clean_ads
 from wardbook.plans.crawl.pages import page_ads
 from wardbook.plans.warehouse.analysis import daily_averages
@@ -42,7 +42,7 @@ def sightings_to_house(
 
     def append_new(cleaned: DataFrame) -> None:
         arrived = checkpoint(house.as_stored(cleaned).distinct())
-        held = house.read_days(arrived.agg(F.collect_set("list_time")).first()[0])
+        held = house.read_days(days_in(arrived))
         house.append(arrived.join(held, [arrived[name].eqNullSafe(held[name]) for name in HOUSE.names], "anti"))
 
     house.create()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardbook.operators.calendar import days_in
 from wardbook.operators.joins import Lookup
 from wardbook.plans.crawl.cleaning import REQUIRED_FIELDS
 from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, log_sightings, sighting_log
@@ -62,7 +63,7 @@ class DistrictActivity:
     def load(self, sightings: DataFrame) -> None:
         placed = log_sightings(sightings.dropna(subset="area_v2"), self.log)
         touched = Lookup(placed.select(_window_start(), "area_v2").distinct(), DISTRICT_WINDOW)
-        first_days = touched.table.agg(F.collect_set(F.col("window_start").cast("date"))).first()[0]
+        first_days = days_in(touched.table, F.col("window_start").cast("date"))
         logged = self.log.read_days(first_days + [day + timedelta(days=1) for day in first_days]).distinct()
 
         in_windows = touched.attach(logged.select("*", _window_start()), "semi")
