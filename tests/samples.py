@@ -93,11 +93,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     for rows in tables.values():
         rows += chance.choices(rows, k=len(rows) // 8)
         chance.shuffle(rows)
-    districts = [{"area_v2": code, "area_name": f"Quận {code}", "region_v2": 100, "region_name": "Tỉnh"} for code in (102, 103, 109)]
+    region = {"region_v2": 100, "region_name": "Tỉnh"}
+    districts = [region | {"area_v2": code, "area_name": f"Quận {code}"} for code in (102, 103, 109)]
     return tables | {"districts": districts, "listing_pages": [_awkward_page(chance, number) for number in range(90)]}
 
 
-_NAMES = [None, "", " \t", "Phường Một", nfd("Phường Một"), " Phường Một ", "PHƯỜNG MỘT", "Phường Hai", "Ấp Ba", "🏠", "￠"]
+_NAMES = [None, "", " \t", "Phường Một", nfd("Phường Một"), " Phường Một ", "PHƯỜNG MỘT"]
+_NAMES += ["Phường Hai", "Ấp Ba", "🏠", "￠"]
 
 
 def _mostly(chance: random.Random, usual, *odd):
@@ -105,9 +107,21 @@ def _mostly(chance: random.Random, usual, *odd):
 
 
 def _awkward_point(chance: random.Random) -> tuple:
-    latitude, longitude = chance.choice([(10.5, 106.5)] * 5 + [(-0.001, -0.001), (-33.0, 179.999), (-33.0, -179.999), (89.999, 0.0)])
+    edges = [(-0.001, -0.001), (-33.0, 179.999), (-33.0, -179.999), (89.999, 0.0)]
+    latitude, longitude = chance.choice([(10.5, 106.5)] * 5 + edges)
     point = latitude + chance.randint(-6, 6) / 1000, longitude + chance.randint(-6, 6) / 1000
-    return _mostly(chance, point, (0.0, 0.0), (-0.0, 0.0), (NAN, 106.5), (10.5, NAN), (None, 106.5), (None, NAN), (106.5, 10.5), (INF, 1.0))
+    unknown = [(0.0, 0.0), (-0.0, 0.0), (NAN, 106.5), (10.5, NAN), (None, 106.5), (None, NAN)]
+    return _mostly(chance, point, *unknown, (106.5, 10.5), (INF, 1.0))
+
+
+def _awkward_price(chance: random.Random) -> float | None:
+    usual = chance.choice([1.9e9, 2e9, 2e9, 1.0045e9, 1.005e9, chance.randint(1, 9999) * 5e5])
+    return _mostly(chance, usual, None, NAN, INF, -INF, 0.0, -1.0005e9, 2e12, 3e6)
+
+
+def _awkward_size(chance: random.Random) -> float | None:
+    usual = chance.choice([50.0, 50.0, 1.005, 72.125, chance.randint(200, 2000) / 10])
+    return _mostly(chance, usual, None, NAN, INF, 0.0, -0.0, -2.675, 5e3)
 
 
 def _awkward_home(chance: random.Random) -> dict:
@@ -119,8 +133,8 @@ def _awkward_home(chance: random.Random) -> dict:
         "ward": chance.choice([7, 7, 7, 8, 9]),
         "category": chance.choice([1010, 1020, 1020, 1020, 1030, 1040]),
         "account_id": _mostly(chance, chance.randint(1, 25), None, 1),
-        "price": _mostly(chance, chance.choice([1.9e9, 2e9, 2e9, 1.0045e9, 1.005e9, chance.randint(1, 9999) * 5e5]), None, NAN, INF, -INF, 0.0, -1.0005e9, 2e12, 3e6),
-        "size": _mostly(chance, chance.choice([50.0, 50.0, 1.005, 72.125, chance.randint(200, 2000) / 10]), None, NAN, INF, 0.0, -0.0, -2.675, 5e3),
+        "price": _awkward_price(chance),
+        "size": _awkward_size(chance),
         "price_million_per_m2": _mostly(chance, chance.choice([40.0, 38.0, 40.401, 20.095]), None, NAN, INF, 3e14),
         "rooms": _mostly(chance, chance.choice([1.0, 2.0, 3.0, 4.0, NAN]), None, 0.0, 0.5, 2.9, 11.0, -1.0, INF, -INF),
         "latitude": latitude,
@@ -129,8 +143,10 @@ def _awkward_home(chance: random.Random) -> dict:
 
 
 def _awkward_listing(chance: random.Random) -> dict:
-    prices = ["3,25 tỷ", nfd("850 TRIỆU"), " 1.250,5 triệu\t", "900.000đ", "1.25 tỷ", "1234.567  tỷ", "2 tỷ\n", "2 tỷ", ",5 tỷ", "Thỏa thuận", "", None]
-    locations = ["10.5,106.5", " -10 , -106.25 ", "0,0", "0,5", "91,10", "10.,106", "1e1,106", "+10,106", "10.5,106.5\n", "١٠,١٠", "", None]
+    prices = ["3,25 tỷ", nfd("850 TRIỆU"), " 1.250,5 triệu\t", "900.000đ", "1.25 tỷ"]
+    prices += ["1234.567  tỷ", "2 tỷ\n", "2 tỷ", ",5 tỷ", "Thỏa thuận", "", None]
+    locations = ["10.5,106.5", " -10 , -106.25 ", "0,0", "0,5", "91,10"]
+    locations += ["10.,106", "1e1,106", "+10,106", "10.5,106.5\n", "١٠,١٠", "", None]
     return listing(
         list_time=day(chance.choice([chance.randint(-20, 14), chance.randint(-20, 14), chance.randint(-110, -62)])),
         price_string=chance.choice(prices),
@@ -152,23 +168,33 @@ def _awkward_listing(chance: random.Random) -> dict:
 
 def _awkward_sighting(chance: random.Random, number: int) -> dict:
     fetched_at = at(chance.randint(-25, 20), chance.choice([0, 0, 2.5, 6, 23.999]))
-    list_time = _mostly(chance, ms(chance.randint(-5, 18), chance.choice([0, 16.999, 17, 23.9999])), None, -1, 1709251200, 10**15, -(10**14))
-    row = sighting(number, fetched_at, list_time=list_time, state=chance.choice([None, "sold", "accepted"]), **_awkward_home(chance))
+    posted = ms(chance.randint(-5, 18), chance.choice([0, 16.999, 17, 23.9999]))
+    list_time = _mostly(chance, posted, None, -1, 1709251200, 10**15, -(10**14))
+    state = chance.choice([None, "sold", "accepted"])
+    row = sighting(number, fetched_at, list_time=list_time, state=state, **_awkward_home(chance))
     row["ad_id"] = row["ad_id"] and row["ad_id"] // 4 * 5
-    return row | _mostly(chance, {}, *[{name: None} for name in ("category", "area", "region", "region_v2", "area_v2", "ward", "ward")])
+    codes = ("category", "area", "region", "region_v2", "area_v2", "ward", "ward")
+    return row | _mostly(chance, {}, *[{name: None} for name in codes])
 
 
 def _awkward_ward(chance: random.Random) -> dict:
     latitude, longitude = _awkward_point(chance)
-    codes = {"area_v2": _mostly(chance, chance.choice([101, 102, 104]), None), "ward": _mostly(chance, chance.randint(6, 8), None)}
-    return codes | {"ward_name": chance.choice(_NAMES), "area_name": " Quận ", "centre_latitude": latitude, "centre_longitude": longitude}
+    return {
+        "area_v2": _mostly(chance, chance.choice([101, 102, 104]), None),
+        "ward": _mostly(chance, chance.randint(6, 8), None),
+        "ward_name": chance.choice(_NAMES),
+        "area_name": " Quận ",
+        "centre_latitude": latitude,
+        "centre_longitude": longitude,
+    }
 
 
 def _awkward_ad(chance: random.Random):
     sent = ad(list_time=ms(chance.randint(12, 16), chance.choice([0, 23.9999])), **_awkward_home(chance))
     sent = {key: value for key, value in sent.items() if not isinstance(value, float) or math.isfinite(value)}
+    odd_values = [1020.9, "-7.9", "1e3", None, "", " 5", "007", "NaN", "hỏi sau", True, [], {"ward": 1}]
     for key in chance.sample(sorted(sent), chance.choice([0, 0, 1, 2])):
-        sent[key] = chance.choice([str(sent[key]), 1020.9, "-7.9", "1e3", None, "", " 5", "007", "NaN", "hỏi sau", True, [], {"ward": 1}])
+        sent[key] = chance.choice([str(sent[key]), *odd_values])
     extra = _mostly(chance, {}, {"Price": 1, "": None}, {"tour": {"price": 5}}, {"params": [1], "a.b": "c"})
     return _mostly(chance, sent | extra, None, {}, [], 7, json.dumps(ad()))
 
@@ -176,7 +202,8 @@ def _awkward_ad(chance: random.Random):
 def _awkward_page(chance: random.Random, number: int) -> dict:
     ads = [_awkward_ad(chance) for _ in range(chance.choice([0, 3, 20, 20, 60]))]
     whole = json.dumps({"ads": ads, "total": 5}, ensure_ascii=False, indent=1)
-    broken = [None, "", " ", "<html>", "null", "[]", '{"total": 900}', '{"ads": {}}', '{"ads": "[]"}', '{"Ads": []}', whole[:-9], whole + "]", whole + whole, whole]
+    broken = [None, "", " ", "<html>", "null", "[]", '{"total": 900}', '{"ads": {}}', '{"ads": "[]"}', '{"Ads": []}']
+    broken += [whole[:-9], whole + "]", whole + whole, whole]
     return page(
         number,
         chance.choice(broken) if chance.random() < 0.25 else ads,

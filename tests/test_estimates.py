@@ -80,11 +80,11 @@ def test_heavy_sellers_are_found_among_more_sellers_than_the_sketch_tracks(spark
     assert_heavy_sellers(estimates.heavy_sellers(raw).collect(), counts)
 
 
-def test_the_price_index_is_the_least_squares_fit(spark, any_data):
+def least_squares_index(data_dir: str, segment_columns: str) -> list[tuple]:
     regions = defaultdict(list)
     for region, *offer in exact(
-        any_data,
-        f"""SELECT region_v2, (area_v2, ward, category), date_trunc('month', list_time)::DATE, ln(unit_price)
+        data_dir,
+        f"""SELECT region_v2, ({segment_columns}), date_trunc('month', list_time)::DATE, ln(unit_price)
         FROM ({definition("offers")}) WHERE unit_price BETWEEN 1 AND 1000""",
     ):
         regions[region].append(offer)
@@ -94,12 +94,25 @@ def test_the_price_index_is_the_least_squares_fit(spark, any_data):
         segments, months, levels = zip(*offers)
         terms = [*sorted(set(months)), *set(segments)]
         design = np.array([[term in (segment, month) for term in terms] for segment, month, _ in offers], float)
-        effects = np.linalg.lstsq(design, np.array(levels))[0]
-        for month, effect in zip(sorted(set(months)), effects):
-            expected.append((region, month, months.count(month), 100 * math.exp(effect - effects[0])))
+        inverse = np.linalg.pinv(design, rcond=1e-10)
+        for month in set(months):
+            change = np.array([(term == month) - (term == min(months)) for term in terms])
+            is_determined = np.allclose(change @ inverse @ design, change)
+            index = 100 * math.exp(change @ inverse @ levels) if is_determined else None
+            expected.append((region, month, months.count(month), index))
+    return expected
+
+
+def test_the_price_index_is_the_least_squares_fit(spark, any_data):
+    expected = least_squares_index(any_data, "area_v2, ward, category")
     assert_rows(queries.mix_adjusted_price_index(spark, any_data), expected)
 
 
+def test_the_repeat_offer_index_is_the_fit_with_an_effect_per_ad(spark, awkward_data):
+    expected = least_squares_index(awkward_data, "area_v2, ward, category, ad_id")
+    assert_rows(queries.repeat_offer_index(spark, awkward_data), expected)
+
+
 def test_the_price_index_ignores_the_mix_and_needs_a_chain_of_segments(spark):
     offers = [(1, 7, 2e9), (32, 7, 2.2e9), (32, 8, 20e9), (62, 8, 10e9), (93, 9, 2e9), (123, 9, 3e9)]
     raw = frame(spark, RAW_LISTINGS, [listing(list_time=day(n), ward=ward, price=price) for n, ward, price in offers])

@@ -32,7 +32,8 @@ def half_away(value: Decimal, places: int) -> float:
 @pytest.mark.parametrize("places", [2, 3])
 def test_rounding_is_that_of_the_decimal_number(evaluate, places):
     chance = random.Random(places)
-    ties = [(10 * chance.randint(-(10**size), 10**size) + 5) / 10 ** (places + 1) for size in range(15) for _ in range(60)]
+    units = [chance.randint(-(10**size), 10**size) for size in range(15) for _ in range(60)]
+    ties = [(10 * count + 5) / 10 ** (places + 1) for count in units]
     beside_ties = [math.nextafter(tie, side) for tie in ties for side in (-INF, INF)]
     values = [1.005, 2.675, 1e-320, 1e20, *ties, *beside_ties, *[chance.uniform(-1e4, 1e4) for _ in range(900)]]
     expected = [half_away(Decimal(repr(value)), places) for value in values]

@@ -90,7 +90,8 @@ def test_running_totals_and_previous_values_cross_the_slices(spark, at_scale, ki
 def test_first_per_group(spark, at_scale, limit):
     rows = spark.range(6000).withColumn("key", F.least(F.col("id") % 50, F.lit(1)))
     expected = [(number, 0, place) for place, number in enumerate(range(5950, -1, -50), 1)][:limit]
-    expected += [(number, 1, place) for place, number in enumerate([n for n in range(5999, 0, -1) if n % 50], 1)][:limit]
+    others = [number for number in range(5999, 0, -1) if number % 50]
+    expected += [(number, 1, place) for place, number in enumerate(others, 1)][:limit]
     assert_rows(first_per_group(rows, ["key"], [F.desc("id")], limit, "place"), expected)
 
 
@@ -106,7 +107,8 @@ def test_quantiles_are_exact_in_narrowed_groups_too(spark, monkeypatch):
     }
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
     fractions = {"least": 0.0, "low": 0.25, "middle": 0.5, "high": 0.99}
-    found = quantiles.exact_quantiles(spark.createDataFrame(values, "key string, x double"), ["key"], "x", fractions, "n")
+    rows = spark.createDataFrame(values, "key string, x double")
+    found = quantiles.exact_quantiles(rows, ["key"], "x", fractions, "n")
     assert_rows(found, [(key, len(xs), *np.quantile(xs, [*fractions.values()]).tolist()) for key, xs in groups.items()])
 
 
@@ -120,7 +122,8 @@ def test_trailing_median(spark):
     for key, number, value in values:
         for end in range(number, number + 5):
             windows[key, day(end)].append(value)
-    rows = spark.createDataFrame([(key, day(number), value) for key, number, value in values], "key int, on date, x double")
+    dated = [(key, day(number), value) for key, number, value in values]
+    rows = spark.createDataFrame(dated, "key int, on date, x double")
     found = quantiles.trailing_median(rows, ["key"], "on", "x", 5, "median")
     assert_rows(found, [(*window, median(xs)) for window, xs in windows.items()])
 
@@ -149,7 +152,8 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
 def metres(one: tuple, other: tuple) -> int:
     north, east = (math.radians(to - at) / 2 for at, to in zip(one, other))
     narrowing = math.cos(math.radians(one[0])) * math.cos(math.radians(other[0]))
-    return math.floor(2 * EARTH_RADIUS_M * math.asin(math.sqrt(math.sin(north) ** 2 + narrowing * math.sin(east) ** 2)) + 0.5)
+    half_chord = math.sqrt(math.sin(north) ** 2 + narrowing * math.sin(east) ** 2)
+    return math.floor(2 * EARTH_RADIUS_M * math.asin(half_chord) + 0.5)
 
 
 def test_nearest_neighbours_are_exact_however_dense_the_points(spark, monkeypatch):
@@ -158,7 +162,7 @@ def test_nearest_neighbours_are_exact_however_dense_the_points(spark, monkeypatc
     chance = random.Random(4)
 
     def around(latitude: float, longitude: float, degrees: float, count: int) -> list[tuple]:
-        return [(latitude + chance.uniform(-degrees, degrees), longitude + chance.uniform(-degrees, degrees)) for _ in range(count)]
+        return [tuple(axis + chance.uniform(-degrees, degrees) for axis in (latitude, longitude)) for _ in range(count)]
 
     places = [(10.5, 106.5)] * 150 + around(10.5, 106.5, 2e-5, 120) + around(10.5, 106.5, 0.01, 150) + [(40.0, 3.0)]
     places += around(-33.0, 179.999, 0.001, 15) + around(-33.0, -179.999, 0.001, 15)
@@ -169,6 +173,7 @@ def test_nearest_neighbours_are_exact_however_dense_the_points(spark, monkeypatc
     expected = []
     for number, group, *place, _ in points:
         others = sorted((metres(place, p[2:4]), p[0]) for p in points if p[1] == group and p[0] != number)
-        expected += [(number, rank, other, far, -other) for rank, (far, other) in enumerate(others[:3], 1) if far <= 300]
+        ranked = enumerate(others[:3], 1)
+        expected += [(number, rank, other, far, -other) for rank, (far, other) in ranked if far <= 300]
     rows = spark.createDataFrame(points, "id long, group int, latitude double, longitude double, value long")
     assert_rows(nearest.nearest_neighbours(rows, 3, 300), expected)

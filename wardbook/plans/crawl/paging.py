@@ -1,9 +1,12 @@
 """The crawler's view of a district: pages of 20 ads, newest first, up to a cap."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import whole_quotient
+from wardbook.operators.joins import join_lookup
 from wardbook.operators.ordering import OrderedGroups, SlicedGroups, first_per_group, greatest_per_key
 from wardbook.plans.crawl.pages import page_summaries
 from wardbook.sources.scratch import checkpoint
@@ -55,6 +58,34 @@ def ads_until_stop(pages: DataFrame, cap: int = ADS_PER_DISTRICT) -> DataFrame:
     )
 
 
+def missing_requests(
+    pages: DataFrame, districts: DataFrame, page_size: int = ADS_PER_PAGE, cap: int = ADS_PER_DISTRICT
+) -> DataFrame:
+    """The requests that would complete the latest crawl of each district in the directory, and the ``reason`` for each.
+
+    A crawl needs its first page, and all pages up to its reported total or the cap. Without a total the cap decides.
+    """
+    latest = greatest_per_key(pages, ["area_v2"], ["fetched_at", "crawl_id"]).select(*CRAWL)
+    good, within_cap = F.isnotnull("ad_ids"), F.col("page_no").between(1, math.ceil(cap / page_size))
+    answers = page_summaries(join_lookup(pages, latest, CRAWL, "semi"))
+    crawls = answers.groupBy(*CRAWL).agg(
+        F.max(F.when(good, F.col("total"))).alias("total"),
+        F.collect_set(F.when(within_cap, F.col("page_no"))).alias("answered"),
+        F.collect_set(F.when(within_cap & good, F.col("page_no"))).alias("obtained"),
+    )
+    last_page = F.ceil(F.greatest(F.least("total", F.lit(cap)), F.lit(1)) / page_size).cast("int")
+    reason = (
+        F.when(F.isnull("crawl_id"), "never_crawled")
+        .when(~F.array_contains("answered", F.col("page_no")), "not_fetched")
+        .when(~F.array_contains("obtained", F.col("page_no")), "broken")
+    )
+    needed = districts.join(crawls, "area_v2", "left").withColumn("page_no", F.explode(F.sequence(F.lit(1), last_page)))
+    offset = (F.col("page_no") - 1) * page_size
+    return needed.where(reason.isNotNull()).select(
+        "region_v2", "area_v2", "crawl_id", "page_no", offset.alias("page_offset"), reason.alias("reason")
+    )
+
+
 def paginate_districts(raw: DataFrame, page_size: int = ADS_PER_PAGE, cap: int = ADS_PER_DISTRICT) -> DataFrame:
     """Every ad of every district with its place, page and page offset in the district's newest-first list."""
     ordered = SlicedGroups.of(_district_ads(raw), ["area_v2"], [F.desc("list_time"), "ad_id"])

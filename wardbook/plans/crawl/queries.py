@@ -59,6 +59,12 @@ def crawl_stop_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.ads_until_stop(read_input(spark, data_dir, "listing_pages"))
 
 
+def crawl_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetcher's to-do list: the pages that each district's latest crawl still lacks."""
+    pages, districts = read_input(spark, data_dir, "listing_pages"), read_input(spark, data_dir, "districts")
+    return paging.missing_requests(pages, districts)
+
+
 def district_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district's ads, numbered newest first into pages of 20."""
     return paging.paginate_districts(read_input(spark, data_dir, "raw_listings"))

@@ -1,6 +1,7 @@
 -- Each ad's latest raw row, replaced by its latest placed sighting where that is news.
 WITH stored AS (
-    SELECT ad_id, list_time, area_v2, ward, category, if(list_contains([price], 'NaN'::DOUBLE), NULL, price) AS known_price
+    SELECT ad_id, list_time, area_v2, ward, category,
+        if(list_contains([price], 'NaN'::DOUBLE), NULL, price) AS known_price
     FROM raw_listings
     WHERE ad_id IS NOT NULL
     QUALIFY row_number() OVER (

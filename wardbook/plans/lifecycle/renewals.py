@@ -45,10 +45,11 @@ def daily_stock(raw: DataFrame, days_live: int = DAYS_LIVE) -> DataFrame:
     def is_break(later: Column | str, earlier: Column | str) -> Column:
         return F.coalesce(F.datediff(later, earlier) > days_live, F.lit(True))
 
+    previous, following = F.lag("list_time").over(in_order), F.lead("list_time").over(in_order)
     moves = postings.select(
         *LOCAL_MARKET,
-        F.when(is_break("list_time", F.lag("list_time").over(in_order)), F.col("list_time")).alias("enters"),
-        F.when(is_break(F.lead("list_time").over(in_order), "list_time"), F.date_add("list_time", days_live)).alias("expires"),
+        F.when(is_break("list_time", previous), F.col("list_time")).alias("enters"),
+        F.when(is_break(following, "list_time"), F.date_add("list_time", days_live)).alias("expires"),
     ).unpivot(LOCAL_MARKET, ["enters", "expires"], "move", "stock_day")
     flows = (
         moves.groupBy(*LOCAL_MARKET, "stock_day")

@@ -20,6 +20,7 @@ FEATURES = (
     "commercial_type",
 )
 MOST_ROOMS = 4
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def monthly_rollup(raw: DataFrame) -> DataFrame:
@@ -51,12 +52,11 @@ def monthly_rollup(raw: DataFrame) -> DataFrame:
 
 def monthly_quartiles(raw: DataFrame) -> DataFrame:
     """Exact unit price quartiles per district, category and month, and the median against the month before's."""
-    quartiles = exact_quantiles(
-        monthly_offers(raw), [*LOCAL_MARKET, "list_month"], "unit_price", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, "offers"
-    )
+    quartiles = exact_quantiles(monthly_offers(raw), [*LOCAL_MARKET, "list_month"], "unit_price", QUARTILES, "offers")
     months = Window.partitionBy(*LOCAL_MARKET).orderBy("list_month")
     follows_directly = F.add_months(F.lag("list_month").over(months), 1) == F.col("list_month")
-    return quartiles.withColumn("median_ratio", F.when(follows_directly, F.try_divide("p50", F.lag("p50").over(months))))
+    ratio = F.try_divide("p50", F.lag("p50").over(months))
+    return quartiles.withColumn("median_ratio", F.when(follows_directly, ratio))
 
 
 def dearest_wards(raw: DataFrame, ward_info: DataFrame, limit: int = 10, least_offers: int = 3) -> DataFrame:
@@ -66,7 +66,8 @@ def dearest_wards(raw: DataFrame, ward_info: DataFrame, limit: int = 10, least_o
     eligible = medians.where(F.col("offers") >= least_offers)
     ranked = first_per_group(eligible, ranking, [F.desc("median_unit_price"), *WARD], limit, "price_rank")
     names = ward_info.groupBy(*WARD).agg(F.min("ward_name").alias("ward_name"))
-    return ranked.join(names, WARD, "left").select(*ranking, "price_rank", *WARD, "ward_name", "offers", "median_unit_price")
+    named = ranked.join(names, WARD, "left")
+    return named.select(*ranking, "price_rank", *WARD, "ward_name", "offers", "median_unit_price")
 
 
 def project_price_list(raw: DataFrame) -> DataFrame:

@@ -7,4 +7,5 @@ WITH months AS (
 )
 SELECT m.*, m.p50 / b.p50 AS median_ratio
 FROM months m
-LEFT JOIN months b ON (b.area_v2, b.category) = (m.area_v2, m.category) AND b.list_month + INTERVAL 1 MONTH = m.list_month
+LEFT JOIN months b ON (b.area_v2, b.category) = (m.area_v2, m.category)
+    AND b.list_month + INTERVAL 1 MONTH = m.list_month

@@ -8,4 +8,5 @@ WITH market AS (
 SELECT o.* EXCLUDE (unit_price, list_month), market_day, market_offers, market_unit_price,
     unit_price / market_unit_price AS price_ratio
 FROM offers o
-ASOF LEFT JOIN market m ON o.area_v2 = m.area_v2 AND o.ward = m.ward AND o.category = m.category AND list_time > market_day
+ASOF LEFT JOIN market m ON o.area_v2 = m.area_v2 AND o.ward = m.ward AND o.category = m.category
+    AND list_time > market_day

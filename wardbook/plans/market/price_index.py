@@ -7,6 +7,8 @@ segments. Spark computes the sums; what is left to solve is a months-by-months s
 whatever the number of offers or segments.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -15,11 +17,13 @@ from pyspark.sql import functions as F
 from wardbook.plans.market.offers import monthly_offers
 
 SEGMENT = ["region_v2", "area_v2", "ward", "category"]
+# With each ad as its own segment, only the ads that are renewed in a later month move the index.
+SAME_AD = [*SEGMENT, "ad_id"]
 # Unit prices outside this range, in millions per square metre, are typing errors.
 PLAUSIBLE_UNIT_PRICES = (1.0, 1000.0)
 
 
-def monthly_index(raw: DataFrame) -> DataFrame:
+def monthly_index(raw: DataFrame, segment: Sequence[str] = SEGMENT) -> DataFrame:
     """The index per region and month, from 100; null where no chain of shared segments leads to the first month."""
 
     # Nested so that it is sent to the executors whole and they needn't have this package.
@@ -35,29 +39,29 @@ def monthly_index(raw: DataFrame) -> DataFrame:
         effects[free] = np.linalg.solve(system[np.ix_(free, free)], own["excess"].to_numpy()[free])
         return own[["region_v2", "list_month", "offers"]].assign(price_index=100 * np.exp(effects))
 
-    regions = _month_equations(raw).groupBy("region_v2")
+    regions = _month_equations(raw, segment).groupBy("region_v2")
     return regions.applyInPandas(solve, "region_v2 bigint, list_month date, offers bigint, price_index double")
 
 
-def _month_equations(raw: DataFrame) -> DataFrame:
+def _month_equations(raw: DataFrame, segment: Sequence[str]) -> DataFrame:
     """One row per region and two months that share a segment. ``offers`` and ``excess`` count where they are equal."""
     cells = (
         monthly_offers(raw)
         .where(F.col("unit_price").between(*PLAUSIBLE_UNIT_PRICES))
-        .groupBy(*SEGMENT, "list_month")
+        .groupBy(*segment, "list_month")
         .agg(F.count("*").alias("offers"), F.sum(F.ln("unit_price")).alias("level_sum"))
     )
     # A segment has one cell per month, so its window and its list are as short as the calendar.
-    segment = Window.partitionBy(*SEGMENT)
-    share = F.col("offers") / F.sum("offers").over(segment)
+    whole = Window.partitionBy(*segment)
+    share = F.col("offers") / F.sum("offers").over(whole)
     month = F.struct(F.col("list_month").alias("other_month"), F.col("offers").alias("other_offers"))
     terms = cells.select(
         "region_v2",
         "list_month",
         "offers",
         share.alias("share"),
-        (F.col("level_sum") - share * F.sum("level_sum").over(segment)).alias("excess"),
-        F.collect_list(month).over(segment).alias("months"),
+        (F.col("level_sum") - share * F.sum("level_sum").over(whole)).alias("excess"),
+        F.collect_list(month).over(whole).alias("months"),
     )
     return (
         terms.select("*", F.inline("months"))

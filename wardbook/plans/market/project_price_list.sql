@@ -1,6 +1,7 @@
 -- with: offer_rows
 WITH ads AS (
-    SELECT *, CAST(if(rooms IS NULL OR list_contains([rooms], 'NaN'::DOUBLE), 0, floor(greatest(0, least(4, rooms)))) AS INT) AS room_count
+    SELECT *, rooms IS NULL OR list_contains([rooms], 'NaN'::DOUBLE) AS lacks_rooms,
+        CAST(if(lacks_rooms, 0, floor(greatest(0, least(4, rooms)))) AS INT) AS room_count
     FROM offer_rows
     WHERE projectid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY (list_time, price, size, projectid, room_count) DESC) = 1

@@ -48,6 +48,11 @@ def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_index.monthly_index(read_input(spark, data_dir, "raw_listings"))
 
 
+def repeat_offer_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly index per region of how sellers reprice the very same ads, in the manner of a repeat-sales index."""
+    return price_index.monthly_index(read_input(spark, data_dir, "raw_listings"), price_index.SAME_AD)
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers whose unit price is far from their district and category."""
     return outliers.outlying_offers(read_input(spark, data_dir, "raw_listings"))

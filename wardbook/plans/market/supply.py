@@ -26,7 +26,8 @@ def supply_by_price_band(raw: DataFrame) -> DataFrame:
         F.count_if(rooms >= 4).alias("rooms_4_plus"),
     )
     market = Window.partitionBy(*LOCAL_MARKET)
-    return bands.withColumn("cumulative_share", F.sum("ads").over(market.orderBy("band_from")) / F.sum("ads").over(market))
+    up_to_band = F.sum("ads").over(market.orderBy("band_from"))
+    return bands.withColumn("cumulative_share", up_to_band / F.sum("ads").over(market))
 
 
 def concentration_of_sellers(raw: DataFrame) -> DataFrame:

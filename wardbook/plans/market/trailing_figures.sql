@@ -12,5 +12,6 @@ SELECT d.area_v2, d.category, trend_day,
     avg(unit_price) FILTER (list_time > trend_day - 7) AS mean_unit_price_7d,
     median(unit_price) AS median_unit_price_28d
 FROM days d
-LEFT JOIN offers o ON o.area_v2 = d.area_v2 AND o.category = d.category AND list_time BETWEEN trend_day - 27 AND trend_day
+LEFT JOIN offers o ON o.area_v2 = d.area_v2 AND o.category = d.category
+    AND list_time BETWEEN trend_day - 27 AND trend_day
 GROUP BY ALL

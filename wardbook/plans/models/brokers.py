@@ -55,15 +55,14 @@ def score_sellers(raw: DataFrame, folder: Folder) -> Scored:
     """Score each fold of the accounts by a model of the other folds, so that none sees its own declaration."""
     accounts = checkpoint(seller_profiles(raw))
     declared = accounts.dropna(subset="declared_broker").withColumn("label", F.col("declared_broker").cast("double"))
-    folds = [
-        _scored_by(declared.where(F.col("fold") != fold), accounts.where(F.col("fold") == fold)) for fold in range(FOLDS)
-    ]
+    fold = F.col("fold")
+    folds = [_scored_by(declared.where(fold != number), accounts.where(fold == number)) for number in range(FOLDS)]
     rows = checkpoint(reduce(DataFrame.unionByName, folds))
     return reported(rows, folder, pairs_ordered_rightly=share_ordered_rightly(rows, "broker_score", "declared_broker"))
 
 
 def share_ordered_rightly(rows: DataFrame, score: str, label: str) -> float | None:
-    """The share of all pairs of a true and a false ``label`` in which the true one scores higher, ties counting half."""
+    """Of all pairs of a true and a false ``label``, the share in which the true one scores higher. Ties count half."""
     scores = rows.groupBy(score).agg(F.count_if(label).alias("trues"), F.count_if(~F.col(label)).alias("falses"))
     ranked = SlicedGroups.of(scores, [], [score]).with_running_total("falses_so_far", F.col("falses")).rows
     wins = F.sum(F.col("trues") * (F.col("falses_so_far") - F.col("falses") / 2))

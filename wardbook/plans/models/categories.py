@@ -17,7 +17,8 @@ HASHED_WORDS = 2**15
 def first_versions(raw: DataFrame) -> DataFrame:
     """Each ad as it was first posted, with ``features``: which words its text has, whatever their case and form."""
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in ("subject", "body")]
-    first = raw.dropna(subset="ad_id").groupBy("ad_id").agg(F.min(F.struct("list_time", "category", *texts)).alias("first"))
+    version = F.struct("list_time", "category", *texts)
+    first = raw.dropna(subset="ad_id").groupBy("ad_id").agg(F.min(version).alias("first"))
     worded = first.select("ad_id", "first.*").withColumn("words", words(F.concat_ws(" ", "subject", "body")))
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
     return hashing.transform(worded).select("ad_id", "list_time", "category", "features")
@@ -37,7 +38,7 @@ def predict_categories(model: PipelineModel, ads: DataFrame) -> DataFrame:
 
 
 def check_categories(raw: DataFrame, folder: Folder) -> Scored:
-    """Mark the newest ads whose text, judging by the earlier ads, belongs to another category than they are filed in."""
+    """Mark the newest ads whose text, judging by the earlier ads, belongs to another category than theirs."""
     ads, is_new = checkpoint(first_versions(raw)), in_holdout("list_time", raw)
     if ads.where(~is_new).isEmpty():
         outputs = {"predicted_category": F.col("category"), "is_suspect": F.lit(False)}

@@ -29,7 +29,7 @@ def daily_counts(raw: DataFrame) -> DataFrame:
 
 
 def forecast_supply(counts: DataFrame, first_day: date) -> DataFrame:
-    """``predicted_ads`` per district and ``forecast_day`` from ``first_day`` on, from the ``daily_counts`` before it."""
+    """``predicted_ads`` per district and ``forecast_day`` from ``first_day`` on, by the earlier ``daily_counts``."""
     age = F.datediff(F.lit(first_day), "list_time") - 1
     past = counts.where(age >= 0)
     recent = past.where(age < 7 * HISTORY_WEEKS).groupBy(age).agg(F.sum("ads"))
@@ -68,7 +68,7 @@ def backtest_supply(raw: DataFrame, folder: Folder) -> Scored:
 
 
 def _market_forecast(ads_by_age: dict[int, int]) -> list[float]:
-    """The market's next days from its last ones, age 0 being yesterday. Medians keep holidays from setting the trend."""
+    """The market's next days from its last ones, age 0 being yesterday. Medians keep holidays out of the trend."""
     whole_weeks = max(1, (max(ads_by_age, default=0) + 1) // 7)
     weeks = [[ads_by_age.get(7 * back + 6 - weekday, 0) for weekday in range(7)] for back in range(whole_weeks)]
     totals = [sum(week) for week in weeks]

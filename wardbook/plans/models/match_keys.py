@@ -44,7 +44,7 @@ def blurred_keys(ads: DataFrame) -> DataFrame:
         places.append(F.when(F.isnull("project"), cell))
         traits += [key_of(F.round(F.col("size") / 5), price, period), key_of(F.zeroifnull("rooms"), price, period)]
 
-    blurred = ads.select("ad_id", "kind", "known_home", F.array(*places).alias("places"), F.array(*traits).alias("traits"))
+    blurred = ads.withColumns({"places": F.array(*places), "traits": F.array(*traits)})
     rule = F.col("place_no") * len(traits) + F.col("trait_no")
     return (
         blurred.select("*", F.posexplode("places").alias("place_no", "place"))
@@ -56,7 +56,9 @@ def blurred_keys(ads: DataFrame) -> DataFrame:
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
     """The keys that several ads have, with their pairs of numbered ads and how many of those are the same home."""
-    homes = keyed.groupBy("rule", "key", "known_home").agg(F.count("*").alias("ads"), F.min("ad_id").alias("first_ad_id"))
+    homes = keyed.groupBy("rule", "key", "known_home").agg(
+        F.count("*").alias("ads"), F.min("ad_id").alias("first_ad_id")
+    )
     numbered = F.when(F.isnotnull("known_home"), F.col("ads")).otherwise(0)
     keys = homes.groupBy("rule", "key").agg(
         F.min("first_ad_id").alias("first_ad_id"),

@@ -89,10 +89,11 @@ def _evidence() -> dict[str, Column]:
         evidence[f"other_{name}"] = one[name] != other[name]
     for name in ("price", "size"):
         evidence[f"{name}_gap"] = clamp(F.abs(F.ln(one[name]) - F.ln(other[name])), 0, 0.2)
+    distance = distance_m(one["latitude"], one["longitude"], other["latitude"], other["longitude"])
     return evidence | {
         "other_exact_size": (one["size"] != other["size"]) & (one["size"] % 1 > 0) & (other["size"] % 1 > 0),
         "days_apart": F.sqrt(F.abs(F.datediff(one["list_time"], other["list_time"]))),
-        "metres_apart": clamp(distance_m(one["latitude"], one["longitude"], other["latitude"], other["longitude"]), 0, 300),
+        "metres_apart": clamp(distance, 0, 300),
     }
 
 

@@ -23,7 +23,7 @@ _MEASURES = ("category", "size", "living_size", "toilets", "floors", "width", "p
 
 
 def homes(raw: DataFrame) -> DataFrame:
-    """One row per ad for a kind of home that has rooms: ``known_rooms``, ``first_day`` and the measures, 0 if unknown."""
+    """One row per ad for a kind of home with rooms: ``known_rooms``, ``first_day`` and the measures, 0 if unknown."""
     rows = raw.where(F.isnotnull("ad_id") & ~F.col("category").isin(*ROOMLESS_CATEGORIES))
     text = comparable(F.concat_ws("\n", "subject", "body"))
     described = rows.withColumn("stated_bedrooms", F.regexp_extract(text, STATED_BEDROOMS, 1).try_cast("double"))
@@ -46,7 +46,7 @@ def predict_rooms(model: PipelineModel, ads: DataFrame) -> DataFrame:
 
 
 def impute_rooms(raw: DataFrame, folder: Folder) -> Scored:
-    """Predict rooms for the ads without them, and as a check for the newest ads, from the earlier ones that have them."""
+    """Predict rooms for the ads without them, and as a check for the newest ads, from the earlier ones."""
     ads = checkpoint(homes(raw))
     teaches = F.isnotnull("known_rooms") & ~in_holdout("first_day", raw)
     usual = exact_median(ads.where(teaches), [], "known_rooms", "usual").first().usual

@@ -44,7 +44,8 @@ def suspicion_scores(raw: DataFrame, sightings: DataFrame) -> DataFrame:
     # The mean over the seller's other ads, as if two harmless ones were among them.
     record = (F.col("all_scores") - F.col("own_score")) / (F.col("all_ads") + 1)
     signs = AD_SIGNS | SELLER_SIGN
-    strongest = F.greatest(*[F.struct((F.col(name) * weight).alias("chance"), F.lit(name).alias("name")) for name, weight in signs.items()])
+    chances = {name: (F.col(name) * weight).alias("chance") for name, weight in signs.items()}
+    strongest = F.greatest(*[F.struct(chance, F.lit(name).alias("name")) for name, chance in chances.items()])
     scored = (
         join_lookup(ads, sellers, ["account_id"], "left")
         .withColumn("seller_record", _ramp(record, 0.1, 0.5))
@@ -56,8 +57,8 @@ def suspicion_scores(raw: DataFrame, sightings: DataFrame) -> DataFrame:
             *signs,
         )
     )
-    ranked = SlicedGroups.of(scored, [], [F.desc("suspicion_score"), "ad_id"]).with_running_total("suspicion_rank", F.lit(1))
-    return ranked.rows.select("suspicion_rank", *scored.columns)
+    ordered = SlicedGroups.of(scored, [], [F.desc("suspicion_score"), "ad_id"])
+    return ordered.with_running_total("suspicion_rank", F.lit(1)).rows.select("suspicion_rank", *scored.columns)
 
 
 def _ramp(value: Column, harmless: float, alarming: float) -> Column:

@@ -72,10 +72,11 @@ def value_newest(raw: DataFrame, folder: Folder) -> Scored:
     model = saved_and_reloaded(fit_prices(weighted), folder)
 
     valued = predict_prices(model, medians.attach(cases.where(is_new), "left"))
-    rows = checkpoint(valued.select(*CASE, (F.col("size") * F.col("median")).alias("baseline_price"), "predicted_price"))
+    baseline = F.col("size") * F.col("median")
+    rows = checkpoint(valued.select(*CASE, baseline.alias("baseline_price"), "predicted_price"))
     estimates = rows.unpivot("price", ["predicted_price", "baseline_price"], "kind", "estimate")
-    errors = dict(exact_median(estimates, ["kind"], F.abs(F.ln("estimate") - F.ln("price")), "error").take(2))
-    return reported(rows, folder, model_error=errors.get("predicted_price"), baseline_error=errors.get("baseline_price"))
+    error = dict(exact_median(estimates, ["kind"], F.abs(F.ln("estimate") - F.ln("price")), "error").take(2))
+    return reported(rows, folder, model_error=error.get("predicted_price"), baseline_error=error.get("baseline_price"))
 
 
 def _log_unit_price() -> Column:

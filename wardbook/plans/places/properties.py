@@ -6,10 +6,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.numbers import is_finite
+from wardbook.functions.numbers import is_finite, is_positive
 from wardbook.functions.text import comparable
 from wardbook.operators.components import label_components
 from wardbook.operators.joins import join_lookup
+from wardbook.operators.ordering import greatest_per_key
 from wardbook.sources.scratch import checkpoint
 
 # What identifies a home: a flat of a building project by its unit, any other by its address or its pin.
@@ -42,7 +43,9 @@ def group_ads(ads: DataFrame, links: DataFrame) -> DataFrame:
     labelled = checkpoint(label_components(ads.select("ad_id"), "ad_id", links, "group"))
     groups = labelled.groupBy("group").agg(F.min("ad_id").alias("property_id"), F.count("*").alias("group_ads"))
     return join_lookup(labelled, groups.where(F.col("group_ads") > 1), ["group"], "left").select(
-        "ad_id", F.coalesce("property_id", "ad_id").alias("property_id"), F.coalesce("group_ads", F.lit(1)).alias("group_ads")
+        "ad_id",
+        F.coalesce("property_id", "ad_id").alias("property_id"),
+        F.coalesce("group_ads", F.lit(1)).alias("group_ads"),
     )
 
 
@@ -51,6 +54,22 @@ def same_properties(raw: DataFrame) -> DataFrame:
     return group_ads(raw.select("ad_id").dropna().distinct(), signature_links(raw))
 
 
+def rival_offers(raw: DataFrame) -> DataFrame:
+    """The homes that several sellers offer, with the range of their ads' latest prices and the cheapest ad."""
+    priced = raw.where(is_positive("price")).dropna(subset=["ad_id", "account_id"])
+    latest = greatest_per_key(priced, ["ad_id"], ["list_time", "price", "account_id"])
+    ads = same_properties(raw).where(F.col("group_ads") > 1).join(latest, "ad_id")
+    homes = ads.groupBy("property_id").agg(
+        F.count("*").alias("ads"),
+        F.count_distinct("account_id").alias("sellers"),
+        F.min_by("ad_id", F.struct("price", "ad_id")).alias("cheapest_ad_id"),
+        F.min("price").alias("lowest_price"),
+        F.max("price").alias("highest_price"),
+        (F.max("price") / F.min("price") - 1).alias("markup"),
+    )
+    return homes.where(F.col("sellers") > 1)
+
+
 def _signature(members: tuple[str, ...]) -> Column:
     """The members' values, with null for all that belong to other kinds; null if the row can't have this kind."""
     applies = F.isnotnull("projectid") == F.lit("projectid" in members)

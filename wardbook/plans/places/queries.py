@@ -24,3 +24,8 @@ def dense_listing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads grouped by the home that they offer."""
     return properties.same_properties(read_input(spark, data_dir, "raw_listings"))
+
+
+def same_property_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the prices differ where several sellers offer one home, and which ad is the cheapest."""
+    return properties.rival_offers(read_input(spark, data_dir, "raw_listings"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.plans.quality import accounting, profile, recovery, rules, wards
+from wardbook.plans.warehouse.analysis import daily_averages
+from wardbook.plans.warehouse.cleaning import LoadRules, clean_listings
 from wardbook.sources.inputs import read_input
 from wardbook.sources.scratch import new_workspace
 from wardbook.sources.tables import ParquetTable
@@ -53,3 +55,9 @@ def coordinate_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_text_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing prices read from the displayed price text, since one NaN spoils its group's average."""
     return recovery.recover_prices(read_input(spark, data_dir, "raw_listings"))
+
+
+def repaired_daily_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily averages after recovering prices and coordinates, with repeats counted once and no NaN."""
+    raw, ward_info = read_input(spark, data_dir, "raw_listings"), read_input(spark, data_dir, "ward_info")
+    return daily_averages(clean_listings(recovery.repair_listings(raw, ward_info)), LoadRules(average_repeats=False))

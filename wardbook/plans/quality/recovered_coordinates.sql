@@ -1,20 +1,5 @@
--- with: ward_centres
+-- with: stated_values
 -- The rows with a NaN coordinate, located by their location text or else their ward's centre.
-WITH typed AS (
-    SELECT ad_id, list_time, area_v2, ward,
-        regexp_extract(location, '^ *(-?[0-9]+(?:\.[0-9]+)?) *, *(-?[0-9]+(?:\.[0-9]+)?) *$', ['y', 'x']) AS parts,
-        TRY_CAST(parts['y'] AS DOUBLE) AS y,
-        TRY_CAST(parts['x'] AS DOUBLE) AS x,
-        coalesce(abs(y) <= 90 AND abs(x) <= 180 AND (y <> 0 OR x <> 0), false) AS readable
-    FROM raw_listings
-    WHERE list_contains([latitude, longitude], 'NaN'::DOUBLE)
-), centres AS (
-    SELECT * FROM ward_centres
-    QUALIFY row_number() OVER (PARTITION BY area_v2, ward ORDER BY centre_latitude, centre_longitude) = 1
-)
-SELECT ad_id, list_time, area_v2, ward,
-    if(readable, y, centre_latitude) AS latitude,
-    if(readable, x, centre_longitude) AS longitude,
-    CASE WHEN readable THEN 'location' WHEN centre_latitude IS NOT NULL THEN 'ward_centre'
-        ELSE 'none' END AS recovered_from
-FROM typed LEFT JOIN centres USING (area_v2, ward)
+SELECT ad_id, list_time, area_v2, ward, other_latitude AS latitude, other_longitude AS longitude, recovered_from
+FROM stated_values
+WHERE lacks_coordinates

@@ -1,13 +1,3 @@
+-- with: stated_values
 -- The rows without a price, with the price that their displayed text states.
-SELECT ad_id, list_time, price_string,
-    TRY_CAST(replace(replace(parts.number, '.', ''), ',', '.') AS DOUBLE)
-        * CASE parts.unit WHEN 'tỷ' THEN 1e9 WHEN 'triệu' THEN 1e6 ELSE 1 END AS recovered_price
-FROM (
-    SELECT *, regexp_extract(
-        trim(lower(nfc_normalize(price_string)), ' ' || chr(160) || chr(9)),
-        '^([0-9]+(?:\.[0-9]{3})*(?:,[0-9]+)?) *(tỷ|triệu|đ)$',
-        ['number', 'unit']
-    ) AS parts
-    FROM raw_listings
-    WHERE price IS NULL OR list_contains([price], 'NaN'::DOUBLE)
-)
+SELECT ad_id, list_time, price_string, stated_price AS recovered_price FROM stated_values WHERE lacks_price

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.geo import distance_m, is_valid_point
+from wardbook.functions.numbers import positive_or_null
 from wardbook.functions.text import comparable
+from wardbook.plans.market.offers import unit_price
 from wardbook.plans.warehouse.analysis import WARD
 from wardbook.plans.warehouse.cleaning import lacks_coordinates
 
@@ -32,9 +34,7 @@ def nearest_wards(sightings: DataFrame, ward_info: DataFrame) -> DataFrame:
 
 def recover_coordinates(raw: DataFrame, ward_info: DataFrame) -> DataFrame:
     """The rows with a NaN coordinate, given both coordinates from their location text or else their ward's centre."""
-    centre = F.struct(F.col("centre_latitude").alias("latitude"), F.col("centre_longitude").alias("longitude"))
-    centres = ward_info.where(is_valid_point(*_CENTRE)).groupBy(*WARD).agg(F.min(centre).alias("centre"))
-    rows = raw.where(lacks_coordinates()).withColumn("typed", _point_in("location")).join(centres, WARD, "left")
+    rows = _with_other_points(raw.where(lacks_coordinates()), ward_info)
     point = F.coalesce("typed", "centre")
     origin = F.when(F.isnotnull("typed"), "location").when(F.isnotnull("centre"), "ward_centre").otherwise("none")
     return rows.select(
@@ -49,9 +49,39 @@ def recover_coordinates(raw: DataFrame, ward_info: DataFrame) -> DataFrame:
 
 def recover_prices(raw: DataFrame) -> DataFrame:
     """The rows without a price, with the price that their displayed text states, like '1.250,5 triệu'."""
-    unpriced = raw.where(F.isnull("price") | F.isnan("price")).select("ad_id", "list_time", "price_string")
-    readable = unpriced.withColumn("text", comparable("price_string"))
-    return readable.withColumn("recovered_price", _price_in("text")).drop("text")
+    unpriced = _with_recovered_price(raw.where(_lacks_price()))
+    return unpriced.select("ad_id", "list_time", "price_string", "recovered_price")
+
+
+def repair_listings(raw: DataFrame, ward_info: DataFrame) -> DataFrame:
+    """All raw rows, with the coordinates and prices recovered as above and the unit price worked out anew.
+
+    A price or size that is still unusable becomes null, which an average skips, whereas NaN would spoil it.
+    """
+    rows = _with_recovered_price(_with_other_points(raw, ward_info))
+    point = F.when(lacks_coordinates(), F.coalesce("typed", "centre"))
+    repairs = {
+        "price": positive_or_null(F.coalesce("recovered_price", "price")),
+        "size": positive_or_null("size"),
+        **{axis: F.coalesce(point[axis], axis) for axis in ("latitude", "longitude")},
+    }
+    return rows.withColumns(repairs).withColumn("price_million_per_m2", unit_price()).select(*raw.columns)
+
+
+def _with_other_points(rows: DataFrame, ward_info: DataFrame) -> DataFrame:
+    """Add the valid point that is ``typed`` as the location, and the ward's ``centre``. Each may be null."""
+    centre = F.struct(F.col("centre_latitude").alias("latitude"), F.col("centre_longitude").alias("longitude"))
+    centres = ward_info.where(is_valid_point(*_CENTRE)).groupBy(*WARD).agg(F.min(centre).alias("centre"))
+    return rows.withColumn("typed", F.when(lacks_coordinates(), _point_in("location"))).join(centres, WARD, "left")
+
+
+def _lacks_price() -> Column:
+    return F.isnull("price") | F.isnan("price")
+
+
+def _with_recovered_price(rows: DataFrame) -> DataFrame:
+    readable = rows.withColumn("text", F.when(_lacks_price(), comparable("price_string")))
+    return readable.withColumn("recovered_price", _price_in("text"))
 
 
 def _point_in(text: str) -> Column:

@@ -13,7 +13,7 @@ from wardbook.sources.scratch import checkpoint
 
 
 def location_table(folder: Folder, ward_info: DataFrame) -> KeyedTable:
-    """The keyed location table in ``folder``. At first it gets each ward's smallest names and centre in ``ward_info``."""
+    """The location table in ``folder``. At first it gets each ward's smallest names and centre in ``ward_info``."""
     table = KeyedTable(folder, WARD_INFO, WARD)
     if not table.exists():
         centre = ["centre_latitude", "centre_longitude"]

@@ -30,7 +30,8 @@ def daily_averages(cleaned: DataFrame, rules: LoadRules = LoadRules()) -> DataFr
 def newest_rows(analysis: DataFrame, limit: int = 20) -> DataFrame:
     """The first rows, newest day first, numbered as ``row_no``. Each task keeps only ``limit`` rows."""
     order = [F.desc("list_time"), "region_v2", "area_v2", "ward", "category"]
-    return analysis.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+    first = analysis.orderBy(*order).limit(limit)
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
 def with_place_names(analysis: DataFrame, ward_info: DataFrame) -> DataFrame:
