@@ -43,6 +43,11 @@ def test_only_heavy_keys_get_several_tasks(spark):
     assert tasks_per_key(skewed(spark, 3000), ["key"]) is None
 
 
+def test_exact_copies_make_a_key_heavy_too(spark):
+    rows = skewed(spark, 300_000).select("key")
+    assert rows.where("key = 0").select(tasks_per_key(rows, ["key"])).first()[0] > 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_the_plain_one(spark, at_scale, how):
     rows = skewed(spark, 600)
@@ -95,7 +100,7 @@ def test_first_per_group(spark, at_scale, limit):
     assert_rows(first_per_group(rows, ["key"], [F.desc("id")], limit, "place"), expected)
 
 
-def test_quantiles_are_exact_in_narrowed_groups_too(spark, monkeypatch):
+def test_quantiles_are_exact_in_narrowed_groups_too(spark, monkeypatch, at_scale):
     monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 50)
     chance = random.Random(1)
     groups = {

@@ -5,7 +5,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.samples import NAN, ad, at, day, frame, listing, ms, page, sighting
 from tests.stopping import data_files, stopped_at
-from wardbook.plans.lifecycle.prices import PriceHistory
+from wardbook.plans.lifecycle.prices import PriceAlerts
 from wardbook.plans.lifecycle.spells import SpellHistory
 from wardbook.schemas import AD_SIGHTINGS, DISTRICTS, HOUSE, LISTING_PAGES, RAW_LISTINGS
 from wardbook.sources.inputs import input_table
@@ -86,7 +86,7 @@ def test_a_late_sighting_moves_only_the_first_seen_time(feeding, folder):
 
 
 def test_late_sightings_add_correct_and_withdraw_alerts(feeding, folder):
-    history = PriceHistory.in_folder(folder / "history", with_alerts=True)
+    history = PriceAlerts.in_folder(folder / "history")
     deliver = feeding(AD_SIGHTINGS, lambda sightings: each_batch(sightings, history.load))
 
     def seen(prices: dict[int, float]) -> list[dict]:
@@ -94,7 +94,7 @@ def test_late_sightings_add_correct_and_withdraw_alerts(feeding, folder):
 
     deliver(*seen({2: 100.0, 4: 95.0, 6: 80.0, 8: 79.0}))
     assert_rows(history.alerts.read().select("sighting_id", "previous_price"), [(4, 100.0), (6, 95.0)])
-    with stopped_at(KeyedTable, "replace", call=2):
+    with stopped_at(KeyedTable, "replace"):
         deliver(*seen({3: 96.0, 5: 200.0, 7: 90.0}))
     deliver()
     assert_rows(history.alerts.read().select("sighting_id", "previous_price"), [(6, 200.0), (8, 90.0)])

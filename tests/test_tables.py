@@ -65,6 +65,25 @@ def test_a_database_stores_null_for_nan_and_infinity(spark, prices):
     assert_rows(table.read(), [(1, day(1), None), (2, day(1), None), (3, None, 2.5)])
 
 
+def test_an_overwrite_in_which_a_task_committed_twice_is_done_again(spark, prices, monkeypatch):
+    write, doubled = DatabaseTable._write, [prices((1, day(1), 1.0))]
+
+    def doubling_once(table, rows, mode):
+        write(table, rows.union(doubled.pop()) if doubled else rows, mode)
+
+    monkeypatch.setattr(DatabaseTable, "_write", doubling_once)
+    table = DatabaseTable(spark, PRICES, "prices", trial_database(spark))
+    table.overwrite(prices((1, day(1), 1.0)))
+    assert_rows(table.read(), [(1, day(1), 1.0)])
+
+
+def test_a_folder_with_other_contents_is_not_overwritten(folder, prices):
+    folder.write_text("notes.txt", "kept")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        ParquetTable(folder, PRICES).overwrite(prices())
+    assert folder.read_text("notes.txt") == "kept"
+
+
 def test_replacing_days_leaves_the_others(folder, prices):
     table = ParquetTable(folder, PRICES, "list_time")
     table.append(prices((1, day(1), 1.0), (2, day(2), 2.0), (3, day(2), 3.0)))

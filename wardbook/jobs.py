@@ -14,7 +14,7 @@ from wardbook.deployment import Deployment
 from wardbook.plans.crawl.load import load_late_ads, load_new_days
 from wardbook.plans.crawl.validation import quarantine_pages
 from wardbook.plans.lifecycle import current
-from wardbook.plans.lifecycle.prices import PriceHistory
+from wardbook.plans.lifecycle.prices import PriceAlerts, PriceHistory
 from wardbook.plans.lifecycle.spells import SpellHistory
 from wardbook.plans.market.estimates import refresh_summaries
 from wardbook.plans.models import brokers, categories, forecast, matching, rooms, submarkets, valuation
@@ -169,11 +169,17 @@ def stream_states(site: Deployment) -> dict:
 
 
 def stream_prices(site: Deployment) -> dict:
-    """Keep the price periods and the alerts on price drops in price_history in the work folder."""
-    history = PriceHistory.in_folder(site.work / "price_history", with_alerts=True)
+    """Keep each ad's asking prices and their periods in price_history in the work folder."""
+    history = PriceHistory.in_folder(site.work / "price_history")
     return _run(site, "prices", each_batch(site.stream("ad_sightings"), history.load))
 
 
+def stream_alerts(site: Deployment) -> dict:
+    """Keep the alerts on price drops in price_alerts in the work folder."""
+    drops = PriceAlerts.in_folder(site.work / "price_alerts")
+    return _run(site, "alerts", each_batch(site.stream("ad_sightings"), drops.load))
+
+
 def stream_spells(site: Deployment) -> dict:
     """Keep each ad's spells on the market in spell_history in the work folder."""
     history = SpellHistory.in_folder(site.work / "spell_history")

@@ -1,11 +1,11 @@
 """Exact quantiles per group, without holding or sorting a large group in one task.
 
-Both operators first narrow a group down to runs: rows ``(_low, _high, _weight)`` that stand for
-``_weight`` neighbouring values from ``_low`` to ``_high``. Values near a wanted rank get a run
-each, and all others are merged into a few. Only the runs are shuffled and sorted.
+Both operators sort runs: rows ``(_low, _high, _weight)`` that stand for ``_weight`` neighbouring
+values from ``_low`` to ``_high``. In a large group only the values near a wanted rank get a run
+each, and all others are merged into a few before they are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import add, or_
 
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.columns import ColumnOrName, as_column
 from wardbook.operators.joins import join_lookup
+from wardbook.operators.skew import tasks_per_key
+from wardbook.sources.scratch import checkpoint
 
 # The sketch misses a rank by at most the group's size divided by this.
 SKETCH_ACCURACY = 10_000
-# Only this many groups are narrowed, the largest. Any other holds less than that fraction of the rows.
-NARROWED_GROUPS = 50_000
-# A series is cut into two to the power of this many bands of value.
+# A series is cut into at most two to the power of this many bands of value.
 BAND_BITS = 7
 
 
@@ -28,33 +28,17 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with non-null values: its keys, their number as ``count``, and the named quantiles.
 
-    Quantile q is the value at place q * (n - 1), counting from 0 and interpolating linearly.
-    A first pass sketches each large group to bracket the wanted ranks; a bracket holds about 0.06%
-    of the group. The second pass keeps the values inside the brackets and only counts the others.
+    Quantile q is the value at place q * (n - 1), counting from 0 and interpolating linearly. A group
+    that fits a task's share of the rows is simply sorted; a heavier one is narrowed down first.
     """
-    values = rows.select(*keys, as_column(value).alias("_value")).where(F.col("_value").isNotNull())
-
-    # One sketch error, and as much again to reach both neighbours of a place in a group of this size.
-    margin, large = 2 / SKETCH_ACCURACY, 3 * SKETCH_ACCURACY
-    edges = [min(max(q + side, 0.0), 1.0) for q in fractions.values() for side in (-margin, margin)]
-    brackets = (
-        values.groupBy(*keys)
-        .agg(F.count("*").alias("_size"), F.percentile_approx("_value", edges, SKETCH_ACCURACY).alias("_edges"))
-        .where(F.col("_size") > large)
-        .orderBy(F.desc("_size"))
-        .limit(NARROWED_GROUPS)
-        .select(F.struct(*keys).alias("_group"), "_edges")
-    )
-
-    bounds = [(F.col("_edges")[at], F.col("_edges")[at + 1]) for at in range(0, len(edges), 2)]
-    is_kept = F.col("_edges").isNull() | reduce(or_, [F.col("_value").between(low, high) for low, high in bounds])
-    brackets_below = reduce(add, [(F.col("_value") > high).cast("int") for _, high in bounds])
-    runs = (
-        values.join(F.broadcast(brackets), F.struct(*keys) == F.col("_group"), "left")
-        .groupBy(*keys, brackets_below.alias("_gap"), F.when(is_kept, F.col("_value")).alias("_kept"))
-        .agg(*_run_of("_value"))
-    )
-    return _pick(runs, keys, fractions, count)
+    values = checkpoint(rows.select(*keys, as_column(value).alias("_value")).where(F.isnotnull("_value")))
+    tasks = tasks_per_key(values, keys)
+    if tasks is None:
+        runs = _single_runs(values)
+    else:
+        heavy = _narrowed_runs(values.where(tasks > 1), keys, fractions.values())
+        runs = _single_runs(values.where(tasks == 1)).unionByName(heavy)
+    return _interpolate(_with_ranks(runs, keys), keys, fractions, count)
 
 
 def exact_median(
@@ -72,29 +56,27 @@ def trailing_median(rows: DataFrame, keys: Sequence[str], day: str, value: str,
     band holds each window's middle, and only that band's rows are copied into the window.
     ``rows`` is read three times.
     """
-    values = rows.select(*keys, day, F.col(value).alias("_value")).where(F.col("_value").isNotNull())
-    bands = 2**BAND_BITS
-    cuts = F.percentile_approx("_value", [at / bands for at in range(1, bands)], 8 * bands)
-    banded = join_lookup(values, values.groupBy(*keys).agg(cuts.alias("_cuts")), keys).select(
-        *keys, day, "_value", _cuts_below(F.col("_value"), F.col("_cuts")).alias("_band")
-    )
-
+    banded = _with_bands(rows.select(*keys, day, F.col(value).alias("_value")).where(F.isnotnull("_value")), keys, day)
     window = [*keys, "_end"]
     window_bands = (
         banded.groupBy(*keys, "_band", day)
         .agg(*_run_of("_value"))
         .repartition(*keys, "_band")
-        .withColumn("_end", F.explode(F.sequence(day, F.date_add(day, days - 1))))
-        .groupBy(*window, "_band")
+        .withColumn("_ahead", F.explode(F.lit(list(range(days)))))
+        .groupBy(*keys, F.date_add(day, "_ahead").alias("_end"), "_band")
         .agg(F.min("_low").alias("_low"), F.sum("_weight").alias("_weight"))
     )
     lower, upper = _places(0.5)
-    middle_bands = _with_ranks(window_bands, window).where(_holds(lower) | _holds(upper))
-    requests = middle_bands.select(
-        *window, "_band", "_before", "_total", F.explode(F.sequence(F.date_sub("_end", days - 1), "_end")).alias(day)
-    )
+    middles = _with_ranks(window_bands, window).where(_holds(lower) | _holds(upper)).drop("_low", "_weight")
+
+    # Rows meet their windows by period: the calendar is cut into stretches of ``days``, and a window overlaps two.
+    def period(of_day: ColumnOrName) -> Column:
+        return F.floor(F.unix_date(of_day) / days)
 
-    runs = join_lookup(banded, requests, [*keys, "_band", day]).groupBy(*window, "_before", "_total", "_value")
+    periods = F.explode(F.sequence(period(F.date_sub("_end", days - 1)), period("_end")))
+    requests = middles.withColumn("_period", periods)
+    met = join_lookup(banded.withColumn("_period", period(day)), requests, [*keys, "_band", "_period"])
+    runs = met.where(F.datediff("_end", day).between(0, days - 1)).groupBy(*window, "_before", "_total", "_value")
     in_band = Window.partitionBy(*window, "_before").orderBy("_value")
     ranked = runs.agg(*_run_of("_value")).withColumn(
         "_before", F.col("_before") + F.sum("_weight").over(in_band) - F.col("_weight")
@@ -102,6 +84,49 @@ def trailing_median(rows: DataFrame, keys: Sequence[str], day: str, value: str,
     return _interpolate(ranked, window, {name: 0.5}, None).withColumnRenamed("_end", day)
 
 
+def _single_runs(values: DataFrame) -> DataFrame:
+    alone = {"_low": F.col("_value"), "_high": F.col("_value"), "_weight": F.lit(1).cast("long")}
+    return values.withColumns(alone).drop("_value")
+
+
+def _narrowed_runs(heavy: DataFrame, keys: Sequence[str], fractions: Collection[float]) -> DataFrame:
+    """A sketch brackets each wanted rank with about 0.06% of its group. Values outside the brackets are only counted.
+
+    At most two groups per shuffle partition are heavy, so their brackets are broadcast.
+    """
+    # One sketch error, and as much again to reach both neighbours of a place in a group of this size.
+    margin, least_size = 2 / SKETCH_ACCURACY, 3 * SKETCH_ACCURACY
+    edges = [min(max(q + side, 0.0), 1.0) for q in fractions for side in (-margin, margin)]
+    brackets = (
+        heavy.groupBy(*keys)
+        .agg(F.count("*").alias("_size"), F.percentile_approx("_value", edges, SKETCH_ACCURACY).alias("_edges"))
+        .where(F.col("_size") > least_size)
+        .select(F.struct(*keys).alias("_group"), "_edges")
+    )
+    bounds = [(F.col("_edges")[at], F.col("_edges")[at + 1]) for at in range(0, len(edges), 2)]
+    is_kept = F.isnull("_edges") | reduce(or_, [F.col("_value").between(low, high) for low, high in bounds])
+    brackets_below = reduce(add, [(F.col("_value") > high).cast("int") for _, high in bounds])
+    return (
+        heavy.join(F.broadcast(brackets), F.struct(*keys) == F.col("_group"), "left")
+        .groupBy(*keys, brackets_below.alias("_gap"), F.when(is_kept, F.col("_value")).alias("_kept"))
+        .agg(*_run_of("_value"))
+        .drop("_gap", "_kept")
+    )
+
+
+def _with_bands(values: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Add ``_band``, which rises with the value within a series."""
+    most = 2**BAND_BITS
+    # More bands mean more counts to copy but fewer rows. The square root balances the two.
+    wanted = 4 * F.sqrt(F.count("*") / (F.datediff(F.max(day), F.min(day)) + 1))
+    series = values.groupBy(*keys).agg(
+        F.percentile_approx("_value", [at / most for at in range(1, most)], 2 * most).alias("_cuts"),
+        F.ceil(most / wanted).alias("_cuts_per_band"),
+    )
+    band = F.floor(_cuts_below(F.col("_value"), F.col("_cuts")) / F.col("_cuts_per_band"))
+    return join_lookup(values, series, keys).select(*values.columns, band.alias("_band"))
+
+
 def _cuts_below(value: Column, cuts: Column) -> Column:
     """How many of the ascending ``cuts`` are less than ``value``, by binary search."""
     steps = F.array(*[F.lit(2**bit) for bit in reversed(range(BAND_BITS))])
@@ -132,10 +157,6 @@ def _holds(place: Column) -> Column:
     return (F.col("_before") <= place) & (place < F.col("_before") + F.col("_weight"))
 
 
-def _pick(runs: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], count: str | None) -> DataFrame:
-    return _interpolate(_with_ranks(runs, keys), keys, fractions, count)
-
-
 def _interpolate(
     ranked: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], count: str | None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finds the keys that hold more rows than one task should take."""
+"""Keeps single tasks from getting more than their share of the work."""
 
 import math
 from collections import defaultdict
@@ -21,8 +21,8 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     changes the balance of the work and never its result.
     """
     shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    sample = rows.where(F.pmod(F.hash(*rows.columns), F.lit(SAMPLING_STEP)) == 0).select(key_hash.alias("key"))
+    key_hash = F.xxhash64(F.struct(*keys))
+    sample = rows.sample(1 / SAMPLING_STEP, seed=1).select(key_hash.alias("key"))
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(1 + shares))
     share = max(counts.pop(None, 0) / shares, LEAST_HEAVY_ROWS / SAMPLING_STEP)
 
@@ -33,3 +33,10 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if not keys_by_tasks:
         return None
     return F.coalesce(*[F.when(key_hash.isin(heavy), tasks) for tasks, heavy in keys_by_tasks.items()], F.lit(1))
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that come from too few files to keep the cores busy, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_narrow = not rows.isStreaming and 0 < len(rows.inputFiles()) <= cores // 2
+    return rows.repartition(cores) if is_narrow else rows

@@ -15,6 +15,7 @@ from wardbook.functions.json_values import (
     to_flag,
     to_long,
 )
+from wardbook.operators.skew import spread_over_cores
 from wardbook.schemas import BOOLEAN, DOUBLE, RAW_LISTINGS, TEXT, TEXTS, VARIANT, layout
 
 
@@ -25,10 +26,7 @@ def page_ads(pages: DataFrame) -> DataFrame:
     is null, and other keys are dropped. Broken pages give no rows.
     """
     answers = _with_answer(pages, layout(**dict.fromkeys(RAW_LISTINGS.names, TEXT)))
-    elements = answers.select("page_id", "fetched_at", F.posexplode("answer.ads").alias("index", "ad"))
-    return elements.where(F.isnotnull("ad")).select(
-        "page_id", "fetched_at", (F.col("index") + 1).alias("ad_position"), *map(_typed, RAW_LISTINGS)
-    )
+    return answers.select("page_id", "fetched_at", F.inline(F.array_compact(F.transform("answer.ads", _typed_ad))))
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:
@@ -42,7 +40,7 @@ def page_summaries(pages: DataFrame) -> DataFrame:
 def page_documents(pages: DataFrame) -> DataFrame:
     """Add ``document``, the payload as it is, and ``ads``, its array, as VARIANTs. Each is null if there is none."""
     _let_last_key_win(pages.sparkSession)
-    parsed = _spread(pages).withColumn("document", evaluated_once(parse_any("payload")))
+    parsed = spread_over_cores(pages).withColumn("document", evaluated_once(parse_any("payload")))
     return parsed.withColumn("ads", evaluated_once(member("document", "ads", "array<variant>")))
 
 
@@ -63,7 +61,8 @@ def _with_answer(pages: DataFrame, ad: StructType) -> DataFrame:
 
     _let_last_key_win(pages.sparkSession)
     at_once = parse_object("payload", layout(total=VARIANT, ads=ArrayType(ad)))
-    return _spread(pages).withColumn("answer", evaluated_once(F.coalesce(at_once, bind(parse_any("payload"), ad_by_ad))))
+    answer = F.coalesce(at_once, bind(parse_any("payload"), ad_by_ad))
+    return spread_over_cores(pages).withColumn("answer", evaluated_once(answer))
 
 
 def _let_last_key_win(spark: SparkSession) -> None:
@@ -71,16 +70,13 @@ def _let_last_key_win(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Pages compress well and parse slowly, so an input with too few splits for the cores is dealt out first."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.isStreaming or 2 * pages.rdd.getNumPartitions() > cores:
-        return pages
-    return pages.repartition(cores, "page_id")
+def _typed_ad(texts: Column, index: Column) -> Column:
+    """As a projection of their own, the 64 conversions would make one method too long for the JVM to compile."""
+    fields = [_typed(texts[field.name], field) for field in RAW_LISTINGS]
+    return F.when(texts.isNotNull(), F.struct((index + 1).alias("ad_position"), *fields))
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col("ad")[field.name]
+def _typed(text: Column, field: StructField) -> Column:
     if field.dataType == TEXT:
         value = text
     elif field.dataType == DOUBLE:

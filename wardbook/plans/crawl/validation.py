@@ -43,6 +43,7 @@ def judge_pages(pages: DataFrame) -> DataFrame:
 
 def quarantine_pages(pages: DataFrame, folder: Folder) -> tuple[ParquetTable, ParquetTable]:
     """Sort the pages' contents into two tables inside ``folder``, in one pass; return (accepted, quarantined)."""
+    folder.require_only("verdict=")
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     writer = judge_pages(pages).withColumn("verdict", verdict).write.option("partitionOverwriteMode", "static")
     writer.parquet(folder.path, "overwrite", partitionBy="verdict")

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import is_positive
-from wardbook.operators.ordering import OrderedGroups
-from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, Revision, moment, sighting_log, timelines
+from wardbook.operators.joins import Lookup
+from wardbook.operators.ordering import OrderedGroups, greatest_per_key
+from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, Revision, log_sightings, moment, sighting_log, timelines
 from wardbook.schemas import BOOLEAN, DOUBLE, INT, LONG, UTC_TIME, layout
 from wardbook.sources.folders import Folder
 from wardbook.sources.keyed import KeyedTable
+from wardbook.sources.scratch import checkpoint
 from wardbook.sources.tables import ParquetTable
 
 PRICE_PERIODS = layout(
@@ -71,31 +73,49 @@ def price_drops(steps: OrderedGroups) -> DataFrame:
 
 @dataclass(frozen=True)
 class PriceHistory:
-    """The stored periods and alerts. They come out the same however the feed is cut into loads."""
+    """The stored periods. They come out the same however the feed is cut into loads."""
 
     log: ParquetTable
     periods: KeyedTable
-    alerts: KeyedTable | None
 
     @classmethod
-    def in_folder(cls, folder: Folder, with_alerts: bool = False) -> "PriceHistory":
-        return cls(
-            sighting_log(folder / "sightings", "price"),
-            KeyedTable(folder / "periods", PRICE_PERIODS, ["ad_id", "version_no"]),
-            KeyedTable(folder / "alerts", PRICE_DROPS, ["ad_id", "sighting_id"]) if with_alerts else None,
-        )
+    def in_folder(cls, folder: Folder) -> "PriceHistory":
+        periods = KeyedTable(folder / "periods", PRICE_PERIODS, ["ad_id", "version_no"])
+        return cls(sighting_log(folder / "sightings", "price"), periods)
 
     def load(self, sightings: DataFrame) -> None:
-        """Merge sightings in. A late one may split or renumber periods, and add, correct or withdraw an alert."""
-        usable = sightings.where(F.isnotnull("ad_id") & is_positive("price"))
-        start = moment("valid_from", "first_sighting_id")
-        revision = Revision.begin(usable, self.log, self.periods, start)
-        steps = price_steps(revision.sightings)
-
+        """Merge sightings in. A late one may split a period and renumber those after it."""
+        revision = Revision.begin(_priced(sightings), self.log, self.periods, moment("valid_from", "first_sighting_id"))
+        rebuilt = revision.points.attach(price_periods(price_steps(revision.sightings)))
         version_no = F.col("version_no") + F.coalesce("reopened.version_no", F.lit(1)) - 1
-        rebuilt = revision.points.attach(price_periods(steps)).withColumn("version_no", version_no.cast("int"))
-        self.periods.replace(revision.affected(self.periods, start >= F.col("resume")), rebuilt)
-        if self.alerts is not None:
-            # An alert on the very sighting that an ad resumes from rests on earlier ones, and stands.
-            open_to_change = revision.affected(self.alerts, moment(*SIGHTING_ORDER) > F.col("resume"))
-            self.alerts.replace(open_to_change, price_drops(steps))
+        self.periods.replace(revision.stretches, rebuilt.withColumn("version_no", version_no.cast("int")))
+
+
+@dataclass(frozen=True)
+class PriceAlerts:
+    """The stored alerts. They come out the same however the feed is cut into loads."""
+
+    log: ParquetTable
+    alerts: KeyedTable
+
+    @classmethod
+    def in_folder(cls, folder: Folder) -> "PriceAlerts":
+        alerts = KeyedTable(folder / "alerts", PRICE_DROPS, ["ad_id", *SIGHTING_ORDER])
+        return cls(sighting_log(folder / "sightings", "price"), alerts)
+
+    def load(self, sightings: DataFrame) -> None:
+        """Judge each touched ad anew from its earliest new sighting on, which may add, correct or withdraw alerts.
+
+        Of the ad's sightings before that, only the last is shuffled.
+        """
+        arrived = log_sightings(_priced(sightings), self.log)
+        touched = Lookup(arrived.groupBy("ad_id").agg(F.min("fetched_at").alias("since")), ["ad_id"])
+        is_open = F.col("fetched_at") >= F.col("since")
+        logged = touched.attach(self.log.read()).withColumn("open_id", F.when(is_open, F.col("sighting_id")))
+        recent = checkpoint(greatest_per_key(logged, ["ad_id", "open_id"], [*SIGHTING_ORDER, "price"]))
+        stored = self.alerts.read(lambda entries: touched.attach(entries).where(is_open))
+        self.alerts.replace(stored, price_drops(price_steps(recent)))
+
+
+def _priced(sightings: DataFrame) -> DataFrame:
+    return sightings.where(F.isnotnull("ad_id") & is_positive("price"))

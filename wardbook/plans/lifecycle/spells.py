@@ -52,7 +52,5 @@ class SpellHistory:
 
     def load(self, sightings: DataFrame) -> None:
         """Merge sightings in. A late one may move a spell's start, or join two spells into one."""
-        start = moment("first_seen")
-        revision = Revision.begin(sightings.dropna(subset="ad_id"), self.log, self.spells, start)
-        stored = revision.affected(self.spells, start >= F.col("resume"))
-        self.spells.replace(stored, market_spells(revision.sightings))
+        revision = Revision.begin(sightings.dropna(subset="ad_id"), self.log, self.spells, moment("first_seen"))
+        self.spells.replace(revision.stretches, market_spells(revision.sightings))

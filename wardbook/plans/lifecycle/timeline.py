@@ -53,11 +53,13 @@ class Revision:
     """What a load works out anew.
 
     ``points`` has each touched ad with the moment from which it ``resume``s, and the key of the
-    stored stretch that is ``reopened`` there, if any. ``sightings`` are its distinct ones from then on.
+    stored stretch that is ``reopened`` there, if any. ``sightings`` and ``stretches`` are its distinct
+    sightings and its stored stretches from then on.
     """
 
     points: Lookup
     sightings: DataFrame
+    stretches: DataFrame
 
     @classmethod
     def begin(cls, arrived: DataFrame, log: ParquetTable, stretches: KeyedTable, start: Column) -> "Revision":
@@ -68,9 +70,9 @@ class Revision:
         no_stretch = F.lit(None).cast(StructType([stretches.schema[key] for key in stretches.keys]))
         touched = Lookup(earliest.withColumn("reopened", no_stretch), ["ad_id"])
         if is_first:
-            return cls(touched, entries)
+            return cls(touched, entries, stretches.read())
 
-        stored = stretches.read(lambda rows: touched.attach(rows, "semi"))
+        stored = checkpoint(stretches.read(lambda rows: touched.attach(rows, "semi")))
         earlier = touched.attach(stored).where(start < F.col("resume"))
         options = earlier.select("ad_id", start.alias("resume"), F.struct(*stretches.keys).alias("reopened"))
         # An ad resumes at the last stretch that began before its new sightings, or at these if there is none.
@@ -81,9 +83,5 @@ class Revision:
         first_day = points.table.agg(F.min("resume.time").cast("date")).first()[0]
         logged = log.read_days([]) if first_day is None else log.read_from(first_day)
         resumed = points.attach(logged).where(moment(*SIGHTING_ORDER) >= F.col("resume"))
-        return cls(points, checkpoint(resumed.select(*entries.columns).distinct()))
-
-    def affected(self, table: KeyedTable, condition: Column) -> DataFrame:
-        """The touched ads' rows of ``table`` that meet a condition on ``resume``."""
-        stored = table.read(lambda rows: self.points.attach(rows, "semi"))
-        return self.points.attach(stored).where(condition).select(*stored.columns)
+        outdated = points.attach(stored).where(start >= F.col("resume")).select(*stored.columns)
+        return cls(points, checkpoint(resumed.select(*entries.columns).distinct()), outdated)

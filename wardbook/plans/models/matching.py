@@ -16,6 +16,7 @@ from wardbook.functions.numbers import clamp, positive_or_null
 from wardbook.functions.text import comparable, fingerprint
 from wardbook.operators.joins import Lookup
 from wardbook.operators.ordering import greatest_per_key
+from wardbook.operators.skew import spread_over_cores
 from wardbook.plans.models import match_keys
 from wardbook.plans.models.match_keys import key_of, pairs_among
 from wardbook.plans.models.training import Scored, reported, saved_and_reloaded
@@ -65,7 +66,7 @@ def describe_ads(raw: DataFrame) -> DataFrame:
         "home": F.when(F.isnotnull("projectid"), unit).otherwise(house),
         "held_out": F.pmod(F.xxhash64("area_v2", "ward"), F.lit(HOLDOUT_WARDS)) == 0,
     }
-    rows = raw.dropna(subset="ad_id").withColumns(texts).withColumns(details)
+    rows = spread_over_cores(raw).dropna(subset="ad_id").withColumns(texts).withColumns(details)
     latest = greatest_per_key(rows, ["ad_id"], list(details))
     return latest.withColumn("known_home", F.when(~F.col("held_out"), F.col("home")))
 

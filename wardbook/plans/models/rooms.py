@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.numbers import clamp, positive_or_null
 from wardbook.functions.text import comparable
 from wardbook.operators.quantiles import exact_median
+from wardbook.operators.skew import spread_over_cores
 from wardbook.plans.models.training import Scored, in_holdout, reported, saved_and_reloaded
 from wardbook.plans.warehouse.cleaning import ROOMLESS_CATEGORIES
 from wardbook.sources.folders import Folder
@@ -24,7 +25,7 @@ _MEASURES = ("category", "size", "living_size", "toilets", "floors", "width", "p
 
 def homes(raw: DataFrame) -> DataFrame:
     """One row per ad for a kind of home with rooms: ``known_rooms``, ``first_day`` and the measures, 0 if unknown."""
-    rows = raw.where(F.isnotnull("ad_id") & ~F.col("category").isin(*ROOMLESS_CATEGORIES))
+    rows = spread_over_cores(raw).where(F.isnotnull("ad_id") & ~F.col("category").isin(*ROOMLESS_CATEGORIES))
     text = comparable(F.concat_ws("\n", "subject", "body"))
     described = rows.withColumn("stated_bedrooms", F.regexp_extract(text, STATED_BEDROOMS, 1).try_cast("double"))
     return described.groupBy("ad_id").agg(

@@ -17,6 +17,7 @@ from wardbook.functions.numbers import clamp, positive_or_null
 from wardbook.functions.text import fingerprint
 from wardbook.operators.joins import join_lookup
 from wardbook.operators.ordering import SlicedGroups
+from wardbook.operators.skew import spread_over_cores
 from wardbook.plans.market.offers import is_offer, unit_price
 from wardbook.plans.warehouse.analysis import WARD
 from wardbook.sources.scratch import checkpoint
@@ -71,7 +72,7 @@ def _combined(signs: dict[str, float]) -> Column:
 
 
 def _ad_facts(raw: DataFrame) -> DataFrame:
-    rows = raw.dropna(subset="ad_id").withColumns(
+    rows = spread_over_cores(raw).dropna(subset="ad_id").withColumns(
         {
             "level": F.when(is_offer(), F.ln(unit_price())),
             "text": F.when(F.length("body") >= LEAST_TEXT_LENGTH, fingerprint("body")),

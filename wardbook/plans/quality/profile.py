@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from wardbook.functions.text import is_blank
+from wardbook.operators.skew import spread_over_cores
 from wardbook.schemas import DOUBLE, TEXT
 
 
@@ -15,6 +16,7 @@ def column_profile(rows: DataFrame, by: str) -> DataFrame:
 
     The columns of one type are unpivoted together, so each column is read once and no value is converted.
     """
+    rows = spread_over_cores(rows)
     kinds = dict.fromkeys(field.dataType for field in rows.schema)
     values = reduce(DataFrame.unionByName, [_value_counts(rows, by, kind) for kind in kinds])
 

@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 from wardbook.functions.numbers import finite_or_null
 from wardbook.schemas import DOUBLE
 from wardbook.session import runs_in_one_process
+from wardbook.sources.scratch import checkpoint
 from wardbook.sources.tables import Table, empty_frame
 
 ROWS_PER_EXCHANGE = 10_000
+OVERWRITE_ATTEMPTS = 3
 
 
 def storable(rows: DataFrame) -> DataFrame:
@@ -53,10 +55,18 @@ class DatabaseTable(Table):
         return stored.select(*[stored[column.name].cast(column.dataType) for column in self.schema])
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        """Each task commits its own rows. One that is lost right after its commit leaves them twice."""
+        self._write(self.as_stored(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite")
+        """The old table stays until the rows are computed. If a lost task has doubled some, all are written again."""
+        ready = checkpoint(self.as_stored(rows))
+        expected = ready.count()
+        for _ in range(OVERWRITE_ATTEMPTS):
+            self._write(ready, "overwrite")
+            if (found := self._aggregate("COUNT(*) AS stored_rows")[0]) == expected:
+                return
+        raise RuntimeError(f"table {self.name} holds {found} rows after {expected} were written")
 
     def last_day(self) -> date | None:
         """The greatest ``list_time``, worked out by the database so that a single row travels."""
@@ -68,8 +78,10 @@ class DatabaseTable(Table):
     def _day_range(self) -> Row:
         quote = "`" if self.options["url"].startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
         day = f"{quote}list_time{quote}"
-        subquery = f"(SELECT MIN({day}) AS earliest, MAX({day}) AS latest FROM {self.name}) day_range"
-        return self._reader(subquery).load().first()
+        return self._aggregate(f"MIN({day}) AS earliest, MAX({day}) AS latest")
+
+    def _aggregate(self, figures: str) -> Row:
+        return self._reader(f"(SELECT {figures} FROM {self.name}) figures").load().first()
 
     def _reader(self, source: str) -> DataFrameReader:
         options = {"fetchsize": ROWS_PER_EXCHANGE, **self.options, "dbtable": source}
@@ -77,8 +89,7 @@ class DatabaseTable(Table):
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         options = {"batchsize": ROWS_PER_EXCHANGE, "numPartitions": self.connections, **self.options}
-        writer = self.as_stored(rows).write.format("jdbc").options(**options)
-        writer.option("dbtable", self.name).mode(mode).save()
+        rows.write.format("jdbc").options(**options).option("dbtable", self.name).mode(mode).save()
 
 
 def trial_database(spark: SparkSession) -> dict[str, str]:

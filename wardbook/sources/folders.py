@@ -31,6 +31,11 @@ class Folder:
         found = files.globStatus(location) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def require_only(self, prefix: str) -> None:
+        """Guard an overwrite against a mistaken path: fail if any visible entry's name lacks ``prefix``."""
+        if foreign := [name for name in self.matching("*") if not name.startswith((prefix, "_", "."))]:
+            raise FileExistsError(f"{self.path} holds {foreign[0]}, which is no part of the table to be overwritten")
+
     def write_text(self, name: str, text: str = "") -> None:
         """Add a small file. It appears under its name whole or not at all."""
         files, draft = (self / f".draft-{uuid4().hex}")._locate()

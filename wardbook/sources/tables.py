@@ -109,6 +109,7 @@ class ParquetTable(Table):
         self._write(rows, "append", **{"mapreduce.job.application.attempt.id": str(secrets.randbits(31))})
 
     def overwrite(self, rows: DataFrame) -> None:
+        self.folder.require_only(f"{self.day_column}=" if self.day_column else "part-")
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_days(self, rows: DataFrame) -> None:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardbook.operators.calendar import days_in
-from wardbook.operators.joins import Lookup
 from wardbook.plans.crawl.cleaning import REQUIRED_FIELDS
 from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, log_sightings, sighting_log
 from wardbook.schemas import DOUBLE, LONG, TEXT, UTC_TIME, layout
@@ -48,7 +47,7 @@ class DistrictActivity:
     """The feed's volume and health per district, over 24-hour windows that start every six hours.
 
     Exact distinct counts can't be added up, so the sightings are logged by day and a load counts
-    the windows that it touches anew, from their days of the log alone.
+    the windows of the days that it touches anew, from those days of the log alone.
     """
 
     log: ParquetTable
@@ -62,11 +61,11 @@ class DistrictActivity:
 
     def load(self, sightings: DataFrame) -> None:
         placed = log_sightings(sightings.dropna(subset="area_v2"), self.log)
-        touched = Lookup(placed.select(_window_start(), "area_v2").distinct(), DISTRICT_WINDOW)
-        first_days = days_in(touched.table, F.col("window_start").cast("date"))
+        first_day = F.col("window_start").cast("date")
+        first_days = days_in(placed.select(_window_start()), first_day)
         logged = self.log.read_days(first_days + [day + timedelta(days=1) for day in first_days]).distinct()
 
-        in_windows = touched.attach(logged.select("*", _window_start()), "semi")
+        in_windows = logged.select("*", _window_start()).where(first_day.isin(first_days))
         counts = in_windows.groupBy(*DISTRICT_WINDOW).agg(
             F.count("*").alias("sightings"),
             F.count_distinct("ad_id").alias("ads"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans.lifecycle.prices import PriceHistory
+from wardbook.plans.lifecycle.prices import PriceAlerts
 from wardbook.plans.lifecycle.spells import SpellHistory
 from wardbook.schemas import HOUSE
 from wardbook.sources.folders import Folder
@@ -48,9 +48,9 @@ def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an alert for each sighting of an ad that is at least 5% cheaper than the one before."""
     sightings, workspace = _replayed(spark, data_dir, "ad_sightings")
-    history = PriceHistory.in_folder(workspace, with_alerts=True)
-    run_stream(each_batch(sightings, history.load), workspace / "progress")
-    return history.alerts.read()
+    drops = PriceAlerts.in_folder(workspace)
+    run_stream(each_batch(sightings, drops.load), workspace / "progress")
+    return drops.alerts.read()
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:

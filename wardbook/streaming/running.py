@@ -4,11 +4,15 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardbook.sources.folders import Folder
 from wardbook.sources.tables import ParquetTable
 
+# A replayed batch gets a file for each core, as far as the files stay about this large.
+LEAST_FILE_BYTES = 2**19
+
 
 def each_batch(stream: DataFrame, load: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Hand each batch's new or changed rows to ``load``, which must bear being given the same batch twice."""
@@ -36,6 +40,8 @@ def replay(table: ParquetTable, landing: Folder, batches: int = 3) -> DataFrame:
     """
     rows = table.read()
     if len(rows.inputFiles()) < batches:
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing.path)
+        count, file_bytes = rows.agg(F.count("*"), F.zeroifnull(F.max("_metadata.file_size"))).first()
+        tasks = min(1 + file_bytes // (batches * LEAST_FILE_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", math.ceil(count / (batches * tasks))).parquet(landing.path)
         table = ParquetTable(landing, table.schema)
     return table.read_stream(math.ceil(len(table.read().inputFiles()) / batches))
