@@ -19,6 +19,10 @@ def spark():
             # Two tries per task, so that a test can lose one.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny queries in many sessions share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with a clock change in the data's range, since no result may depend on it.

@@ -1,6 +1,7 @@
 """The command line, on a small deployment. The pages and the password are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.samples import ad, at, day, frame, listing, load_record, ms, sighting
 from wardbook import jobs
 from wardbook.catalog import all_jobs, all_queries
 from wardbook.cli import main
-from wardbook.deployment import Deployment
+from wardbook.deployment import TABLE_SCHEMAS, Deployment
 from wardbook.sources.database import trial_database
 
 
@@ -19,6 +20,7 @@ def site(spark, tmp_path, monkeypatch) -> Deployment:
     (tmp_path / "site.toml").write_text(f"""
         work_folder = "{tmp_path}/work"
         rules.source = "trial"
+        crawl.skip_old_pages = true
         [tables]
         listing_pages.landing = "{tmp_path}/landing"
         raw_listings = {{ path = "{tmp_path}/raw", by_day = true }}
@@ -69,6 +71,7 @@ def test_a_day_in_the_warehouse(spark, site, run):
     assert run("backfill") == {"gaps": 1}
     assert run("refresh") == run("export") == run("summarise") == {"last_day": "2024-03-03"}
     assert run("compact") == {"rows_before": 4, "rows_after": 3}
+    assert run("compact") == {"rows_before": 1, "rows_after": 1}
     assert run("audit") == {"stale_days": []}
     raw = site.table("raw_listings")
     raw.append(frame(spark, raw.schema, [listing(ad_id=4)]))
@@ -126,6 +129,13 @@ def test_faulty_settings_are_named(spark, tmp_path, settings, complaint):
         main(["run", "gate", str(tmp_path / "site.toml")])
 
 
+def test_the_example_settings_describe_every_table(spark, monkeypatch):
+    for variable in ("WAREHOUSE_USER", "WAREHOUSE_PASSWORD", "REPORTS_USER", "REPORTS_PASSWORD"):
+        monkeypatch.setenv(variable, "made-up")
+    site = Deployment.from_file(spark, str(Path(__file__).parents[1] / "deployment.example.toml"))
+    assert all(map(site.table, TABLE_SCHEMAS))
+
+
 def test_a_password_is_never_printed(spark):
     site = Deployment(spark, "work", {"house": {"url": "jdbc:derby:memory:x", "password": "made-up-secret"}})
     assert "made-up-secret" not in f"{site} {site.warehouse}"

@@ -106,10 +106,19 @@ def test_the_zone_decides_whether_an_evening_ad_is_of_a_new_day(pages, raw_table
     raw, evening = raw_table(listing()), pages(page(1, [ad(ad_id=2, list_time=ms(1, 18))]))
     load.load_new_days(evening, raw, folder)
     assert raw.read().count() == 1
-    load.load_new_days(evening, raw, folder, zone="Asia/Ho_Chi_Minh")
+    load.load_new_days(evening, raw, folder, load.CrawlRules(zone="Asia/Ho_Chi_Minh"))
     assert_rows(raw.read().select("ad_id", "list_time"), [(1, day(1)), (2, day(2))])
 
 
+def test_old_pages_are_skipped_only_if_they_cannot_hold_the_marked_day(pages, raw_table, folder):
+    landed = pages(
+        page(1, [ad(ad_id=2, list_time=ms(4, 17))], fetched_at=at(4, 18)),
+        page(2, [ad(ad_id=3, list_time=ms(5))], fetched_at=at(3, 23)),
+    )
+    rules = load.CrawlRules(zone="Asia/Ho_Chi_Minh", skip_old_pages=True)
+    assert_rows(load.load_late_ads(landed, raw_table(listing(list_time=day(5))), folder, rules).select("ad_id"), [(2,)])
+
+
 def test_a_load_that_stored_only_its_last_day_is_completed(pages, raw_table, folder):
     raw = raw_table(listing())
     landed = pages(page(1, [ad(ad_id=2, list_time=ms(2)), ad(ad_id=3, list_time=ms(3), price=None)] * 2))

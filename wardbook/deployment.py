@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardbook import schemas
+from wardbook.plans.crawl.load import CrawlRules
 from wardbook.plans.market.estimates import DAILY_SUMMARIES
 from wardbook.plans.quality.rules import FAULTY_ROWS
 from wardbook.plans.warehouse.cleaning import LoadRules
@@ -43,9 +44,7 @@ class Deployment:
 
     tables: Mapping[str, Mapping[str, object]] = field(default_factory=dict, repr=False)
     rules: LoadRules = LoadRules()
-    zone: str = "UTC"
-    """The time zone whose calendar dates the postings."""
-
+    crawl: CrawlRules = CrawlRules()
     files_per_batch: int = 1000
     every: str | None = None
     """How often a stream looks for new files. Without it a stream stops when it has caught up."""
@@ -53,11 +52,12 @@ class Deployment:
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "Deployment":
         settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        rules = settings.pop("rules", {})
+        rules, crawl = settings.pop("rules", {}), settings.pop("crawl", {})
         _refuse_unknown("settings", settings, [setting.name for setting in fields(cls)])
         _refuse_unknown("rules", rules, [rule.name for rule in fields(LoadRules)])
+        _refuse_unknown("crawl rules", crawl, [rule.name for rule in fields(CrawlRules)])
         _refuse_unknown("tables", settings.get("tables", {}), TABLE_SCHEMAS)
-        return cls(spark, rules=LoadRules(**rules), **settings)
+        return cls(spark, rules=LoadRules(**rules), crawl=CrawlRules(**crawl), **settings)
 
     @property
     def work(self) -> Folder:

@@ -20,6 +20,7 @@ from wardbook.plans.market.estimates import refresh_summaries
 from wardbook.plans.models import brokers, categories, forecast, matching, rooms, submarkets, valuation
 from wardbook.plans.quality import rules, wards
 from wardbook.plans.warehouse import load, marks, upkeep
+from wardbook.sources.journal import journalled_run
 from wardbook.streaming import loads, monitors
 from wardbook.streaming.running import each_batch, run_stream
 
@@ -45,13 +46,13 @@ def gate(site: Deployment) -> dict:
 def crawl_load(site: Deployment) -> dict:
     """Append the landed ads of the days after the raw table's last."""
     pages = site.table("listing_pages").read()
-    return {"after": load_new_days(pages, site.table("raw_listings"), site.work / _RAW_JOURNAL, site.zone)}
+    return {"after": load_new_days(pages, site.table("raw_listings"), site.work / _RAW_JOURNAL, site.crawl)}
 
 
 def late_ads_load(site: Deployment) -> dict:
     """Append each landed ad and day that the raw table lacks, from its last day on."""
     pages = site.table("listing_pages").read()
-    return {"appended": load_late_ads(pages, site.table("raw_listings"), site.work / _RAW_JOURNAL, site.zone).count()}
+    return {"appended": load_late_ads(pages, site.table("raw_listings"), site.work / _RAW_JOURNAL, site.crawl).count()}
 
 
 def warehouse_load(site: Deployment) -> dict:
@@ -63,7 +64,7 @@ def daily(site: Deployment) -> dict:
     """The crawl load, then the warehouse load."""
     raw, received = site.table("raw_listings"), site.table("warehouse_loads")
     pages = site.table("listing_pages").read()
-    return _marks(load.run_daily(pages, raw, received, site.warehouse, site.work / _RAW_JOURNAL, site.zone))
+    return _marks(load.run_daily(pages, raw, received, site.warehouse, site.work / _RAW_JOURNAL, site.crawl))
 
 
 def refresh(site: Deployment) -> dict:
@@ -85,8 +86,11 @@ def backfill(site: Deployment) -> dict:
 
 
 def compact(site: Deployment) -> dict:
-    """Rewrite the raw table as compacted_listings, one folder per day and without exact repeats."""
-    days = upkeep.compact_raw(site.table("raw_listings"), site.table("compacted_listings"))
+    """Copy the raw table to compacted_listings without exact repeats, from that table's last day on."""
+    compacted = site.table("compacted_listings")
+    compacted.create()
+    with journalled_run(site.work / "journals/compaction", compacted.last_day) as run:
+        days = upkeep.compact_raw(site.table("raw_listings"), compacted, run.mark)
     return days.groupBy().sum("rows_before", "rows_after").toDF("rows_before", "rows_after").first().asDict()
 
 
@@ -122,7 +126,7 @@ def merge_wards(site: Deployment) -> dict:
 def merge_listings(site: Deployment) -> dict:
     """Merge the latest sightings into current_listings, one row per ad, in the work folder."""
     listings = current.current_table(site.work / "current_listings", site.table("raw_listings").read())
-    current.merge_sightings(site.table("ad_sightings").read(), listings, site.zone)
+    current.merge_sightings(site.table("ad_sightings").read(), listings, site.crawl.zone)
     return {"ads": _tally(listings.read(), "merge_action")}
 
 
@@ -147,12 +151,12 @@ def train(site: Deployment) -> dict:
 def stream_pages(site: Deployment) -> dict:
     """Append the ads of arriving pages to streamed_listings in the work folder."""
     raw = loads.streamed_raw_table(site.work / "streamed_listings")
-    return _run(site, "pages", loads.pages_to_raw(site.stream("listing_pages"), raw, site.zone))
+    return _run(site, "pages", loads.pages_to_raw(site.stream("listing_pages"), raw, site.crawl.zone))
 
 
 def stream_house(site: Deployment) -> dict:
     """Append to house the cleaned sightings that it lacks."""
-    job = loads.sightings_to_house(site.stream("ad_sightings"), site.table("house"), site.rules, site.zone)
+    job = loads.sightings_to_house(site.stream("ad_sightings"), site.table("house"), site.rules, site.crawl.zone)
     return _run(site, "house", job)
 
 

@@ -36,7 +36,9 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows that come from too few files to keep the cores busy, ahead of costly work on each row."""
+    """Deal out a small input that has too few files to keep the cores busy, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = not rows.isStreaming and 0 < len(rows.inputFiles()) <= cores // 2
-    return rows.repartition(cores) if is_narrow else rows
+    if rows.isStreaming or rows.rdd.getNumPartitions() > 2 * cores:
+        return rows
+    # The number of splits alone would mislead: all rows of a Parquet row group go to one of them.
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) <= cores // 2 else rows

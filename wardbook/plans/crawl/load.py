@@ -1,5 +1,6 @@
 """The crawl load: appends the ads of landed pages to the raw table."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,25 @@ from wardbook.sources.tables import Table
 POSTING = ["ad_id", "list_time"]
 
 
-def load_new_days(pages: DataFrame, raw: Table, journal: Folder, zone: str = "UTC") -> date | None:
+@dataclass(frozen=True)
+class CrawlRules:
+    """The choices that decide which ads a load sees."""
+
+    zone: str = "UTC"
+    """The time zone whose calendar dates the postings."""
+
+    skip_old_pages: bool = False
+    """Trust that no ad is fetched before it is posted, and so leave the pages from before the mark unparsed."""
+
+    def ads_from(self, mark: date | None, pages: DataFrame) -> DataFrame:
+        """The usable ads of the mark's day and later."""
+        if self.skip_old_pages:
+            # A local day may begin on the UTC day before.
+            pages = pages.where(on_or_after(F.date_add("fetched_at", 1), mark))
+        return clean_ads(page_ads(pages), self.zone).where(on_or_after("list_time", mark))
+
+
+def load_new_days(pages: DataFrame, raw: Table, journal: Folder, rules: CrawlRules = CrawlRules()) -> date | None:
     """Append every occurrence of an ad dated after the raw table's last day, and return that day.
 
     An empty table takes all ads. Ads posted later on the last day itself are never loaded this
@@ -26,12 +45,12 @@ def load_new_days(pages: DataFrame, raw: Table, journal: Folder, zone: str = "UT
     raw.create()
     with journalled_run(journal, raw.last_day) as run:
         is_new = after("list_time", run.mark)
-        rows = raw.as_stored(clean_ads(page_ads(pages), zone).where(is_new))
+        rows = raw.as_stored(rules.ads_from(run.mark, pages).where(is_new))
         raw.append(rows.exceptAll(raw.read_from(run.mark).where(is_new)) if run.resumed else rows)
     return run.mark
 
 
-def load_late_ads(pages: DataFrame, raw: Table, journal: Folder, zone: str = "UTC") -> DataFrame:
+def load_late_ads(pages: DataFrame, raw: Table, journal: Folder, rules: CrawlRules = CrawlRules()) -> DataFrame:
     """Append each ad and day, from the raw table's last day on, that the table lacks; return the appended rows.
 
     Of several occurrences the one fetched last is taken. Ads without an id are left out, since
@@ -39,7 +58,7 @@ def load_late_ads(pages: DataFrame, raw: Table, journal: Folder, zone: str = "UT
     """
     raw.create()
     with journalled_run(journal, raw.last_day) as run:
-        ads = clean_ads(page_ads(pages), zone).where(F.col("ad_id").isNotNull() & on_or_after("list_time", run.mark))
+        ads = rules.ads_from(run.mark, pages).dropna(subset="ad_id")
         newest_first = [F.desc("fetched_at"), F.desc("page_id"), F.desc("ad_position")]
         latest = first_per_group(ads, POSTING, newest_first, 1, "place").drop("place")
         loaded = raw.read_from(run.mark).select(*POSTING).distinct()

@@ -102,19 +102,19 @@ RAW_LISTINGS = layout(
 
 # Fields that the listing service is known to send and that are left out on purpose.
 SKIPPED_AD_FIELDS = (
-    "ad_labels",
-    "avatar",
-    "escrow_can_deposit",
-    "image",
-    "label_campaigns",
     "params",
-    "protection_entitlement",
-    "pty_characteristics",
     "pty_jupiter",
+    "label_campaigns",
     "special_display_images",
-    "videos",
+    "ad_labels",
+    "pty_characteristics",
+    "image",
     "webp_image",
+    "videos",
+    "avatar",
     "zero_deposit",
+    "protection_entitlement",
+    "escrow_can_deposit",
 )
 
 LISTING_PAGES = layout(

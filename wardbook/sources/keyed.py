@@ -31,16 +31,18 @@ class KeyedTable:
     change_sets_per_snapshot: int = 16
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table's rows. ``narrow`` may drop some by their keys, which spares them the shuffle of the merge."""
+        """The table's rows. ``narrow`` may drop some by their keys before the versions are merged.
+
+        While the change sets are small enough for Spark to broadcast their keys, the snapshot isn't shuffled.
+        """
         versions = self._live_versions()
         if not versions:
             return empty_frame(self.folder.spark, self.schema)
-        stored = layout(self.schema, _removed=BOOLEAN, _version=INT)
-        paths = [(self.folder / name).path for name in versions]
-        entries = narrow(self.folder.spark.read.schema(stored).parquet(*paths))
+        entries = self._newest_entries(versions[:1], narrow)
         if len(versions) > 1:
-            newest = [F.max_by(name, "_version").alias(name) for name in (*self._values, "_removed")]
-            entries = entries.groupBy(*self.keys).agg(*newest)
+            changed = narrow(self._entries(versions[1:])).select(F.struct(*self.keys).alias("_changed"))
+            unchanged = entries.join(changed, F.struct(*self.keys) == F.col("_changed"), "anti")
+            entries = unchanged.unionByName(self._newest_entries(versions[1:], narrow))
         return entries.where(~F.col("_removed")).select(*self.schema.names)
 
     def exists(self) -> bool:
@@ -73,6 +75,16 @@ class KeyedTable:
     def _values(self) -> list[str]:
         return [name for name in self.schema.names if name not in self.keys]
 
+    def _entries(self, versions: Sequence[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(layout(self.schema, _removed=BOOLEAN, _version=INT))
+        return reader.parquet(*[(self.folder / name).path for name in versions])
+
+    def _newest_entries(self, versions: Sequence[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        entries, values = narrow(self._entries(versions)), [*self._values, "_removed"]
+        if len(versions) == 1:
+            return entries.select(*self.keys, *values)
+        return entries.groupBy(*self.keys).agg(*[F.max_by(name, "_version").alias(name) for name in values])
+
     def _change(self, entries: DataFrame) -> None:
         self._commit(entries, _CHANGES)
         if len(self._live_versions()) > self.change_sets_per_snapshot:
