@@ -73,20 +73,16 @@ def _standing(distance: Column, other_id: Column) -> Column:
 
 
 def _with_bounds(leading: SlicedGroups, k: int, max_distance_m: int) -> DataFrame:
-    steps = [step for step in range(-k, k + 1) if step]
-    beside = leading.sliced.select(
-        "id",
-        "on_spot",
-        *_SPOT,
-        *[F.lag(F.struct("id", *_AXES), step).over(leading.within_slice).alias(f"beside_{step + k}") for step in steps],
-    )
+    """Each point with its ``bound``: the k-th best standing of the ``k`` points on either side of it on the curve."""
+    on_curve = [F.lag("point", step).over(leading.within_slice) for step in range(-k, k + 1) if step]
+    beside = leading.sliced.withColumn("point", F.struct("id", *_AXES)).withColumn("others", F.array(*on_curve))
     limit = _standing(F.lit(max_distance_m), F.lit(_LAST_ID))
 
     def standing_of(other: Column) -> Column:
         distance = _metres([other[axis] - F.col(axis) for axis in _AXES])
         return F.when(other.isNotNull(), _standing(distance, other["id"])).otherwise(limit)
 
-    standings = F.sort_array(F.array(*[standing_of(F.col(f"beside_{step + k}")) for step in steps]))
+    standings = F.sort_array(F.transform("others", standing_of))
     return beside.select("id", "on_spot", *_SPOT, F.least(standings[k - 1], limit).alias("bound"))
 
 

@@ -36,9 +36,11 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a small input that has too few files to keep the cores busy, ahead of costly work on each row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > 2 * cores:
+    """Deal out an input that has too few splits to keep the cores busy, ahead of costly work on each row."""
+    if rows.isStreaming:
         return rows
-    # The number of splits alone would mislead: all rows of a Parquet row group go to one of them.
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) <= cores // 2 else rows
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if cores // 2 < splits <= 2 * cores:
+        # Some may be empty, since all rows of a Parquet row group go to one split.
+        splits = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores) if splits <= cores // 2 else rows

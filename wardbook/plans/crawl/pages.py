@@ -71,7 +71,7 @@ def _let_last_key_win(spark: SparkSession) -> None:
 
 
 def _typed_ad(texts: Column, index: Column) -> Column:
-    """As a projection of their own, the 64 conversions would make one method too long for the JVM to compile."""
+    """An element's position and its fields in their stored types; null if it is no ad."""
     fields = [_typed(texts[field.name], field) for field in RAW_LISTINGS]
     return F.when(texts.isNotNull(), F.struct((index + 1).alias("ad_position"), *fields))
 

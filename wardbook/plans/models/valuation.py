@@ -7,7 +7,7 @@ street, project and feature value. The penalty pulls rare places towards their s
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,17 +44,18 @@ def fit_prices(cases: DataFrame) -> PipelineModel:
     """Learn from ``cases``, each by its column ``weight``."""
     count, (fewest, most) = cases.count(), WEIGHT_BITS
     weights = 2 ** min(max(count.bit_length() - 1, fewest), most)
-    hasher = FeatureHasher(inputCols=list(_terms()), outputCol="features", numFeatures=weights)
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=weights)
     ridge = LinearRegression(
         weightCol="weight", regParam=PRIOR_CASES / count, standardization=False, solver="l-bfgs", maxIter=25
     )
-    return Pipeline(stages=[hasher, ridge]).fit(cases.withColumns(_terms() | {"label": _log_unit_price()}))
+    return Pipeline(stages=[hasher, ridge]).fit(cases.withColumns({"terms": _terms(), "label": _log_unit_price()}))
 
 
 def predict_prices(model: PipelineModel, cases: DataFrame) -> DataFrame:
     """Add ``predicted_price``, which is always finite and positive and never looks at a price."""
     predicted = F.exp(clamp(F.col("prediction") + F.ln("size"), -700, 700))
-    return model.transform(cases.withColumns(_terms())).select(*cases.columns, predicted.alias("predicted_price"))
+    scored = model.transform(cases.withColumn("terms", _terms()))
+    return scored.select(*cases.columns, predicted.alias("predicted_price"))
 
 
 def value_newest(raw: DataFrame, folder: Folder) -> Scored:
@@ -83,8 +84,8 @@ def _log_unit_price() -> Column:
     return F.ln("price") - F.ln("size")
 
 
-def _terms() -> dict[str, Column]:
-    """The model's inputs. Each is a label that gets a weight of its own."""
+def _terms() -> Column:
+    """The model's input: hashed labels, each of which gets a weight of its own."""
     size_class = F.floor(F.ln("size") * 4)
     labels = {
         "category": ["category"],
@@ -97,4 +98,4 @@ def _terms() -> dict[str, Column]:
         **{count: ["category", F.floor(clamp(positive_or_null(count), 0, 8))] for count in _COUNTS},
         **{feature: [feature] for feature in FEATURES},
     }
-    return {f"term_{name}": F.concat_ws("/", *parts) for name, parts in labels.items()}
+    return F.array(*[F.hash(F.lit(name), *parts) for name, parts in labels.items()])

@@ -1,6 +1,9 @@
 """The streaming jobs over a data folder: each replays a stored table to its end and returns the resulting table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardbook.plans.lifecycle.prices import PriceAlerts
 from wardbook.plans.lifecycle.spells import SpellHistory
@@ -31,7 +34,7 @@ def stream_house_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep table house_analysis up to date as raw rows arrive, correcting earlier days for late ones."""
-    raw, workspace = _replayed(spark, data_dir, "raw_listings")
+    raw, workspace = _replayed(spark, data_dir, "raw_listings", HOUSE.names)
     analysis = loads.streamed_analysis_table(workspace / "house_analysis")
     run_stream(loads.raw_to_analysis(raw, analysis), workspace / "progress")
     return analysis.read()
@@ -69,6 +72,9 @@ def stream_district_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.windows.read()
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, Folder]:
-    workspace = new_workspace(spark, "stream")
-    return replay(input_table(spark, data_dir, table), workspace / "landing"), workspace
+def _replayed(spark: SparkSession, data_dir: str, name: str, columns: Collection[str] = ()) -> tuple[DataFrame, Folder]:
+    """An input table as a stream, with all its columns unless some are named, and a new workspace."""
+    table, workspace = input_table(spark, data_dir, name), new_workspace(spark, "stream")
+    if columns:
+        table = ParquetTable(table.folder, StructType([field for field in table.schema if field.name in columns]))
+    return replay(table, workspace / "landing"), workspace
