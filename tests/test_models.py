@@ -21,6 +21,7 @@ from wardbook.plans.models import brokers, categories, forecast, matching, queri
 from wardbook.plans.models.submarkets import Submarkets, find_submarkets
 from wardbook.plans.models.training import load_model
 from wardbook.schemas import AD_SIGHTINGS, RAW_LISTINGS
+from wardbook.sources.inputs import read_input
 
 NEWEST = "list_time > (SELECT max(list_time) - 28 FROM raw_listings)"
 # Each query with the SQL of all that isn't learned, which are its first columns, and what must hold for the rest.
@@ -222,3 +223,19 @@ def test_bait_ranks_first_and_a_typing_error_is_not_bait(spark, listings):
     reasons = [(row.ad_id, row.main_reason) for row in ranked[:3]]
     assert reasons == [(1, "underpriced"), (10, "back_after_sale"), (2, "copied_text")]
     assert Counter(row.suspicion_score for row in ranked[3:]) == {0.0: 20}
+
+
+def test_bait_that_is_planted_among_the_supplied_ads_reaches_the_top(spark, listings, supplied_data):
+    wards = exact(
+        supplied_data,
+        f"""SELECT area_v2, ward, median(unit_price), median(latitude), median(longitude)
+        FROM ({definition("offer_rows")}) WHERE category = 1020 GROUP BY ALL ORDER BY count(*) DESC, 1, 2 LIMIT 10""",
+    )
+    planted = [
+        listing(ad_id=number, account_id=number // 2, area_v2=district, ward=ward, price=usual * 0.6 * 50e6)
+        | {"latitude": latitude + 0.01, "longitude": longitude, "body": f"Nhà đẹp giá rẻ, mẫu {number // 2}. " * 9}
+        for number, (district, ward, usual, latitude, longitude) in enumerate(wards)
+    ]
+    raw = read_input(spark, supplied_data, "raw_listings").unionByName(listings(planted))
+    ranked = sorted(suspicion.suspicion_scores(raw, read_input(spark, supplied_data, "ad_sightings")).collect())
+    assert {row.ad_id for row in ranked[: len(ranked) // 100]} >= set(range(10))

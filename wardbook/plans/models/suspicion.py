@@ -1,19 +1,18 @@
 """Ranks ads by how likely they are bait or fake.
 
-No table says which ads are, so nothing is fitted. Each warning sign is measured against the ad's
-own market on a scale from 0 to 1, and the signs are combined as independent chances: one alone
-lifts an ad a little, several together put it on top.
+No table says which ads are, so the ads themselves set the scale, as in outlier detection by
+empirical distributions (Li and others, "ECOD", 2022). A warning sign weighs as much as it is rare
+for an ad to show it that strongly. Each kind of sign counts once, by its strongest, and the kinds
+add up, so an ad that is odd in price, place and text outranks one that is merely very cheap.
 """
 
 import math
-from functools import reduce
-from operator import mul
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.geo import distance_m, is_valid_point
-from wardbook.functions.numbers import clamp, positive_or_null
+from wardbook.functions.numbers import is_positive, positive_or_null
 from wardbook.functions.text import fingerprint
 from wardbook.operators.joins import join_lookup
 from wardbook.operators.ordering import SlicedGroups
@@ -22,98 +21,122 @@ from wardbook.plans.market.offers import is_offer, unit_price
 from wardbook.plans.warehouse.analysis import WARD
 from wardbook.sources.scratch import checkpoint
 
-# The chance that each sign stands for when it is at its strongest.
-AD_SIGNS = {
-    "underpriced": 0.6,
-    "misplaced": 0.3,
-    "copied_text": 0.4,
-    "back_after_sale": 0.4,
-    "price_swing": 0.25,
-    "constant_renewal": 0.2,
+SIGNS = {
+    "price_evidence": ("underpriced", "price_swing"),
+    "place_evidence": ("off_centre", "wandering_pin"),
+    "text_evidence": ("copied_text", "misstated_size"),
+    "seller_evidence": ("back_after_sale", "constant_renewal", "seller_underprices"),
 }
-SELLER_SIGN = {"seller_record": 0.4}
-# A ward and category with fewer priced ads has no usual price to compare with.
+# A sign that this share of the ads shows as strongly is no evidence. Each halving of the share adds 1.
+COMMON_SHARE = 0.1
+# Measures are compared in this many grades per doubling, which bounds the table of their shares.
+GRADES_PER_DOUBLING = 16
+# A ward and category with fewer ads has no usual price or place to compare with.
 LEAST_ADS = 5
 # Shorter descriptions may be equal by chance.
 LEAST_TEXT_LENGTH = 120
+# Bait must be believable. A figure that is off by less is rounded, and one that is off by more is a typing error.
+BELIEVABLE_FACTORS = (1.05, 20)
+# "74m2" or "90,4 m²" in a title.
+STATED_SIZE = r"(?i)(?<![0-9.,])([0-9]+(?:[.,][0-9]{1,2})?)\h*m[2²]"
 
 
 def suspicion_scores(raw: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Every ad with its rank from 1, its score, its ``main_reason`` and the strength of each sign."""
-    ads = checkpoint(_ad_signs(_ad_facts(raw), sightings).withColumn("own_score", _combined(AD_SIGNS)))
-    sellers = ads.groupBy("account_id").agg(F.sum("own_score").alias("all_scores"), F.count("*").alias("all_ads"))
-    # The mean over the seller's other ads, as if two harmless ones were among them.
-    record = (F.col("all_scores") - F.col("own_score")) / (F.col("all_ads") + 1)
-    signs = AD_SIGNS | SELLER_SIGN
-    chances = {name: (F.col(name) * weight).alias("chance") for name, weight in signs.items()}
-    strongest = F.greatest(*[F.struct(chance, F.lit(name).alias("name")) for name, chance in chances.items()])
+    """Every ad with its rank from 1, its score from 0 to 1, its ``main_reason`` and its evidence of each kind."""
+    ads = checkpoint(warning_signs(raw, sightings))
+    sign, evidence = F.col("sign"), F.col("evidence")
+    findings = _rare_signs(ads).groupBy("ad_id").agg(
+        F.max_by(sign, F.struct(evidence, sign)).alias("main_reason"),
+        *[F.max(F.when(sign.isin(*signs), evidence)).alias(kind) for kind, signs in SIGNS.items()],
+    )
+    score = 1 - F.pow(0.5, sum(map(F.col, SIGNS)) / len(SIGNS))
     scored = (
-        join_lookup(ads, sellers, ["account_id"], "left")
-        .withColumn("seller_record", _ramp(record, 0.1, 0.5))
-        .select(
-            "ad_id",
-            "account_id",
-            F.round(_combined(signs), 6).alias("suspicion_score"),
-            F.when(strongest["chance"] > 0, strongest["name"]).alias("main_reason"),
-            *signs,
-        )
+        ads.join(findings, "ad_id", "left")
+        .fillna(0.0, list(SIGNS))
+        .select("ad_id", "account_id", score.alias("suspicion_score"), "main_reason", *SIGNS)
     )
     ordered = SlicedGroups.of(scored, [], [F.desc("suspicion_score"), "ad_id"])
     return ordered.with_running_total("suspicion_rank", F.lit(1)).rows.select("suspicion_rank", *scored.columns)
 
 
-def _ramp(value: Column, harmless: float, alarming: float) -> Column:
-    """0 up to ``harmless`` or if unknown, rising evenly to 1 at ``alarming``."""
-    return F.zeroifnull(clamp((value - harmless) / (alarming - harmless), 0, 1))
+def warning_signs(raw: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each ad with a measure of every sign. More is worse, and 0 or null means that the sign is absent."""
+    ads = _against_market(_ad_facts(raw))
+    sellers = ads.groupBy("account_id").agg(F.sum("discount").alias("discounts"), F.count("*").alias("seller_ads"))
+    # Several sellers may describe one home alike, but one text can't be true in several wards.
+    texts = ads.dropna(subset="text").groupBy("text").agg(F.count_distinct(*WARD).alias("text_wards"))
+    ads = join_lookup(ads, sellers.where(F.col("discounts") > 0), ["account_id"], "left")
+    ads = join_lookup(ads, texts.where(F.col("text_wards") > 1), ["text"], "left")
+    measures = {
+        "underpriced": F.col("discount"),
+        "price_swing": _if_believable(F.col("swing")),
+        "off_centre": F.col("off_centre"),
+        "wandering_pin": F.col("pin_range"),
+        "copied_text": F.col("text_wards") - 1,
+        "misstated_size": F.col("size_gap"),
+        "back_after_sale": (F.col("last_on_offer") > F.col("first_sold")).cast("int"),
+        "constant_renewal": F.col("days_posted") - 1,
+        # The mean over the seller's other ads, as if two fairly priced ones were among them.
+        "seller_underprices": (F.col("discounts") - F.zeroifnull("discount")) / (F.col("seller_ads") + 1),
+    }
+    return ads.join(_watched(sightings), "ad_id", "left").select(
+        "ad_id", "account_id", *[measure.cast("double").alias(sign) for sign, measure in measures.items()]
+    )
+
+
+def _rare_signs(ads: DataFrame) -> DataFrame:
+    """One row per ad and ``sign`` that few ads show as strongly, with its ``evidence``."""
+    graded = (
+        ads.unpivot("ad_id", [sign for signs in SIGNS.values() for sign in signs], "sign", "measure")
+        .where(is_positive("measure"))
+        .withColumn("grade", F.floor(F.log2("measure") * GRADES_PER_DOUBLING))
+    )
+    as_strong = F.sum(F.count("*")).over(Window.partitionBy("sign").orderBy(F.desc("grade")))
+    scale = graded.groupBy("sign", "grade").agg(F.log2(COMMON_SHARE * ads.count() / as_strong).alias("evidence"))
+    return join_lookup(graded, scale.where(F.col("evidence") > 0), ["sign", "grade"])
 
 
-def _combined(signs: dict[str, float]) -> Column:
-    return 1 - reduce(mul, [1 - weight * F.col(name) for name, weight in signs.items()])
+def _if_believable(log_factor: Column) -> Column:
+    return F.when(log_factor.between(*map(math.log, BELIEVABLE_FACTORS)), log_factor)
 
 
 def _ad_facts(raw: DataFrame) -> DataFrame:
-    rows = spread_over_cores(raw).dropna(subset="ad_id").withColumns(
-        {
-            "level": F.when(is_offer(), F.ln(unit_price())),
-            "text": F.when(F.length("body") >= LEAST_TEXT_LENGTH, fingerprint("body")),
-            **{axis: F.when(is_valid_point(), F.col(axis)) for axis in ("latitude", "longitude")},
-        }
+    """Each ad by its latest row, with how often it was posted and how far its pin has moved."""
+    stated_size = F.translate(F.regexp_extract("subject", STATED_SIZE, 1), ",", ".").try_cast("double")
+    facts = {
+        "level": F.when(is_offer(), F.ln(unit_price())),
+        "text": F.when(F.length("body") >= LEAST_TEXT_LENGTH, fingerprint("body")),
+        "size_gap": _if_believable(F.abs(F.ln(stated_size) - F.ln("size"))),
+        **{axis: F.when(is_valid_point(), F.col(axis)) for axis in ("latitude", "longitude")},
+    }
+    rows = spread_over_cores(raw).dropna(subset="ad_id").withColumns(facts)
+    ads = rows.groupBy("ad_id").agg(
+        F.max(F.struct("list_time", *facts, "account_id", *WARD, "category")).alias("latest"),
+        F.count_distinct("list_time").alias("days_posted"),
+        distance_m(F.min("latitude"), F.min("longitude"), F.max("latitude"), F.max("longitude")).alias("pin_range"),
     )
-    latest = F.struct("list_time", "level", "account_id", *WARD, "category", "latitude", "longitude", "text")
-    ads = rows.groupBy("ad_id").agg(F.max(latest).alias("latest"), F.count_distinct("list_time").alias("days_posted"))
-    return checkpoint(ads.select("ad_id", "latest.*", "days_posted"))
+    return checkpoint(ads.select("ad_id", "latest.*", "days_posted", "pin_range"))
 
 
-def _ad_signs(ads: DataFrame, sightings: DataFrame) -> DataFrame:
+def _against_market(ads: DataFrame) -> DataFrame:
+    """Add the ad's ``discount`` on the usual unit price of its ward and category, and how far it is ``off_centre``."""
+
     def usual(name: str) -> Column:
         return F.when(F.count(name) >= LEAST_ADS, F.percentile_approx(name, 0.5)).alias(f"usual_{name}")
 
     segment = [*WARD, "category"]
     markets = ads.groupBy(*segment).agg(usual("level"), usual("latitude"), usual("longitude"))
-    # Several sellers may describe one home alike, but one text can't be true in several wards.
-    texts = ads.dropna(subset="text").groupBy("text").agg(F.count_distinct(*WARD).alias("text_wards"))
-    compared = join_lookup(join_lookup(ads, markets, segment), texts.where(F.col("text_wards") > 1), ["text"], "left")
+    differences = {
+        "discount": _if_believable(F.col("usual_level") - F.col("level")),
+        "off_centre": distance_m("latitude", "longitude", "usual_latitude", "usual_longitude"),
+    }
+    return checkpoint(join_lookup(ads, markets, segment).withColumns(differences))
 
+
+def _watched(sightings: DataFrame) -> DataFrame:
     price, state = positive_or_null("price"), F.col("state")
-    watched = sightings.groupBy("ad_id").agg(
+    return sightings.groupBy("ad_id").agg(
         (F.ln(F.max(price)) - F.ln(F.min(price))).alias("swing"),
         F.min(F.when(state == "sold", F.col("fetched_at"))).alias("first_sold"),
         F.max(F.when(state == "accepted", F.col("fetched_at"))).alias("last_on_offer"),
     )
-
-    def unless_typing_error(log_factor: Column) -> Column:
-        """Bait must be believable: a price that is off twentyfold was typed in the wrong unit."""
-        return F.when(log_factor < math.log(20), log_factor)
-
-    discount = unless_typing_error(F.col("usual_level") - F.col("level"))
-    off_centre = distance_m("latitude", "longitude", "usual_latitude", "usual_longitude")
-    return compared.join(watched, "ad_id", "left").select(
-        "ad_id",
-        "account_id",
-        _ramp(discount, math.log(1.4), math.log(2.5)).alias("underpriced"),
-        _ramp(off_centre, 3_000, 10_000).alias("misplaced"),
-        _ramp(F.col("text_wards"), 1, 3).alias("copied_text"),
-        _ramp((F.col("last_on_offer") > F.col("first_sold")).cast("int"), 0, 1).alias("back_after_sale"),
-        _ramp(unless_typing_error(F.col("swing")), math.log(1.25), math.log(2)).alias("price_swing"),
-        _ramp(F.col("days_posted"), 7, 30).alias("constant_renewal"),
-    )
