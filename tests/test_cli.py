@@ -75,7 +75,9 @@ def test_a_day_in_the_warehouse(spark, site, run):
     assert run("audit") == {"stale_days": []}
     raw = site.table("raw_listings")
     raw.append(frame(spark, raw.schema, [listing(ad_id=4)]))
-    assert run("audit") == {"stale_days": ["2024-03-01"]}
+    assert run("repair") == {"stale_days": ["2024-03-01"]}
+    assert run("repair") == {"stale_days": []}
+    assert_rows(site.table("house").read_days([day(1)]).select("ad_id"), [(1,), (4,)])
 
 
 def test_checks_and_merges(run):
@@ -112,6 +114,12 @@ def test_every_job_and_query_is_listed_with_its_purpose(capsys):
     assert list(dict(described)) == [*all_jobs(), *all_queries()]
 
 
+def test_the_guide_gives_the_purpose_of_every_query():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert f"### {name}\n\n{query.__doc__.splitlines()[0]}\n" in guide
+
+
 @pytest.mark.parametrize(
     ("settings", "complaint"),
     [

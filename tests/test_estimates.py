@@ -16,12 +16,7 @@ from wardbook.schemas import RAW_LISTINGS
 
 
 def test_distinct_counts_are_within_five_percent(spark, any_data):
-    counts = exact(
-        any_data,
-        """SELECT area_v2, date_trunc('month', list_time)::DATE AS list_month,
-            count(*), count(DISTINCT ad_id), count(DISTINCT account_id)
-        FROM raw_listings GROUP BY CUBE (area_v2, list_month) HAVING count(*) > 0""",
-    )
+    counts = exact(any_data, definition("exact_distinct_supply"))
     found = {tuple(row[:3]): row[3:] for row in queries.approx_distinct_supply(spark, any_data).collect()}
     assert found.keys() == {row[:3] for row in counts}
     for row in counts:
@@ -37,12 +32,7 @@ def test_a_daily_summary_stays_small_and_accurate_for_a_million_ads(spark):
 
 
 def test_percentiles_are_actual_values_near_their_rank(spark, any_data):
-    groups = exact(
-        any_data,
-        """SELECT area_v2, category, measure, count(*), list(value ORDER BY value)
-        FROM raw_listings UNPIVOT (value FOR measure IN (price, price_million_per_m2, size))
-        WHERE isfinite(value) AND value > 0 GROUP BY ALL""",
-    )
+    groups = exact(any_data, definition("sorted_measures"))
     found = {tuple(row[:4]): row[4:] for row in queries.approx_price_percentiles(spark, any_data).collect()}
     assert found.keys() == {group[:4] for group in groups}
     for *group, count, values in groups:
@@ -64,11 +54,7 @@ def assert_heavy_sellers(reported: list, counts: list[tuple]) -> None:
 
 
 def test_heavy_sellers_are_all_found(spark, any_data):
-    counts = exact(
-        any_data,
-        """SELECT region_v2, account_id, count(*), sum(count(*)) OVER (PARTITION BY region_v2)
-        FROM raw_listings WHERE account_id IS NOT NULL GROUP BY region_v2, account_id""",
-    )
+    counts = exact(any_data, definition("seller_rows"))
     assert_heavy_sellers(queries.approx_heavy_sellers(spark, any_data).collect(), counts)
 
 
@@ -80,14 +66,11 @@ def test_heavy_sellers_are_found_among_more_sellers_than_the_sketch_tracks(spark
     assert_heavy_sellers(estimates.heavy_sellers(raw).collect(), counts)
 
 
-def least_squares_index(data_dir: str, segment_columns: str) -> list[tuple]:
+def least_squares_index(data_dir: str, per_ad: bool) -> list[tuple]:
     regions = defaultdict(list)
-    for region, *offer in exact(
-        data_dir,
-        f"""SELECT region_v2, ({segment_columns}), date_trunc('month', list_time)::DATE, ln(unit_price)
-        FROM ({definition("offers")}) WHERE unit_price BETWEEN 1 AND 1000""",
-    ):
-        regions[region].append(offer)
+    for ad_id, _, region, *segment, _, _, unit_price, month in exact(data_dir, definition("offers")):
+        if 1 <= unit_price <= 1000:
+            regions[region].append(((*segment, ad_id if per_ad else None), month, math.log(unit_price)))
 
     expected = []
     for region, offers in regions.items():
@@ -104,12 +87,12 @@ def least_squares_index(data_dir: str, segment_columns: str) -> list[tuple]:
 
 
 def test_the_price_index_is_the_least_squares_fit(spark, any_data):
-    expected = least_squares_index(any_data, "area_v2, ward, category")
+    expected = least_squares_index(any_data, per_ad=False)
     assert_rows(queries.mix_adjusted_price_index(spark, any_data), expected)
 
 
 def test_the_repeat_offer_index_is_the_fit_with_an_effect_per_ad(spark, awkward_data):
-    expected = least_squares_index(awkward_data, "area_v2, ward, category, ad_id")
+    expected = least_squares_index(awkward_data, per_ad=True)
     assert_rows(queries.repeat_offer_index(spark, awkward_data), expected)
 
 

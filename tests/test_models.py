@@ -12,61 +12,32 @@ from statistics import fmean, median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, exact
 from tests.samples import at, day, frame, listing, nfd, sighting
 from wardbook.definitions import definition
-from wardbook.plans.market.offers import OFFER
+from wardbook.functions.geo import is_valid_point
+from wardbook.plans.market.offers import is_offer, unit_price
 from wardbook.plans.models import brokers, categories, forecast, matching, queries, rooms, suspicion, valuation
 from wardbook.plans.models.submarkets import Submarkets, find_submarkets
 from wardbook.plans.models.training import load_model
 from wardbook.schemas import AD_SIGHTINGS, RAW_LISTINGS
 from wardbook.sources.inputs import read_input
 
-NEWEST = "list_time > (SELECT max(list_time) - 28 FROM raw_listings)"
-# Each query with the SQL of all that isn't learned, which are its first columns, and what must hold for the rest.
+# Each query with the definition of its first columns, which aren't learned, and what must hold for the others.
 SCORED = {
-    queries.asking_price_model: (
-        f"""WITH cases AS (SELECT DISTINCT ad_id, list_time, category, size, price FROM ({definition("offers")}))
-        SELECT *, size * (SELECT median(price / size) FROM cases WHERE category = new.category AND NOT {NEWEST})
-        FROM cases new WHERE {NEWEST}""",
-        lambda row: 0 < row.predicted_price < math.inf,
-    ),
-    queries.fuzzy_property_matching: (
-        "SELECT DISTINCT ad_id FROM raw_listings WHERE ad_id IS NOT NULL",
-        lambda row: row.property_id <= row.ad_id and row.group_ads >= 1,
-    ),
-    queries.rooms_imputation: (
-        f"""SELECT ad_id, max(rooms) FILTER (isfinite(rooms) AND rooms > 0) AS known FROM raw_listings
-        WHERE ad_id IS NOT NULL AND category NOT IN (1030, 1040)
-        GROUP BY ad_id HAVING known IS NULL OR bool_and({NEWEST})""",
-        lambda row: row.predicted_rooms >= 1,
-    ),
+    queries.asking_price_model: ("baseline_prices", lambda row: 0 < row.predicted_price < math.inf),
+    queries.fuzzy_property_matching: ("distinct_ads", lambda row: row.property_id <= row.ad_id and row.group_ads >= 1),
+    queries.rooms_imputation: ("homes_to_impute", lambda row: row.predicted_rooms >= 1),
     queries.category_from_text: (
-        f"""SELECT ad_id, first(category ORDER BY list_time, category) FROM raw_listings
-        WHERE ad_id IS NOT NULL GROUP BY ad_id HAVING bool_and({NEWEST})""",
+        "filed_categories",
         lambda row: row.predicted_category >= 1010 and row.is_suspect == (row.predicted_category != row.category),
     ),
-    queries.broker_detection: (
-        """SELECT account_id, count(DISTINCT ad_id), max(company_ad = 'true') FILTER (company_ad IN ('true', 'false'))
-        FROM raw_listings WHERE account_id IS NOT NULL GROUP BY account_id""",
-        lambda row: 0 <= row.broker_score <= 1,
-    ),
-    queries.submarket_clusters: (
-        f"SELECT {', '.join(OFFER)} FROM ({definition('offers')})",
-        lambda row: 0 <= row.submarket <= 7,
-    ),
-    queries.supply_forecast: (
-        """WITH days AS (SELECT max(list_time) - 14 AS start, unnest(range(14))::INT AS ahead FROM raw_listings)
-        SELECT area_v2, start + ahead, count(DISTINCT ad_id) FILTER (list_time = start + ahead),
-            count(DISTINCT ad_id) FILTER (list_time = start + ahead % 7 - 7)
-        FROM raw_listings, days GROUP BY area_v2, start, ahead HAVING min(list_time) < start""",
-        lambda row: 0 <= row.predicted_ads < math.inf,
-    ),
-    queries.suspicious_listing_scores: (
-        "SELECT row_number() OVER () FROM raw_listings WHERE ad_id IS NOT NULL GROUP BY ad_id",
-        lambda row: 0 <= row.suspicion_score <= 1,
-    ),
+    queries.broker_detection: ("declared_sellers", lambda row: 0 <= row.broker_score <= 1),
+    queries.submarket_clusters: ("offers_to_cluster", lambda row: 0 <= row.submarket <= 7),
+    queries.supply_forecast: ("baseline_forecast", lambda row: 0 <= row.predicted_ads < math.inf),
+    queries.suspicious_listing_scores: ("ad_ranks", lambda row: 0 <= row.suspicion_score <= 1),
 }
 
 
@@ -90,9 +61,9 @@ def listings(spark):
 
 @pytest.mark.parametrize("query", SCORED, ids=lambda query: query.__name__)
 def test_every_case_gets_one_usable_answer(scored, query, supplied_data, awkward_data, empty_data):
-    statement, is_usable = SCORED[query]
+    known, is_usable = SCORED[query]
     for data_dir in (supplied_data, awkward_data, empty_data):
-        rows, expected = scored(query, data_dir), exact(data_dir, statement)
+        rows, expected = scored(query, data_dir), exact(data_dir, definition(known))
         assert len(rows) == len(expected)
         assert_rows([row[: len(expected[0])] for row in rows], expected)
         assert all(map(is_usable, rows))
@@ -226,16 +197,15 @@ def test_bait_ranks_first_and_a_typing_error_is_not_bait(spark, listings):
 
 
 def test_bait_that_is_planted_among_the_supplied_ads_reaches_the_top(spark, listings, supplied_data):
-    wards = exact(
-        supplied_data,
-        f"""SELECT area_v2, ward, median(unit_price), median(latitude), median(longitude)
-        FROM ({definition("offer_rows")}) WHERE category = 1020 GROUP BY ALL ORDER BY count(*) DESC, 1, 2 LIMIT 10""",
-    )
+    raw = read_input(spark, supplied_data, "raw_listings")
+    houses = raw.where(is_offer() & is_valid_point() & (raw.category == 1020)).groupBy("area_v2", "ward")
+    usual_values = houses.agg(F.median(unit_price()), F.median("latitude"), F.median("longitude"))
+    wards = usual_values.orderBy(F.count("ad_id").desc(), "area_v2", "ward").take(10)
     planted = [
         listing(ad_id=number, account_id=number // 2, area_v2=district, ward=ward, price=usual * 0.6 * 50e6)
         | {"latitude": latitude + 0.01, "longitude": longitude, "body": f"Nhà đẹp giá rẻ, mẫu {number // 2}. " * 9}
         for number, (district, ward, usual, latitude, longitude) in enumerate(wards)
     ]
-    raw = read_input(spark, supplied_data, "raw_listings").unionByName(listings(planted))
-    ranked = sorted(suspicion.suspicion_scores(raw, read_input(spark, supplied_data, "ad_sightings")).collect())
+    sightings = read_input(spark, supplied_data, "ad_sightings")
+    ranked = sorted(suspicion.suspicion_scores(raw.unionByName(listings(planted)), sightings).collect())
     assert {row.ad_id for row in ranked[: len(ranked) // 100]} >= set(range(10))

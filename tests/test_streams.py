@@ -1,4 +1,7 @@
-"""The streams when files arrive between runs, rows come late, and a run is stopped in the middle of a batch."""
+"""The streams when files arrive between runs, rows come late, and a run is stopped in the middle of a batch.
+
+All rows and pages are made up, the cut-off page included.
+"""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Sources and sinks, and what they leave behind when a write is stopped."""
+"""Sources and sinks, and what they leave behind when a write is stopped. The landed pages are made up."""
 
 import os
 import shutil

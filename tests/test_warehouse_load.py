@@ -107,6 +107,14 @@ def test_a_refresh_that_swapped_in_only_its_last_day_is_completed(raw_table, war
     assert warehouse.house.read().count() == 3
 
 
+def test_a_refresh_that_stopped_between_its_tables_needs_no_journal_to_catch_up(raw_table, warehouse, folder):
+    raw = raw_table(*on_days(1, 2))
+    with stopped_at(ParquetTable, "replace_days", call=2):
+        load.refresh_days(raw, warehouse, folder / "lost journal")
+    load.refresh_days(raw, warehouse, folder / "journal")
+    assert counts(warehouse.analysis) == [(1, 1), (2, 1)]
+
+
 def test_history_in_a_database_is_appended_to_once_and_the_mark_advances(spark, raw_table, listings):
     database = trial_database(spark)
     loads, wards, history = (

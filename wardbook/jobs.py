@@ -70,7 +70,7 @@ def daily(site: Deployment) -> dict:
 def refresh(site: Deployment) -> dict:
     """Replace the days of house and house_analysis from their own last day on, and keep the earlier ones."""
     load.refresh_days(site.table("raw_listings"), site.warehouse, site.work / "journals/refresh")
-    return {"last_day": site.warehouse.house.last_day()}
+    return {"last_day": site.warehouse.last_day()}
 
 
 def append_history(site: Deployment) -> dict:
@@ -104,6 +104,13 @@ def audit(site: Deployment) -> dict:
     return {"stale_days": upkeep.stale_days(site.table("raw_listings"), site.table("house_analysis"), site.rules)}
 
 
+def repair(site: Deployment) -> dict:
+    """Load the days that the audit names anew, in house and house_analysis."""
+    findings = audit(site)
+    site.warehouse.replace_days(site.table("raw_listings").read_days(findings["stale_days"]))
+    return findings
+
+
 def check_pages(site: Deployment) -> dict:
     """Sort the landed pages' contents into accepted and quarantined, in page_verdicts in the work folder."""
     _, quarantined = quarantine_pages(site.table("listing_pages").read(), site.work / "page_verdicts")
