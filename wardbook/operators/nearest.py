@@ -2,7 +2,7 @@
 
 1. Of the points on one spot only the first ``k + 1`` by id can be anyone's neighbours, and all
    later ones have the same neighbours as the last of those. The later ones are set aside.
-2. Each point measures the points next to it on a space-filling curve. The k-th best of them is
+2. Each point measures the points next to it on a space-filling curve. The k-th nearest gives
    its bound: no true neighbour is worse.
 3. It probes the few cubes of a grid that reach as far as its bound, on the finest of several grids
    that allows this. A dense place has tight bounds and thus small cubes. Cubes around an
@@ -61,10 +61,14 @@ def _position() -> list[Column]:
     return [F.rint(part * _RADIUS).cast("long").alias(axis) for axis, part in zip(_AXES, unit_vector)]
 
 
-def _metres(offsets: list[Column]) -> Column:
-    """Distance over the ground between two positions that differ by ``offsets``."""
+def _half_chord(offsets: list[Column]) -> Column:
+    """Half the straight line between two positions that differ by ``offsets``, in earth radii."""
     x, y, z = (offset.cast("double") for offset in offsets)
-    return whole_metres(F.sqrt(x * x + y * y + z * z) / (2 * _RADIUS))
+    return F.sqrt(x * x + y * y + z * z) / (2 * _RADIUS)
+
+
+def _metres(offsets: list[Column]) -> Column:
+    return whole_metres(_half_chord(offsets))
 
 
 def _standing(distance: Column, other_id: Column) -> Column:
@@ -73,17 +77,17 @@ def _standing(distance: Column, other_id: Column) -> Column:
 
 
 def _with_bounds(leading: SlicedGroups, k: int, max_distance_m: int) -> DataFrame:
-    """Each point with its ``bound``: the k-th best standing of the ``k`` points on either side of it on the curve."""
-    on_curve = [F.lag("point", step).over(leading.within_slice) for step in range(-k, k + 1) if step]
-    beside = leading.sliced.withColumn("point", F.struct("id", *_AXES)).withColumn("others", F.array(*on_curve))
-    limit = _standing(F.lit(max_distance_m), F.lit(_LAST_ID))
-
-    def standing_of(other: Column) -> Column:
-        distance = _metres([other[axis] - F.col(axis) for axis in _AXES])
-        return F.when(other.isNotNull(), _standing(distance, other["id"])).otherwise(limit)
-
-    standings = F.sort_array(F.transform("others", standing_of))
-    return beside.select("id", "on_spot", *_SPOT, F.least(standings[k - 1], limit).alias("bound"))
+    """Each point with its ``bound``: a standing that ``k`` of the ``2 * k`` points around it on the curve reach."""
+    curve, steps = leading.within_slice, [step for step in range(-k, k + 1) if step]
+    others = {f"other_{step + k}": F.lag("position", step).over(curve) for step in steps}
+    beside = leading.sliced.withColumn("position", F.struct(*_AXES)).withColumns(
+        others | {"greatest_id": F.max("id").over(curve.rowsBetween(-k, k))}
+    )
+    chords = [_half_chord([F.col(other)[axis] - F.col(axis) for axis in _AXES]) for other in others]
+    kth_chord = F.sort_array(F.array(*[F.coalesce(chord, F.lit(math.inf)) for chord in chords]))[k - 1]
+    reached = F.when(F.col("chord") < math.inf, _standing(whole_metres(F.col("chord")), F.col("greatest_id")))
+    bound = F.least(reached, _standing(F.lit(max_distance_m), F.lit(_LAST_ID)))
+    return beside.withColumn("chord", kth_chord).select("id", "on_spot", *_SPOT, bound.alias("bound"))
 
 
 def _search(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:

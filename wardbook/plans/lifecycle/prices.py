@@ -104,7 +104,7 @@ class PriceAlerts:
         return cls(sighting_log(folder / "sightings", "price"), alerts)
 
     def load(self, sightings: DataFrame) -> None:
-        """Judge each touched ad anew from its earliest new sighting on, which may add, correct or withdraw alerts.
+        """Check each touched ad anew from its earliest new sighting on, which may add, correct or withdraw alerts.
 
         Of the ad's sightings before that, only the last is shuffled.
         """

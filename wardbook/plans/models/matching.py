@@ -104,8 +104,8 @@ def _accepted(links: DataFrame, folder: Folder) -> DataFrame:
     if true_share in (None, 0, 1):
         return links.where(F.lit(true_share == 1))
     features = VectorAssembler(inputCols=list(_evidence()), outputCol="features")
-    judge = LogisticRegression(regParam=0.003, maxIter=25, threshold=LEAST_PROBABILITY)
-    model = saved_and_reloaded(Pipeline(stages=[features, judge]).fit(examples), folder)
+    classifier = LogisticRegression(regParam=0.003, maxIter=25, threshold=LEAST_PROBABILITY)
+    model = saved_and_reloaded(Pipeline(stages=[features, classifier]).fit(examples), folder)
     return model.transform(links).where(F.col("prediction") == 1)
 
 
