@@ -2,7 +2,9 @@
 
 import os
 import shutil
+from collections import Counter
 from pathlib import Path
+from statistics import median
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.samples import INF, NAN, at, day, frame, ms
+from tests.stopping import data_files
 from wardbook.schemas import DATE, DOUBLE, LONG, layout
+from wardbook.session import temporary_setting
 from wardbook.sources import scratch
 from wardbook.sources.database import DatabaseTable, trial_database
 from wardbook.sources.journal import Run, journalled_run
@@ -84,6 +88,18 @@ def test_a_folder_with_other_contents_is_not_overwritten(folder, prices):
     assert folder.read_text("notes.txt") == "kept"
 
 
+def test_a_huge_day_is_written_by_several_tasks_and_a_small_one_as_one_file(spark, folder):
+    number = F.col("id")
+    list_time = F.date_add(F.lit(day(1)), F.when(number % 3 == 0, 0).otherwise(1 + number % 40).cast("int"))
+    rows = spark.range(0, 120_000, numPartitions=8).select(number, list_time, number / 7).toDF(*PRICES.names)
+    table = ParquetTable(folder, PRICES, "list_time")
+    with temporary_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "400k"):
+        table.append(rows)
+    files_per_day = Counter(file.parent.name for file in data_files(table))
+    assert files_per_day["list_time=2024-03-01"] > 1 and median(files_per_day.values()) == 1
+    assert table.read().count() == 120_000
+
+
 def test_replacing_days_leaves_the_others(folder, prices):
     table = ParquetTable(folder, PRICES, "list_time")
     table.append(prices((1, day(1), 1.0), (2, day(2), 2.0), (3, day(2), 3.0)))
