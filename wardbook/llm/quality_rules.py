@@ -25,8 +25,8 @@ REPEAT_WINDOW = 8
 class Thresholds:
     least_words: int = 20
     most_repeat_percent: int = 30
-    # In nats per n-gram. Text that both models explain equally well scores 0; the margin is for short texts' noise.
-    least_log_ratio: float = -0.1
+    # Half a bit per n-gram, in nats. Ordinary text scores near 0, and a little below where the trusted set is small.
+    least_log_ratio: float = -math.log(2) / 2
 
 
 def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 2**14, smoothing: float = 5.0) -> list[float]:
