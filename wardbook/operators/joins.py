@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -14,13 +14,14 @@ BROADCAST_BYTES = 32 * 2**20
 
 
 class Lookup:
-    """A table with few rows per key, computed and measured once so that it can be joined many times."""
+    """A table with few rows per key, computed and measured in one pass so that it can be joined many times."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table = checkpoint(table)
+        measured, row_bytes = Observation(), _bytes_of(F.struct(*table.columns), table.schema)
+        figures = F.count(F.lit(1)).alias("rows"), F.zeroifnull(F.sum(row_bytes)).alias("bytes")
+        self.table = checkpoint(table.observe(measured, *figures))
         self.keys = list(keys)
-        row_bytes = _bytes_of(F.struct("*"), table.schema)
-        self.size, self.bytes = self.table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+        self.size, self.bytes = measured.get["rows"], measured.get["bytes"]
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table: by broadcast if it is small, else by a salted shuffle."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.geo import distance_m, is_valid_point
 from wardbook.functions.numbers import positive_or_null
 from wardbook.functions.text import comparable
+from wardbook.operators.joins import join_lookup
 from wardbook.plans.market.offers import unit_price
 from wardbook.plans.warehouse.analysis import WARD
 from wardbook.plans.warehouse.cleaning import lacks_coordinates
@@ -25,7 +26,7 @@ def nearest_wards(sightings: DataFrame, ward_info: DataFrame) -> DataFrame:
     lacking = sightings.where(F.isnull("ward")).drop("ward")
     option = F.struct(distance_m("latitude", "longitude", *_CENTRE).alias("distance_m"), "ward")
     return (
-        lacking.join(centres, "area_v2", "left")
+        join_lookup(lacking, centres, ["area_v2"], "left")
         .groupBy("sighting_id", "ad_id", "area_v2")
         .agg(F.min(F.when(is_valid_point() & F.isnotnull("ward"), option)).alias("nearest"))
         .select("sighting_id", "ad_id", "area_v2", "nearest.ward", "nearest.distance_m")
@@ -72,7 +73,8 @@ def _with_other_points(rows: DataFrame, ward_info: DataFrame) -> DataFrame:
     """Add the valid point that is ``typed`` as the location, and the ward's ``centre``. Each may be null."""
     centre = F.struct(F.col("centre_latitude").alias("latitude"), F.col("centre_longitude").alias("longitude"))
     centres = ward_info.where(is_valid_point(*_CENTRE)).groupBy(*WARD).agg(F.min(centre).alias("centre"))
-    return rows.withColumn("typed", F.when(lacks_coordinates(), _point_in("location"))).join(centres, WARD, "left")
+    typed = rows.withColumn("typed", F.when(lacks_coordinates(), _point_in("location")))
+    return join_lookup(typed, centres, WARD, "left")
 
 
 def _lacks_price() -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.geo import is_valid_point
 from wardbook.functions.numbers import is_finite, is_positive
+from wardbook.operators.joins import join_lookup
 from wardbook.plans.market.offers import unit_price
 from wardbook.plans.warehouse.analysis import WARD
 from wardbook.schemas import RAW_LISTINGS, TEXTS, layout
@@ -36,7 +37,7 @@ def faulty_rows(raw: DataFrame, ward_info: DataFrame, districts: DataFrame) -> D
     wards = ward_info.select(*WARD).distinct().withColumn("ward_listed", F.lit(True))
     listed = districts.select("area_v2", F.lit(True).alias("district_listed"))
     names = F.concat_ws(",", *[F.when(broken, name) for name, broken in _breaches().items()])
-    checked = raw.join(wards, WARD, "left").join(listed, "area_v2", "left")
+    checked = join_lookup(join_lookup(raw, wards, WARD, "left"), listed, ["area_v2"], "left")
     return checked.where(names != "").select(*raw.columns, F.split(names, ",").alias("broken_rules"))
 
 
