@@ -42,7 +42,7 @@ def test_the_price_history_is_the_same_however_the_feed_is_cut(spark, awkward_da
     history, feed = PriceHistory.in_folder(folder), read_input(spark, awkward_data, "ad_sightings")
     for part in (0, 1, 2, 1):
         history.load(feed.where(f"{cut} = {part}"))
-    assert_matches_definition(history.periods.read().drop("first_sighting_id"), "price_periods", awkward_data)
+    assert_matches_definition(history.read(), "price_periods", awkward_data)
 
 
 def test_merging_wards_again_changes_no_name_and_adds_no_row(spark, folder):

@@ -5,14 +5,14 @@ All rows and pages are made up, the cut-off page included.
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_definition, assert_rows
 from tests.samples import NAN, ad, at, day, frame, listing, ms, page, sighting
 from tests.stopping import data_files, stopped_at
-from wardbook.plans.lifecycle.prices import PriceAlerts
+from wardbook.plans.lifecycle.prices import PriceAlerts, PriceHistory
 from wardbook.plans.lifecycle.spells import SpellHistory
 from wardbook.schemas import AD_SIGHTINGS, DISTRICTS, HOUSE, LISTING_PAGES, RAW_LISTINGS
 from wardbook.sources.inputs import input_table
-from wardbook.sources.keyed import KeyedTable
+from wardbook.sources.keyed import IDS_PER_RANGE, KeyedTable
 from wardbook.sources.tables import ParquetTable
 from wardbook.streaming import loads, monitors
 from wardbook.streaming.running import each_batch, replay, run_stream
@@ -115,6 +115,28 @@ def test_a_late_sighting_joins_two_spells(feeding, folder):
     assert_rows(history.spells.read().select("first_seen", "last_seen", "sightings"), expected)
 
 
+@pytest.mark.parametrize("kind", [PriceHistory, PriceAlerts, SpellHistory])
+def test_a_batch_in_order_opens_no_old_log_day_and_no_untouched_part(spark, folder, tmp_path, kind):
+    history, other_part = kind.in_folder(folder), sighting(3, at(1), ad_id=IDS_PER_RANGE)
+    history.load(frame(spark, AD_SIGHTINGS, [sighting(1, at(1)), sighting(2, at(2)), other_part]))
+    unreadable = [*tmp_path.glob("sightings/*/*.parquet"), *tmp_path.glob("*/*/part=1/*.parquet")]
+    for file in unreadable:
+        file.write_text("corrupted on purpose for the test")
+    history.load(frame(spark, AD_SIGHTINGS, [sighting(4, at(3), price=1e9), sighting(5, at(3), ad_id=2)]))
+    assert len(unreadable) == 3 and len(list(tmp_path.glob("*/*/part=1/*.parquet"))) == 1
+
+
+def test_a_feed_in_order_is_followed_from_the_summaries(spark, awkward_data, folder):
+    feed = input_table(spark, awkward_data, "ad_sightings").read()
+    drops, spells = PriceAlerts.in_folder(folder / "drops"), SpellHistory.in_folder(folder / "spells")
+    for first, last in [(-30, -8), (-8, -5), (-5, 30)]:
+        for history in (drops, spells):
+            history.load(feed.where(f"fetched_at >= '{at(first)}' AND fetched_at < '{at(last)}'"))
+    assert_matches_definition(drops.alerts.read(), "price_drops", awkward_data)
+    assert_matches_definition(drops.history.read(), "price_periods", awkward_data)
+    assert_matches_definition(spells.read(), "market_spells", awkward_data)
+
+
 def test_windows_count_late_and_redelivered_sightings_once(feeding, folder, stored):
     districts = stored("districts", DISTRICTS, [{"area_v2": 102, "area_name": "Quận Hai"}])
     activity = monitors.DistrictActivity.in_folder(folder / "activity", districts)

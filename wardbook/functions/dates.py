@@ -36,6 +36,11 @@ def month_of(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: ColumnOrName) -> Column:
+    """The month as a number like 202403."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def on_or_after(day: ColumnOrName, mark: date | None) -> Column:
     """Whether ``day`` is the mark or later. Without a mark every day is."""
     return F.lit(True) if mark is None else as_column(day) >= F.lit(mark)

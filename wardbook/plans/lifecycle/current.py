@@ -8,7 +8,7 @@ from wardbook.operators.ordering import greatest_per_key
 from wardbook.plans.crawl.cleaning import date_postings
 from wardbook.schemas import DATE, DOUBLE, LONG, TEXT, layout
 from wardbook.sources.folders import Folder
-from wardbook.sources.keyed import KeyedTable
+from wardbook.sources.keyed import KeyedTable, by_ad_range
 
 # ``merge_action`` is what the last merge that wrote the row did; a row that none has written is 'kept'.
 CURRENT_LISTINGS = layout(
@@ -20,7 +20,7 @@ _TRACKED = ["list_time", "price", "area_v2", "ward", "category"]
 
 def current_table(folder: Folder, raw: DataFrame) -> KeyedTable:
     """The table in ``folder``. At first it gets each ad's latest row in ``raw``."""
-    table = KeyedTable(folder, CURRENT_LISTINGS, ["ad_id"])
+    table = KeyedTable(folder, CURRENT_LISTINGS, ["ad_id"], by_ad_range())
     if not table.exists():
         rows = raw.dropna(subset="ad_id").withColumn("price", nan_to_null("price"))
         table.overwrite(greatest_per_key(rows, ["ad_id"], _TRACKED).withColumn("merge_action", F.lit("kept")))
@@ -32,7 +32,7 @@ def merge_sightings(sightings: DataFrame, current: KeyedTable, zone: str = "UTC"
     placed = sightings.dropna(subset=["ad_id", "area_v2", "ward", "category", "list_time"])
     latest = greatest_per_key(placed, ["ad_id"], ["fetched_at", "sighting_id", *_TRACKED])
     incoming = date_postings(latest, zone).withColumn("price", nan_to_null("price"))
-    stored = current.read().select("ad_id", F.struct(*_TRACKED).alias("stored"))
+    stored = current.read(parts=current.parts_of(placed)).select("ad_id", F.struct(*_TRACKED).alias("stored"))
     is_news = (F.col("list_time") >= F.col("stored.list_time")) & (F.struct(*_TRACKED) != F.col("stored"))
     action = F.when(F.isnull("stored"), "inserted").when(is_news, "updated")
     merged = incoming.join(stored, "ad_id", "left").withColumn("merge_action", action)

@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import is_positive
-from wardbook.operators.joins import Lookup
-from wardbook.operators.ordering import OrderedGroups, greatest_per_key
-from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, Revision, log_sightings, moment, sighting_log, timelines
+from wardbook.operators.ordering import OrderedGroups
+from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, Revision, StretchKind, moment, sighting_log, timelines
 from wardbook.schemas import BOOLEAN, DOUBLE, INT, LONG, UTC_TIME, layout
 from wardbook.sources.folders import Folder
-from wardbook.sources.keyed import KeyedTable
-from wardbook.sources.scratch import checkpoint
+from wardbook.sources.keyed import KeyedTable, by_ad_range
 from wardbook.sources.tables import ParquetTable
 
 PRICE_PERIODS = layout(
@@ -23,8 +21,9 @@ PRICE_PERIODS = layout(
     valid_to=UTC_TIME,
     is_current=BOOLEAN,
     sightings=LONG,
-    first_sighting_id=LONG,
 )
+# What later loads go on from. Only an ad's current period has a last sighting.
+STORED_PERIODS = layout(PRICE_PERIODS, first_sighting_id=LONG, last_seen=UTC_TIME, last_sighting_id=LONG)
 PRICE_DROPS = layout(
     sighting_id=LONG, ad_id=LONG, fetched_at=UTC_TIME, previous_price=DOUBLE, price=DOUBLE, drop_share=DOUBLE
 )
@@ -50,6 +49,7 @@ def price_periods(steps: OrderedGroups) -> DataFrame:
         return F.max(F.when(own & opens, F.col(name)))
 
     closed_at = F.max(F.when(~own, F.col("fetched_at")))
+    last = F.when(closed_at.isNull(), F.max(moment(*SIGHTING_ORDER)))
     return (
         numbered.withColumn("version_no", F.explode(concerned))
         .groupBy("ad_id", "version_no")
@@ -58,8 +58,10 @@ def price_periods(steps: OrderedGroups) -> DataFrame:
             of_first("fetched_at").alias("valid_from"),
             closed_at.alias("valid_to"),
             closed_at.isNull().alias("is_current"),
-            F.count_if(own).alias("sightings"),
+            F.sum(F.when(own, F.coalesce("summary.sightings", F.lit(1)))).alias("sightings"),
             of_first("sighting_id").alias("first_sighting_id"),
+            last["time"].alias("last_seen"),
+            last["sighting_id"].alias("last_sighting_id"),
         )
     )
 
@@ -80,12 +82,25 @@ class PriceHistory:
 
     @classmethod
     def in_folder(cls, folder: Folder) -> "PriceHistory":
-        periods = KeyedTable(folder / "periods", PRICE_PERIODS, ["ad_id", "version_no"])
+        periods = KeyedTable(folder / "periods", STORED_PERIODS, ["ad_id", "version_no"], by_ad_range())
         return cls(sighting_log(folder / "sightings", "price"), periods)
 
+    def read(self) -> DataFrame:
+        return self.periods.read().select(*PRICE_PERIODS.names)
+
     def load(self, sightings: DataFrame) -> None:
         """Merge sightings in. A late one may split a period and renumber those after it."""
-        revision = Revision.begin(_priced(sightings), self.log, self.periods, moment("valid_from", "first_sighting_id"))
+        self.store(self.revise(sightings))
+
+    def revise(self, sightings: DataFrame) -> Revision:
+        kind = StretchKind(
+            start=moment("valid_from", "first_sighting_id"),
+            is_disturbed=moment("last_seen", "last_sighting_id") >= F.col("arrival"),
+            as_sighting={"fetched_at": "valid_from", "sighting_id": "first_sighting_id", "price": "price"},
+        )
+        return Revision.begin(_priced(sightings), self.log, self.periods, kind)
+
+    def store(self, revision: Revision) -> None:
         rebuilt = revision.points.attach(price_periods(price_steps(revision.sightings)))
         version_no = F.col("version_no") + F.coalesce("reopened.version_no", F.lit(1)) - 1
         self.periods.replace(revision.stretches, rebuilt.withColumn("version_no", version_no.cast("int")))
@@ -95,26 +110,24 @@ class PriceHistory:
 class PriceAlerts:
     """The stored alerts. They come out the same however the feed is cut into loads."""
 
-    log: ParquetTable
+    history: PriceHistory
     alerts: KeyedTable
 
     @classmethod
     def in_folder(cls, folder: Folder) -> "PriceAlerts":
-        alerts = KeyedTable(folder / "alerts", PRICE_DROPS, ["ad_id", *SIGHTING_ORDER])
-        return cls(sighting_log(folder / "sightings", "price"), alerts)
+        alerts = KeyedTable(folder / "alerts", PRICE_DROPS, ["ad_id", *SIGHTING_ORDER], by_ad_range())
+        return cls(PriceHistory.in_folder(folder), alerts)
 
     def load(self, sightings: DataFrame) -> None:
-        """Check each touched ad anew from its earliest new sighting on, which may add, correct or withdraw alerts.
+        """Compare new sightings with the price history. A late one may add, correct or withdraw alerts.
 
-        Of the ad's sightings before that, only the last is shuffled.
+        The history is written last, so a load that stopped before finds the same alerts again.
         """
-        arrived = log_sightings(_priced(sightings), self.log)
-        touched = Lookup(arrived.groupBy("ad_id").agg(F.min("fetched_at").alias("since")), ["ad_id"])
-        is_open = F.col("fetched_at") >= F.col("since")
-        logged = touched.attach(self.log.read()).withColumn("open_id", F.when(is_open, F.col("sighting_id")))
-        recent = checkpoint(greatest_per_key(logged, ["ad_id", "open_id"], [*SIGHTING_ORDER, "price"]))
-        stored = self.alerts.read(lambda entries: touched.attach(entries).where(is_open))
-        self.alerts.replace(stored, price_drops(price_steps(recent)))
+        revision = self.history.revise(sightings)
+        is_open = moment(*SIGHTING_ORDER) > F.col("resume")
+        stored = self.alerts.read(lambda entries: revision.points.attach(entries).where(is_open), revision.parts)
+        self.alerts.replace(stored, price_drops(price_steps(revision.sightings)))
+        self.history.store(revision)
 
 
 def _priced(sightings: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     in_first_load = F.col("sighting_id") <= F.lit(sightings.agg(F.avg("sighting_id")).first()[0])
     history.load(sightings.where(in_first_load))
     history.load(sightings.where(~in_first_load))
-    return history.periods.read().drop("first_sighting_id")
+    return history.read()
 
 
 def price_cut_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import is_positive
-from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, Revision, moment, sighting_log, timelines
+from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, Revision, StretchKind, moment, sighting_log, timelines
 from wardbook.schemas import DOUBLE, LONG, UTC_TIME, layout
 from wardbook.sources.folders import Folder
-from wardbook.sources.keyed import KeyedTable
+from wardbook.sources.keyed import KeyedTable, by_ad_range
 from wardbook.sources.tables import ParquetTable
 
 SPELLS = layout(ad_id=LONG, first_seen=UTC_TIME, last_seen=UTC_TIME, sightings=LONG, postings=LONG, last_price=DOUBLE)
+# What later loads go on from.
+STORED_SPELLS = layout(SPELLS, last_sighting_id=LONG, last_posting=LONG)
 # A longer gap between two sightings starts a new spell.
 LONGEST_GAP_DAYS = 7
 
 
 def market_spells(sightings: DataFrame) -> DataFrame:
-    """One row per spell of distinct ``sightings``."""
+    """One row per spell of distinct ``sightings``. One with a ``summary`` stands for that spell and is its last."""
     returns = F.col("fetched_at") > F.col("seen_before") + F.make_dt_interval(F.lit(LONGEST_GAP_DAYS))
     numbered = (
         timelines(sightings)
@@ -27,11 +29,13 @@ def market_spells(sightings: DataFrame) -> DataFrame:
     )
     last_priced = F.max(F.when(is_positive("price"), F.struct(*SIGHTING_ORDER, "price")))
     spells = numbered.rows.groupBy("ad_id", "spell").agg(
-        F.min("fetched_at").alias("first_seen"),
+        F.min(F.coalesce("summary.first_seen", "fetched_at")).alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
-        F.count("*").alias("sightings"),
-        F.count_distinct("list_time").alias("postings"),
+        F.sum(F.coalesce("summary.sightings", F.lit(1))).alias("sightings"),
+        (F.count_distinct("list_time") + F.greatest(F.max("summary.postings") - 1, F.lit(0))).alias("postings"),
         last_priced["price"].alias("last_price"),
+        F.max(moment(*SIGHTING_ORDER))["sighting_id"].alias("last_sighting_id"),
+        F.max("list_time").alias("last_posting"),
     )
     return spells.drop("spell")
 
@@ -47,10 +51,22 @@ class SpellHistory:
     def in_folder(cls, folder: Folder) -> "SpellHistory":
         return cls(
             sighting_log(folder / "sightings", "list_time", "price"),
-            KeyedTable(folder / "spells", SPELLS, ["ad_id", "first_seen"]),
+            KeyedTable(folder / "spells", STORED_SPELLS, ["ad_id", "first_seen"], by_ad_range()),
         )
 
+    def read(self) -> DataFrame:
+        return self.spells.read().select(*SPELLS.names)
+
     def load(self, sightings: DataFrame) -> None:
         """Merge sightings in. A late one may move a spell's start, or join two spells into one."""
-        revision = Revision.begin(sightings.dropna(subset="ad_id"), self.log, self.spells, moment("first_seen"))
+        is_overtaken = moment("last_seen", "last_sighting_id") >= F.col("arrival")
+        # Only the log tells whether a posting before the spell's last has been counted.
+        has_older_posting = F.col("least.list_time") < F.col("last_posting")
+        last_sighting = {"fetched_at": "last_seen", "sighting_id": "last_sighting_id"}
+        kind = StretchKind(
+            start=moment("first_seen"),
+            is_disturbed=is_overtaken | has_older_posting,
+            as_sighting=last_sighting | {"list_time": "last_posting", "price": "last_price"},
+        )
+        revision = Revision.begin(sightings.dropna(subset="ad_id"), self.log, self.spells, kind)
         self.spells.replace(revision.stretches, market_spells(revision.sightings))

@@ -1,16 +1,17 @@
 """Keeps tables that cut each ad's sightings into consecutive stretches right when sightings come late.
 
 No sighting is ever too late, so there is no watermark, and an ad's history can be of any length,
-so it isn't kept as streaming state. The sightings are logged in a table with a folder per day. A
-load then rebuilds only the ads that it touches, and each only from the stretch that its earliest
-new sighting falls into. Repeating a load, whole or after a stop, changes nothing.
+so it isn't kept as streaming state. An ad whose new sightings follow all its earlier ones goes on
+from the stored summary of its last stretch. Only an ad with a late sighting is replayed from the
+log, which has a folder per day, and only from the stretch that this sighting falls into.
+Repeating a load, whole or after a stop, changes nothing.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardbook.functions.columns import ColumnOrName, as_column
 from wardbook.operators.joins import Lookup
@@ -48,40 +49,69 @@ def moment(time: ColumnOrName, sighting_id: ColumnOrName | None = None) -> Colum
     return F.struct(as_column(time).alias("time"), number.alias("sighting_id"))
 
 
+@dataclass(frozen=True)
+class StretchKind:
+    """How a stored stretch relates to sightings, in expressions of its columns."""
+
+    start: Column
+    """The ``moment`` at which it begins."""
+
+    is_disturbed: Column
+    """Whether its summary doesn't suffice, given its ad's first new moment, ``arrival``, and ``least`` new values."""
+
+    as_sighting: Mapping[str, str]
+    """For each logged column, the stretch's column from which the one sighting that stands for it takes its value."""
+
+
 @dataclass(frozen=True)
 class Revision:
     """What a load works out anew.
 
-    ``points`` has each touched ad with the moment from which it ``resume``s, and the key of the
-    stored stretch that is ``reopened`` there, if any. ``sightings`` and ``stretches`` are its distinct
-    sightings and its stored stretches from then on.
+    ``points`` has each touched ad with the moment from which it ``resume``s, the stored stretch that
+    is ``reopened`` there, if any, and whether it is ``replayed``. ``sightings`` and ``stretches`` are its
+    distinct sightings and its stored stretches from then on. A sighting that stands for a whole
+    stretch has that stretch as its ``summary``. ``parts`` are the parts of the table that hold these ads.
     """
 
     points: Lookup
     sightings: DataFrame
     stretches: DataFrame
+    parts: list[str]
 
     @classmethod
-    def begin(cls, arrived: DataFrame, log: ParquetTable, stretches: KeyedTable, start: Column) -> "Revision":
-        """Log the ``arrived`` sightings and find where their ads resume. ``start`` is a stretch's ``moment``."""
-        is_first = not log.folder.exists()
+    def begin(cls, arrived: DataFrame, log: ParquetTable, stretches: KeyedTable, kind: StretchKind) -> "Revision":
+        """Log the ``arrived`` sightings and find where their ads resume."""
         entries = log_sightings(arrived, log).drop("fetch_day")
-        earliest = entries.groupBy("ad_id").agg(moment(F.min("fetched_at")).alias("resume"))
-        no_stretch = F.lit(None).cast(StructType([stretches.schema[key] for key in stretches.keys]))
-        touched = Lookup(earliest.withColumn("reopened", no_stretch), ["ad_id"])
-        if is_first:
-            return cls(touched, entries, stretches.read())
-
-        stored = checkpoint(stretches.read(lambda rows: touched.attach(rows, "semi")))
-        earlier = touched.attach(stored).where(start < F.col("resume"))
-        options = earlier.select("ad_id", start.alias("resume"), F.struct(*stretches.keys).alias("reopened"))
+        least = F.struct(*[F.min(name).alias(name) for name in entries.drop("ad_id", *SIGHTING_ORDER).columns])
+        news = entries.groupBy("ad_id").agg(F.min(moment(*SIGHTING_ORDER)).alias("arrival"), least.alias("least"))
+        parts = stretches.parts_of(entries) if stretches.exists() else []
+        stored = stretches.read(parts=[]).join(news, "ad_id")
+        if parts:
+            touched = Lookup(news, ["ad_id"])
+            news, stored = touched.table, stretches.read(lambda rows: touched.attach(rows, "semi"), parts)
+            stored = checkpoint(touched.attach(stored))
+
         # An ad resumes at the last stretch that began before its new sightings, or at these if there is none.
-        best = F.max(F.struct(F.isnotnull("reopened"), "resume", "reopened"))
-        chosen = options.unionByName(touched.table).groupBy("ad_id").agg(best.alias("best"))
-        points = Lookup(chosen.select("ad_id", "best.resume", "best.reopened"), ["ad_id"])
-
-        first_day = points.table.agg(F.min("resume.time").cast("date")).first()[0]
-        logged = log.read_days([]) if first_day is None else log.read_from(first_day)
-        resumed = points.attach(logged).where(moment(*SIGHTING_ORDER) >= F.col("resume"))
-        outdated = points.attach(stored).where(start >= F.col("resume")).select(*stored.columns)
-        return cls(points, checkpoint(resumed.select(*entries.columns).distinct()), outdated)
+        option = F.struct(kind.start.alias("start"), F.struct(*stretches.schema.names).alias("stretch"))
+        known = stored.groupBy("ad_id").agg(
+            F.max(F.when(kind.start < F.col("arrival"), option)).alias("last"),
+            F.bool_or(kind.is_disturbed).alias("disturbed"),
+        )
+        resuming = news.join(known, "ad_id", "left").select(
+            "ad_id",
+            F.coalesce("last.start", "arrival").alias("resume"),
+            F.col("last.stretch").alias("reopened"),
+            F.col("disturbed").eqNullSafe(True).alias("replayed"),
+        )
+        points = Lookup(resuming, ["ad_id"])
+
+        values = [F.col("reopened")[source].alias(name) for name, source in kind.as_sighting.items()]
+        extended = points.table.where(~F.col("replayed") & F.isnotnull("reopened"))
+        summaries = extended.select("ad_id", *values, F.col("reopened").alias("summary"))
+        sightings = points.attach(entries).where(~F.col("replayed")).select(*entries.columns)
+        if parts and (first_day := points.table.where("replayed").agg(F.min("resume.time").cast("date")).first()[0]):
+            is_due = F.col("replayed") & (moment(*SIGHTING_ORDER) >= F.col("resume"))
+            logged = points.attach(log.read_from(first_day)).where(is_due)
+            sightings = checkpoint(sightings.union(logged.select(*entries.columns).distinct()))
+        outdated = points.attach(stored).where(kind.start >= F.col("resume")).select(*stretches.schema.names)
+        return cls(points, sightings.unionByName(summaries, allowMissingColumns=True), outdated, parts)

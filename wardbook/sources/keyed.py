@@ -1,9 +1,10 @@
 """A Parquet table with one row per key, for jobs that upsert."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,53 +12,75 @@ from wardbook.schemas import BOOLEAN, INT, layout
 from wardbook.sources.folders import Folder
 from wardbook.sources.tables import empty_frame
 
+# Ads are numbered as they are posted, so those of one batch lie in few ranges of ids. The ranges take
+# turns in a fixed number of parts, which bounds the folders however the ids are scattered.
+IDS_PER_RANGE = 2**15
+AD_PARTS = 256
+
 _COMMITTED = "_COMMITTED"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# Each part's live versions, oldest first.
+Manifest = dict[str, list[str]]
+
+
+def by_ad_range() -> Column:
+    return F.pmod(F.floor(F.col("ad_id") / IDS_PER_RANGE), F.lit(AD_PARTS))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot and the numbered change sets written since; a key's newest entry wins.
+    """Numbered change sets, in which a key's newest entry wins.
 
     An upsert writes only the changed rows, into a folder of its own that counts once its marker
-    file exists. So a stop leaves the old table or the new one, never a mix. After
-    ``change_sets_per_snapshot`` upserts the table is folded into a new snapshot. One job writes at
-    a time, and nothing is ever deleted: see ``superseded``.
+    file exists. So a stop leaves the old table or the new one, never a mix. ``part``, a number that
+    follows from the key and has few values, cuts the table into parts that are read by themselves.
+    A part is folded into a new snapshot after ``change_sets_per_snapshot`` upserts that touched it.
+    One job writes at a time, and nothing is ever deleted: see ``superseded``.
     """
 
     folder: Folder
     schema: StructType
     keys: Sequence[str]
+    part: Column | None = None
     change_sets_per_snapshot: int = 16
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table's rows. ``narrow`` may drop some by their keys before the versions are merged.
+    def read(
+        self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of all or some ``parts``. ``narrow`` may drop some by their keys before the versions are merged.
 
-        While the change sets are small enough for Spark to broadcast their keys, the snapshot isn't shuffled.
+        While the change sets are small enough for Spark to broadcast their keys, the snapshots aren't shuffled.
         """
-        versions = self._live_versions()
-        if not versions:
+        live = [self._paths(*entry) for entry in self._manifest().items() if parts is None or entry[0] in parts]
+        if not live:
             return empty_frame(self.folder.spark, self.schema)
-        entries = self._newest_entries(versions[:1], narrow)
-        if len(versions) > 1:
-            changed = narrow(self._entries(versions[1:])).select(F.struct(*self.keys).alias("_changed"))
+        values = [*self._values, "_removed"]
+        entries = narrow(self._entries([paths[0] for paths in live])).select(*self.keys, *values)
+        if later := [path for paths in live for path in paths[1:]]:
+            changes = narrow(self._entries(later))
+            changed = changes.select(F.struct(*self.keys).alias("_changed"))
+            if max(map(len, live)) > 2:
+                changes = changes.groupBy(*self.keys).agg(*[F.max_by(name, "_version").alias(name) for name in values])
             unchanged = entries.join(changed, F.struct(*self.keys) == F.col("_changed"), "anti")
-            entries = unchanged.unionByName(self._newest_entries(versions[1:], narrow))
+            entries = unchanged.unionByName(changes.select(*entries.columns))
         return entries.where(~F.col("_removed")).select(*self.schema.names)
 
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts in which the keys of these rows lie."""
+        return rows.agg(F.collect_set(self._part_name)).first()[0]
+
     def exists(self) -> bool:
-        return bool(self._live_versions())
+        return self._last_commit() is not None
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which have distinct keys, the whole table."""
-        self._commit(rows.withColumn("_removed", F.lit(False)), _SNAPSHOT)
+        self._commit(rows.withColumn("_removed", F.lit(False)), {})
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have distinct keys."""
         self._change(rows.withColumn("_removed", F.lit(False)))
 
     def replace(self, stored: DataFrame, wanted: DataFrame) -> None:
-        """Turn ``stored``, a part of the table, into ``wanted``. Rows that are in both aren't written."""
+        """Turn ``stored``, some of the table's rows, into ``wanted``. Rows that are in both aren't written."""
 
         def keyed(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(F.struct(*self.keys).alias("key"), F.struct(*self._values).alias(name))
@@ -67,39 +90,51 @@ class KeyedTable:
         self._change(differing.select("key.*", "new.*", F.col("new").isNull().alias("_removed")))
 
     def superseded(self) -> list[str]:
-        """The folders before the newest snapshot, which a retention job may remove once their readers are done."""
-        live = self._live_versions()
-        return [(self.folder / name).path for name in self._all_versions() if live and name < live[0]]
+        """The folders that snapshots have replaced, which a retention job may remove once their readers are done."""
+        live = {path for entry in self._manifest().items() for path in self._paths(*entry)}
+        last = self._last_commit() or ""
+        earlier = [(self.folder / name).path for name in self.folder.matching("[0-9]*/part=*") if name < last]
+        return [path for path in earlier if path not in live]
 
     @property
     def _values(self) -> list[str]:
         return [name for name in self.schema.names if name not in self.keys]
 
-    def _entries(self, versions: Sequence[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(layout(self.schema, _removed=BOOLEAN, _version=INT))
-        return reader.parquet(*[(self.folder / name).path for name in versions])
+    @property
+    def _part_name(self) -> Column:
+        return F.zeroifnull(F.lit(0) if self.part is None else self.part).cast("string")
+
+    def _paths(self, part: str, versions: Sequence[str]) -> list[str]:
+        return [(self.folder / version / f"part={part}").path for version in versions]
 
-    def _newest_entries(self, versions: Sequence[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        entries, values = narrow(self._entries(versions)), [*self._values, "_removed"]
-        if len(versions) == 1:
-            return entries.select(*self.keys, *values)
-        return entries.groupBy(*self.keys).agg(*[F.max_by(name, "_version").alias(name) for name in values])
+    def _entries(self, paths: Sequence[str]) -> DataFrame:
+        return self.folder.spark.read.schema(layout(self.schema, _removed=BOOLEAN, _version=INT)).parquet(*paths)
 
     def _change(self, entries: DataFrame) -> None:
-        self._commit(entries, _CHANGES)
-        if len(self._live_versions()) > self.change_sets_per_snapshot:
-            self.overwrite(self.read())
-
-    def _commit(self, entries: DataFrame, kind: str) -> None:
-        version = 1 + max((int(name.split("-")[0]) for name in self._all_versions()), default=0)
-        target = self.folder / f"{version:010d}-{kind}"
-        entries.select(*self.schema.names, "_removed", F.lit(version).alias("_version")).write.parquet(target.path)
-        target.write_text(_COMMITTED)
-
-    def _all_versions(self) -> list[str]:
-        return self.folder.matching("[0-9]*-*")
-
-    def _live_versions(self) -> list[str]:
-        committed = [path.split("/")[0] for path in self.folder.matching(f"*/{_COMMITTED}")]
-        start = max((at for at, name in enumerate(committed) if name.endswith(_SNAPSHOT)), default=0)
-        return committed[start:]
+        manifest = self._commit(entries, self._manifest())
+        if due := [part for part, versions in manifest.items() if len(versions) > self.change_sets_per_snapshot]:
+            others = {part: versions for part, versions in manifest.items() if part not in due}
+            self._commit(self.read(parts=due).withColumn("_removed", F.lit(False)), others)
+
+    def _commit(self, entries: DataFrame, manifest: Manifest) -> Manifest:
+        """Write ``entries`` as a new version on top of those in ``manifest``, which the marker file then lists."""
+        number = 1 + max(map(int, self._versions()), default=0)
+        version = f"{number:010d}"
+        rows = entries.select(*self.schema.names, "_removed", F.lit(number).alias("_version"))
+        rows = rows.withColumn("part", self._part_name)
+        target = self.folder / version
+        (rows if self.part is None else rows.hint("rebalance", "part")).write.parquet(target.path, partitionBy="part")
+        for name in target.matching("part=*"):
+            manifest.setdefault(name.removeprefix("part="), []).append(version)
+        target.write_text(_COMMITTED, json.dumps(manifest))
+        return manifest
+
+    def _versions(self) -> list[str]:
+        return self.folder.matching("[0-9]*")
+
+    def _last_commit(self) -> str | None:
+        return next((name for name in reversed(self._versions()) if (self.folder / name / _COMMITTED).exists()), None)
+
+    def _manifest(self) -> Manifest:
+        last = self._last_commit()
+        return json.loads((self.folder / last).read_text(_COMMITTED)) if last else {}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardbook.functions.dates import month_number
 from wardbook.operators.calendar import days_in
 from wardbook.plans.crawl.cleaning import clean_ads
 from wardbook.plans.crawl.pages import page_ads
@@ -22,7 +23,7 @@ def streamed_raw_table(folder: Folder) -> ParquetTable:
 
 
 def streamed_analysis_table(folder: Folder) -> KeyedTable:
-    return KeyedTable(folder, HOUSE_ANALYSIS, SEGMENT_DAY.names)
+    return KeyedTable(folder, HOUSE_ANALYSIS, SEGMENT_DAY.names, month_number("list_time"))
 
 
 def pages_to_raw(pages: DataFrame, raw: ParquetTable, zone: str = "UTC") -> DataStreamWriter:

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardbook.functions.dates import month_number
 from wardbook.operators.calendar import days_in
 from wardbook.plans.crawl.cleaning import REQUIRED_FIELDS
 from wardbook.plans.lifecycle.timeline import SIGHTING_ORDER, log_sightings, sighting_log
 from wardbook.schemas import DOUBLE, LONG, TEXT, UTC_TIME, layout
 from wardbook.sources.folders import Folder
-from wardbook.sources.keyed import KeyedTable
+from wardbook.sources.keyed import KeyedTable, by_ad_range
 from wardbook.sources.tables import ParquetTable, Table
 from wardbook.streaming.running import each_batch
 
@@ -28,7 +29,7 @@ DISTRICT_WINDOWS = layout(
 
 
 def latest_state_table(folder: Folder) -> KeyedTable:
-    return KeyedTable(folder, LATEST_STATES, ["ad_id"])
+    return KeyedTable(folder, LATEST_STATES, ["ad_id"], by_ad_range())
 
 
 def track_latest_states(sightings: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -56,7 +57,7 @@ class DistrictActivity:
 
     @classmethod
     def in_folder(cls, folder: Folder, districts: Table) -> "DistrictActivity":
-        windows = KeyedTable(folder / "windows", DISTRICT_WINDOWS, DISTRICT_WINDOW)
+        windows = KeyedTable(folder / "windows", DISTRICT_WINDOWS, DISTRICT_WINDOW, month_number("window_start"))
         return cls(sighting_log(folder / "sightings", *REQUIRED_FIELDS), windows, districts)
 
     def load(self, sightings: DataFrame) -> None:

@@ -61,7 +61,7 @@ def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings, workspace = _replayed(spark, data_dir, "ad_sightings")
     history = SpellHistory.in_folder(workspace)
     run_stream(each_batch(sightings, history.load), workspace / "progress")
-    return history.spells.read()
+    return history.read()
 
 
 def stream_district_activity(spark: SparkSession, data_dir: str) -> DataFrame:

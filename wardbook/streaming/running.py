@@ -12,6 +12,8 @@ from wardbook.sources.tables import ParquetTable
 
 # A replayed batch gets a file for each core, as far as the files stay about this large.
 LEAST_FILE_BYTES = 2**19
+# A larger table is replayed in more batches, not in larger ones.
+MOST_FILES_PER_BATCH = 1000
 
 
 def each_batch(stream: DataFrame, load: Callable[[DataFrame], None]) -> DataStreamWriter:
@@ -34,14 +36,19 @@ def run_stream(job: DataStreamWriter, progress: Folder, every: str | None = None
 
 
 def replay(table: ParquetTable, landing: Folder, batches: int = 3) -> DataFrame:
-    """All of a stored table as a stream of about ``batches`` batches, for building a streaming job's tables anew.
+    """All of a stored table as a stream of ``batches`` or more batches, for building a streaming job's tables.
 
     The table's own files are streamed. Only if they are too few are its rows first cut into more in ``landing``.
     """
     rows = table.read()
-    if len(rows.inputFiles()) < batches:
+    if _file_count(rows) < batches:
         count, file_bytes = rows.agg(F.count("*"), F.zeroifnull(F.max("_metadata.file_size"))).first()
         tasks = min(1 + file_bytes // (batches * LEAST_FILE_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
         rows.write.option("maxRecordsPerFile", math.ceil(count / (batches * tasks))).parquet(landing.path)
         table = ParquetTable(landing, table.schema)
-    return table.read_stream(math.ceil(len(table.read().inputFiles()) / batches))
+    return table.read_stream(min(math.ceil(_file_count(table.read()) / batches), MOST_FILES_PER_BATCH))
+
+
+def _file_count(rows: DataFrame) -> int:
+    """Counted in the JVM, since ``inputFiles`` would copy every name into Python."""
+    return len(rows._jdf.inputFiles())
