@@ -58,6 +58,12 @@ def page(page_id: int, content: list | str | None, total: int | None = None, **f
     return request | {"payload": payload} | fields
 
 
+def averages(**fields) -> dict:
+    """The row of house_analysis that the unremarkable raw row gives, but for ``fields``."""
+    figures = {"average_price": 2.0, "average_price_per_m2": 40.0, "average_size": 50.0, "number_list": 1}
+    return listing() | figures | fields
+
+
 def load_record(list_time: date | None, area_v2: int | None = 102) -> dict:
     return {"list_time": list_time, "region_v2": 100, "area_v2": area_v2, "sources": "portal", "loaded_at": at(0)}
 
@@ -95,7 +101,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         chance.shuffle(rows)
     region = {"region_v2": 100, "region_name": "Tỉnh"}
     districts = [region | {"area_v2": code, "area_name": f"Quận {code}"} for code in (102, 103, 109)]
-    return tables | {"districts": districts, "listing_pages": [_awkward_page(chance, number) for number in range(90)]}
+    pages = [_awkward_page(chance, number) for number in range(90)]
+    stored = [_awkward_averages(chance, row) for row in tables["raw_listings"] if row["list_time"] < day(-10)]
+    return tables | {"districts": districts, "listing_pages": pages, "stored_analysis": stored}
 
 
 _NAMES = [None, "", " \t", "Phường Một", nfd("Phường Một"), " Phường Một ", "PHƯỜNG MỘT"]
@@ -166,6 +174,11 @@ def _awkward_listing(chance: random.Random) -> dict:
     )
 
 
+def _awkward_averages(chance: random.Random, row: dict) -> dict:
+    faults = [{"average_price": NAN}, {"average_size": None}, {"ward": 99}, {"list_time": date(1970, 1, 20)}]
+    return averages(**row) | _mostly(chance, {}, *faults)
+
+
 def _awkward_sighting(chance: random.Random, number: int) -> dict:
     fetched_at = at(chance.randint(-25, 20), chance.choice([0, 0, 2.5, 6, 23.999]))
     posted = ms(chance.randint(-5, 18), chance.choice([0, 16.999, 17, 23.9999]))

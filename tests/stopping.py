@@ -19,7 +19,7 @@ def stopped_at(owner: object, name: str, call: int = 1, part: Callable | None =
         if next(calls) != call:
             return original(table, *arguments)
         if part is not None:
-            original(table, part(*arguments))
+            original(table, part(arguments[0]))
         raise RuntimeError(STOPPED)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOPPED):

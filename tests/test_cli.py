@@ -66,10 +66,10 @@ def test_a_day_in_the_warehouse(spark, site, run):
     assert run("daily") == {"raw_mark": "2024-03-03", "warehouse_mark": "2024-03-02", "loaded": True}
     assert_rows(site.table("house").read().select("ad_id", "sources"), [(1, "trial"), (3, "trial")])
     assert run("crawl_load") == {"after": "2024-03-03"}
-    assert run("append_history") == {"appended": 2}
+    assert [run("append_history"), run("append_history")] == [{"appended": 3}, {"appended": 0}]
     assert not run("warehouse_load")["loaded"]
     assert run("backfill") == {"gaps": 1}
-    assert run("refresh") == run("export") == run("summarise") == {"last_day": "2024-03-03"}
+    assert run("refresh") == run("export") == run("summarise") == run("publish_star") == {"last_day": "2024-03-03"}
     assert run("compact") == {"rows_before": 4, "rows_after": 3}
     assert run("compact") == {"rows_before": 1, "rows_after": 1}
     assert run("audit") == {"stale_days": []}
@@ -80,6 +80,14 @@ def test_a_day_in_the_warehouse(spark, site, run):
     assert_rows(site.table("house").read_days([day(1)]).select("ad_id"), [(1,), (4,)])
 
 
+@pytest.mark.parametrize("job", ["refresh", "extend", "warehouse_load"])
+def test_every_load_closes_the_gate(run, job):
+    run("crawl_load")
+    assert run("gate")["has_new"]
+    run(job)
+    assert not run("gate")["has_new"]
+
+
 def test_checks_and_merges(run):
     assert run("check_pages") == {"quarantined": {"not_object": 1}}
     assert run("late_ads_load") == {"appended": 2}

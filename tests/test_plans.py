@@ -3,14 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.comparing import physical_plan
-from tests.samples import day, listing
+from tests.samples import day, frame, listing
 from wardbook.catalog import all_queries
-from wardbook.plans.warehouse.analysis import daily_averages
+from wardbook.plans.quality import recovery, rules
+from wardbook.plans.warehouse.analysis import daily_averages, with_place_names
 from wardbook.plans.warehouse.cleaning import clean_listings
-from wardbook.schemas import HOUSE
+from wardbook.schemas import DISTRICTS, HOUSE, RAW_LISTINGS, WARD_INFO
+from wardbook.session import temporary_setting
+from wardbook.sources.database import DatabaseTable, trial_database
 from wardbook.sources.inputs import input_table
+from wardbook.sources.tables import ParquetTable
 
 
 def steps(plan: str) -> list[str]:
@@ -51,3 +57,34 @@ def test_pages_are_parsed_once_and_in_the_jvm(spark, awkward_data):
     plan = physical_plan(all_queries()["combined_raw_feed"](spark, awkward_data))
     assert sum("from_json" in line for line in plan.splitlines()) == 1
     assert not [step for step in steps(plan) if re.search("Python|Pandas|Arrow", step)]
+
+
+def test_repeats_are_merged_in_the_shuffle_that_lays_out_the_days(raw_table, folder, monkeypatch):
+    raw, plans = raw_table(listing()).read(), []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *_, **__: plans.append(physical_plan(writer._df)))
+    for schema, rows in [(RAW_LISTINGS, raw), (HOUSE, clean_listings(raw))]:
+        table = ParquetTable(folder / "merged", schema, "list_time")
+        table.replace_days(table.without_repeats(rows))
+    assert [steps(plan).count("Exchange") for plan in plans] == [1, 1]
+
+
+def test_that_shuffle_splits_a_hot_day(spark, raw_table, at_scale):
+    raw = raw_table(*[listing(ad_id=number // 2, list_time=day(max(number // 40, 5))) for number in range(600)])
+    with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        placed = raw.without_repeats(raw.read()).select("list_time", F.spark_partition_id()).collect()
+    assert len(placed) == 300 and len({task for on, task in placed if on == day(5)}) >= 3
+
+
+def test_dimensions_without_statistics_cause_no_shuffle_of_the_rows(spark, raw_table):
+    database, raw = trial_database(spark), raw_table(listing()).read()
+    tables = [DatabaseTable(spark, WARD_INFO, "wards", database), DatabaseTable(spark, DISTRICTS, "districts", database)]
+    for table in tables:
+        table.append(frame(spark, table.schema, [listing(centre_latitude=10.0, centre_longitude=106.0)]))
+    wards, districts = (table.read() for table in tables)
+    for joined in [
+        rules.faulty_rows(raw, wards, districts),
+        recovery.nearest_wards(raw.withColumn("sighting_id", F.lit(1)), wards),
+        recovery.recover_coordinates(raw, wards),
+        with_place_names(raw.select("area_v2", "ward"), wards),
+    ]:
+        assert {step for step in steps(physical_plan(joined)) if "Join" in step} == {"BroadcastHashJoin"}

@@ -100,21 +100,37 @@ def test_a_huge_day_is_written_by_several_tasks_and_a_small_one_as_one_file(spar
     assert table.read().count() == 120_000
 
 
-def test_replacing_days_leaves_the_others(folder, prices):
-    table = ParquetTable(folder, PRICES, "list_time")
-    table.append(prices((1, day(1), 1.0), (2, day(2), 2.0), (3, day(2), 3.0)))
+def test_replacing_days_leaves_the_others_and_clears_those_without_rows(table, prices):
+    table.append(prices((1, day(1), 1.0), (2, day(2), 2.0), (3, day(2), 3.0), (5, day(3), 5.0)))
     table.replace_days(prices((4, day(2), 4.0)))
-    assert_rows(table.read(), [(1, day(1), 1.0), (4, day(2), 4.0)])
+    assert_rows(table.read(), [(1, day(1), 1.0), (4, day(2), 4.0), (5, day(3), 5.0)])
+    table.replace_days(prices((6, day(2), 6.0)), [day(2), day(3), day(4)])
+    assert_rows(table.read(), [(1, day(1), 1.0), (6, day(2), 6.0)])
+    assert table.last_day() == day(2)
 
 
-def test_a_failed_replacement_leaves_the_day_as_it_was(folder, prices):
-    table = ParquetTable(folder, PRICES, "list_time")
+def test_a_failed_replacement_leaves_the_day_as_it_was(table, prices):
     table.append(prices((1, day(1), 1.0)))
     with pytest.raises(Exception, match="stopped"):
         table.replace_days(prices((2, day(1), 2.0)).withColumn("price", F.raise_error(F.lit("stopped")).cast("double")))
     assert_rows(table.read(), [(1, day(1), 1.0)])
 
 
+def test_a_database_keeps_the_old_day_if_it_refuses_the_new_rows(spark, prices):
+    table = DatabaseTable(spark, PRICES, "prices", trial_database(spark))
+    table.append(prices((1, day(1), 1.0)))
+    table._execute('ALTER TABLE prices ADD CHECK ("price" < 2)')
+    with pytest.raises(Exception, match="check constraint"):
+        table.replace_days(prices((2, day(1), 2.0)))
+    assert_rows(table.read(), [(1, day(1), 1.0)])
+
+
+def test_a_database_read_from_a_mark_is_shared_by_the_chosen_number_of_connections(spark, prices):
+    table = DatabaseTable(spark, PRICES, "prices", trial_database(spark) | {"numPartitions": "3"})
+    table.append(prices(*[(number, day(number), 1.0) for number in range(100)]))
+    assert sorted(Counter(table.read_from(day(90)).select(F.spark_partition_id()).collect()).values()) == [3, 3, 4]
+
+
 def test_an_append_does_not_publish_what_a_killed_one_staged(folder, prices, tmp_path):
     ParquetTable(folder / "killed", PRICES).append(prices((1, day(1), 1.0)))
     shutil.copytree(tmp_path / "killed", tmp_path / "t/_temporary/0/task_202403010000000000_0001_m_000000")
@@ -143,13 +159,24 @@ def test_a_keyed_table_keeps_the_newest_entry_of_each_key(folder, prices):
     assert len(table.superseded()) == 3
 
 
+def test_a_keyed_table_reads_and_folds_only_the_touched_parts(folder, prices):
+    table = KeyedTable(folder, PRICES, ["ad_id"], F.col("ad_id") % 2, change_sets_per_snapshot=2)
+    table.overwrite(prices((1, day(1), 1.0), (2, day(1), 2.0)))
+    for number in range(4):
+        table.upsert(prices((1, day(number), 1.0)))
+    assert sum(file.parent.name == "part=0" for file in data_files(table)) == 1
+    touched = table.read(parts=table.parts_of(prices((7, None, None))))
+    assert [path.split("/")[-2] for path in touched.inputFiles()] == ["part=1"]
+    assert_rows(table.read(), [(1, day(3), 1.0), (2, day(1), 2.0)])
+
+
 def test_a_keyed_table_ignores_a_version_that_was_never_committed(folder, prices, tmp_path):
     table = KeyedTable(folder / "t", PRICES, ["ad_id"])
     table.upsert(prices((1, day(1), 1.0)))
     other = KeyedTable(folder / "other", PRICES, ["ad_id"])
     other.upsert(prices((1, day(9), 9.0), (9, day(9), 9.0)))
     without_marker = shutil.ignore_patterns("*_COMMITTED*")
-    shutil.copytree(next((tmp_path / "other").glob("0*")), tmp_path / "t/0000000002-changes", ignore=without_marker)
+    shutil.copytree(next((tmp_path / "other").glob("0*")), tmp_path / "t/0000000002", ignore=without_marker)
     assert_rows(table.read(), [(1, day(1), 1.0)])
     table.upsert(prices((2, day(2), 2.0)))
     assert_rows(table.read(), [(1, day(1), 1.0), (2, day(2), 2.0)])
@@ -159,9 +186,9 @@ def test_the_journal_keeps_a_mark_until_its_run_has_finished(folder):
     with pytest.raises(RuntimeError), journalled_run(folder, lambda: None):
         raise RuntimeError("stopped")
     with journalled_run(folder, lambda: day(5)) as resumed:
-        assert resumed == Run(None, resumed=True)
+        assert resumed == Run(None, resumed=True, number=1)
     with journalled_run(folder, lambda: day(5)) as following:
-        assert following == Run(day(5), resumed=False)
+        assert following == Run(day(5), resumed=False, number=2)
 
 
 def test_landed_files_are_read_as_pages(folder, tmp_path):

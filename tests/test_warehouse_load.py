@@ -4,12 +4,22 @@ import pytest
 from pyspark import TaskContext
 
 from tests.comparing import assert_rows
-from tests.samples import NAN, ad, day, frame, listing, load_record, ms, page
+from tests.samples import NAN, ad, averages, day, frame, listing, load_record, ms, page
 from tests.stopping import data_files, stopped_at
 from wardbook.plans.warehouse import load, upkeep
 from wardbook.plans.warehouse.analysis import daily_averages
 from wardbook.plans.warehouse.cleaning import LoadRules, clean_listings
-from wardbook.schemas import ANALYSIS_HISTORY, HOUSE, LISTING_PAGES, RAW_LISTINGS, WARD_INFO, WAREHOUSE_LOADS
+from wardbook.plans.warehouse.star import StarSchema
+from wardbook.schemas import (
+    ANALYSIS_HISTORY,
+    HOUSE,
+    HOUSE_ANALYSIS,
+    LISTING_PAGES,
+    NUMBERED_ANALYSIS,
+    RAW_LISTINGS,
+    WARD_INFO,
+    WAREHOUSE_LOADS,
+)
 from wardbook.sources.database import DatabaseTable, trial_database
 from wardbook.sources.tables import ParquetTable
 
@@ -63,10 +73,13 @@ def test_repeats_weigh_on_the_averages_unless_the_rules_say_otherwise(listings):
 
 def test_the_load_starts_on_the_marked_day_and_can_be_repeated(raw_table, loads_table, warehouse):
     raw, loads = raw_table(*on_days(1, 2, 3, 3)), loads_table(load_record(day(2)), load_record(None))
-    for _ in range(2):
-        assert load.load_warehouse(raw, loads, warehouse).has_new
+    with stopped_at(ParquetTable, "overwrite", call=2):
+        load.load_warehouse(raw, loads, warehouse)
+    for is_due in (True, False):
+        assert load.load_warehouse(raw, loads, warehouse).has_new == is_due
         assert_rows(warehouse.house.read().select("list_time"), [(day(2),), (day(3),)])
         assert counts(warehouse.analysis) == [(2, 1), (3, 2)]
+        assert_rows(loads.read().select("list_time"), [(None,), (day(2),), (day(2),), (day(3),)])
 
 
 def test_nothing_is_written_without_a_new_day(raw_table, loads_table, warehouse):
@@ -115,7 +128,7 @@ def test_a_refresh_that_stopped_between_its_tables_needs_no_journal_to_catch_up(
     assert counts(warehouse.analysis) == [(1, 1), (2, 1)]
 
 
-def test_history_in_a_database_is_appended_to_once_and_the_mark_advances(spark, raw_table, listings):
+def test_history_in_a_database_is_appended_to_once_and_the_mark_advances(spark, raw_table, listings, folder):
     database = trial_database(spark)
     loads, wards, history = (
         DatabaseTable(spark, schema, name, database)
@@ -125,15 +138,66 @@ def test_history_in_a_database_is_appended_to_once_and_the_mark_advances(spark,
     wards.append(frame(spark, WARD_INFO, [{"area_v2": 102, "ward": 7, "ward_name": "Phường Một"}] * 2))
     raw = raw_table(*on_days(1, 2), *on_days(3, ward=8, price=NAN))
 
+    run = (raw, loads, wards, history, folder / "journal")
     with stopped_at(load, "record_loads"):
-        load.append_history(raw, loads, wards, history)
-    load.append_history(raw, loads, wards, history)
+        load.append_history(*run)
+    assert load.append_history(*run).count() == 3
     assert loads.last_day() == day(3)
-    assert load.append_history(raw, loads, wards, history).isEmpty()
+    assert load.append_history(*run).isEmpty()
     raw.append(listings(*on_days(4, ward=8)))
-    load.append_history(raw, loads, wards, history)
-    expected = [(day(2), "Phường Một", 2.0)] * 2 + [(day(3), None, None), (day(4), None, 2.0)]
-    assert_rows(history.read().select("list_time", "ward_name", "average_price"), expected)
+    assert load.append_history(*run).count() == 2
+    first = [(1, day(2), "Phường Một", 2.0)] * 2 + [(1, day(3), None, None)]
+    third = [(3, day(3), None, None), (3, day(4), None, 2.0)]
+    assert_rows(history.read().select("run_no", "list_time", "ward_name", "average_price"), first + third)
+
+
+def test_a_warehouse_in_a_database_is_extended_refreshed_and_repaired(spark, raw_table, listings, folder):
+    database = trial_database(spark)
+    house, analysis, loads = (
+        DatabaseTable(spark, schema, name, database)
+        for name, schema in {"house": HOUSE, "analysis": NUMBERED_ANALYSIS, "loads": WAREHOUSE_LOADS}.items()
+    )
+    raw, warehouse = raw_table(*on_days(1, 2, 3)), load.Warehouse(house, analysis)
+    load.extend_warehouse(raw, loads, warehouse, folder / "journal")
+    raw.replace_days(listings(*on_days(3, latitude=NAN), *on_days(4, rooms=NAN), *on_days(4, rooms=None)))
+    with stopped_at(DatabaseTable, "replace_days", call=2):
+        load.extend_warehouse(raw, loads, warehouse, folder / "journal")
+    assert [load.extend_warehouse(raw, loads, warehouse, folder / "journal").has_new for _ in range(2)] == [True, False]
+    assert_rows(analysis.read().select("list_time", "run_no"), [(day(1), 1), (day(2), 1), (day(4), 2)])
+
+    raw.replace_days(listings(*on_days(2, longitude=NAN), *on_days(5)))
+    load.refresh_days(raw, warehouse, folder / "journal", loads=loads)
+    assert loads.last_day() == day(5) and upkeep.repair_days(raw, analysis, house) == [day(2)]
+    assert counts(analysis) == [(1, 1), (4, 2), (5, 1)]
+    assert_rows(house.read().select("list_time"), [(day(1),), (day(4),), (day(5),)])
+
+
+def test_the_audit_tells_the_faults_apart_and_the_repair_rewrites_only_their_days(raw_table, stored):
+    raw = raw_table(*on_days(1, 2, 3, 7), *on_days(4, 6, price=NAN))
+    held = [averages(list_time=day(number)) for number in (1, 3, 3, 5)]
+    held += [averages(list_time=day(4), average_price=None), averages(list_time=day(6), average_price=NAN)]
+    analysis = stored("analysis", HOUSE_ANALYSIS, held, "list_time")
+    faults = [(day(2), 1, 0, 0, 0), (day(5), 0, 1, 0, 0), (day(4), 0, 0, 1, 0), (day(3), 0, 0, 0, 1)]
+    assert_rows(upkeep.audit_days(raw, analysis), faults)
+
+    before = data_files(analysis)
+    with stopped_at(ParquetTable, "replace_days", part=lambda rows: rows.where(rows.list_time == day(2))):
+        upkeep.repair_days(raw, analysis)
+    assert [upkeep.repair_days(raw, analysis) for _ in range(2)] == [[day(3), day(4), day(5)], []]
+    assert counts(analysis) == [(1, 1), (2, 1), (3, 1), (4, 1), (6, 1)]
+    assert sorted(file.parent.name[-2:] for file in before & data_files(analysis)) == ["01", "06"]
+
+
+def test_star_keys_follow_the_first_day_and_survive_later_stopped_and_repeated_loads(spark, raw_table, folder):
+    raw = raw_table(*on_days(1, ward=9, account_id=50), *on_days(2, ward=8), *on_days(2, 2, ward=7, account_id=4))
+    star, names = StarSchema.in_folder(folder / "star"), frame(spark, WARD_INFO, [])
+    star.load(raw, names, until=day(1))
+    with stopped_at(ParquetTable, "replace_days"):
+        star.load(raw, names)
+    for _ in range(2):
+        star.load(raw, names)
+    expected = [(9, 1, 50, 1), (7, 2, 4, 2), (8, 3, None, 0)]
+    assert_rows(star.read().select("ward", "place_key", "account_id", "seller_key"), expected)
 
 
 def test_a_backfill_resumes_with_the_unfinished_gaps(raw_table, loads_table, listings, warehouse):

@@ -26,12 +26,14 @@ RESULT_SCHEMAS = {
     "house": schemas.HOUSE,
     "house_analysis": schemas.HOUSE_ANALYSIS,
     "analysis_history": schemas.ANALYSIS_HISTORY,
+    "history_loads": schemas.WAREHOUSE_LOADS,
     "house_export": schemas.HOUSE,
     "compacted_listings": schemas.RAW_LISTINGS,
     "faulty_rows": FAULTY_ROWS,
     "daily_summaries": DAILY_SUMMARIES,
 }
-TABLE_SCHEMAS = INPUT_SCHEMAS | RESULT_SCHEMAS
+# What a data folder has as stored_analysis is a deployment's own house_analysis.
+TABLE_SCHEMAS = {name: schema for name, schema in INPUT_SCHEMAS.items() if name != "stored_analysis"} | RESULT_SCHEMAS
 
 
 @dataclass(frozen=True)

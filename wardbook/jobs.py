@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardbook.deployment import Deployment
+from wardbook.operators.calendar import days_in
 from wardbook.plans.crawl.load import load_late_ads, load_new_days
 from wardbook.plans.crawl.validation import quarantine_pages
 from wardbook.plans.lifecycle import current
@@ -20,6 +21,7 @@ from wardbook.plans.market.estimates import refresh_summaries
 from wardbook.plans.models import brokers, categories, forecast, matching, rooms, submarkets, valuation
 from wardbook.plans.quality import rules, wards
 from wardbook.plans.warehouse import load, marks, upkeep
+from wardbook.plans.warehouse.star import StarSchema
 from wardbook.sources.journal import journalled_run
 from wardbook.streaming import loads, monitors
 from wardbook.streaming.running import each_batch, run_stream
@@ -69,14 +71,29 @@ def daily(site: Deployment) -> dict:
 
 def refresh(site: Deployment) -> dict:
     """Replace the days of house and house_analysis from their own last day on, and keep the earlier ones."""
-    load.refresh_days(site.table("raw_listings"), site.warehouse, site.work / "journals/refresh")
+    ledger = site.table("warehouse_loads") if "warehouse_loads" in site.tables else None
+    load.refresh_days(site.table("raw_listings"), site.warehouse, site.work / "journals/refresh", loads=ledger)
     return {"last_day": site.warehouse.last_day()}
 
 
+def extend(site: Deployment) -> dict:
+    """If there are new days, replace those of house and house_analysis from the warehouse mark on."""
+    raw, ledger = site.table("raw_listings"), site.table("warehouse_loads")
+    return _marks(load.extend_warehouse(raw, ledger, site.warehouse, site.work / "journals/extend"))
+
+
 def append_history(site: Deployment) -> dict:
-    """Append the new daily averages, with place names, to analysis_history and advance the warehouse mark."""
-    tables = map(site.table, ("raw_listings", "warehouse_loads", "ward_info", "analysis_history"))
-    return {"appended": load.append_history(*tables, site.rules).count()}
+    """Append the new daily averages, with place names, to analysis_history and advance its mark in history_loads."""
+    site.table("history_loads").create()
+    tables = map(site.table, ("raw_listings", "history_loads", "ward_info", "analysis_history"))
+    return {"appended": load.append_history(*tables, site.work / "journals/history", site.rules).count()}
+
+
+def publish_star(site: Deployment) -> dict:
+    """Bring the fact table and its place and seller dimensions, under star in the work folder, up to date."""
+    star = StarSchema.in_folder(site.work / "star")
+    star.load(site.table("raw_listings"), site.table("ward_info").read())
+    return {"last_day": star.facts.last_day()}
 
 
 def backfill(site: Deployment) -> dict:
@@ -101,14 +118,13 @@ def export(site: Deployment) -> dict:
 
 def audit(site: Deployment) -> dict:
     """Name the days of house_analysis whose figures are no longer those that the raw table gives."""
-    return {"stale_days": upkeep.stale_days(site.table("raw_listings"), site.table("house_analysis"), site.rules)}
+    findings = upkeep.audit_days(site.table("raw_listings"), site.table("house_analysis"), site.rules)
+    return {"stale_days": days_in(findings)}
 
 
 def repair(site: Deployment) -> dict:
     """Load the days that the audit names anew, in house and house_analysis."""
-    findings = audit(site)
-    site.warehouse.replace_days(site.table("raw_listings").read_days(findings["stale_days"]))
-    return findings
+    return {"stale_days": upkeep.repair_days(*map(site.table, ("raw_listings", "house_analysis", "house")), site.rules)}
 
 
 def check_pages(site: Deployment) -> dict:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.numbers import rounded_mean
+from wardbook.operators.joins import join_lookup
 from wardbook.plans.warehouse.cleaning import MEASURE_PLACES, PRICE_PLACES, LoadRules
 from wardbook.schemas import PLACE_NAMES, SEGMENT_DAY
 
@@ -35,9 +36,6 @@ def newest_rows(analysis: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def with_place_names(analysis: DataFrame, ward_info: DataFrame) -> DataFrame:
-    """Add the location table's names: a row comes once per entry of its ward, or once with null names.
-
-    Spark broadcasts the location table if its size allows.
-    """
+    """Add the location table's names: a row comes once per entry of its ward, or once with null names."""
     names = ward_info.select(*WARD, *PLACE_NAMES.names)
-    return analysis.join(names, WARD, "left").select(*analysis.columns, *PLACE_NAMES.names)
+    return join_lookup(analysis, names, WARD, "left").select(*analysis.columns, *PLACE_NAMES.names)

@@ -1,13 +1,26 @@
 """The warehouse jobs and reports over a data folder. Jobs write to a workspace of their own, never to the folder."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardbook import schemas
 from wardbook.plans.warehouse import analysis, cleaning, load, marks, upkeep
-from wardbook.schemas import ANALYSIS_HISTORY, HOUSE, HOUSE_ANALYSIS, RAW_LISTINGS
-from wardbook.sources.database import DatabaseTable, trial_database
-from wardbook.sources.inputs import input_table, read_input
+from wardbook.plans.warehouse.star import StarSchema
+from wardbook.schemas import ANALYSIS_HISTORY, HOUSE, HOUSE_ANALYSIS, RAW_LISTINGS, SEGMENT_DAY
+from wardbook.sources.database import (
+    DATABASE_SETTINGS,
+    TABLE_SETTINGS,
+    DatabaseTable,
+    session_tables,
+    settings_under,
+    trial_database,
+)
+from wardbook.sources.inputs import INPUT_SCHEMAS, input_table, read_input
 from wardbook.sources.scratch import new_workspace
-from wardbook.sources.tables import ParquetTable, WorkingCopy
+from wardbook.sources.tables import ParquetTable, Table, WorkingCopy
 
 # Session settings that start with this are the JDBC options of the export: url, dbtable, user, ...
 EXPORT_SETTINGS = "spark.wardbook.export."
@@ -50,7 +63,8 @@ def pages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = load.Warehouse.in_folder(workspace)
     warehouse.create()
     extended = WorkingCopy.of(raw, workspace / "raw_listings", "list_time")
-    load.run_daily(read_input(spark, data_dir, "listing_pages"), extended, loads, warehouse, workspace / "journal")
+    ledger = WorkingCopy.of(loads, workspace / "warehouse_loads")
+    load.run_daily(read_input(spark, data_dir, "listing_pages"), extended, ledger, warehouse, workspace / "journal")
     return warehouse.analysis.read()
 
 
@@ -65,16 +79,34 @@ def warehouse_refresh_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.house.read()
 
 
+def warehouse_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the warehouse load twice, of which the second finds the gate closed; the ledger per district and day."""
+    workspace = new_workspace(spark, "ledger")
+    raw, loads = _raw_and_loads(spark, data_dir)
+    ledger = WorkingCopy.of(loads, workspace / "warehouse_loads")
+    first, second = [load.load_warehouse(raw, ledger, load.Warehouse.in_folder(workspace)) for _ in range(2)]
+    return marks.ledger_report(loads.read(), ledger.additions.read(), first.pending(raw).union(second.pending(raw)))
+
+
 def analysis_enriched_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the new daily averages, with place names, to a history table; the appended rows."""
+    """Append the new daily averages, with place names, to a history table; the appended rows.
+
+    With the session settings ``spark.wardbook.database.*`` the history is kept in that database.
+    So are the mark and the location table, if ``spark.wardbook.table.*`` names them.
+    """
+
+    def source(name: str) -> Table:
+        if name in settings_under(spark, TABLE_SETTINGS):
+            return session_tables(spark, **{name: INPUT_SCHEMAS[name]})[0]
+        return input_table(spark, data_dir, name)
+
     workspace = new_workspace(spark, "history")
-    raw, loads = _raw_and_loads(spark, data_dir)
-    return load.append_history(
-        raw,
-        WorkingCopy.of(loads, workspace / "warehouse_loads"),
-        input_table(spark, data_dir, "ward_info"),
-        ParquetTable(workspace / "analysis_history", ANALYSIS_HISTORY, "list_time"),
-    )
+    history = ParquetTable(workspace / "analysis_history", ANALYSIS_HISTORY, "list_time")
+    if settings_under(spark, DATABASE_SETTINGS):
+        [history] = session_tables(spark, analysis_history=ANALYSIS_HISTORY)
+    raw = input_table(spark, data_dir, "raw_listings")
+    ledger = WorkingCopy.of(source("warehouse_loads"), workspace / "warehouse_loads")
+    return load.append_history(raw, ledger, source("ward_info"), history, workspace / "journal").drop("run_no")
 
 
 def warehouse_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,20 +129,79 @@ def house_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The session settings ``spark.wardbook.export.*`` name the database. Without them an in-memory one is used.
     """
-    settings = spark.conf.getAll.items()
-    options = {key.removeprefix(EXPORT_SETTINGS): value for key, value in settings if key.startswith(EXPORT_SETTINGS)}
+    options = settings_under(spark, EXPORT_SETTINGS)
     name = options.pop("dbtable", "house")
     house = DatabaseTable(spark, HOUSE, name, options or trial_database(spark))
     load.export_house(read_input(spark, data_dir, "raw_listings"), house)
     return house.read()
 
 
+def warehouse_database_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a database up to the recorded mark, then refresh it twice; its averages with their rows in house."""
+    raw, loads = _raw_and_loads(spark, data_dir)
+    house, averages, ledger = _empty_tables(
+        spark, house=HOUSE, house_analysis=schemas.NUMBERED_ANALYSIS, warehouse_loads=schemas.WAREHOUSE_LOADS
+    )
+    journal = new_workspace(spark, "database-refresh")
+    for until in (loads.last_day() or date.min, None, None):
+        load.extend_warehouse(raw, ledger, load.Warehouse(house, averages), journal, until)
+    counts = house.read().groupBy(*SEGMENT_DAY.names).agg(F.count("*").alias("house_rows"))
+    counted = averages.read().join(counts, SEGMENT_DAY.names, "left").fillna({"house_rows": 0})
+    return counted.select(*HOUSE_ANALYSIS.names, "house_rows", "run_no")
+
+
+def analysis_database_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to a history in a database three times, first without the raw table's last day; the whole history."""
+    raw, journal = input_table(spark, data_dir, "raw_listings"), new_workspace(spark, "database-history")
+    ledger, wards, history = _empty_tables(
+        spark, warehouse_loads=schemas.WAREHOUSE_LOADS, ward_info=schemas.WARD_INFO, analysis_history=ANALYSIS_HISTORY
+    )
+    ledger.append(read_input(spark, data_dir, "warehouse_loads"))
+    wards.append(read_input(spark, data_dir, "ward_info"))
+    for until in ((raw.last_day() or date.max) - timedelta(days=1), None, None):
+        load.append_history(raw, ledger, wards, history, journal, until=until)
+    return history.read()
+
+
+def warehouse_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the offers into a star schema in two runs, the older days first; the facts with their dimensions."""
+    raw, star = input_table(spark, data_dir, "raw_listings"), StarSchema.in_folder(new_workspace(spark, "star"))
+    middle = raw.read().agg(F.date_from_unix_date(F.avg(F.unix_date("list_time")).cast("int"))).first()[0]
+    for until in (middle, None):
+        star.load(raw, read_input(spark, data_dir, "ward_info"), until)
+    return star.read()
+
+
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the stored averages no longer match the raw table, and how many groups differ in what way."""
+    return upkeep.audit_days(*[input_table(spark, data_dir, name) for name in ("raw_listings", "stored_analysis")])
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stale days in a copy of the stored averages; the repaired table, with those days marked."""
+    averages = ParquetTable(new_workspace(spark, "repair") / "house_analysis", HOUSE_ANALYSIS, "list_time")
+    averages.append(read_input(spark, data_dir, "stored_analysis"))
+    days = upkeep.repair_days(input_table(spark, data_dir, "raw_listings"), averages)
+    return averages.read().withColumn("day_rewritten", F.col("list_time").isin(*days))
+
+
 def _raw_and_loads(spark: SparkSession, data_dir: str) -> tuple[ParquetTable, ParquetTable]:
     return input_table(spark, data_dir, "raw_listings"), input_table(spark, data_dir, "warehouse_loads")
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> load.Warehouse:
-    warehouse = load.Warehouse.in_folder(new_workspace(spark, "warehouse"))
+    workspace = new_workspace(spark, "warehouse")
+    raw, loads = _raw_and_loads(spark, data_dir)
+    warehouse = load.Warehouse.in_folder(workspace)
     warehouse.create()
-    load.load_warehouse(*_raw_and_loads(spark, data_dir), warehouse)
+    load.load_warehouse(raw, WorkingCopy.of(loads, workspace / "warehouse_loads"), warehouse)
     return warehouse
+
+
+def _empty_tables(spark: SparkSession, **layouts: StructType) -> list[DatabaseTable]:
+    """Database tables for a run that starts from nothing. It refuses to mix its rows with any that are there."""
+    tables = session_tables(spark, **layouts)
+    for name, table in zip(layouts, tables):
+        if name in settings_under(spark, TABLE_SETTINGS) and not table.read().isEmpty():
+            raise ValueError(f"table {table.name} already holds rows; run the job instead, or name an empty table")
+    return tables

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.calendar import days_in
 from wardbook.operators.joins import Lookup
-from wardbook.plans.warehouse.analysis import daily_averages
+from wardbook.plans.warehouse.analysis import AVERAGES, daily_averages
 from wardbook.plans.warehouse.cleaning import LoadRules, clean_listings
+from wardbook.plans.warehouse.load import Warehouse
 from wardbook.plans.warehouse.marks import record_loads
 from wardbook.schemas import SEGMENT_DAY
 from wardbook.sources.tables import Table
@@ -41,15 +42,41 @@ def backfill_gaps(
     return gaps.size
 
 
-def stale_days(raw: Table, analysis: Table, rules: LoadRules = LoadRules()) -> list[date]:
-    """The days of ``analysis`` on which a row is missing, doubled or other than the raw table now gives.
+def audit_days(raw: Table, analysis: Table, rules: LoadRules = LoadRules()) -> DataFrame:
+    """The days through the last of ``analysis`` on which it differs from what the raw table now gives, and how.
 
     A load never returns to the days before its mark, so raw rows that are added to them go unnoticed.
+    The counts are of groups: missing from ``analysis``, extra in it, changed in a figure, or held twice.
     """
-    stored = analysis.read()
-    fresh = analysis.as_stored(daily_averages(clean_listings(raw.read_days(days_in(stored)), rules), rules))
-    both = stored.withColumn("side", F.lit(1)).unionByName(fresh.withColumn("side", F.lit(-1)))
-    return days_in(both.groupBy(*stored.columns).agg(F.sum("side").alias("surplus")).where(F.col("surplus") != 0))
+    loaded = raw.read().where(F.col("list_time") <= F.lit(analysis.last_day()))
+    figures = F.struct(*AVERAGES, "number_list")
+    averages = daily_averages(clean_listings(loaded, rules), rules).withColumn("run_no", F.lit(None).cast("int"))
+    both = analysis.as_stored(averages).select(*SEGMENT_DAY.names, figures.alias("fresh")).unionByName(
+        analysis.read().select(*SEGMENT_DAY.names, figures.alias("stored")), allowMissingColumns=True
+    )
+    fresh, copies = F.max("fresh"), F.count("stored")
+    faults = {
+        "missing_groups": copies == 0,
+        "extra_groups": fresh.isNull(),
+        "changed_groups": (F.min("stored") != fresh) | (F.max("stored") != fresh),
+        "repeated_groups": copies > 1,
+    }
+    groups = both.groupBy(*SEGMENT_DAY.names).agg(*[fault.alias(name) for name, fault in faults.items()])
+    days = groups.groupBy("list_time").agg(*[F.count_if(name).alias(name) for name in faults])
+    return days.where(F.greatest(*faults) > 0)
+
+
+def repair_days(raw: Table, analysis: Table, house: Table | None = None, rules: LoadRules = LoadRules()) -> list[date]:
+    """Load the days that the audit names anew, clear those that have no rows left, and return them all.
+
+    ``analysis`` is written last, so after a stop the audit still names every unfinished day.
+    """
+    days = days_in(audit_days(raw, analysis, rules))
+    if days and house is not None:
+        Warehouse(house, analysis, rules).replace_days(raw.read_days(days), days)
+    elif days:
+        analysis.replace_days(daily_averages(clean_listings(raw.read_days(days), rules), rules), days)
+    return days
 
 
 def compact_raw(raw: Table, compacted: Table, since: date | None = None) -> DataFrame:
@@ -59,7 +86,7 @@ def compact_raw(raw: Table, compacted: Table, since: date | None = None) -> Data
     """
     rows = raw.read_from(since)
     compacted.create()
-    compacted.replace_days(rows.distinct())
+    compacted.replace_days(compacted.without_repeats(rows))
     before = rows.groupBy("list_time").agg(F.count("*").alias("rows_before"))
     written = compacted.read_from(since).groupBy("list_time")
     after = written.agg(F.count("*").alias("rows_after"), F.count_distinct("ad_id").alias("ads"))

@@ -171,4 +171,7 @@ HOUSE_ANALYSIS = layout(
     SEGMENT_DAY, average_price=DOUBLE, average_price_per_m2=DOUBLE, average_size=DOUBLE, number_list=LONG
 )
 
-ANALYSIS_HISTORY = layout(HOUSE_ANALYSIS, PLACE_NAMES, sources=TEXT)
+# ``run_no`` tells which run of a job wrote the row.
+NUMBERED_ANALYSIS = layout(HOUSE_ANALYSIS, run_no=INT)
+
+ANALYSIS_HISTORY = layout(layout(run_no=INT), HOUSE_ANALYSIS, PLACE_NAMES, sources=TEXT)

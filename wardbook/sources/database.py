@@ -1,14 +1,19 @@
 """Tables in a relational database, reached over JDBC."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import date
+from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardbook.functions.dates import on_or_after
 from wardbook.functions.numbers import finite_or_null
+from wardbook.operators.calendar import days_in
 from wardbook.schemas import DOUBLE
 from wardbook.session import runs_in_one_process
 from wardbook.sources.scratch import checkpoint
@@ -16,6 +21,10 @@ from wardbook.sources.tables import Table, empty_frame
 
 ROWS_PER_EXCHANGE = 10_000
 OVERWRITE_ATTEMPTS = 3
+DAYS_PER_STATEMENT = 500
+# Session settings that start with these hold the JDBC options of the queries' database, and its tables' names.
+DATABASE_SETTINGS = "spark.wardbook.database."
+TABLE_SETTINGS = "spark.wardbook.table."
 
 
 def storable(rows: DataFrame) -> DataFrame:
@@ -28,6 +37,8 @@ class DatabaseTable(Table):
     """A database table, read and written over at most ``connections`` connections at a time.
 
     ``options`` are Spark's JDBC options: ``url``, and whatever the database needs for signing in.
+    ``numPartitions`` among them overrides ``connections``. Appends and replacements go through a
+    staging table and take effect in one transaction, so a stop or a lost task doubles no row.
     """
 
     spark: SparkSession
@@ -37,26 +48,32 @@ class DatabaseTable(Table):
     connections: int = 8
 
     def create(self) -> None:
-        self.append(empty_frame(self.spark, self.schema))
+        self._write(empty_frame(self.spark, self.schema), "append")
 
     def read(self) -> DataFrame:
         """The table's rows, fetched in parallel by ranges of ``list_time`` where it has that column."""
-        reader = self._reader(self.name)
-        if "list_time" in self.schema.names:
-            first, last = self._day_range()
-            if first is not None:
-                reader = reader.options(
-                    partitionColumn="list_time",
-                    lowerBound=first.isoformat(),
-                    upperBound=last.isoformat(),
-                    numPartitions=self.connections,
-                )
-        stored = reader.load()
-        return stored.select(*[stored[column.name].cast(column.dataType) for column in self.schema])
+        return self.read_from(None) if "list_time" in self.schema.names else self._fetch(None, None)
+
+    def read_from(self, mark: date | None) -> DataFrame:
+        first, last = self._day_range()
+        return self._fetch(max(first, mark) if first and mark else first, last).where(on_or_after("list_time", mark))
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        return self._fetch(min(days, default=None), max(days, default=None)).where(F.col("list_time").isin(*days))
 
     def append(self, rows: DataFrame) -> None:
-        """Each task commits its own rows. One that is lost right after its commit leaves them twice."""
-        self._write(self.as_stored(rows), "append")
+        self.replace_days(rows, days=())
+
+    def replace_days(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        self.create()
+        columns = ", ".join(map(self._quoted, self.schema.names))
+        with self._staged(rows) as staging:
+            dates = [f"{{d '{day.isoformat()}'}}" for day in (days_in(staging.read()) if days is None else days)]
+            clearing = f"DELETE FROM {self.name} WHERE {self._quoted('list_time')} IN"
+            self._execute(
+                *[f"{clearing} ({', '.join(some)})" for some in batched(dates, DAYS_PER_STATEMENT)],
+                f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging.name}",
+            )
 
     def overwrite(self, rows: DataFrame) -> None:
         """The old table stays until the rows are computed. If a lost task has doubled some, all are written again."""
@@ -75,16 +92,56 @@ class DatabaseTable(Table):
     def as_stored(self, rows: DataFrame) -> DataFrame:
         return storable(super().as_stored(rows))
 
+    def _fetch(self, first: date | None, last: date | None) -> DataFrame:
+        """All rows, over connections that share the days from ``first`` to ``last`` evenly."""
+        reader = self._reader(self.name)
+        if first and last and first < last:
+            reader = reader.options(partitionColumn="list_time", lowerBound=str(first), upperBound=str(last))
+        stored = reader.load()
+        return stored.select(*[stored[column.name].cast(column.dataType) for column in self.schema])
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator["DatabaseTable"]:
+        """A new table beside this one that holds exactly ``rows``, and is dropped after the block."""
+        staging = replace(self, name=".".join([*self.name.split(".")[:-1], f"staging_{uuid4().hex[:20]}"]))
+        staging.create()
+        try:
+            staging.overwrite(rows)
+            yield staging
+        finally:
+            self._execute(f"DROP TABLE {staging.name}")
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements in one transaction, on a connection that is opened like those of Spark's tasks."""
+        jvm = self.spark._jvm
+        settings = {key: str(value) for key, value in self.options.items()} | {"dbtable": self.name}
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(settings))
+        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as runner:
+                    for statement in statements:
+                        runner.executeUpdate(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
+
     def _day_range(self) -> Row:
-        quote = "`" if self.options["url"].startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
-        day = f"{quote}list_time{quote}"
+        day = self._quoted("list_time")
         return self._aggregate(f"MIN({day}) AS earliest, MAX({day}) AS latest")
 
     def _aggregate(self, figures: str) -> Row:
         return self._reader(f"(SELECT {figures} FROM {self.name}) figures").load().first()
 
     def _reader(self, source: str) -> DataFrameReader:
-        options = {"fetchsize": ROWS_PER_EXCHANGE, **self.options, "dbtable": source}
+        options = {"fetchsize": ROWS_PER_EXCHANGE, "numPartitions": self.connections, **self.options, "dbtable": source}
         return self.spark.read.format("jdbc").options(**options)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
@@ -99,3 +156,20 @@ def trial_database(spark: SparkSession) -> dict[str, str]:
     # Keeps the database from leaving a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return {"url": f"jdbc:derby:memory:trial{uuid4().hex};create=true"}
+
+
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+
+
+def session_tables(spark: SparkSession, **schemas: StructType) -> list[DatabaseTable]:
+    """Tables in the database that the session's settings name, or else in a new in-memory one.
+
+    A table that the settings don't name gets a name that no other run uses. Missing ones are created.
+    """
+    options, names = settings_under(spark, DATABASE_SETTINGS), settings_under(spark, TABLE_SETTINGS)
+    options, run = options or trial_database(spark), uuid4().hex[:8]
+    tables = [DatabaseTable(spark, kind, names.get(role, f"{role}_{run}"), options) for role, kind in schemas.items()]
+    for table in tables:
+        table.create()
+    return tables

@@ -1,4 +1,4 @@
-"""A data folder: the six input tables side by side, each as ``NAME.parquet``, a file or a folder of files."""
+"""A data folder: the input tables side by side, each as ``NAME.parquet``, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ INPUT_SCHEMAS = {
     "warehouse_loads": schemas.WAREHOUSE_LOADS,
     "ward_info": schemas.WARD_INFO,
     "districts": schemas.DISTRICTS,
+    "stored_analysis": schemas.HOUSE_ANALYSIS,
 }
 
 

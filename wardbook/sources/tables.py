@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.functions.dates import on_or_after
+from wardbook.operators.calendar import days_in
+from wardbook.operators.skew import tasks_per_key
 from wardbook.session import temporary_setting
 from wardbook.sources.folders import Folder
+from wardbook.sources.scratch import checkpoint
+
+# Rows that have this column are already dealt out by day, a huge day in several such slices.
+_DAY_SLICE = "_day_slice"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -41,9 +47,15 @@ class Table(ABC):
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, each as a whole, and touch no other."""
-        raise ValueError("only a table with one folder per day can replace single days")
+    def replace_days(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Make ``rows`` the whole of ``days``, by default of those that occur in them, and keep all other days.
+
+        A day without rows is cleared. A store that can't address single days is rewritten with
+        the kept ones, from a copy in the shared folder.
+        """
+        replaced = F.col("list_time").isin(*(days_in(rows) if days is None else days))
+        kept = self.read().where(~replaced.eqNullSafe(True))
+        self.overwrite(checkpoint(kept.unionByName(self.as_stored(rows))))
 
     def last_day(self) -> date | None:
         """The table's high-water mark: its greatest ``list_time``, if it has any."""
@@ -61,6 +73,10 @@ class Table(ABC):
         """``rows`` as they would be read back after writing them."""
         return rows.select(*self.schema.names)
 
+    def without_repeats(self, rows: DataFrame) -> DataFrame:
+        """``rows``, to be written to this table, with those merged that it would store alike."""
+        return self.as_stored(rows).distinct()
+
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
@@ -94,7 +110,7 @@ class ParquetTable(Table):
     def last_day(self) -> date | None:
         if self.day_column is None:
             return super().last_day()
-        return next((day for day in reversed(self._days()) if self._folder_of(day).matching("*.parquet")), None)
+        return next((day for day in reversed(self._days()) if self._files_of(day)), None)
 
     def read_stream(self, files_per_batch: int) -> DataFrame:
         """The table's present and future files as a stream."""
@@ -112,10 +128,35 @@ class ParquetTable(Table):
         self.folder.require_only(f"{self.day_column}=" if self.day_column else "part-")
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """With a folder per day, each is swapped in whole and the others aren't touched."""
         if self.day_column is None:
-            super().replace_days(rows)
+            return super().replace_days(rows, days)
+        outdated = {day: self._files_of(day) for day in days or ()}
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        for day, files in outdated.items():
+            # Every write names its files anew, so a day that still has the old ones got no rows.
+            if files and files == self._files_of(day):
+                self._overwrite_with_nothing(day)
+
+    def without_repeats(self, rows: DataFrame) -> DataFrame:
+        """A single shuffle both brings equal rows together and lays them out for writing."""
+        if self.day_column is None:
+            return super().without_repeats(rows)
+        rows = self.as_stored(rows)
+        slices = tasks_per_key(rows, [self.day_column])
+        sliced = rows.withColumn(_DAY_SLICE, F.pmod(F.xxhash64(*rows.columns), F.lit(1) if slices is None else slices))
+        return sliced.repartition(self.day_column, _DAY_SLICE).distinct()
+
+    def _files_of(self, day: date) -> list[str]:
+        return self._folder_of(day).matching("*.parquet")
+
+    def _overwrite_with_nothing(self, day: date) -> None:
+        """A partitioned write of no rows leaves no data file, so the day no longer counts as loaded."""
+        folder = self._folder_of(day)
+        folder.require_only("part-")
+        writer = empty_frame(folder.spark, self.schema).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder.path, "overwrite", partitionBy=self.day_column)
 
     def _days(self) -> list[date]:
         if not self.folder.exists():
@@ -126,14 +167,14 @@ class ParquetTable(Table):
         return self.folder / f"{self.day_column}={day.isoformat()}"
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows = self.as_stored(rows)
+        laid_out, rows = _DAY_SLICE in rows.columns, self.as_stored(rows)
         if self.day_column is None:
             rows.write.options(**options).parquet(self.folder.path, mode)
             return
         # Rebalancing gathers each day into few files and splits a huge day over many tasks. Small days
         # cost a file each however few bytes they have, so they aren't all packed into one task either.
         with temporary_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-            writer = rows.hint("rebalance", self.day_column).write.options(**options)
+            writer = (rows if laid_out else rows.hint("rebalance", self.day_column)).write.options(**options)
             writer.parquet(self.folder.path, mode, partitionBy=self.day_column)
 
 
