@@ -2,8 +2,11 @@
 
 Spark's parsers accept some text that isn't JSON and ignore whatever follows the first value. The
 two ``parse`` functions put the text into a frame, so that a tail breaks the frame and is noticed.
+The frame is sealed with a random name, so no text can close it by itself.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -14,14 +17,14 @@ from wardbook.schemas import BOOLEAN, TEXT, layout
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _FLAG = r"(?i)\A(true|false|1|0)\z"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_SEAL = f"seal_{secrets.token_hex(12)}"
 
 
 def parse_any(text: ColumnOrName) -> Column:
     """The VARIANT of a text that is exactly one JSON value, else null."""
 
     def content(frame: Column) -> Column:
-        is_whole = member(frame, "closed", "boolean") & member(frame, "values[1]", "variant").isNull()
-        return F.when(is_whole, member(frame, "values[0]", "variant"))
+        return F.when(member(frame, f"{_SEAL}[1].{_SEAL}", "boolean"), member(frame, f"{_SEAL}[0]", "variant"))
 
     return bind(F.try_parse_json(_framed(text)), content)
 
@@ -34,10 +37,10 @@ def parse_object(text: ColumnOrName, shape: StructType) -> Column:
     """
 
     def content(frame: Column) -> Column:
-        is_whole = frame["closed"] & frame["fault"].isNull() & (F.size(frame["values"]) == 1)
-        return F.when(is_whole, frame["values"][0])
+        is_whole = F.get(frame[_SEAL], 1)[_SEAL] & frame["fault"].isNull()
+        return F.when(is_whole, frame[_SEAL][0].dropFields(_SEAL))
 
-    frame_shape = layout(values=ArrayType(shape), closed=BOOLEAN, fault=TEXT)
+    frame_shape = layout(**{_SEAL: ArrayType(layout(shape, **{_SEAL: BOOLEAN}))}, fault=TEXT)
     return bind(F.from_json(_framed(text), frame_shape, _STRICT), content)
 
 
@@ -91,4 +94,4 @@ def to_flag(text: Column) -> Column:
 
 
 def _framed(text: ColumnOrName) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))

@@ -7,16 +7,19 @@ from wardbook.functions.columns import ColumnOrName, as_column
 
 PADDING = " \N{NO-BREAK SPACE}\t"
 LINE_BREAKS = "\r\n"
+# Anything but Latin letters, common punctuation and emoji, all of which composition leaves as they are.
+_MAY_COMPOSE = r"[^\x00-\u02FF\u1E00-\u1EFF\u2010-\u2027\x{1F300}-\x{1FAFF}]"
 
 
 def nfc(text: ColumnOrName) -> Column:
     """Text in composed Unicode form, by the ICU library that ships with Spark.
 
+    The call goes by reflection, so it is made only for the few texts that it could change.
     Spark treats a Java call as non-deterministic: select it as a column before grouping or joining on it.
     """
     text = as_column(text)
     composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    return F.when(text.isNotNull(), composed)
+    return F.when(text.rlike(_MAY_COMPOSE), composed).otherwise(text)
 
 
 def tidy(text: ColumnOrName) -> Column:

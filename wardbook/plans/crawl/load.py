@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.dates import after, on_or_after
+from wardbook.functions.columns import bind
+from wardbook.functions.dates import after, epoch_ms_to_date, on_or_after
 from wardbook.operators.ordering import first_per_group
 from wardbook.plans.crawl.cleaning import clean_ads
 from wardbook.plans.crawl.pages import page_ads
@@ -33,7 +34,11 @@ class CrawlRules:
         if self.skip_old_pages:
             # A local day may begin on the UTC day before.
             pages = pages.where(on_or_after(F.date_add("fetched_at", 1), mark))
-        return clean_ads(page_ads(pages), self.zone).where(on_or_after("list_time", mark))
+
+        def is_recent(posted: Column) -> Column:
+            return bind(posted, lambda milliseconds: on_or_after(epoch_ms_to_date(milliseconds, self.zone), mark))
+
+        return clean_ads(page_ads(pages, is_recent), self.zone)
 
 
 def load_new_days(pages: DataFrame, raw: Table, journal: Folder, rules: CrawlRules = CrawlRules()) -> date | None:

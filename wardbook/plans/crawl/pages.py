@@ -1,5 +1,7 @@
 """Reads the listing service's answers: JSON documents like ``{"total": 57, "ads": [{...}, ...]}``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -19,14 +21,21 @@ from wardbook.operators.skew import spread_over_cores
 from wardbook.schemas import BOOLEAN, DOUBLE, RAW_LISTINGS, TEXT, TEXTS, VARIANT, layout
 
 
-def page_ads(pages: DataFrame) -> DataFrame:
+def page_ads(pages: DataFrame, is_wanted: Callable[[Column], Column] = lambda _: F.lit(True)) -> DataFrame:
     """One row per ad on a page: ``page_id``, ``fetched_at``, ``ad_position`` from 1 and the 64 stored fields.
 
     ``list_time`` is still in epoch milliseconds. A field that is absent or has no value of its type
-    is null, and other keys are dropped. Broken pages give no rows.
+    is null, and other keys are dropped. Broken pages give no rows. ``is_wanted`` selects ads by
+    their ``list_time``, before their other fields are converted.
     """
+
+    def typed_ad(texts: Column, index: Column) -> Column:
+        fields = [_typed(texts[field.name], field) for field in RAW_LISTINGS]
+        is_taken = texts.isNotNull() & is_wanted(to_long(texts["list_time"]))
+        return F.when(is_taken, F.struct((index + 1).alias("ad_position"), *fields))
+
     answers = _with_answer(pages, layout(**dict.fromkeys(RAW_LISTINGS.names, TEXT)))
-    return answers.select("page_id", "fetched_at", F.inline(F.array_compact(F.transform("answer.ads", _typed_ad))))
+    return answers.select("page_id", "fetched_at", F.inline(F.array_compact(F.transform("answer.ads", typed_ad))))
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:
@@ -70,12 +79,6 @@ def _let_last_key_win(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _typed_ad(texts: Column, index: Column) -> Column:
-    """An element's position and its fields in their stored types; null if it is no ad."""
-    fields = [_typed(texts[field.name], field) for field in RAW_LISTINGS]
-    return F.when(texts.isNotNull(), F.struct((index + 1).alias("ad_position"), *fields))
-
-
 def _typed(text: Column, field: StructField) -> Column:
     if field.dataType == TEXT:
         value = text

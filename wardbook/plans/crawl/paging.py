@@ -63,26 +63,40 @@ def missing_requests(
 ) -> DataFrame:
     """The requests that would complete the latest crawl of each district in the directory, and the ``reason`` for each.
 
-    A crawl needs its first page, and all pages up to its reported total or the cap. Without a total the cap decides.
+    A complete crawl needs none. Any other needs every page up to its reported total or the cap that
+    hasn't given its share of new ads: one that is 'not_fetched', 'broken', 'empty', 'short' of ads
+    with an id, or 'overlapping' with earlier pages. The first page is also fetched again for
+    'no_total'. So an incomplete crawl always gets a request, as does a district 'never_crawled'.
     """
     latest = greatest_per_key(pages, ["area_v2"], ["fetched_at", "crawl_id"]).select(*CRAWL)
-    good, within_cap = F.isnotnull("ad_ids"), F.col("page_no").between(1, math.ceil(cap / page_size))
-    answers = page_summaries(join_lookup(pages, latest, CRAWL, "semi"))
-    crawls = answers.groupBy(*CRAWL).agg(
-        F.max(F.when(good, F.col("total"))).alias("total"),
-        F.collect_set(F.when(within_cap, F.col("page_no"))).alias("answered"),
-        F.collect_set(F.when(within_cap & good, F.col("page_no"))).alias("obtained"),
-    )
-    last_page = F.ceil(F.greatest(F.least("total", F.lit(cap)), F.lit(1)) / page_size).cast("int")
+    answers = page_summaries(join_lookup(pages, latest, CRAWL, "semi")).withColumn("good", F.isnotnull("ad_ids"))
+    total = F.when(F.col("good"), F.col("total")).alias("total")
+    ads = checkpoint(answers.select(*CRAWL, "page_no", "good", total, F.explode_outer("ad_ids").alias("ad_id")))
+    crawls = ads.groupBy(*CRAWL).agg(F.max("total").alias("total"), F.count_distinct("ad_id").alias("obtained"))
+    page = ["area_v2", "page_no"]
+    fetched = ads.groupBy(*page).agg(F.bool_or("good").alias("good"), F.count_distinct("ad_id").alias("held"))
+    first_seen = ads.where(F.col("page_no") >= 1).dropna(subset="ad_id").groupBy("area_v2", "ad_id")
+    novel = first_seen.agg(F.min("page_no").alias("page_no")).groupBy(*page).agg(F.count("*").alias("new"))
+
+    wanted, offset = F.least("total", F.lit(cap)), (F.col("page_no") - 1) * page_size
+    share = F.least(wanted - offset, F.lit(page_size))
     reason = (
         F.when(F.isnull("crawl_id"), "never_crawled")
-        .when(~F.array_contains("answered", F.col("page_no")), "not_fetched")
-        .when(~F.array_contains("obtained", F.col("page_no")), "broken")
+        .when(F.isnull("good"), "not_fetched")
+        .when(~F.col("good"), "broken")
+        .when(F.col("held") == 0, "empty")
+        .when(F.col("held") < share, "short")
+        .when(F.zeroifnull("new") < share, "overlapping")
+        .when(F.isnull("total") & (F.col("page_no") == 1), "no_total")
     )
-    needed = districts.join(crawls, "area_v2", "left").withColumn("page_no", F.explode(F.sequence(F.lit(1), last_page)))
-    offset = (F.col("page_no") - 1) * page_size
-    return needed.where(reason.isNotNull()).select(
-        "region_v2", "area_v2", "crawl_id", "page_no", offset.alias("page_offset"), reason.alias("reason")
+    return (
+        districts.join(crawls, "area_v2", "left")
+        .where(F.isnull("total") | (F.col("obtained") < wanted))
+        .withColumn("page_no", F.explode(F.sequence(F.lit(1), F.ceil(wanted / page_size).cast("int"))))
+        .join(fetched, page, "left")
+        .join(novel, page, "left")
+        .where(reason.isNotNull())
+        .select("region_v2", "area_v2", "crawl_id", "page_no", offset.alias("page_offset"), reason.alias("reason"))
     )
 
 
