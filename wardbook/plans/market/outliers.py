@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardbook.operators.joins import Lookup, join_lookup
 from wardbook.operators.quantiles import exact_median
 from wardbook.plans.market.offers import LOCAL_MARKET, OFFER, offers
-from wardbook.sources.scratch import cached, checkpoint
+from wardbook.sources.scratch import checkpoint, written
 
 # Differences of logarithms below this are rounding noise.
 NOISE = 1e-9
@@ -31,30 +31,32 @@ def outlying_offers(raw: DataFrame, threshold: float = 5.0, least_offers: int =
 def clipped_prices(raw: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Each local market's unit prices after removing far-out offers again and again until none is left.
 
-    What remains of a market is always an interval of prices. So the offers are never rewritten:
-    each pass aggregates them within the current intervals, and settled markets drop out.
+    The offers are reduced once to their number per market and unit price. Each round hands on only
+    what remains of the markets that haven't settled, so the rounds get ever cheaper.
     """
-    level = F.col("level")
+    level, copies = F.col("level"), F.col("copies")
+    centre = F.sum(level * copies) / F.sum(copies)
+    # The weighted variance, by way of Spark's covariances, which don't lose their digits to a large mean.
+    variance = (F.covar_pop(level * copies, level) - centre * F.covar_pop(copies, level)) / F.avg(copies)
     figures = [
-        F.count("*").alias("kept_offers"),
-        F.avg("unit_price").alias("mean_unit_price"),
+        F.sum(copies).alias("kept_offers"),
+        (F.sum(F.col("unit_price") * copies) / F.sum(copies)).alias("mean_unit_price"),
         F.min("unit_price").alias("min_unit_price"),
         F.max("unit_price").alias("max_unit_price"),
-        F.min(level).alias("lowest"),
-        F.max(level).alias("highest"),
-        F.avg(level).alias("centre"),
-        (deviations * F.stddev_pop(level) + NOISE).alias("tolerance"),
+        centre.alias("centre"),
+        F.greatest(F.max(level) - centre, centre - F.min(level)).alias("farthest"),
+        (deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + NOISE).alias("tolerance"),
     ]
-    farthest = F.greatest(F.col("highest") - F.col("centre"), F.col("centre") - F.col("lowest"))
-    is_unsettled = F.coalesce(farthest > F.col("tolerance"), F.lit(False))
-    remains = level.between(F.col("lowest"), F.col("highest")) & (F.abs(level - F.col("centre")) <= F.col("tolerance"))
-
-    with cached(offers(raw).select(*LOCAL_MARKET, "unit_price", F.ln("unit_price").alias("level"))) as priced:
-        first = priced.groupBy(*LOCAL_MARKET).agg(F.count("*").alias("offers"), *figures)
-        passes = [Lookup(first, LOCAL_MARKET)]
-        while passes[-1].size:
-            remaining = passes[-1].attach(priced).where(is_unsettled & remains)
-            passes.append(Lookup(remaining.groupBy(*LOCAL_MARKET, "offers").agg(*figures), LOCAL_MARKET))
+    is_unsettled = F.coalesce(F.col("farthest") > F.col("tolerance"), F.lit(False))
+    remains = is_unsettled & (F.abs(level - F.col("centre")) <= F.col("tolerance"))
+
+    counted = offers(raw).groupBy(*LOCAL_MARKET, "unit_price").agg(F.count("*").alias("copies"))
+    prices = checkpoint(counted.withColumn("level", F.ln("unit_price")))
+    carried = [*prices.columns, "offers"]
+    passes = [Lookup(prices.groupBy(*LOCAL_MARKET).agg(F.sum(copies).alias("offers"), *figures), LOCAL_MARKET)]
+    while passes[-1].size:
+        prices = written(passes[-1].attach(prices.drop("offers")).where(remains).select(*carried))
+        passes.append(Lookup(prices.groupBy(*LOCAL_MARKET, "offers").agg(*figures), LOCAL_MARKET))
 
     settled = [done.table.where(~is_unsettled).withColumn("rounds", F.lit(count)) for count, done in enumerate(passes)]
     return reduce(DataFrame.unionByName, settled).select(

@@ -11,6 +11,7 @@ from wardbook.functions.text import comparable
 from wardbook.operators.components import label_components
 from wardbook.operators.joins import join_lookup
 from wardbook.operators.ordering import greatest_per_key
+from wardbook.operators.quantiles import exact_median
 from wardbook.sources.scratch import checkpoint
 
 # What identifies a home: a flat of a building project by its unit, any other by its address or its pin.
@@ -19,6 +20,9 @@ SIGNATURES = {
     "address": ("area_v2", "ward", "street_name", "street_number", "category", "size"),
     "pin": ("latitude", "longitude", "category", "size"),
 }
+# Two prices for one home that differ by more than this factor can't both be meant.
+TYPING_ERROR_FACTOR = 20
+
 _MEMBERS = list(dict.fromkeys(name for members in SIGNATURES.values() for name in members))
 _TEXTS = ("block", "unitnumber", "street_name", "street_number")
 _MEASURES = ("size", "latitude", "longitude")
@@ -54,18 +58,41 @@ def same_properties(raw: DataFrame) -> DataFrame:
     return group_ads(raw.select("ad_id").dropna().distinct(), signature_links(raw))
 
 
-def rival_offers(raw: DataFrame) -> DataFrame:
-    """The homes that several sellers offer, with the range of their ads' latest prices and the cheapest ad."""
+def rival_prices(raw: DataFrame) -> DataFrame:
+    """The latest price of each ad that shares its home with another, and whether that price ``is_mistyped``.
+
+    A home's most credible price is the one nearest to the median of its category. The others are held against it.
+    """
+
+    def factor(one: str, other: str) -> Column:
+        return F.greatest(F.col(one) / F.col(other), F.col(other) / F.col(one))
+
     priced = raw.where(is_positive("price")).dropna(subset=["ad_id", "account_id"])
-    latest = greatest_per_key(priced, ["ad_id"], ["list_time", "price", "account_id"])
-    ads = same_properties(raw).where(F.col("group_ads") > 1).join(latest, "ad_id")
-    homes = ads.groupBy("property_id").agg(
+    latest = checkpoint(greatest_per_key(priced, ["ad_id"], ["list_time", "price", "account_id", "category"]))
+    rivals = same_properties(raw).where(F.col("group_ads") > 1).join(latest, "ad_id")
+    ads = checkpoint(join_lookup(rivals, exact_median(latest, ["category"], "price", "usual"), ["category"]))
+    credible = ads.groupBy("property_id").agg(F.min(F.struct(factor("price", "usual"), "price")).price.alias("credible"))
+    is_mistyped = factor("price", "credible") > TYPING_ERROR_FACTOR
+    compared = join_lookup(ads, credible, ["property_id"])
+    return compared.select("property_id", "ad_id", "account_id", "price", is_mistyped.alias("is_mistyped"))
+
+
+def rival_offers(raw: DataFrame) -> DataFrame:
+    """The homes that several sellers offer, with the range of their ads' latest prices and the cheapest ad.
+
+    Typing errors are counted and left out; only ``lowest_listed`` and ``highest_listed`` include them.
+    """
+    meant = F.when(~F.col("is_mistyped"), F.col("price"))
+    homes = rival_prices(raw).groupBy("property_id").agg(
         F.count("*").alias("ads"),
         F.count_distinct("account_id").alias("sellers"),
-        F.min_by("ad_id", F.struct("price", "ad_id")).alias("cheapest_ad_id"),
-        F.min("price").alias("lowest_price"),
-        F.max("price").alias("highest_price"),
-        (F.max("price") / F.min("price") - 1).alias("markup"),
+        F.min_by("ad_id", F.struct("is_mistyped", "price", "ad_id")).alias("cheapest_ad_id"),
+        F.min(meant).alias("lowest_price"),
+        F.max(meant).alias("highest_price"),
+        (F.max(meant) / F.min(meant) - 1).alias("markup"),
+        F.count_if("is_mistyped").alias("mistyped_ads"),
+        F.min("price").alias("lowest_listed"),
+        F.max("price").alias("highest_listed"),
     )
     return homes.where(F.col("sellers") > 1)
 
