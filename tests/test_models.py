@@ -18,6 +18,7 @@ from tests.comparing import assert_rows, exact
 from tests.samples import at, day, frame, listing, nfd, sighting
 from wardbook.definitions import definition
 from wardbook.functions.geo import is_valid_point
+from wardbook.operators.joins import Lookup
 from wardbook.plans.market.offers import is_offer, unit_price
 from wardbook.plans.models import brokers, categories, forecast, matching, queries, rooms, suspicion, valuation
 from wardbook.plans.models.submarkets import Submarkets, find_submarkets
@@ -120,6 +121,7 @@ def test_valuation_learns_the_wards_and_never_the_newest_prices(listings, folder
     assert result.report == pytest.approx({"model_error": math.log(4), "baseline_error": math.log(3)}, rel=0.02)
     later = valuation.predict_prices(load_model(folder), valuation.price_cases(listings([listing(price=1.0)])))
     assert later.first().predicted_price == pytest.approx(2e9, rel=0.02)
+    assert load_model(folder).stages[0].getNumFeatures() == valuation.HASHED_WEIGHTS
 
 
 def test_rooms_follow_the_size_and_never_a_returned_ads_own_count(listings, folder):
@@ -146,6 +148,7 @@ def test_a_sellers_own_declaration_does_not_move_its_score(listings, folder):
         return min(brokers.score_sellers(listings(rows), folder / declaration).rows.collect()).broker_score
 
     assert first_score("true") == pytest.approx(first_score("false"))
+    assert all(load_model(folder / "true" / f"fold_{number}") for number in range(brokers.FOLDS))
 
 
 def test_the_forecast_learns_the_weekdays_and_never_the_test_days(listings, folder):
@@ -157,6 +160,15 @@ def test_the_forecast_learns_the_weekdays_and_never_the_test_days(listings, fold
     assert_rows(predicted, [(day(number), float(ads_on(number - 14))) for number in range(42, 56)])
 
 
+def test_the_seventeenth_week_back_moves_the_forecast(spark):
+    def total(ads_back_then: int) -> float:
+        counts = [(102, day(-back), ads_back_then if back == 115 else 10) for back in range(119)]
+        daily = spark.createDataFrame(counts, "area_v2 long, list_time date, ads long")
+        return max(row.predicted_ads for row in forecast.forecast_supply(daily, day(1)).collect())
+
+    assert total(100) > total(10)
+
+
 def test_saved_submarkets_place_later_offers(listings, folder):
     raw = listings([listing(ad_id=number, size=50.0 * 10 ** (number % 2)) for number in range(10)])
     by_size = dict(find_submarkets(raw, folder).rows.select("size", "submarket").collect())
@@ -185,6 +197,30 @@ def test_ads_for_one_home_are_matched_without_their_house_number(listings, folde
     assert min(result.report.values()) >= 0.9
 
 
+def test_ads_for_one_home_meet_behind_any_number_of_smaller_ads_for_other_homes(spark):
+    ads = spark.range(9).select(F.col("id").alias("ad_id"), F.least("id", F.lit(7)).cast("double").alias("width"))
+    described = matching.describe_ads(frame(spark, RAW_LISTINGS, []).unionByName(ads, allowMissingColumns=True))
+    details = Lookup(described.select(F.col("ad_id").alias("end"), F.struct("*").alias("ad")), ["end"])
+    links = matching.accepted_links(ads.select(F.lit(1).alias("key"), "ad_id"), details, F.col("same_width") == 1)
+    assert_rows(links.where("ad_id <> first_ad_id"), [(8, 7)])
+
+
+def test_without_any_house_number_the_same_text_in_the_same_place_still_matches(listings, folder):
+    rows = [listing(ad_id=number, body="Nhà hai tầng", rooms=count) for number, count in enumerate([2.0, 5.0, 2.0])]
+    result = matching.match_properties(listings(rows), folder)
+    assert_rows(result.rows, [(0, 0, 2), (1, 1, 1), (2, 0, 2)])
+    assert not result.report["learned"]
+
+
+def test_a_short_copied_text_and_bait_in_a_small_ward_are_evidence(spark, listings):
+    rows = [listing(ad_id=number, account_id=number, ward=9 if number < 12 else 7) for number in range(10, 90)]
+    rows.append(listing(ad_id=1, ward=9, price=0.7e9))
+    rows += [listing(ad_id=2 + ward % 2, ward=ward, body="Gọi ngay!") for ward in (7, 8)]
+    rows += [listing(ad_id=4 + ward % 2, ward=ward, body="Nhà đẹp giá rẻ bất ngờ. " * 10) for ward in (7, 8)]
+    ads = {row.ad_id: row for row in suspicion.suspicion_scores(listings(rows), frame(spark, AD_SIGHTINGS, [])).collect()}
+    assert ads[1].main_reason == "underpriced" and 0 < ads[2].text_evidence < ads[4].text_evidence
+
+
 def test_bait_ranks_first_and_a_typing_error_is_not_bait(spark, listings):
     text = "Nhà đẹp giá rẻ bất ngờ. " * 10
     rows = [listing(ad_id=number, account_id=number) for number in range(10, 30)]
@@ -194,6 +230,7 @@ def test_bait_ranks_first_and_a_typing_error_is_not_bait(spark, listings):
     reasons = [(row.ad_id, row.main_reason) for row in ranked[:3]]
     assert reasons == [(1, "underpriced"), (10, "back_after_sale"), (2, "copied_text")]
     assert Counter(row.suspicion_score for row in ranked[3:]) == {0.0: 20}
+    assert [row.ad_id for row in ranked if row.suspected_typing_error] == [3]
 
 
 def test_bait_that_is_planted_among_the_supplied_ads_reaches_the_top(spark, listings, supplied_data):

@@ -2,20 +2,20 @@
 
 from functools import reduce
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.numbers import clamp, positive_or_null
+from wardbook.functions.numbers import positive_or_null
 from wardbook.operators.ordering import SlicedGroups
-from wardbook.plans.models.training import Scored, reported
+from wardbook.plans.models.training import Scored, reported, saved_and_reloaded
 from wardbook.sources.folders import Folder
 from wardbook.sources.scratch import checkpoint
 
 FOLDS = 3
-MOST_IMAGES = 50
 
 
 def seller_profiles(raw: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def seller_profiles(raw: DataFrame) -> DataFrame:
         "filmed": F.count_if("has_video"),
         "as_owner": F.count_if(F.col("owner") == "true"),
         "phone_hidden": F.count_if(F.col("phone_hidden") == "true"),
-        "images": F.sum(F.floor(clamp(F.zeroifnull(positive_or_null("number_of_images")), 0, MOST_IMAGES))),
+        # Whole steps of the logarithm: an absurd count weighs little, and the sum is the same in any order.
+        "images": F.sum(F.floor(16 * F.log1p(F.zeroifnull(positive_or_null("number_of_images"))))),
     }
     declaration = F.when(F.col("company_ad").isin("true", "false"), F.col("company_ad") == "true")
     ads = raw.dropna(subset="account_id").groupBy("account_id", "ad_id").agg(
@@ -52,11 +53,17 @@ def seller_profiles(raw: DataFrame) -> DataFrame:
 
 
 def score_sellers(raw: DataFrame, folder: Folder) -> Scored:
-    """Score each fold of the accounts by a model of the other folds, so that none sees its own declaration."""
+    """Score each fold of the accounts by a model of the other folds, so that none sees its own declaration.
+
+    Each fold's model is saved in a folder of its own, from ``fold_0`` on.
+    """
     accounts = checkpoint(seller_profiles(raw))
     declared = accounts.dropna(subset="declared_broker").withColumn("label", F.col("declared_broker").cast("double"))
     fold = F.col("fold")
-    folds = [_scored_by(declared.where(fold != number), accounts.where(fold == number)) for number in range(FOLDS)]
+    folds = [
+        _scored_by(declared.where(fold != number), accounts.where(fold == number), folder / f"fold_{number}")
+        for number in range(FOLDS)
+    ]
     rows = checkpoint(reduce(DataFrame.unionByName, folds))
     return reported(rows, folder, pairs_ordered_rightly=share_ordered_rightly(rows, "broker_score", "declared_broker"))
 
@@ -69,11 +76,12 @@ def share_ordered_rightly(rows: DataFrame, score: str, label: str) -> float | No
     return ranked.agg(F.try_divide(wins, F.sum("trues").cast("double") * F.sum("falses"))).first()[0]
 
 
-def _scored_by(teachers: DataFrame, accounts: DataFrame) -> DataFrame:
+def _scored_by(teachers: DataFrame, accounts: DataFrame, folder: Folder) -> DataFrame:
     broker_share = teachers.agg(F.avg("label")).first()[0]
     if broker_share in (None, 0, 1):
         score = F.lit(0.5 if broker_share is None else broker_share)
     else:
-        accounts = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(teachers).transform(accounts)
+        model = Pipeline(stages=[LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4)]).fit(teachers)
+        accounts = saved_and_reloaded(model, folder).transform(accounts)
         score = vector_to_array(F.col("probability"))[1]
     return accounts.select("account_id", "ads", "declared_broker", score.alias("broker_score"))

@@ -16,8 +16,7 @@ from wardbook.sources.folders import Folder
 from wardbook.sources.scratch import checkpoint
 
 HORIZON_DAYS = 14
-# Weeks that show the growth and the weekday pattern, and the last of them that show the level.
-HISTORY_WEEKS = 16
+# All weeks show the growth and the weekday pattern. This many of the last ones show the present level.
 LEVEL_WEEKS = 5
 # How much a week counts for a district's share, relative to the week after it.
 SHARE_DECAY = 0.85
@@ -32,8 +31,7 @@ def forecast_supply(counts: DataFrame, first_day: date) -> DataFrame:
     """``predicted_ads`` per district and ``forecast_day`` from ``first_day`` on, by the earlier ``daily_counts``."""
     age = F.datediff(F.lit(first_day), "list_time") - 1
     past = counts.where(age >= 0)
-    recent = past.where(age < 7 * HISTORY_WEEKS).groupBy(age).agg(F.sum("ads"))
-    market = _market_forecast(dict(recent.take(7 * HISTORY_WEEKS)))
+    market = _market_forecast(dict(past.groupBy(age).agg(F.sum("ads")).collect()))
 
     weight = F.sum(F.col("ads") * F.pow(F.lit(SHARE_DECAY), whole_quotient(age, 7)))
     shares = past.groupBy("area_v2").agg((weight / (past.agg(weight).first()[0] or 1)).alias("share"))
@@ -68,15 +66,16 @@ def backtest_supply(raw: DataFrame, folder: Folder) -> Scored:
 
 
 def _market_forecast(ads_by_age: dict[int, int]) -> list[float]:
-    """The market's next days from its last ones, age 0 being yesterday. Medians keep holidays out of the trend."""
+    """The market's next days from its past ones, age 0 being yesterday. Medians keep holidays out of the trend."""
     whole_weeks = max(1, (max(ads_by_age, default=0) + 1) // 7)
     weeks = [[ads_by_age.get(7 * back + 6 - weekday, 0) for weekday in range(7)] for back in range(whole_weeks)]
     totals = [sum(week) for week in weeks]
     if not any(totals):
         return [0.0] * HORIZON_DAYS
 
-    span = max(1, whole_weeks // 2)
-    growths = [(later / earlier) ** (1 / span) for later, earlier in zip(totals, totals[span:]) if later and earlier]
+    active = [back for back, total in enumerate(totals) if total]
+    pairs = zip(active, active[max(1, len(active) // 2) :])
+    growths = [(totals[later] / totals[earlier]) ** (1 / (earlier - later)) for later, earlier in pairs]
     growth = median([*growths, 1.0, 1.0])
     level = median(total * growth**back for back, total in enumerate(totals[:LEVEL_WEEKS]))
     pattern = [sum(days) / sum(totals) for days in zip(*weeks)]

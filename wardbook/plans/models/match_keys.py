@@ -50,18 +50,16 @@ def blurred_keys(ads: DataFrame) -> DataFrame:
         blurred.select("*", F.posexplode("places").alias("place_no", "place"))
         .select("*", F.posexplode("traits").alias("trait_no", "trait"))
         .where(F.isnotnull("place") & F.isnotnull("trait"))
-        .select("ad_id", "known_home", rule.alias("rule"), F.xxhash64(rule, "kind", "place", "trait").alias("key"))
+        .withColumns({"rule": rule, "by_text": F.col("trait_no") == 0})
+        .select("ad_id", "known_home", "rule", "by_text", F.xxhash64("rule", "kind", "place", "trait").alias("key"))
     )
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
     """The keys that several ads have, with their pairs of numbered ads and how many of those are the same home."""
-    homes = keyed.groupBy("rule", "key", "known_home").agg(
-        F.count("*").alias("ads"), F.min("ad_id").alias("first_ad_id")
-    )
+    homes = keyed.groupBy("rule", "by_text", "key", "known_home").agg(F.count("*").alias("ads"))
     numbered = F.when(F.isnotnull("known_home"), F.col("ads")).otherwise(0)
-    keys = homes.groupBy("rule", "key").agg(
-        F.min("first_ad_id").alias("first_ad_id"),
+    keys = homes.groupBy("rule", "by_text", "key").agg(
         F.ceil(F.log(3.0, F.sum("ads"))).alias("crowding"),
         pairs_among(F.sum(numbered)).alias("pairs"),
         F.sum(pairs_among(numbered)).alias("true_pairs"),
@@ -70,13 +68,15 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
 
 
 def telling_rules(shared: DataFrame) -> DataFrame:
-    """The rules and degrees of crowding that reach ``LEAST_PRECISION``, even with one more wrong pair."""
-    precision = F.sum("true_pairs") / (F.sum("pairs") + 1)
-    return shared.groupBy(*RULE).agg(precision.alias("precision")).where(F.col("precision") >= LEAST_PRECISION)
+    """The rules and degrees of crowding that reach ``LEAST_PRECISION``, even with one more wrong pair.
+
+    Where no numbered pair gives any evidence, the same text in the same place is taken on trust.
+    """
+    is_telling = F.sum("true_pairs") / (F.sum("pairs") + 1) >= LEAST_PRECISION
+    is_trusted = F.bool_and("by_text") & (F.sum("pairs") == 0)
+    return shared.groupBy(*RULE).agg((is_telling | is_trusted).alias("telling")).where("telling")
 
 
-def suggested_links(keyed: DataFrame, shared: DataFrame, rules: Lookup) -> DataFrame:
-    """Links ``(ad_id, first_ad_id)`` from every ad to the smallest ad of each of its telling keys."""
-    telling = rules.attach(shared, "semi").select("key", "first_ad_id")
-    links = join_lookup(keyed.select("ad_id", "key"), telling, ["key"]).select("ad_id", "first_ad_id")
-    return links.where(F.col("ad_id") != F.col("first_ad_id")).distinct()
+def key_members(keyed: DataFrame, shared: DataFrame, rules: Lookup) -> DataFrame:
+    """Each telling ``key`` with every ``ad_id`` that has it."""
+    return join_lookup(keyed.select("key", "ad_id"), rules.attach(shared, "semi").select("key"), ["key"], "semi")

@@ -5,6 +5,9 @@ and the accepted links are chained into groups. Both steps learn from the ads th
 house or unit number, and neither looks at those numbers when it decides.
 """
 
+import math
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -14,20 +17,22 @@ from pyspark.sql import functions as F
 from wardbook.functions.geo import distance_m, is_valid_point
 from wardbook.functions.numbers import clamp, positive_or_null
 from wardbook.functions.text import comparable, fingerprint
-from wardbook.operators.joins import Lookup
-from wardbook.operators.ordering import greatest_per_key
+from wardbook.operators.joins import Lookup, join_lookup
+from wardbook.operators.ordering import first_per_group, greatest_per_key
 from wardbook.operators.skew import spread_over_cores
 from wardbook.plans.models import match_keys
 from wardbook.plans.models.match_keys import key_of, pairs_among
 from wardbook.plans.models.training import Scored, reported, saved_and_reloaded
 from wardbook.plans.places.properties import group_ads
 from wardbook.sources.folders import Folder
-from wardbook.sources.scratch import checkpoint
+from wardbook.sources.scratch import checkpoint, written
 
 # A wrong link merges two whole groups, so a link must be much more likely than not.
 LEAST_PROBABILITY = 0.8
 # One ward in this many is kept from the learning, to measure the result.
 HOLDOUT_WARDS = 4
+# The leaders per key double from turn to turn, from the first of these numbers to the second.
+FIRST_LEADERS, MOST_LEADERS = 2, 64
 
 _MEASURES = ("size", "rooms", "toilets", "floors", "width", "length")
 _CODES = ("floornumber", "direction", "balconydirection", "furnishing_sell", "property_legal_document", "account_id")
@@ -36,15 +41,36 @@ _CODES = ("floornumber", "direction", "balconydirection", "furnishing_sell", "pr
 def match_properties(raw: DataFrame, folder: Folder) -> Scored:
     """Each ad with its ``property_id``, the smallest ad for the same home, and the number of such ads.
 
-    The report gives precision and recall over the pairs of numbered ads in the held-out wards.
+    The report gives precision and recall over the pairs of numbered ads in the held-out wards, and
+    tells whether there were enough of them for a classifier to be ``learned``.
     """
     ads = checkpoint(describe_ads(raw))
     keyed = match_keys.blurred_keys(ads)
     shared = checkpoint(match_keys.shared_keys(keyed))
     rules = Lookup(match_keys.telling_rules(shared), match_keys.RULE)
-    links = checkpoint(compare_ads(match_keys.suggested_links(keyed, shared, rules), ads))
-    rows = group_ads(ads, _accepted(links, folder).select("ad_id", "first_ad_id"))
-    return reported(rows, folder, **_held_out_quality(rows.join(ads, "ad_id")))
+    members = written(match_keys.key_members(keyed, shared, rules))
+    details = Lookup(ads.select(F.col("ad_id").alias("end"), F.struct(*ads.columns).alias("ad")), ["end"])
+    first_links = _against_leaders(members, FIRST_LEADERS).where("ad_id > first_ad_id").drop("key").distinct()
+    learned = _learned_test(checkpoint(compare_ads(first_links, details).dropna(subset="label")), folder)
+    links = accepted_links(members, details, _agree_plainly() if learned is None else learned)
+    rows = group_ads(ads, links)
+    return reported(rows, folder, **_held_out_quality(rows.join(ads, "ad_id")), learned=learned is not None)
+
+
+def accepted_links(members: DataFrame, details: Lookup, is_same_home: Column) -> DataFrame:
+    """Links ``(ad_id, first_ad_id)`` among the ``members`` of each key, found without listing their pairs.
+
+    In each turn the smallest ads of a key lead, and the others are compared with them. The leaders
+    and the ads that match one leave the key. Those that remain pick new leaders until none is left.
+    """
+    turns, leaders = [], FIRST_LEADERS
+    while not turns or not members.isEmpty():
+        compared = compare_ads(_against_leaders(members, leaders), details)
+        leaves = (F.col("ad_id") == F.col("first_ad_id")) | is_same_home
+        turns.append(written(compared.select("key", "ad_id", "first_ad_id", leaves.alias("leaves"))))
+        members = turns[-1].groupBy("key", "ad_id").agg(F.bool_or("leaves").alias("gone")).where("NOT gone").drop("gone")
+        leaders = min(2 * leaders, MOST_LEADERS)
+    return reduce(DataFrame.union, turns).where("leaves").select("ad_id", "first_ad_id")
 
 
 def describe_ads(raw: DataFrame) -> DataFrame:
@@ -71,14 +97,14 @@ def describe_ads(raw: DataFrame) -> DataFrame:
     return latest.withColumn("known_home", F.when(~F.col("held_out"), F.col("home")))
 
 
-def compare_ads(links: DataFrame, ads: DataFrame) -> DataFrame:
+def compare_ads(links: DataFrame, details: Lookup) -> DataFrame:
     """Each link with the evidence for and against it, and its ``label`` if both homes are known."""
-    details = Lookup(ads.select(F.col("ad_id").alias("end"), F.struct(*ads.columns).alias("ad")), ["end"])
+    kept = links.columns
     for end, name in (("ad_id", "one"), ("first_ad_id", "other")):
         links = details.attach(links.withColumn("end", F.col(end))).withColumnRenamed("ad", name)
     label = (F.col("one.known_home") == F.col("other.known_home")).cast("double")
     evidence = [F.zeroifnull(value.cast("double")).alias(name) for name, value in _evidence().items()]
-    return links.select("ad_id", "first_ad_id", label.alias("label"), *evidence)
+    return links.select(*kept, label.alias("label"), *evidence)
 
 
 def _evidence() -> dict[str, Column]:
@@ -98,15 +124,27 @@ def _evidence() -> dict[str, Column]:
     }
 
 
-def _accepted(links: DataFrame, folder: Folder) -> DataFrame:
-    examples = links.dropna(subset="label")
-    true_share = examples.agg(F.avg("label")).first()[0]
-    if true_share in (None, 0, 1):
-        return links.where(F.lit(true_share == 1))
+def _against_leaders(members: DataFrame, count: int) -> DataFrame:
+    """Each member with those of its key's ``count`` smallest ads, as ``first_ad_id``, that aren't greater than it."""
+    leaders = first_per_group(members, ["key"], ["ad_id"], count, "place").select("key", "ad_id")
+    return join_lookup(members, leaders.toDF("key", "first_ad_id"), ["key"]).where("ad_id >= first_ad_id")
+
+
+def _learned_test(examples: DataFrame, folder: Folder) -> Column | None:
+    """Whether a link's evidence makes it likely enough. None unless there are both true and false examples."""
+    if examples.agg(F.avg("label")).first()[0] in (None, 0, 1):
+        return None
     features = VectorAssembler(inputCols=list(_evidence()), outputCol="features")
-    classifier = LogisticRegression(regParam=0.003, maxIter=25, threshold=LEAST_PROBABILITY)
-    model = saved_and_reloaded(Pipeline(stages=[features, classifier]).fit(examples), folder)
-    return model.transform(links).where(F.col("prediction") == 1)
+    pipeline = Pipeline(stages=[features, LogisticRegression(regParam=0.003, maxIter=25, threshold=LEAST_PROBABILITY)])
+    model = saved_and_reloaded(pipeline.fit(examples), folder).stages[-1]
+    log_odds = sum(F.col(name) * float(weight) for name, weight in zip(features.getInputCols(), model.coefficients))
+    return log_odds + model.intercept > math.log(LEAST_PROBABILITY / (1 - LEAST_PROBABILITY))
+
+
+def _agree_plainly() -> Column:
+    """The test without examples: about the same price and size, and no other measure in dispute."""
+    disputes = F.greatest(*[f"other_{name}" for name in _MEASURES if name != "size"])
+    return (F.greatest("price_gap", "size_gap") <= 0.05) & (disputes == 0)
 
 
 def _held_out_quality(matched: DataFrame) -> dict[str, float | None]:

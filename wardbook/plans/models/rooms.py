@@ -6,7 +6,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.numbers import clamp, positive_or_null
+from wardbook.functions.numbers import positive_or_null
 from wardbook.functions.text import comparable
 from wardbook.operators.quantiles import exact_median
 from wardbook.operators.skew import spread_over_cores
@@ -17,8 +17,6 @@ from wardbook.sources.scratch import checkpoint
 
 # "3 phòng ngủ" and "3PN" both mean three bedrooms.
 STATED_BEDROOMS = r"(?<![0-9])([0-9]{1,2})\h*(?:phòng\h+ngủ|pn\b)"
-# A greater count is a typing error, which mustn't drag the predictions along.
-MOST_ROOMS = 50
 
 _MEASURES = ("category", "size", "living_size", "toilets", "floors", "width", "price", "stated_bedrooms")
 
@@ -36,13 +34,14 @@ def homes(raw: DataFrame) -> DataFrame:
 
 
 def fit_rooms(known: DataFrame) -> PipelineModel:
+    """The forest learns the logarithm of the count, so that a mistyped one hardly moves it."""
     features = VectorAssembler(inputCols=list(_MEASURES), outputCol="features")
     forest = RandomForestRegressor(numTrees=8, maxDepth=8, minInstancesPerNode=5, featureSubsetStrategy="0.75", seed=1)
-    return Pipeline(stages=[features, forest]).fit(known.withColumn("label", clamp("known_rooms", 1, MOST_ROOMS)))
+    return Pipeline(stages=[features, forest]).fit(known.withColumn("label", F.ln("known_rooms")))
 
 
 def predict_rooms(model: PipelineModel, ads: DataFrame) -> DataFrame:
-    predicted = F.round("prediction").cast("int").alias("predicted_rooms")
+    predicted = F.greatest(F.round(F.exp("prediction")).try_cast("int"), F.lit(1)).alias("predicted_rooms")
     return model.transform(ads).select("ad_id", "known_rooms", predicted)
 
 

@@ -31,10 +31,8 @@ SIGNS = {
 COMMON_SHARE = 0.1
 # Measures are compared in this many grades per doubling, which bounds the table of their shares.
 GRADES_PER_DOUBLING = 16
-# A ward and category with fewer ads has no usual price or place to compare with.
-LEAST_ADS = 5
-# Shorter descriptions may be equal by chance.
-LEAST_TEXT_LENGTH = 120
+# A market's usual price leans on that of the wider market around it, as if this many of its ads had that price.
+PRIOR_ADS = 2
 # Bait must be believable. A figure that is off by less is rounded, and one that is off by more is a typing error.
 BELIEVABLE_FACTORS = (1.05, 20)
 # "74m2" or "90,4 m²" in a title.
@@ -42,7 +40,10 @@ STATED_SIZE = r"(?i)(?<![0-9.,])([0-9]+(?:[.,][0-9]{1,2})?)\h*m[2²]"
 
 
 def suspicion_scores(raw: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Every ad with its rank from 1, its score from 0 to 1, its ``main_reason`` and its evidence of each kind."""
+    """Every ad with its rank from 1, its score from 0 to 1, its ``main_reason`` and its evidence of each kind.
+
+    A price or size too far off to be believed is no evidence of bait, and is reported as a ``suspected_typing_error``.
+    """
     ads = checkpoint(warning_signs(raw, sightings))
     sign, evidence = F.col("sign"), F.col("evidence")
     findings = _rare_signs(ads).groupBy("ad_id").agg(
@@ -53,7 +54,7 @@ def suspicion_scores(raw: DataFrame, sightings: DataFrame) -> DataFrame:
     scored = (
         ads.join(findings, "ad_id", "left")
         .fillna(0.0, list(SIGNS))
-        .select("ad_id", "account_id", score.alias("suspicion_score"), "main_reason", *SIGNS)
+        .select("ad_id", "account_id", score.alias("suspicion_score"), "main_reason", *SIGNS, "suspected_typing_error")
     )
     ordered = SlicedGroups.of(scored, [], [F.desc("suspicion_score"), "ad_id"])
     return ordered.with_running_total("suspicion_rank", F.lit(1)).rows.select("suspicion_rank", *scored.columns)
@@ -64,7 +65,8 @@ def warning_signs(raw: DataFrame, sightings: DataFrame) -> DataFrame:
     ads = _against_market(_ad_facts(raw))
     sellers = ads.groupBy("account_id").agg(F.sum("discount").alias("discounts"), F.count("*").alias("seller_ads"))
     # Several sellers may describe one home alike, but one text can't be true in several wards.
-    texts = ads.dropna(subset="text").groupBy("text").agg(F.count_distinct(*WARD).alias("text_wards"))
+    texts = ads.dropna(subset="text").groupBy("text")
+    texts = texts.agg(F.count_distinct(*WARD).alias("text_wards"), F.min("body_length").alias("text_length"))
     ads = join_lookup(ads, sellers.where(F.col("discounts") > 0), ["account_id"], "left")
     ads = join_lookup(ads, texts.where(F.col("text_wards") > 1), ["text"], "left")
     measures = {
@@ -72,15 +74,20 @@ def warning_signs(raw: DataFrame, sightings: DataFrame) -> DataFrame:
         "price_swing": _if_believable(F.col("swing")),
         "off_centre": F.col("off_centre"),
         "wandering_pin": F.col("pin_range"),
-        "copied_text": F.col("text_wards") - 1,
-        "misstated_size": F.col("size_gap"),
+        # The odds that two sellers write the same by chance fall with every character, so short texts weigh less.
+        "copied_text": F.col("text_length") * F.log2("text_wards"),
+        "misstated_size": _if_believable(F.col("size_gap")),
         "back_after_sale": (F.col("last_on_offer") > F.col("first_sold")).cast("int"),
         "constant_renewal": F.col("days_posted") - 1,
         # The mean over the seller's other ads, as if two fairly priced ones were among them.
         "seller_underprices": (F.col("discounts") - F.zeroifnull("discount")) / (F.col("seller_ads") + 1),
     }
+    widest_gap = F.greatest(F.abs("price_gap"), "size_gap", "swing", F.lit(0.0))
     return ads.join(_watched(sightings), "ad_id", "left").select(
-        "ad_id", "account_id", *[measure.cast("double").alias(sign) for sign, measure in measures.items()]
+        "ad_id",
+        "account_id",
+        (widest_gap > math.log(BELIEVABLE_FACTORS[1])).alias("suspected_typing_error"),
+        *[measure.cast("double").alias(sign) for sign, measure in measures.items()],
     )
 
 
@@ -105,8 +112,9 @@ def _ad_facts(raw: DataFrame) -> DataFrame:
     stated_size = F.translate(F.regexp_extract("subject", STATED_SIZE, 1), ",", ".").try_cast("double")
     facts = {
         "level": F.when(is_offer(), F.ln(unit_price())),
-        "text": F.when(F.length("body") >= LEAST_TEXT_LENGTH, fingerprint("body")),
-        "size_gap": _if_believable(F.abs(F.ln(stated_size) - F.ln("size"))),
+        "text": fingerprint("body"),
+        "body_length": F.length("body"),
+        "size_gap": F.abs(F.ln(stated_size) - F.ln("size")),
         **{axis: F.when(is_valid_point(), F.col(axis)) for axis in ("latitude", "longitude")},
     }
     rows = spread_over_cores(raw).dropna(subset="ad_id").withColumns(facts)
@@ -119,18 +127,30 @@ def _ad_facts(raw: DataFrame) -> DataFrame:
 
 
 def _against_market(ads: DataFrame) -> DataFrame:
-    """Add the ad's ``discount`` on the usual unit price of its ward and category, and how far it is ``off_centre``."""
-
-    def usual(name: str) -> Column:
-        return F.when(F.count(name) >= LEAST_ADS, F.percentile_approx(name, 0.5)).alias(f"usual_{name}")
-
-    segment = [*WARD, "category"]
-    markets = ads.groupBy(*segment).agg(usual("level"), usual("latitude"), usual("longitude"))
+    """Add the ad's ``discount`` on the usual unit price of its ward and category, and how far it is ``off_centre``.
+
+    A ward's median is shrunk towards its district's, and that towards its category's, so even a ward
+    with a single ad has a price to compare with. Its centre is that of its ads of all categories.
+    """
+    markets = None
+    for segment in (["category"], ["category", "area_v2"], ["category", *WARD]):
+        own = ads.dropna(subset="level").groupBy(*segment)
+        own = own.agg(F.percentile_approx("level", 0.5).alias("median"), F.count("*").alias("ads"))
+        usual = F.col("median")
+        if markets is not None:
+            own = join_lookup(own, markets, segment[:-1])
+            usual += (F.col("usual_level") - usual) * PRIOR_ADS / (F.col("ads") + PRIOR_ADS)
+        markets = own.select(*segment, usual.alias("usual_level"))
+
+    centre = [F.percentile_approx(axis, 0.5).alias(f"usual_{axis}") for axis in ("latitude", "longitude")]
+    placed = join_lookup(ads, ads.groupBy(*WARD).agg(*centre), WARD)
+    price_gap = F.col("usual_level") - F.col("level")
     differences = {
-        "discount": _if_believable(F.col("usual_level") - F.col("level")),
+        "price_gap": price_gap,
+        "discount": _if_believable(price_gap),
         "off_centre": distance_m("latitude", "longitude", "usual_latitude", "usual_longitude"),
     }
-    return checkpoint(join_lookup(ads, markets, segment).withColumns(differences))
+    return checkpoint(join_lookup(placed, markets, segment, "left").withColumns(differences))
 
 
 def _watched(sightings: DataFrame) -> DataFrame:

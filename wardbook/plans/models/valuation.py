@@ -27,8 +27,8 @@ CASE = ["ad_id", "list_time", "category", "size", "price"]
 IMPLAUSIBLE_FACTOR = 20
 # The penalty weighs as much as this many cases without any effect.
 PRIOR_CASES = 2.0
-# The terms are hashed to about one weight per case, within these powers of two.
-WEIGHT_BITS = (12, 20)
+# The terms are hashed to this many weights, which keeps apart the streets and projects of a whole country.
+HASHED_WEIGHTS = 2**20
 
 _COUNTS = ("rooms", "toilets", "floors")
 _DETAILS = ("region_v2", "area_v2", "ward", "projectid", "street_name", *_COUNTS, *FEATURES)
@@ -40,13 +40,11 @@ def price_cases(raw: DataFrame) -> DataFrame:
     return cases.select(*CASE, "details.*").withColumn("street_name", comparable("street_name"))
 
 
-def fit_prices(cases: DataFrame) -> PipelineModel:
-    """Learn from ``cases``, each by its column ``weight``."""
-    count, (fewest, most) = cases.count(), WEIGHT_BITS
-    weights = 2 ** min(max(count.bit_length() - 1, fewest), most)
+def fit_prices(cases: DataFrame, weights: int = HASHED_WEIGHTS) -> PipelineModel:
+    """Learn from ``cases``, each by its column ``weight``. Choose ``weights`` well above the number of places."""
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=weights)
     ridge = LinearRegression(
-        weightCol="weight", regParam=PRIOR_CASES / count, standardization=False, solver="l-bfgs", maxIter=25
+        weightCol="weight", regParam=PRIOR_CASES / cases.count(), standardization=False, solver="l-bfgs", maxIter=25
     )
     return Pipeline(stages=[hasher, ridge]).fit(cases.withColumns({"terms": _terms(), "label": _log_unit_price()}))
 
@@ -58,7 +56,7 @@ def predict_prices(model: PipelineModel, cases: DataFrame) -> DataFrame:
     return scored.select(*cases.columns, predicted.alias("predicted_price"))
 
 
-def value_newest(raw: DataFrame, folder: Folder) -> Scored:
+def value_newest(raw: DataFrame, folder: Folder, weights: int = HASHED_WEIGHTS) -> Scored:
     """Value the newest cases by a model of the earlier ones, and by their category's median unit price."""
     cases, is_new = checkpoint(price_cases(raw)), in_holdout("list_time", raw)
     training = cases.where(~is_new)
@@ -70,7 +68,7 @@ def value_newest(raw: DataFrame, folder: Folder) -> Scored:
     is_plausible = F.abs(_log_unit_price() - F.ln("median")) <= math.log(IMPLAUSIBLE_FACTOR)
     # Typing errors keep a trace of weight, so that there is a model even if all cases look like errors.
     weighted = medians.attach(training).withColumn("weight", F.when(is_plausible, 1.0).otherwise(1e-6))
-    model = saved_and_reloaded(fit_prices(weighted), folder)
+    model = saved_and_reloaded(fit_prices(weighted, weights), folder)
 
     valued = predict_prices(model, medians.attach(cases.where(is_new), "left"))
     baseline = F.col("size") * F.col("median")
