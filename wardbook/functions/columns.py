@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -12,6 +12,17 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it if it has dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Those that Spark refuses to hash, with maps or VARIANTs inside, enter as text."""
+    columns = [(F.col(quoted(name)), "map<" in kind or "variant" in kind) for name, kind in rows.dtypes]
+    return F.xxhash64(*[column.cast("string") if as_text else column for column, as_text in columns])
+
+
 def evaluated_once(expression: Column) -> Column:
     """``expression`` as a one-row generator, for use once in a ``select``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from wardbook.functions.columns import row_hash
 from wardbook.operators.skew import tasks_per_key
 from wardbook.sources.scratch import checkpoint
 
@@ -48,7 +49,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     tasks = tasks_per_key(rows, keys)
     if tasks is None:
         return rows.join(table, keys, how)
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), tasks).cast("int"))
+    spread = rows.withColumn("_salt", F.pmod(row_hash(rows), tasks).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
