@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.columns import quoted, row_hash
 from wardbook.llm.texts import constant_array
 from wardbook.operators.ordering import OrderedGroups
 
@@ -39,8 +40,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = 1
     )
     positions, owners = zip(*sorted(nodes.select(_position("shard", "replica"), "shard").collect()))
 
-    hashable = [_quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    placed = rows.select(F.struct("*"), _position(_quoted(key)), F.xxhash64(*hashable)).toDF("row", "position", "tie")
+    placed = rows.select(F.struct("*"), _position(quoted(key)), row_hash(rows)).toDF("row", "position", "tie")
     on_arcs = _with_arcs(placed, positions)
     waiting = dict(on_arcs.groupBy("arc").count().collect())
     moves = _clockwise(waiting, owners, _capacities(sum(waiting.values()), shards, slack))
@@ -54,20 +54,15 @@ def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = 1
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` to a new Parquet table with a folder per shard, in the order of the slots."""
-    sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(
-        path, partitionBy="shard"
-    )
+    """Write the result of ``assign_shards`` as a new Parquet table with a folder per shard, in slot order."""
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.parquet(path, partitionBy="shard")
 
 
 def _position(*columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 64 - _RING_BITS)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _with_arcs(placed: DataFrame, positions: Sequence[int]) -> DataFrame:
     """Add ``arc``, the number of the next node clockwise, and the ``distance`` to it."""
     ring = 2**_RING_BITS
