@@ -217,7 +217,8 @@ def test_a_short_copied_text_and_bait_in_a_small_ward_are_evidence(spark, listin
     rows.append(listing(ad_id=1, ward=9, price=0.7e9))
     rows += [listing(ad_id=2 + ward % 2, ward=ward, body="Gọi ngay!") for ward in (7, 8)]
     rows += [listing(ad_id=4 + ward % 2, ward=ward, body="Nhà đẹp giá rẻ bất ngờ. " * 10) for ward in (7, 8)]
-    ads = {row.ad_id: row for row in suspicion.suspicion_scores(listings(rows), frame(spark, AD_SIGHTINGS, [])).collect()}
+    scores = suspicion.suspicion_scores(listings(rows), frame(spark, AD_SIGHTINGS, []))
+    ads = {row.ad_id: row for row in scores.collect()}
     assert ads[1].main_reason == "underpriced" and 0 < ads[2].text_evidence < ads[4].text_evidence
 
 

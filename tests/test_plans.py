@@ -14,7 +14,7 @@ from wardbook.plans.warehouse.analysis import daily_averages, with_place_names
 from wardbook.plans.warehouse.cleaning import clean_listings
 from wardbook.schemas import DISTRICTS, HOUSE, RAW_LISTINGS, WARD_INFO
 from wardbook.session import temporary_setting
-from wardbook.sources.database import DatabaseTable, trial_database
+from wardbook.sources.database import session_tables
 from wardbook.sources.inputs import input_table
 from wardbook.sources.tables import ParquetTable
 
@@ -76,8 +76,8 @@ def test_that_shuffle_splits_a_hot_day(spark, raw_table, at_scale):
 
 
 def test_dimensions_without_statistics_cause_no_shuffle_of_the_rows(spark, raw_table):
-    database, raw = trial_database(spark), raw_table(listing()).read()
-    tables = [DatabaseTable(spark, WARD_INFO, "wards", database), DatabaseTable(spark, DISTRICTS, "districts", database)]
+    raw = raw_table(listing()).read()
+    tables = session_tables(spark, wards=WARD_INFO, districts=DISTRICTS)
     for table in tables:
         table.append(frame(spark, table.schema, [listing(centre_latitude=10.0, centre_longitude=106.0)]))
     wards, districts = (table.read() for table in tables)

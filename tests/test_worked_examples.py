@@ -208,7 +208,8 @@ def test_renewals_do_not_add_to_a_sellers_share(report):
 
 def test_a_feature_is_valued_against_the_whole_local_market(report):
     raw = [row | {"direction": code} for row, code in zip(priced(10, 20, 40), ["1", None, "2"])]
-    assert_rows(report(market.feature_premiums, "feature_value median_ratio", raw_listings=raw), [("1", 0.5), ("2", 2.0)])
+    found = report(market.feature_premiums, "feature_value median_ratio", raw_listings=raw)
+    assert_rows(found, [("1", 0.5), ("2", 2.0)])
 
 
 def test_a_projects_large_flats_share_one_row(report):

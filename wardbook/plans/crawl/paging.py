@@ -1,7 +1,5 @@
 """The crawler's view of a district: pages of 20 ads, newest first, up to a cap."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -68,7 +68,8 @@ def accepted_links(members: DataFrame, details: Lookup, is_same_home: Column) ->
         compared = compare_ads(_against_leaders(members, leaders), details)
         leaves = (F.col("ad_id") == F.col("first_ad_id")) | is_same_home
         turns.append(written(compared.select("key", "ad_id", "first_ad_id", leaves.alias("leaves"))))
-        members = turns[-1].groupBy("key", "ad_id").agg(F.bool_or("leaves").alias("gone")).where("NOT gone").drop("gone")
+        outcomes = turns[-1].groupBy("key", "ad_id").agg(F.bool_or("leaves").alias("gone"))
+        members = outcomes.where("NOT gone").drop("gone")
         leaders = min(2 * leaders, MOST_LEADERS)
     return reduce(DataFrame.union, turns).where("leaves").select("ad_id", "first_ad_id")
 

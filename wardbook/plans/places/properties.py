@@ -71,7 +71,8 @@ def rival_prices(raw: DataFrame) -> DataFrame:
     latest = checkpoint(greatest_per_key(priced, ["ad_id"], ["list_time", "price", "account_id", "category"]))
     rivals = same_properties(raw).where(F.col("group_ads") > 1).join(latest, "ad_id")
     ads = checkpoint(join_lookup(rivals, exact_median(latest, ["category"], "price", "usual"), ["category"]))
-    credible = ads.groupBy("property_id").agg(F.min(F.struct(factor("price", "usual"), "price")).price.alias("credible"))
+    nearest = F.min(F.struct(factor("price", "usual"), "price"))
+    credible = ads.groupBy("property_id").agg(nearest["price"].alias("credible"))
     is_mistyped = factor("price", "credible") > TYPING_ERROR_FACTOR
     compared = join_lookup(ads, credible, ["property_id"])
     return compared.select("property_id", "ad_id", "account_id", "price", is_mistyped.alias("is_mistyped"))

@@ -5,7 +5,8 @@ WITH latest AS (
     WHERE ad_id IS NOT NULL AND account_id IS NOT NULL AND isfinite(price) AND price > 0
     QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY (list_time, price, account_id, category) DESC) = 1
 ), judged AS (
-    SELECT *, first(price) OVER (PARTITION BY property_id ORDER BY greatest(price / usual, usual / price), price) AS credible,
+    SELECT *, first(price) OVER (PARTITION BY property_id ORDER BY greatest(price / usual, usual / price), price)
+            AS credible,
         greatest(price / credible, credible / price) > 20 AS is_mistyped
     FROM same_properties JOIN (SELECT *, median(price) OVER (PARTITION BY category) AS usual FROM latest) USING (ad_id)
 )

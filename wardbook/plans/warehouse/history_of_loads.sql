@@ -3,7 +3,8 @@
 WITH marks AS (
     SELECT (SELECT coalesce(max(list_time), '-infinity'::DATE) FROM warehouse_loads) AS recorded,
         (SELECT max(list_time) FROM raw_listings) AS last_day,
-        (SELECT max(list_time) FROM raw_listings WHERE list_time < (SELECT max(list_time) FROM raw_listings)) AS day_before
+        (SELECT max(list_time) FROM raw_listings WHERE list_time < (SELECT max(list_time) FROM raw_listings))
+            AS day_before
 ), runs AS (
     SELECT 1 AS run_no, recorded AS since, day_before AS through FROM marks
     UNION ALL
