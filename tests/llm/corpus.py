@@ -19,9 +19,9 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "it's THEY'RE we'll 'd ''s don’t",
-    "ΟΔΟΣ İstanbul ẞ ǅ é é ﬁ K",
-    "no break em\u0085next\x1cfile​zero﻿mark\x00null",
-    "😀 👩‍👩‍👧 𝒳 中文没有空格 ١٢٣ ½ 12345678",
+    "ΟΔΟΣ İstanbul ẞ ǅ e\u0301 é ﬁ \u212a",
+    "no\u00a0break\u2003em\u0085next\x1cfile\u200bzero\ufeffmark\x00null",
+    "😀 👩\u200d👩\u200d👧 𝒳 中文没有空格 ١٢٣ ½ 12345678",
     "<|endoftext|>a<|startoftext|> <|ENDOFTEXT|> <|endoftext|><|endoftext|>",
     "trailing   \n\n\n   spaces   ",
     "a" * 3000,

@@ -35,7 +35,8 @@ def test_notices_match_a_plain_search(spark, any_corpus):
 @pytest.mark.parametrize("words_around", [0, 5, 300])
 def test_every_template_is_told_from_all_others(spark, words_around):
     templates = standard_templates()
-    texts = [f"{prose(n, words_around)}\n{wording}\n{prose(-n, words_around)}" for n, (_, wording) in enumerate(templates)]
+    wordings = enumerate(wording for _, wording in templates)
+    texts = [f"\n{wording}\n".join([prose(n, words_around), prose(n + 1, words_around)]) for n, wording in wordings]
     found = [[(one.license, one.missing, one.added) for one in notices] for notices in notices_of(spark, texts)]
     assert found == [[(name, [], [])] for name, _ in templates]
 

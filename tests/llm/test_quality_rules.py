@@ -44,8 +44,8 @@ def test_the_ratio_is_the_mean_over_unigrams_and_bigrams(spark):
     ratios = fit_log_ratios(documents(spark, [(0, "a b")]), documents(spark, [(0, "a b"), (1, "a !")]), smoothing=1)
     # Scaled to the trusted total, the raw counts are 1 for "a" and a half for each of "b", "!", "a b" and "a !".
     expected = [(0, 2 * math.log(2 / 1.5) / 3), (1, 2 * math.log(1 / 1.5) / 3), (2, 0.0)]
-    found = sorted(judge(documents(spark, enumerate(["a b", "a!", "unseen"])), ratios).select("doc_id", "log_ratio").collect())
-    assert [tuple(row) for row in found] == [pytest.approx(row, abs=1e-6) for row in expected]
+    found = sorted(judge(documents(spark, enumerate(["a b", "a!", "unseen"])), ratios).collect())
+    assert [(row.doc_id, row.log_ratio) for row in found] == [pytest.approx(row, abs=1e-6) for row in expected]
 
 
 def test_labelled_junk_goes_and_good_documents_stay(spark, supplied_data):

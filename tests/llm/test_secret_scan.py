@@ -36,7 +36,7 @@ def known_shapes(doc_id: int | None, text: str | None) -> tuple:
 
 def jumbles() -> list[tuple[int, str]]:
     draw = random.Random(0)
-    parts = ["token", "API_KEY", "Passwd", "toKen", "=", " : ", '"', " ", "\n", "😀", "﻿", "AKIA", "ABCD2345"]
+    parts = ["token", "API_KEY", "Passwd", "to\u212aen", "=", " : ", '"', " ", "\n", "😀", "\ufeff", "AKIA", "ABCD2345"]
     parts += ["0a1b2c3d4e5f", "12345", "x", "secret=", RANDOM_KEY]
     return [(number, "".join(draw.choices(parts, k=draw.randint(0, 60)))) for number in range(300)]
 
@@ -61,7 +61,8 @@ def test_incremental_entropy_matches_a_fresh_count_of_every_window(spark, charac
     def entropy(window: str) -> float:
         return -sum(count / size * math.log2(count / size) for count in Counter(window).values())
 
-    for text, peak in documents(spark, enumerate(texts)).select("text", peak_entropy(F.col("text"), characters)).collect():
+    measured = documents(spark, enumerate(texts)).select("text", peak_entropy(F.col("text"), characters))
+    for text, peak in measured.collect():
         assert peak == pytest.approx(max(entropy(text[at : at + size]) for at in range(len(text) - size + 1)), abs=1e-9)
 
 

@@ -48,7 +48,7 @@ def test_no_link_is_lost_in_tiled_or_intersected_lists(spark, monkeypatch, tile_
     for _ in range(30):
         value = draw.getrandbits(64)
         for _ in range(20):
-            value ^= sum(1 << 8 * position + draw.randrange(8) for position in draw.sample(range(8), draw.randint(3, 5)))
+            value ^= sum(1 << 8 * byte + draw.randrange(8) for byte in draw.sample(range(8), draw.randint(3, 5)))
             values.add(value - 2**63)
     distinct = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     links = simhash.link_fingerprints(distinct, distance).collect()
@@ -63,6 +63,6 @@ def test_a_dense_group_gives_few_links(spark):
 def test_one_row_of_each_group_stays(spark, at_scale):
     long, other, third = prose(0, 5000), prose(1, 50), prose(2, 50)
     copies = [(number, other.upper() if number % 2 else other) for number in range(100, 400)]
-    rows = [(7, long), (5, long + " more"), (None, long), *copies, (1, third), (1, third), (1, "same id"), (None, "no id")]
-    kept = simhash.drop_near_copies(documents(spark, [*rows, (9, None), (8, " ")]))
+    rows = [(7, long), (5, long + " more"), (None, long), *copies, (1, third), (1, third), (1, "same id")]
+    kept = simhash.drop_near_copies(documents(spark, [*rows, (None, "no id"), (9, None), (8, " ")]))
     assert_rows(kept, [(5, long + " more"), (100, other), (1, third), (1, "same id"), (None, "no id"), (8, " ")])

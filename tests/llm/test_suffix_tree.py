@@ -20,7 +20,8 @@ def patterned_text(seed: int) -> str:
     """Free words and phrases, in which what follows "b" depends on the one or two words before it."""
     draw = random.Random(seed)
     phrases = ["a b c", "d b e", "x a b f", "g", "h", "i"]
-    return " ".join([*draw.choices(phrases, k=draw.randint(0, 25)), f"rare{draw.randrange(150)}"][: draw.randint(0, 40)])
+    parts = [*draw.choices(phrases, k=draw.randint(0, 25)), f"rare{draw.randrange(150)}"]
+    return " ".join(parts[: draw.randint(0, 40)])
 
 
 def plain_model(texts: list[str], growth: Growth):

@@ -115,7 +115,7 @@ class _Scanner:
                 taken.update(range(notice.start, notice.end))
                 standing.append(notice)
         spans = {place: word.span() for place, word in enumerate(_WORD.finditer(text)) if place in taken}
-        return sorted(notice._replace(start=spans[notice.start][0], end=spans[notice.end - 1][1]) for notice in standing)
+        return sorted(one._replace(start=spans[one.start][0], end=spans[one.end - 1][1]) for one in standing)
 
     def _cue_places(self, words: Sequence[str]) -> list[int]:
         return [place for place, word in enumerate(words) if word.startswith(self.cues)]

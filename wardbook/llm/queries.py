@@ -47,7 +47,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document names or grants, where it does so, and how many words depart from the standard."""
+    """The licenses that each document names or grants, where, and how many words depart from the standard wording."""
     notices = F.col("notices")
     differences = F.aggregate(notices, F.lit(0), lambda total, one: total + F.size(one.missing) + F.size(one.added))
     return find_licenses(read_table(spark, data_dir, "documents")).select(

@@ -35,8 +35,9 @@ class CharacterClass:
     least_bits: float
 
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Shape("assign", ASSIGNMENT, 2, 6),
     Shape("access", "AKIA[A-Z0-9]{16,}", 0, 20),
     Shape("hex", "[0-9a-f]{24,}", 0, 24),
 )
@@ -79,8 +80,8 @@ def mask_secrets(
 
     ``n_chars``, if there is such a column, follows a changed text. Other texts, null ones too, stay as they are.
     """
-    text = F.col("text")
-    masked = bind(_secrets(whole_text(), classes, allowed), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans)))
+    text = whole_text()
+    masked = bind(_secrets(text, classes, allowed), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans)))
     changed = F.col("row").withField("text", F.col("masked"))
     if kind := dict(docs.dtypes).get("n_chars"):
         changed = changed.withField("n_chars", F.length("masked").cast(kind))
@@ -198,4 +199,4 @@ def _masked(text: Column, spans: Column) -> Column:
 
 def _from_utf32(wide: Column) -> Column:
     """Decoding drops a leading byte order mark, so one is put in front to protect the text's own."""
-    return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), wide), "UTF-32")
+    return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), wide), "UTF-32")

@@ -72,7 +72,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = zip(batch["left"], batch["right"])
-            links = [_tile_links(left.values.to_numpy(), right.values.to_numpy(), max_distance) for left, right in tiles]
+            links = [_tile_links(*[tile.values.to_numpy() for tile in pair], max_distance) for pair in tiles]
             yield pa.record_batch(list(np.concatenate(links, axis=1)), names=["one", "other"])
 
     return _tile_pairs(_postings(distinct, max_distance)).mapInArrow(compare, "one long, other long")

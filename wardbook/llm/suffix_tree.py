@@ -95,7 +95,8 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
         grams = _longer_grams(texts, frequent, levels).where(is_frequent).toArrow().sort_by("key")
         keys, gram_counts = grams["key"].to_numpy(), grams["count"].to_numpy()
         contexts, shorter = np.divmod(keys, len(counts))
-        is_state, probabilities, backoffs = _test_and_smooth(counts, contexts, gram_counts, probabilities[shorter], growth)
+        inherited = probabilities[shorter]
+        is_state, probabilities, backoffs = _test_and_smooth(counts, contexts, gram_counts, inherited, growth)
         counts, at_root = gram_counts, at_root[shorter]
         levels.append(Level(keys, np.log10(probabilities / at_root), is_state, np.log10(backoffs)))
     return SuffixTree(vocabulary, total, root_total, frequent, levels)
