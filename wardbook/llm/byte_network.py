@@ -14,6 +14,8 @@ FILTERS = 32
 FILTER_BYTES = 8
 CHANNELS = 8
 ECHO_REACH = 24
+# An echo stands well out from the embeddings, so that a few examples are enough to learn what it means.
+ECHO_LEVEL = 4
 # A chunk holds this many windows, so neighbouring chunks overlap by a filter's width less one.
 # Its product with the filters is small enough for BLAS to stay on one thread.
 CHUNK_WINDOWS = 64
@@ -65,7 +67,7 @@ class ByteNetwork(NamedTuple):
 
     def channels(self) -> np.ndarray:
         """The input that each symbol stands for."""
-        echo = np.repeat(np.float32([0, 1]), ECHO)
+        echo = np.repeat(np.float32([0, ECHO_LEVEL]), ECHO)
         return np.column_stack([np.vstack([self.embedding] * 2), echo])
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
