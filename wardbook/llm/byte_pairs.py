@@ -9,20 +9,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.columns import bind
 from wardbook.llm.batches import Memo, SliceFunction, map_texts, offsets_of
 from wardbook.llm.merging import GONE, MergeRules, merge_pairs
-from wardbook.llm.texts import identity, repeated, whole_text
+from wardbook.llm.texts import constant_array, identity, repeated, whole_text
 
 # The pre-tokens of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern looks at most this far past a match, so a boundary nearer to a chunk's end may be an effect of the cut.
 _LOOKAHEAD = 3
-_DECODED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -67,23 +66,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], chunking: Chunking = Chunki
 
 
 def decoded(token_ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The tokens' raw bytes, end to end. Null if the array is null or holds a null or unknown id."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(number) for number in range(unknown + 1)], pa.binary())
-
-    def concatenate(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
-
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        starts = range(0, len(lists), _DECODED_AT_ONCE)
-        return pa.concat_arrays([concatenate(lists.slice(start, _DECODED_AT_ONCE)) for start in starts])
-
-    return decode(token_ids)
+    """The tokens' raw bytes, joined in the JVM. Null if the array is null or holds a null or unknown id."""
+    by_id = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
+    # Spark joins strings byte for byte, so it doesn't matter that a token may end inside a character.
+    tokens = constant_array(map(by_id.get, range(max(by_id) + 1)), "binary").cast("array<string>")
+
+    def joined(parts: Column) -> Column:
+        return F.when(~F.exists(parts, F.isnull), F.concat_ws("", parts).cast("binary"))
+
+    return bind(tokens, lambda table: bind(F.transform(token_ids, lambda number: F.get(table, number)), joined))
 
 
 def _merge_rules(ranks: dict[bytes, int]) -> MergeRules:

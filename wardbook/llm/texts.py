@@ -1,7 +1,7 @@
 """Column expressions and joins that the corpus operators share."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array that Catalyst folds into a single literal, which stays cheap to plan with many thousand values."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
