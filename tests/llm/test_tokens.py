@@ -15,7 +15,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, stored_rows
 from wardbook.llm.batches import Memo
 from wardbook.llm.byte_pairs import SPLIT_PATTERN, Chunking, decoded, encode, read_ranks
-from wardbook.llm.merging import GONE, merge_pairs
+from wardbook.llm.merging import GONE, merge_pairs, merge_rules
 from wardbook.llm.queries import COUNTING_TOKENIZER, ENCODING_RANKS, encoding_digests, token_counts
 from wardbook.llm.token_counts import count_tokens
 
@@ -33,12 +33,12 @@ def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@given(st.lists(SYMBOL, max_size=30), st.dictionaries(st.tuples(SYMBOL, SYMBOL), st.tuples(SYMBOL, SYMBOL)))
-def test_the_heap_merges_like_a_rescan_after_every_merge(symbols, rules):
-    expected = list(symbols)
-    while pairs := [(rules[pair][0], at) for at, pair in enumerate(zip(expected, expected[1:])) if pair in rules]:
-        _, at = min(pairs)
-        expected[at : at + 2] = [rules[expected[at], expected[at + 1]][1]]
+@given(st.lists(SYMBOL, max_size=30), st.dictionaries(st.tuples(SYMBOL, SYMBOL), st.integers(0, 14)))
+def test_the_heap_merges_like_a_rescan_after_every_merge(symbols, ranks):
+    expected, rules = list(symbols), merge_rules([(*pair, rank, rank % 5) for pair, rank in ranks.items()], 5)
+    while pairs := [(ranks[pair], at) for at, pair in enumerate(zip(expected, expected[1:])) if pair in ranks]:
+        rank, at = min(pairs)
+        expected[at : at + 2] = [rank % 5]
     assert len(symbols) - merge_pairs(symbols, rules) == len(expected)
     assert [symbol for symbol in symbols if symbol != GONE] == expected
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.columns import bind
 from wardbook.llm.batches import Memo, SliceFunction, map_texts, offsets_of
-from wardbook.llm.merging import GONE, MergeRules, merge_pairs
+from wardbook.llm.merging import GONE, MergeRules, merge_pairs, merge_rules
 from wardbook.llm.texts import constant_array, identity, repeated, whole_text
 
 # The pre-tokens of the GPT-2 family of vocabularies.
@@ -79,12 +79,13 @@ def decoded(token_ids: Column, ranks: dict[bytes, int]) -> Column:
 
 def _merge_rules(ranks: dict[bytes, int]) -> MergeRules:
     """Two tokens merge if their bytes together are a token, and as early as that token's rank says."""
-    return {
-        (ranks[token[:cut]], ranks[token[cut:]]): rule
-        for token, rule in ((token, (rank, rank)) for token, rank in ranks.items())
+    merges = (
+        (ranks[token[:cut]], ranks[token[cut:]], rank, rank)
+        for token, rank in ranks.items()
         for cut in range(1, len(token))
         if token[:cut] in ranks and token[cut:] in ranks
-    }
+    )
+    return merge_rules(merges, max(ranks.values()) + 1)
 
 
 class _Encoder:

@@ -1,36 +1,48 @@
 """Byte-pair merging of one pre-token, in O(n log n)."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
-# For a pair of symbols that can merge: the merge's rank, and the symbol that it makes.
-MergeRules = Mapping[tuple[int, int], tuple[int, int]]
+# Per symbol, the rank of its merge with each symbol that may follow it; and per rank, the symbol that is made.
+MergeRules = tuple[list[dict[int, int]], dict[int, int]]
 GONE = -1
 
 
+def merge_rules(merges: Iterable[tuple[int, int, int, int]], symbols: int) -> MergeRules:
+    """Index merges, given as (left, right, rank, result), among the symbols from 0 to ``symbols - 1``."""
+    ranks, results = [{} for _ in range(symbols)], {}
+    for left, right, rank, result in merges:
+        ranks[left][right], results[rank] = rank, result
+    return ranks, results
+
+
 def merge_pairs(symbols: list[int], rules: MergeRules) -> int:
     """Merge the lowest-ranked adjacent pair, the leftmost among equals, until none is left. Returns the merges made.
 
     ``symbols`` is changed in place: a merged symbol takes its left part's place and leaves ``GONE``
-    in the other. The heap holds the adjacent pairs and a linked list the live neighbours. An entry
-    that a merge has outdated is recognised and skipped when it comes up.
+    in the other. A linked list holds the live neighbours, and a heap their pairs, each as one number
+    made of rank and place. An entry that a merge has outdated is skipped when it comes up.
     """
-    size, rule_of = len(symbols), rules.get
-    heap = [(rule[0], left) for left, rule in enumerate(map(rule_of, zip(symbols, symbols[1:]))) if rule]
+    (ranks, results), size, merges = rules, len(symbols), 0
+    rank_at = [*[ranks[left].get(right) for left, right in pairwise(symbols)], None]
+    heap = [rank * size + left for left, rank in enumerate(rank_at) if rank is not None]
     heapify(heap)
     before, after = list(range(-1, size)), list(range(1, size + 1))
-    merges = 0
     while heap:
-        rank, left = heappop(heap)
-        right = after[left]
-        if right == size or not (rule := rule_of((symbols[left], symbols[right]))) or rule[0] != rank:
+        rank, left = divmod(heappop(heap), size)
+        if rank_at[left] != rank:
             continue
         merges += 1
-        symbols[left] = merged = rule[1]
+        right = after[left]
+        symbols[left] = merged = results[rank]
         after[left] = following = after[right]
-        symbols[right], after[right], before[following] = GONE, size, left
-        if (preceding := before[left]) >= 0 and (rule := rule_of((symbols[preceding], merged))):
-            heappush(heap, (rule[0], preceding))
-        if following < size and (rule := rule_of((merged, symbols[following]))):
-            heappush(heap, (rule[0], left))
+        symbols[right], rank_at[right], before[following] = GONE, None, left
+        if (preceding := before[left]) >= 0:
+            rank_at[preceding] = rank = ranks[symbols[preceding]].get(merged)
+            if rank is not None:
+                heappush(heap, rank * size + preceding)
+        rank_at[left] = rank = ranks[merged].get(symbols[following]) if following < size else None
+        if rank is not None:
+            heappush(heap, rank * size + left)
     return merges

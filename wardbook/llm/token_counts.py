@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from wardbook.llm.batches import Memo, SliceFunction, map_texts
-from wardbook.llm.merging import MergeRules, merge_pairs
+from wardbook.llm.merging import MergeRules, merge_pairs, merge_rules
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
@@ -26,11 +26,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     model = definition["model"]
     vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
     pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-    rules = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+    merges = [(vocabulary[a], vocabulary[b], rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)]
     alphabet = {symbol: number for symbol, number in vocabulary.items() if len(symbol.removesuffix(word_end)) == 1}
     specials = [token["content"] for token in definition["added_tokens"]]
     splitting = json.dumps(definition | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
-    shared_rules = docs.sparkSession.sparkContext.broadcast(rules)
+    shared_rules = docs.sparkSession.sparkContext.broadcast(merge_rules(merges, max(vocabulary.values()) + 1))
 
     def start_task() -> SliceFunction:
         counter = _Counter(Tokenizer.from_str(splitting), specials, alphabet, word_end, shared_rules.value)
