@@ -25,7 +25,8 @@ SYMBOL = st.integers(0, 4)
 def scrambled_texts(count: int) -> list[str]:
     """Made up for the test: jumbles of the characters at which pre-tokens begin and end."""
     draw = random.Random(0)
-    parts = [" ", "  ", "\n", " ", "'", "'re", "'ll", "s", "r", "e", "A", "é", "́", "7", "!", "😀", "Σ", "a" * 40]
+    parts = [" ", "  ", "\n", "\u00a0", "'", "'re", "'ll", "s", "r", "e", "A", "é", "\u0301", "7", "!"]
+    parts += ["😀", "Σ", "a" * 40]
     return ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(count)]
 
 
@@ -67,7 +68,7 @@ def test_counts_of_scrambled_texts_with_and_without_kept_spaces(spark, tokenizer
 
 def test_a_tokenizer_that_would_be_miscounted_is_refused(spark, tmp_path):
     path = tmp_path / "tokenizer.json"
-    path.write_text(json.dumps({"model": {"type": "BPE", "byte_fallback": True}, "added_tokens": [], "normalizer": None}))
+    path.write_text(json.dumps({"model": {"byte_fallback": True}, "added_tokens": [], "normalizer": None}))
     with pytest.raises(ValueError, match="byte_fallback"):
         count_tokens(documents(spark, []), path)
 

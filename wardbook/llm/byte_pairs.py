@@ -113,7 +113,8 @@ def _pre_tokenised_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
             text = row["text"][0].as_py().decode(errors="replace")
             starts = range(0, len(text), chunking.step)
             chunks = [text[start : start + chunking.step + chunking.overlap] for start in starts]
-            yield pa.record_batch({"identity": row["identity"].take([0] * len(starts)), "start": starts, "text": chunks})
+            owner = row["identity"].take([0] * len(starts))
+            yield pa.record_batch({"identity": owner, "start": starts, "text": chunks})
 
     @F.arrow_udf("array<int>")
     def match_ends(texts: pa.Array) -> pa.Array:

@@ -66,7 +66,8 @@ class _Counter:
 
     def _count_stretch(self, text: bytes) -> int:
         parts = self.special.split(text.decode(errors="replace"))
-        return len(parts) - 1 + sum([self.piece_counts[piece] for part in parts if part for piece in self._pieces(part)])
+        counts = [self.piece_counts[piece] for part in parts if part for piece in self._pieces(part)]
+        return sum(counts) + len(parts) - 1
 
     def _pieces(self, text: str) -> list[str]:
         if self.normalizer is not None:
