@@ -77,7 +77,10 @@ class Memo(dict):
     def __missing__(self, key):
         value = self.compute(key)
         if len(key) <= self.LONGEST_KEY:
-            if len(self) >= self.MOST_ENTRIES:
-                self.clear()
+            self.make_room()
             self[key] = value
         return value
+
+    def make_room(self) -> None:
+        if len(self) >= self.MOST_ENTRIES:
+            self.clear()

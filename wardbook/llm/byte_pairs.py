@@ -2,12 +2,14 @@
 
 import base64
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,9 @@ from wardbook.llm.texts import constant_array, identity, repeated, whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern looks at most this far past a match, so a boundary nearer to a chunk's end may be an effect of the cut.
 _LOOKAHEAD = 3
+_SPLIT = regex.compile(SPLIT_PATTERN)
+_PIECES_AT_ONCE = 2**18
+_NO_MERGE = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -49,13 +54,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], chunking: Chunking = Chunki
     byte_ids = [ranks[bytes([value])] for value in range(256)]
 
     def start_task() -> SliceFunction:
-        encoder, split = _Encoder(byte_ids, shared_rules.value), regex.compile(SPLIT_PATTERN).findall
-        return lambda texts: [encoder.encode(split(text.decode(errors="replace")) for text in texts)]
+        packed_ids = _Encoder(byte_ids, shared_rules.value).packed_ids
+        return lambda texts: [_id_lists(packed_ids([_pieces(text.decode(errors="replace")) for text in texts]))]
 
     def stitch_and_encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(byte_ids, shared_rules.value)
+        packed_ids = _Encoder(byte_ids, shared_rules.value).packed_ids
         for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-            ids = encoder.encode([_stitched_pieces(row["chunks"][0].values, chunking)])
+            runs = batched(_stitched_pieces(row["chunks"][0].values, chunking), _PIECES_AT_ONCE)
+            ids = _id_lists([b"".join(packed_ids([pieces])[0] for pieces in runs)])
             yield row.select(["doc_id", "copies"]).append_column("token_ids", ids)
 
     is_long = F.octet_length(whole_text()) > chunking.step
@@ -89,20 +95,57 @@ def _merge_rules(ranks: dict[bytes, int]) -> MergeRules:
 
 
 class _Encoder:
-    """One task's encoder, which remembers the pieces that it has merged."""
+    """One task's encoder. It remembers short pieces and merges the new ones together; a long one takes the heap."""
 
     def __init__(self, byte_ids: Sequence[int], rules: MergeRules):
-        def packed_ids(piece: str) -> bytes:
+        def merged_alone(piece: str) -> bytes:
             symbols = [byte_ids[value] for value in piece.encode()]
             merge_pairs(symbols, rules)
             return array("i", [symbol for symbol in symbols if symbol != GONE]).tobytes()
 
-        self.known = Memo(packed_ids)
-
-    def encode(self, texts: Iterable[Iterable[str]]) -> pa.Array:
+        partners, _ = rules
+        ranks = {left << 32 | right: rank for left, rights in enumerate(partners) for right, rank in rights.items()}
+        self.pairs, self.pair_ranks = pd.Index(list(ranks), np.int64), np.array([*ranks.values(), _NO_MERGE])
+        self.byte_ids, self.known = np.array(byte_ids), Memo(merged_alone)
+
+    def packed_ids(self, texts: Sequence[Sequence[str]]) -> list[bytes]:
+        """Per text, given as its pieces, the ids as 32-bit integers."""
+        new = defaultdict(list)
+        for piece in filterfalse(self.known.__contains__, set().union(*texts)):
+            if (length := len(piece.encode())) <= Memo.LONGEST_KEY:
+                new[length].append(piece)
+        self.known.update(self._merged_together(new))
         packed = [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(offsets_of(list(map(len, packed))) // ids.itemsize, ids)
+        self.known.make_room()
+        return packed
+
+    def _merged_together(self, by_length: dict[int, list[str]]) -> Iterator[tuple[str, bytes]]:
+        """The pieces of one length are the rows of a matrix. Each makes its best merge and joins those one shorter."""
+        pieces, symbols = np.empty(0, object), np.empty(0, np.int64)
+        for length in range(max(by_length, default=0), 0, -1):
+            joining = by_length.get(length, [])
+            pieces = np.concatenate([pieces, np.array(joining, object)])
+            symbols = np.concatenate([symbols, self.byte_ids[np.frombuffer("".join(joining).encode(), np.uint8)]])
+            rows = symbols.reshape(-1, length)
+            ranks = np.full(rows.shape, _NO_MERGE)
+            pairs = rows[:, :-1] << 32 | rows[:, 1:]
+            ranks[:, :-1] = self.pair_ranks[self.pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
+
+            best = ranks.argmin(1) + np.arange(0, symbols.size, length)
+            done = ranks.ravel()[best] == _NO_MERGE
+            yield from zip(pieces[done], rows[done].astype(np.int32).view(f"V{4 * length}").ravel().tolist())
+            remains = np.repeat(~done, length)
+            symbols[best], remains[best[~done] + 1] = ranks.ravel()[best], False
+            pieces, symbols = pieces[~done], symbols[remains]
+
+
+def _id_lists(packed: Sequence[bytes]) -> pa.Array:
+    ids = np.frombuffer(b"".join(packed), np.int32)
+    return pa.ListArray.from_arrays(offsets_of(list(map(len, packed))) // ids.itemsize, ids)
+
+
+def _pieces(text: str) -> list[str]:
+    return _SPLIT.findall(text, concurrent=False)
 
 
 def _pre_tokenised_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
@@ -118,8 +161,7 @@ def _pre_tokenised_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def match_ends(texts: pa.Array) -> pa.Array:
-        split = regex.compile(SPLIT_PATTERN).findall
-        ends = [np.cumsum(list(map(len, split(text.as_py()))), dtype=np.int32) for text in texts]
+        ends = [np.cumsum(list(map(len, _pieces(text.as_py()))), dtype=np.int32) for text in texts]
         return pa.array(ends, pa.list_(pa.int32()))
 
     texts = docs.select(identity(), F.col("text").cast("binary"))
@@ -142,7 +184,7 @@ def _stitched_pieces(chunks: pa.StructArray, chunking: Chunking) -> Iterator[str
     Until then, as when a pre-token is longer than the overlap, the scan goes on over the seam.
     """
     text = "".join(chunk[: chunking.step] for chunk in chunks.field("text").to_pylist())
-    match, reached = regex.compile(SPLIT_PATTERN).match, 0
+    reached = 0
     for start, ends in zip(chunks.field("start").to_pylist(), chunks.field("ends")):
         boundaries = start + np.concatenate([[0], ends.values.to_numpy()])
         if boundaries[-1] < len(text):
@@ -150,6 +192,6 @@ def _stitched_pieces(chunks: pa.StructArray, chunking: Chunking) -> Iterator[str
         while reached < boundaries[-1]:
             place = np.searchsorted(boundaries, reached)
             agreed = boundaries[place] == reached
-            trusted = boundaries[place:].tolist() if agreed else match(text, reached).span()
+            trusted = boundaries[place:].tolist() if agreed else _SPLIT.match(text, reached).span()
             yield from (text[first:last] for first, last in pairwise(trusted))
             reached = trusted[-1]
