@@ -70,10 +70,10 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
 def telling_rules(shared: DataFrame) -> DataFrame:
     """The rules and degrees of crowding that reach ``LEAST_PRECISION``, even with one more wrong pair.
 
-    Where no numbered pair gives any evidence, the same text in the same place is taken on trust.
+    If no two numbered ads share any key, the same text in the same place is taken on trust.
     """
     is_telling = F.sum("true_pairs") / (F.sum("pairs") + 1) >= LEAST_PRECISION
-    is_trusted = F.bool_and("by_text") & (F.sum("pairs") == 0)
+    is_trusted = F.bool_and("by_text") & F.lit(shared.where(F.col("pairs") > 0).isEmpty())
     return shared.groupBy(*RULE).agg((is_telling | is_trusted).alias("telling")).where("telling")
 
 
