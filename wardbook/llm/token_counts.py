@@ -2,8 +2,10 @@
 
 import json
 import re
+from itertools import filterfalse
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -34,7 +36,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
     def start_task() -> SliceFunction:
         counter = _Counter(Tokenizer.from_str(splitting), specials, alphabet, word_end, shared_rules.value)
-        return lambda texts: [list(map(len, texts)), list(map(counter.count, texts))]
+        return lambda texts: [list(map(len, texts)), counter.count(texts)]
 
     return map_texts(docs, start_task, "n_bytes long, n_tokens long")
 
@@ -59,19 +61,38 @@ class _Counter:
         spaced_special = any(len(special.split()) != 1 for special in specials)
         self.drops_spaces = not spaced_special and self._pieces("a \t\n\v\f\rb c") == ["a", "b", "c"]
 
-    def count(self, text: bytes) -> int:
-        if self.drops_spaces:
-            return sum(map(self.word_counts.__getitem__, text.split()))
-        return self._count_stretch(text)
+    def count(self, texts: list[bytes]) -> list[int]:
+        """Where white space only separates, a text's count is the sum over its words, most of which are known."""
+        if not self.drops_spaces:
+            return list(map(self._count_stretch, texts))
+        split = list(map(bytes.split, texts))
+        new = filterfalse(self.word_counts.__contains__, set().union(*split))
+        self._learn([word.decode(errors="replace") for word in new if len(word) <= Memo.LONGEST_KEY])
+        counts = [sum(map(self.word_counts.__getitem__, words)) for words in split]
+        self.word_counts.make_room()
+        return counts
+
+    def _learn(self, words: list[str]) -> None:
+        """Count new words with one call to the splitter. Any that are left out here are counted one by one."""
+        words = list(filterfalse(self.special.search, filter(str.isprintable, words)))
+        joined = self._normalized(" ".join(words))
+        ends = np.cumsum([len(word) + 1 for word in joined.split(" ")])
+        if len(ends) == len(words):
+            pieces = self.pre_tokenizer.pre_tokenize_str(joined)
+            owners = np.searchsorted(ends, [start for _, (start, _) in pieces], "right")
+            counts = np.bincount(owners, [self.piece_counts[piece] for piece, _ in pieces], len(words))
+            self.word_counts.update(zip(map(str.encode, words), counts.astype(int).tolist()))
 
     def _count_stretch(self, text: bytes) -> int:
         parts = self.special.split(text.decode(errors="replace"))
         counts = [self.piece_counts[piece] for part in parts if part for piece in self._pieces(part)]
         return sum(counts) + len(parts) - 1
 
+    def _normalized(self, text: str) -> str:
+        return text if self.normalizer is None else self.normalizer.normalize_str(text)
+
     def _pieces(self, text: str) -> list[str]:
-        if self.normalizer is not None:
-            text = self.normalizer.normalize_str(text)
+        text = self._normalized(text)
         if self.pre_tokenizer is None:
             return [text]
         return [piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(text)]
