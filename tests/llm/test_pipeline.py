@@ -1,7 +1,7 @@
 from hashlib import sha256
 
 import corpus_pipeline
-from tests.llm.corpus import prose, write_corpus
+from tests.llm.corpus import documents, prose, write_corpus
 from wardbook.llm.inputs import read_table
 from wardbook.sources.scratch import written
 
@@ -35,5 +35,11 @@ def test_every_stage_takes_odd_rows(spark, odd_corpus, tokenizer_dir):
     assert docs.count() == 20 and counts == [6, 16, 16, 20, 20]
 
 
+def test_the_filters_carry_columns_of_any_name_and_type_through_a_shuffled_join(spark, odd_corpus, at_scale):
+    docs = documents(spark, [(1, prose(7, 50))] * 3).selectExpr("*", "map(1, array(2)) AS `odd.name`")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert [tuple(row) for row in stage(spark, docs, odd_corpus).take(1)] == [(1, prose(7, 50), {1: [2]})]
+
+
 def test_an_empty_corpus_passes_through(spark, empty_corpus, tokenizer_dir):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []

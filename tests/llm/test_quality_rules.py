@@ -57,6 +57,11 @@ def test_labelled_junk_goes_and_good_documents_stay(spark, supplied_data):
     assert set(decided) == {(1, True), (0, False)}
 
 
+def test_a_good_text_stays_though_its_copies_fill_half_the_corpus(spark):
+    docs = documents(spark, [(number, prose(min(number, 200), 100)) for number in range(400)])
+    assert judge(docs, fit_log_ratios(docs.where("doc_id < 100"), docs)).where("NOT kept").isEmpty()
+
+
 def test_without_trusted_text_only_the_base_rules_reject(spark):
     docs = documents(spark, [(0, prose(0, 50)), (1, "short")])
     assert_rows(judge(docs, fit_log_ratios(docs.limit(0), docs)).select("doc_id", "kept"), [(0, True), (1, False)])

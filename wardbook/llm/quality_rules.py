@@ -2,7 +2,7 @@
 
 The last test is the importance weight of Xie et al., "Data Selection for Language Models via
 Importance Resampling" (2023), divided by the text's length and held against a fixed threshold.
-All of it runs in the JVM, and only bucket counts are shuffled.
+All of it runs in the JVM, and only hashes and counts are shuffled.
 """
 
 import math
@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.columns import bind, evaluated_once
 from wardbook.llm.texts import WORD, constant_array, whole_text, words_of
+from wardbook.operators.joins import join_lookup
 
 SYMBOL = "[#*$%&|<>]"
 # Punctuation is a token of its own, so that "buy!!" and "now!!" have an n-gram in common.
 TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 REPEAT_WINDOW = 8
+# The copies of a text together weigh as one document, or as this share of all if that is more. So the
+# table of such texts has at most a million rows.
+MOST_COPY_SHARE = 1e-6
+# Weights are whole numbers, so that their sums don't depend on the order.
+_FULL_WEIGHT = 2**16
 
 
 @dataclass(frozen=True)
@@ -32,21 +38,25 @@ class Thresholds:
 def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 2**14, smoothing: float = 5.0) -> list[float]:
     """Per hash bucket of unigrams and bigrams, the log of its probability in ``trusted`` over that in ``raw``.
 
-    Every n-gram of both tables is counted. The raw counts are scaled to the trusted total before
-    ``smoothing`` is added to both, so a bucket with little evidence gets a ratio near 0 however the
-    sizes compare. If either table has no text, all ratios are 0.
+    Every n-gram of both tables is counted, and the exact copies of a text share one weight, so a good
+    text isn't held to be untypical for being copied. Both tables' counts are scaled to the smaller
+    total before ``smoothing`` is added, so a bucket with little evidence gets a ratio near 0 however
+    the sizes compare. If either table has no text, all ratios are 0.
     """
 
     def grams(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        return docs.select(F.explode(_gram_buckets(whole_text(), buckets)), F.lit(is_trusted)).toDF("bucket", "trusted")
+        bucket = F.explode(_gram_buckets(F.col("text"), buckets)).alias("bucket")
+        return _weighted_texts(docs).select(bucket, "weight", F.lit(is_trusted).alias("trusted"))
 
-    both = grams(trusted, True).union(grams(raw, False))
-    counts = both.groupBy("bucket").agg(F.count_if("trusted"), F.count_if(~F.col("trusted"))).collect()
-    trusted_total, raw_total = sum(row[1] for row in counts), sum(row[2] for row in counts)
+    def total(is_trusted: bool) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("trusted") == is_trusted, F.col("weight")))) / _FULL_WEIGHT
+
+    counts = grams(trusted, True).union(grams(raw, False)).groupBy("bucket").agg(total(True), total(False)).collect()
+    totals = [math.fsum(row[side] for row in counts) for side in (1, 2)]
     ratios = [0.0] * buckets
-    for bucket, in_trusted, in_raw in counts if raw_total else ():
-        expected = in_raw * trusted_total / raw_total
-        ratios[bucket] = round(math.log((in_trusted + smoothing) / (expected + smoothing)), 6)
+    for bucket, *sides in counts if all(totals) else ():
+        in_trusted, in_raw = (count * min(totals) / whole + smoothing for count, whole in zip(sides, totals))
+        ratios[bucket] = round(math.log(in_trusted / in_raw), 6)
     return ratios
 
 
@@ -71,6 +81,14 @@ def keep_good(docs: DataFrame, log_ratios: Sequence[float], limits: Thresholds =
     return docs.select(F.struct("*").alias("row"), verdict.alias("verdict")).where("verdict.kept").select("row.*")
 
 
+def _weighted_texts(docs: DataFrame) -> DataFrame:
+    texts = docs.select(whole_text().alias("text")).withColumn("hash", F.xxhash64("text"))
+    allowed = max(1.0, docs.count() * MOST_COPY_SHARE)
+    copied = texts.groupBy("hash").count().where(F.col("count") > allowed)
+    weights = copied.select("hash", F.ceil(_FULL_WEIGHT * allowed / F.col("count")).alias("weight"))
+    return join_lookup(texts, weights, ["hash"], "left").fillna({"weight": _FULL_WEIGHT})
+
+
 def _verdict(text: Column, log_ratios: Sequence[float], limits: Thresholds) -> Column:
     def measures(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
