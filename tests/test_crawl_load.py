@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, duck
 from tests.samples import NAN, ad, at, day, frame, listing, ms, page
@@ -96,6 +97,16 @@ def test_the_last_of_a_repeated_key_counts_and_inner_keys_do_not(pages, neighbou
     assert_rows(ads.select("ad_position", "price", "size"), [(2, 2.0, None)])
 
 
+def test_the_other_fields_of_an_ad_before_the_mark_are_never_converted(pages, monkeypatch):
+    landed = pages(page(1, [ad(list_time=ms(1), price="trap"), ad(ad_id=2, list_time=ms(2))]))
+
+    def trapped(text):
+        return F.when(text == "trap", F.raise_error(F.lit("converted"))).otherwise(1.0)
+
+    monkeypatch.setattr("wardbook.plans.crawl.pages.to_double", trapped)
+    assert_rows(load.CrawlRules().ads_from(day(2), landed).select("ad_id", "price"), [(2, 1.0)])
+
+
 def test_an_empty_raw_table_takes_every_day(pages, raw_table, folder):
     raw = raw_table()
     assert load.load_new_days(pages(page(1, [ad(list_time=ms(-400)), ad(list_time=ms(2))])), raw, folder) is None

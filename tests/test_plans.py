@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import physical_plan
 from tests.samples import day, frame, listing
 from wardbook.catalog import all_queries
+from wardbook.plans.market import outliers
 from wardbook.plans.quality import recovery, rules
 from wardbook.plans.warehouse.analysis import daily_averages, with_place_names
 from wardbook.plans.warehouse.cleaning import clean_listings
@@ -16,6 +17,7 @@ from wardbook.schemas import DISTRICTS, HOUSE, RAW_LISTINGS, WARD_INFO
 from wardbook.session import temporary_setting
 from wardbook.sources.database import session_tables
 from wardbook.sources.inputs import input_table
+from wardbook.sources.scratch import written
 from wardbook.sources.tables import ParquetTable
 
 
@@ -88,3 +90,15 @@ def test_dimensions_without_statistics_cause_no_shuffle_of_the_rows(spark, raw_t
         with_place_names(raw.select("area_v2", "ward"), wards),
     ]:
         assert {step for step in steps(physical_plan(joined)) if "Join" in step} == {"BroadcastHashJoin"}
+
+
+def test_clipping_hands_on_only_the_distinct_prices_of_unsettled_markets(raw_table, monkeypatch):
+    unsettled = [listing(ad_id=number, price=2e9 if number else 2e12) for number in range(30)]
+    settled, handed_on = [listing(ad_id=number, area_v2=103, price=1e9 + number) for number in range(30)], []
+
+    def counted(rows):
+        handed_on.append(rows.count())
+        return written(rows)
+
+    monkeypatch.setattr(outliers, "written", counted)
+    assert outliers.clipped_prices(raw_table(*unsettled, *settled).read()).count() == 2 and handed_on == [1, 0]

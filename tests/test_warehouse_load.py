@@ -4,9 +4,9 @@ import pytest
 from pyspark import TaskContext
 
 from tests.comparing import assert_rows
-from tests.samples import NAN, ad, averages, day, frame, listing, load_record, ms, page
+from tests.samples import NAN, ad, averages, day, frame, listing, load_record, ms, page, write_tables
 from tests.stopping import data_files, stopped_at
-from wardbook.plans.warehouse import load, upkeep
+from wardbook.plans.warehouse import load, queries, upkeep
 from wardbook.plans.warehouse.analysis import daily_averages
 from wardbook.plans.warehouse.cleaning import LoadRules, clean_listings
 from wardbook.plans.warehouse.star import StarSchema
@@ -20,7 +20,7 @@ from wardbook.schemas import (
     WARD_INFO,
     WAREHOUSE_LOADS,
 )
-from wardbook.sources.database import DatabaseTable, trial_database
+from wardbook.sources.database import DATABASE_SETTINGS, TABLE_SETTINGS, DatabaseTable, session_tables, trial_database
 from wardbook.sources.tables import ParquetTable
 
 
@@ -151,6 +151,23 @@ def test_history_in_a_database_is_appended_to_once_and_the_mark_advances(spark,
     assert_rows(history.read().select("run_no", "list_time", "ward_name", "average_price"), first + third)
 
 
+def test_the_queries_take_their_database_and_its_tables_from_the_settings(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(f"{DATABASE_SETTINGS}url", trial_database(spark)["url"])
+    layouts = {"warehouse_loads": WAREHOUSE_LOADS, "ward_info": WARD_INFO, "analysis_history": ANALYSIS_HISTORY}
+    for role in layouts:
+        session.conf.set(TABLE_SETTINGS + role, f"my_{role}")
+    loads, wards, history = session_tables(session, **layouts)
+    loads.append(frame(session, WAREHOUSE_LOADS, [load_record(day(2))]))
+    wards.append(frame(session, WARD_INFO, [{"area_v2": 102, "ward": 7, "ward_name": "Bảy"}]))
+
+    data_dir = write_tables(tmp_path, raw_listings=on_days(1, 3))
+    assert queries.analysis_enriched_append(session, data_dir).count() == 1
+    assert_rows(history.read().select("list_time", "ward_name"), [(day(3), "Bảy")])
+    with pytest.raises(ValueError, match="my_warehouse_loads already holds rows"):
+        queries.analysis_database_append(session, data_dir)
+
+
 def test_a_warehouse_in_a_database_is_extended_refreshed_and_repaired(spark, raw_table, listings, folder):
     database = trial_database(spark)
     house, analysis, loads = (

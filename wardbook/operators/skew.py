@@ -35,11 +35,18 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(*[F.when(key_hash.isin(heavy), tasks) for tasks, heavy in keys_by_tasks.items()], F.lit(1))
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` reads. Counted in the JVM, since ``inputFiles`` would copy every name into Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that has too few splits to keep the cores busy, ahead of costly work on each row."""
-    if rows.isStreaming:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # Counting the splits would run the shuffles of the input's plan, so a large input is told by its files.
+    if rows.isStreaming or file_count(rows) > 2 * cores:
         return rows
-    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    splits = rows.rdd.getNumPartitions()
     if cores // 2 < splits <= 2 * cores:
         # Some may be empty, since all rows of a Parquet row group go to one split.
         splits = rows.select(F.spark_partition_id()).distinct().count()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardbook.operators.skew import file_count
 from wardbook.sources.folders import Folder
 from wardbook.sources.tables import ParquetTable
 
@@ -41,14 +42,9 @@ def replay(table: ParquetTable, landing: Folder, batches: int = 3) -> DataFrame:
     The table's own files are streamed. Only if they are too few are its rows first cut into more in ``landing``.
     """
     rows = table.read()
-    if _file_count(rows) < batches:
+    if file_count(rows) < batches:
         count, file_bytes = rows.agg(F.count("*"), F.zeroifnull(F.max("_metadata.file_size"))).first()
         tasks = min(1 + file_bytes // (batches * LEAST_FILE_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
         rows.write.option("maxRecordsPerFile", math.ceil(count / (batches * tasks))).parquet(landing.path)
         table = ParquetTable(landing, table.schema)
-    return table.read_stream(min(math.ceil(_file_count(table.read()) / batches), MOST_FILES_PER_BATCH))
-
-
-def _file_count(rows: DataFrame) -> int:
-    """Counted in the JVM, since ``inputFiles`` would copy every name into Python."""
-    return len(rows._jdf.inputFiles())
+    return table.read_stream(min(math.ceil(file_count(table.read()) / batches), MOST_FILES_PER_BATCH))
