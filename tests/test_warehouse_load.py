@@ -151,6 +151,18 @@ def test_history_in_a_database_is_appended_to_once_and_the_mark_advances(spark,
     assert_rows(history.read().select("run_no", "list_time", "ward_name", "average_price"), first + third)
 
 
+def test_rows_that_arrive_before_a_stopped_append_resumes_wait_for_the_next_run(raw_table, listings, stored, folder):
+    raw, history = raw_table(*on_days(1)), ParquetTable(folder / "history", ANALYSIS_HISTORY, "list_time")
+    run = (raw, stored("loads", WAREHOUSE_LOADS, []), stored("wards", WARD_INFO, []), history, folder / "journal")
+    with stopped_at(load, "record_loads"):
+        load.append_history(*run)
+    raw.append(listings(*on_days(1, 2)))
+    for _ in range(2):
+        load.append_history(*run)
+    expected = [(1, day(1), 1), (2, day(1), 2), (2, day(2), 1)]
+    assert_rows(history.read().select("run_no", "list_time", "number_list"), expected)
+
+
 def test_the_queries_take_their_database_and_its_tables_from_the_settings(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(f"{DATABASE_SETTINGS}url", trial_database(spark)["url"])
