@@ -65,7 +65,7 @@ def test_base_scores_match_brute_force(spark, any_corpus):
         return sorted((row[:6] for row in rows), key=lambda row: (str(row[0]), row[-1]))
 
     rows = language_model_scores(spark, any_corpus).collect()
-    assert in_order(rows) == [pytest.approx(row, rel=1e-9) for row in in_order(expected)]
+    assert in_order(rows) == [(*counted, pytest.approx(score, rel=1e-9)) for *counted, score in in_order(expected)]
     assert all(-math.inf < row.score <= 0 for row in rows)
 
 

@@ -5,7 +5,9 @@ The templates are ranked by the bytes that they save, and the winners are aligne
 get the exact differences in wording. Case, punctuation and line breaks are no part of the wording.
 """
 
+import random
 import re
+import string
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import pairwise
@@ -18,9 +20,13 @@ from pyspark.sql import functions as F
 from wardbook.llm.batches import SliceFunction, map_texts
 from wardbook.llm.license_templates import CUES, standard_templates
 
-# A template wins if it saves this share of its own length. A verbatim copy saves about half.
-LEAST_SAVING = 0.1
+# A template wins if it saves this share of its own length. A verbatim copy saves about half, and a
+# short one among similar words about a tenth. A needless winner costs only its comparison.
+LEAST_SAVING = 0.05
 
+# Zstandard doesn't entropy-code a few dozen bytes, so a dictionary could make a short block larger.
+# Behind every block comes this jumble, which matches nothing and keeps the coding the same for all sizes.
+_FILLER = "".join(random.Random(0).choices(string.ascii_lowercase + string.digits, k=300)).encode()
 _WORD = re.compile(r"[^\W_]+")
 _NOTICES = (
     "notices array<struct<start: long, end: long, license: string, saved_bytes: int, matched_words: int,"
@@ -132,7 +138,7 @@ class _Scanner:
                 yield start, min(start + 2 * self.longest, last)
 
     def _best_notice(self, words: list[str]) -> _Notice | None:
-        block = f" {' '.join(words)} ".encode() + b"\1" * 16
+        block = f" {' '.join(words)} ".encode() + _FILLER
         plain_size = len(self.unaided.compress(block))
         savings = [plain_size - len(compressor.compress(block)) for compressor in self.aided]
         winners = [number for number, saving in enumerate(savings) if saving >= self.least_savings[number]]
