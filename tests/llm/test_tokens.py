@@ -2,9 +2,13 @@
 
 import json
 import random
+import sys
+import unicodedata
 from hashlib import sha256
+from itertools import batched
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,8 +18,9 @@ from tokenizers import Tokenizer
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, stored_rows
 from wardbook.llm.batches import Memo
-from wardbook.llm.byte_pairs import SPLIT_PATTERN, Chunking, decoded, encode, read_ranks
+from wardbook.llm.byte_pairs import Chunking, decoded, encode, read_ranks
 from wardbook.llm.merging import GONE, merge_pairs, merge_rules
+from wardbook.llm.pre_tokens import SPLIT_PATTERN
 from wardbook.llm.queries import COUNTING_TOKENIZER, ENCODING_RANKS, encoding_digests, token_counts
 from wardbook.llm.token_counts import count_tokens
 
@@ -26,7 +31,7 @@ def scrambled_texts(count: int) -> list[str]:
     """Made up for the test: jumbles of the characters at which pre-tokens begin and end."""
     draw = random.Random(0)
     parts = [" ", "  ", "\n", "\u00a0", "'", "'re", "'ll", "s", "r", "e", "A", "é", "\u0301", "7", "!"]
-    parts += ["😀", "Σ", "a" * 40]
+    parts += ["😀", "Σ", "\ua7ce", "\U00011de0", "a" * 40]
     return ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(count)]
 
 
@@ -91,6 +96,16 @@ def test_seams_anywhere_leave_the_ids_unchanged(spark, tokenizer_dir, chunking):
     assert_rows(encode(documents(spark, rows), ranks, chunking), expected)
 
 
+def test_the_newest_letters_and_digits_are_split_as_the_library_does(spark, tokenizer_dir):
+    ranks = read_ranks(tokenizer_dir / ENCODING_RANKS)
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe joins a symbol before it, but after a letter or digit it opens a contraction.
+    probes = [f"{one}'s" for one in known if unicodedata.ucd_3_2_0.category(one) == "Cn"]
+    rows, library = list(enumerate(map(" ".join, batched(probes, 50)))), library_encoding(ranks)
+    expected = {doc_id: library.encode_ordinary(text) for doc_id, text in rows}
+    assert dict(encode(documents(spark, rows), ranks).collect()) == expected
+
+
 def test_decoding_gives_raw_bytes_and_null_for_bad_ids(spark):
     ranks = {b"\xc3": 0, b"\xa9": 1, b"ab": 3}
     lists = [[0, 1, 3], [0], [], None, [2], [4], [99], [-1], [0, None]]

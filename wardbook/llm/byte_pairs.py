@@ -11,20 +11,15 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.columns import bind
 from wardbook.llm.batches import Memo, SliceFunction, map_texts, offsets_of
 from wardbook.llm.merging import GONE, MergeRules, merge_pairs, merge_rules
+from wardbook.llm.pre_tokens import LOOKAHEAD, pre_token_span, pre_tokens
 from wardbook.llm.texts import constant_array, identity, repeated, whole_text
 
-# The pre-tokens of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The pattern looks at most this far past a match, so a boundary nearer to a chunk's end may be an effect of the cut.
-_LOOKAHEAD = 3
-_SPLIT = regex.compile(SPLIT_PATTERN)
 _PIECES_AT_ONCE = 2**18
 _NO_MERGE = 2**31 - 1
 
@@ -55,7 +50,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], chunking: Chunking = Chunki
 
     def start_task() -> SliceFunction:
         packed_ids = _Encoder(byte_ids, shared_rules.value).packed_ids
-        return lambda texts: [_id_lists(packed_ids([_pieces(text.decode(errors="replace")) for text in texts]))]
+        return lambda texts: [_id_lists(packed_ids([pre_tokens(text.decode(errors="replace")) for text in texts]))]
 
     def stitch_and_encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed_ids = _Encoder(byte_ids, shared_rules.value).packed_ids
@@ -144,10 +139,6 @@ def _id_lists(packed: Sequence[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(list(map(len, packed))) // ids.itemsize, ids)
 
 
-def _pieces(text: str) -> list[str]:
-    return _SPLIT.findall(text, concurrent=False)
-
-
 def _pre_tokenised_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Per distinct document: ``doc_id``, ``copies`` and its ``chunks`` in order, with the ends of their matches."""
 
@@ -161,7 +152,7 @@ def _pre_tokenised_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def match_ends(texts: pa.Array) -> pa.Array:
-        ends = [np.cumsum(list(map(len, _pieces(text.as_py()))), dtype=np.int32) for text in texts]
+        ends = [np.cumsum(list(map(len, pre_tokens(text.as_py()))), dtype=np.int32) for text in texts]
         return pa.array(ends, pa.list_(pa.int32()))
 
     texts = docs.select(identity(), F.col("text").cast("binary"))
@@ -188,10 +179,11 @@ def _stitched_pieces(chunks: pa.StructArray, chunking: Chunking) -> Iterator[str
     for start, ends in zip(chunks.field("start").to_pylist(), chunks.field("ends")):
         boundaries = start + np.concatenate([[0], ends.values.to_numpy()])
         if boundaries[-1] < len(text):
-            boundaries = boundaries[boundaries <= max(start, boundaries[-1] - _LOOKAHEAD)]
+            # A boundary near a chunk's end may be an effect of the cut.
+            boundaries = boundaries[boundaries <= max(start, boundaries[-1] - LOOKAHEAD)]
         while reached < boundaries[-1]:
             place = np.searchsorted(boundaries, reached)
             agreed = boundaries[place] == reached
-            trusted = boundaries[place:].tolist() if agreed else _SPLIT.match(text, reached).span()
+            trusted = boundaries[place:].tolist() if agreed else pre_token_span(text, reached)
             yield from (text[first:last] for first, last in pairwise(trusted))
             reached = trusted[-1]
