@@ -8,8 +8,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.comparing import assert_rows
-from tests.llm.corpus import ascii_lower, documents, prose, stored_rows, write_corpus
+from tests.llm.corpus import ascii_lower, documents, plan_steps, prose, stored_rows, write_corpus
 from wardbook.llm import decontamination
+from wardbook.llm.inputs import read_table
 from wardbook.llm.queries import benchmark_overlap
 from wardbook.llm.suffix_arrays import BREAK, SuffixArray
 
@@ -60,7 +61,10 @@ def test_dense_overlaps_in_any_number_of_blocks_and_shards(spark, tmp_path, monk
 
     rows, items = [(n, text(0, 200)) for n in range(60)], [(n, text(7, 40)) for n in range(15)]
     corpus = write_corpus(tmp_path, rows + rows[:3], items=items)
-    assert_rows(benchmark_overlap(spark, corpus).drop("longest_match"), overlaps(corpus))
+    expected = overlaps(corpus)
+    assert_rows(benchmark_overlap(spark, corpus).drop("longest_match"), expected)
+    kept = decontamination.drop_contaminated(*[read_table(spark, corpus, name) for name in ("documents", "benchmark")])
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id, *_, contaminated in expected if not contaminated])
 
 
 def test_matches_are_the_longest_and_never_cross_documents(spark):
@@ -78,3 +82,17 @@ def test_a_document_goes_from_exactly_a_twentieth_on(spark):
     benchmark = documents(spark, [(0, item)]).toDF("item_id", "text")
     assert_rows(decontamination.drop_contaminated(documents(spark, rows), benchmark), [rows[1], *rows[3:]])
     assert_rows(decontamination.drop_contaminated(documents(spark, rows), benchmark.limit(0)), rows)
+
+
+def test_dropping_shuffles_no_document_and_changes_no_value(spark, at_scale):
+    item = prose(0, 13)
+    docs = spark.range(90, numPartitions=3 * spark.sparkContext.defaultParallelism).selectExpr(
+        "id AS doc_id",
+        f"CASE id % 3 WHEN 0 THEN '{item}' WHEN 1 THEN 'clean é' END AS text",
+        "timestamp_micros(id) AS seen",
+        "timestamp_ntz'2024-03-10 02:30:00' AS n_words",
+        "named_struct('price', CAST(id / 7 AS decimal(20, 9)), 'tags', map(id, array(NULL, 'a'))) AS `odd.name`",
+    )
+    kept = decontamination.drop_contaminated(docs, documents(spark, [(0, item)]).toDF("item_id", "text"))
+    assert kept.dtypes == docs.dtypes and not re.search("Exchange|Join", plan_steps(kept))
+    assert kept.collect() == docs.where("doc_id % 3 > 0").collect()

@@ -6,11 +6,12 @@ it for every suffix of every benchmark item. The corpus is read in place and nev
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,27 +42,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     A null or empty text has no words, as a document and as an item. A repeated item counts once, and
     a null ``item_id`` reads as the empty string.
     """
-    found = _contamination(docs, benchmark, window, least_percent)
+    found = _judged(_search_all(docs, _blocks(benchmark), window), least_percent)
     return found.select("identity.doc_id", *found.drop("identity").columns)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, least_percent: int = 5) -> DataFrame:
-    """The documents that ``find_contamination`` doesn't call contaminated."""
-    return without(docs, _contamination(docs, benchmark, window, least_percent).where("contaminated"))
+    """The documents that ``find_contamination`` doesn't call contaminated.
 
+    If the benchmark is one block, each document is kept or dropped by the task that searches it, in
+    one scan and however many are hit. With more blocks the verdicts are joined back to the documents.
+    """
+    blocks = _blocks(benchmark)
+    if len(blocks) > 1:
+        return without(docs, _judged(_search_all(docs, blocks, window), least_percent).where("contaminated"))
+    found = _search(docs, blocks[0], window, F.struct("*").alias("row"))
+    return _judged(found, least_percent).where("NOT contaminated").select("row.*")
 
-def _contamination(docs: DataFrame, benchmark: DataFrame, window: int, least_percent: int) -> DataFrame:
-    if window < 1:
-        raise ValueError("a window needs at least one word")
-    searches = [_search(docs, items, window) for items in _blocks(benchmark)]
-    found = searches[0] if len(searches) == 1 else _combined(searches)
+
+def _judged(found: DataFrame, least_percent: int) -> DataFrame:
     hits = F.col("n_hit")
     return found.withColumns(
         {"n_hit": _covered(F.col("matches")), "item_ids": F.sort_array(F.array_distinct("matches.item_id"))}
     ).withColumn("contaminated", (hits > 0) & (100 * hits >= least_percent * F.col("n_words")))
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
+def _blocks(benchmark: DataFrame) -> list[Broadcast]:
+    """The items as pairs of id and text, in one block or more."""
     name = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(name.alias("item_id"), whole_text().cast("binary").alias("text"))
     size = F.octet_length("item_id") + F.length("text") + 16
@@ -71,17 +77,22 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
         in_order = OrderedGroups.of(items.distinct().withColumn("all", F.lit(0)), ["all"], ["item_id", "text"])
         measured = written(in_order.with_running_total("bytes", size).rows)
         blocks = [measured.where(F.ceil(F.col("bytes") / BLOCK_BYTES) == number + 1) for number in range(count)]
-    for block in blocks:
-        yield [(row.item_id, bytes(row.text)) for row in block.collect()]
+    broadcast = benchmark.sparkSession.sparkContext.broadcast
+    return [broadcast([(row.item_id, bytes(row.text)) for row in block.collect()]) for block in blocks]
 
 
-def _search(docs: DataFrame, items: Sequence[tuple[str, bytes]], window: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+def _search(docs: DataFrame, block: Broadcast, window: int, carried: Column) -> DataFrame:
+    if window < 1:
+        raise ValueError("a window needs at least one word")
     columns = f"n_words long, matches {_MATCHES}"
-    return map_texts(docs, lambda: _TestSet(shared.value, window).search_shard, columns, [identity()], SHARD_BYTES)
+    return map_texts(docs, lambda: _TestSet(block.value, window).search_shard, columns, [carried], SHARD_BYTES)
 
 
-def _combined(searches: Sequence[DataFrame]) -> DataFrame:
+def _search_all(docs: DataFrame, blocks: Sequence[Broadcast], window: int) -> DataFrame:
+    """Per row: ``identity``, ``n_words`` and the ``matches`` in all blocks."""
+    searches = [_search(docs, block, window, identity()) for block in blocks]
+    if len(searches) == 1:
+        return searches[0]
     matches = F.sort_array(F.array_distinct(F.flatten(F.collect_set("matches"))))
     copies = (F.count("*") / len(searches)).cast("long")
     merged = reduce(DataFrame.union, searches).groupBy("identity", "n_words")
