@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -62,6 +63,18 @@ def test_a_good_text_stays_though_its_copies_fill_half_the_corpus(spark):
     assert judge(docs, fit_log_ratios(docs.where("doc_id < 100"), docs)).where("NOT kept").isEmpty()
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_a_good_text_stays_though_its_near_copies_fill_a_third_of_the_corpus(spark, edits):
+    def near_copy(number: int) -> str:
+        words = prose(-1, 100).split()
+        for place in random.Random(number).sample(range(len(words)), edits):
+            words[place] = f"edit{number}"
+        return " ".join(words)
+
+    docs = documents(spark, [(n, near_copy(n) if n >= 1000 else prose(n + 2, 100)) for n in range(1500)])
+    assert judge(docs, fit_log_ratios(docs.where("doc_id < 500"), docs)).where("NOT kept").isEmpty()
+
+
 def test_without_trusted_text_only_the_base_rules_reject(spark):
     docs = documents(spark, [(0, prose(0, 50)), (1, "short")])
     assert_rows(judge(docs, fit_log_ratios(docs.limit(0), docs)).select("doc_id", "kept"), [(0, True), (1, False)])

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.columns import bind, evaluated_once
 from wardbook.llm.texts import WORD, constant_array, whole_text, words_of
-from wardbook.operators.joins import join_lookup
+from wardbook.operators.joins import Lookup
 
 SYMBOL = "[#*$%&|<>]"
 # Punctuation is a token of its own, so that "buy!!" and "now!!" have an n-gram in common.
 TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 REPEAT_WINDOW = 8
-# The copies of a text together weigh as one document, or as this share of all if that is more. So the
-# table of such texts has at most a million rows.
-MOST_COPY_SHARE = 1e-6
+# Copies are told by two landmarks: the runs of this many tokens at a text's lowest and highest token hash.
+LANDMARK_TOKENS = 8
+# The texts with one landmark together weigh as one document, or as this share of all if that is more. So the
+# table of such landmarks has at most 20,000 rows.
+MOST_COPY_SHARE = 1e-4
 # Weights are whole numbers, so that their sums don't depend on the order.
 _FULL_WEIGHT = 2**16
 
@@ -38,15 +40,15 @@ class Thresholds:
 def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 2**14, smoothing: float = 5.0) -> list[float]:
     """Per hash bucket of unigrams and bigrams, the log of its probability in ``trusted`` over that in ``raw``.
 
-    Every n-gram of both tables is counted, and the exact copies of a text share one weight, so a good
-    text isn't held to be untypical for being copied. Both tables' counts are scaled to the smaller
-    total before ``smoothing`` is added, so a bucket with little evidence gets a ratio near 0 however
-    the sizes compare. If either table has no text, all ratios are 0.
+    Every n-gram of both tables is counted, and the exact and near copies of a text share one weight,
+    so a good text isn't held to be untypical for being copied. Both tables' counts are scaled to the
+    smaller total before ``smoothing`` is added, so a bucket with little evidence gets a ratio near 0
+    however the sizes compare. If either table has no text, all ratios are 0.
     """
 
     def grams(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        bucket = F.explode(_gram_buckets(F.col("text"), buckets)).alias("bucket")
-        return _weighted_texts(docs).select(bucket, "weight", F.lit(is_trusted).alias("trusted"))
+        listed = _weighted_tokens(docs).select(F.explode(_gram_hashes(F.col("tokens"))).alias("gram"), "weight")
+        return listed.select(F.pmod("gram", buckets).alias("bucket"), "weight", F.lit(is_trusted).alias("trusted"))
 
     def total(is_trusted: bool) -> Column:
         return F.zeroifnull(F.sum(F.when(F.col("trusted") == is_trusted, F.col("weight")))) / _FULL_WEIGHT
@@ -81,12 +83,24 @@ def keep_good(docs: DataFrame, log_ratios: Sequence[float], limits: Thresholds =
     return docs.select(F.struct("*").alias("row"), verdict.alias("verdict")).where("verdict.kept").select("row.*")
 
 
-def _weighted_texts(docs: DataFrame) -> DataFrame:
-    texts = docs.select(whole_text().alias("text")).withColumn("hash", F.xxhash64("text"))
-    allowed = max(1.0, docs.count() * MOST_COPY_SHARE)
-    copied = texts.groupBy("hash").count().where(F.col("count") > allowed)
-    weights = copied.select("hash", F.ceil(_FULL_WEIGHT * allowed / F.col("count")).alias("weight"))
-    return join_lookup(texts, weights, ["hash"], "left").fillna({"weight": _FULL_WEIGHT})
+def _weighted_tokens(docs: DataFrame) -> DataFrame:
+    """Each document's hashed ``tokens`` and its ``weight``, which the more frequent of its landmarks sets."""
+    texts = docs.select(_token_hashes(whole_text()).alias("tokens"), F.lit(_FULL_WEIGHT).alias("weight"))
+    landmarks = [_landmark(F.col("tokens"), extreme("tokens")) for extreme in (F.array_min, F.array_max)]
+    listed = texts.select(F.explode(F.array_distinct(F.array(*landmarks))).alias("landmark"))
+    allowed, copies = max(1.0, docs.count() * MOST_COPY_SHARE), F.col("count")
+    share = F.ceil(_FULL_WEIGHT * allowed / copies).alias("share")
+    shares = Lookup(listed.groupBy("landmark").count().where(copies > allowed).select("landmark", share), ["landmark"])
+    for landmark in landmarks:
+        marked = shares.attach(texts.withColumn("landmark", landmark), "left")
+        texts = marked.select("tokens", F.least("weight", "share").alias("weight"))
+    return texts
+
+
+def _landmark(tokens: Column, anchor: Column) -> Column:
+    """A hash of the run of tokens from ``anchor`` on, or of the text's last run. An edit elsewhere leaves it alone."""
+    start = F.least(F.array_position(tokens, anchor).cast("int"), F.size(tokens) - LANDMARK_TOKENS + 1)
+    return F.xxhash64(F.slice(tokens, F.greatest(start, F.lit(1)), LANDMARK_TOKENS))
 
 
 def _verdict(text: Column, log_ratios: Sequence[float], limits: Thresholds) -> Column:
@@ -110,24 +124,25 @@ def _verdict(text: Column, log_ratios: Sequence[float], limits: Thresholds) -> C
     return F.zip_with(F.array(bind(words_of(text), measures)), F.array(_mean_ratio(text, log_ratios)), decided)[0]
 
 
-def _gram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of each unigram and bigram. All bigrams of one token twice count as the same, a stutter."""
+def _token_hashes(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda token: F.xxhash64(token))
 
-    def bigram(first: Column, second: Column) -> Column:
-        return F.when(first == second, F.lit(0).cast("long")).otherwise(F.pmod(F.xxhash64(first, second), buckets))
 
-    def both(hashes: Column) -> Column:
-        return F.concat(F.transform(hashes, lambda token: F.pmod(token, buckets)), _paired(hashes, 1, bigram))
+def _gram_hashes(tokens: Column) -> Column:
+    """The hash of each unigram and bigram. All bigrams of one token twice count as the same, a stutter."""
+
+    def bigram(first: Column, second: Column) -> Column:
+        return F.when(first == second, F.lit(0).cast("long")).otherwise(F.xxhash64(first, second))
 
-    return bind(F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda token: F.xxhash64(token)), both)
+    return F.concat(tokens, _paired(tokens, 1, bigram))
 
 
 def _mean_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     def mean(grams: Column, table: Column) -> Column:
-        total = F.aggregate(grams, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
+        total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + table[F.pmod(gram, len(log_ratios))])
         return total / F.greatest(F.size(grams), F.lit(1))
 
-    grams = _gram_buckets(text, len(log_ratios))
+    grams = bind(_token_hashes(text), _gram_hashes)
     return F.zip_with(F.array(grams), F.array(constant_array(log_ratios, "double")), mean)[0]
 
 
