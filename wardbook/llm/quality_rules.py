@@ -45,21 +45,12 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 2**14, smo
     smaller total before ``smoothing`` is added, so a bucket with little evidence gets a ratio near 0
     however the sizes compare. If either table has no text, all ratios are 0.
     """
-
-    def grams(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        listed = _weighted_tokens(docs).select(F.explode(_gram_hashes(F.col("tokens"))).alias("gram"), "weight")
-        return listed.select(F.pmod("gram", buckets).alias("bucket"), "weight", F.lit(is_trusted).alias("trusted"))
-
-    def total(is_trusted: bool) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("trusted") == is_trusted, F.col("weight")))) / _FULL_WEIGHT
-
-    counts = grams(trusted, True).union(grams(raw, False)).groupBy("bucket").agg(total(True), total(False)).collect()
-    totals = [math.fsum(row[side] for row in counts) for side in (1, 2)]
-    ratios = [0.0] * buckets
-    for bucket, *sides in counts if all(totals) else ():
-        in_trusted, in_raw = (count * min(totals) / whole + smoothing for count, whole in zip(sides, totals))
-        ratios[bucket] = round(math.log(in_trusted / in_raw), 6)
-    return ratios
+    sides = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
+    totals = [math.fsum(counts) for counts in sides]
+    if not all(totals):
+        return [0.0] * buckets
+    smoothed = [[count * min(totals) / total + smoothing for count in counts] for counts, total in zip(sides, totals)]
+    return [round(math.log(in_trusted / in_raw), 6) for in_trusted, in_raw in zip(*smoothed)]
 
 
 def judge(docs: DataFrame, log_ratios: Sequence[float], limits: Thresholds = Thresholds()) -> DataFrame:
@@ -83,6 +74,17 @@ def keep_good(docs: DataFrame, log_ratios: Sequence[float], limits: Thresholds =
     return docs.select(F.struct("*").alias("row"), verdict.alias("verdict")).where("verdict.kept").select("row.*")
 
 
+def _bucket_counts(docs: DataFrame, buckets: int) -> list[float]:
+    """The weighted n-grams per bucket. With no lambda between tokens and sums, Spark compiles one loop."""
+    tokens, token, following = F.col("tokens"), F.col("token"), F.col("following")
+    neighbours = F.arrays_zip(tokens, F.slice(tokens, 2, F.size(tokens)))
+    pairs = _weighted_tokens(docs).select("weight", F.inline(neighbours).alias("token", "following"))
+    both = F.array(token, F.when(following.isNotNull(), _bigram(token, following)))
+    grams = pairs.select("weight", F.explode(both).alias("gram"))
+    sums = dict(grams.groupBy(F.pmod("gram", buckets)).agg(F.sum("weight")).collect())
+    return [sums.get(bucket, 0) / _FULL_WEIGHT for bucket in range(buckets)]
+
+
 def _weighted_tokens(docs: DataFrame) -> DataFrame:
     """Each document's hashed ``tokens`` and its ``weight``, which the more frequent of its landmarks sets."""
     texts = docs.select(_token_hashes(whole_text()).alias("tokens"), F.lit(_FULL_WEIGHT).alias("weight"))
@@ -128,13 +130,9 @@ def _token_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda token: F.xxhash64(token))
 
 
-def _gram_hashes(tokens: Column) -> Column:
-    """The hash of each unigram and bigram. All bigrams of one token twice count as the same, a stutter."""
-
-    def bigram(first: Column, second: Column) -> Column:
-        return F.when(first == second, F.lit(0).cast("long")).otherwise(F.xxhash64(first, second))
-
-    return F.concat(tokens, _paired(tokens, 1, bigram))
+def _bigram(first: Column, second: Column) -> Column:
+    """The hash of two tokens in a row. All bigrams of one token twice count as the same, a stutter."""
+    return F.when(first == second, F.lit(0).cast("long")).otherwise(F.xxhash64(first, second))
 
 
 def _mean_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
@@ -142,7 +140,7 @@ def _mean_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
         total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + table[F.pmod(gram, len(log_ratios))])
         return total / F.greatest(F.size(grams), F.lit(1))
 
-    grams = bind(_token_hashes(text), _gram_hashes)
+    grams = bind(_token_hashes(text), lambda tokens: F.concat(tokens, _paired(tokens, 1, _bigram)))
     return F.zip_with(F.array(grams), F.array(constant_array(log_ratios, "double")), mean)[0]
 
 
