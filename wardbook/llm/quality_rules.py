@@ -6,6 +6,8 @@ All of it runs in the JVM, and only hashes and counts are shuffled.
 """
 
 import math
+import re
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.columns import bind, evaluated_once
-from wardbook.llm.texts import WORD, constant_array, whole_text, words_of
+from wardbook.llm.texts import constant_array, whole_text
 from wardbook.operators.joins import Lookup
 
 SYMBOL = "[#*$%&|<>]"
+# ASCII white space and punctuation. Java finds listed characters with one lookup, but tries ranges in turn.
+_SPACES, _MARKS = re.escape(string.whitespace), re.escape(string.punctuation)
+WORD = f"[^{_SPACES}]+"
 # Punctuation is a token of its own, so that "buy!!" and "now!!" have an n-gram in common.
-TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+TOKEN = f"[^{_SPACES}{_MARKS}]+|[{_MARKS}]+"
 REPEAT_WINDOW = 8
 # Copies are told by two landmarks: the runs of this many tokens at a text's lowest and highest token hash.
 LANDMARK_TOKENS = 8
@@ -123,7 +128,8 @@ def _verdict(text: Column, log_ratios: Sequence[float], limits: Thresholds) -> C
         kept = ~failed & (log_ratio >= limits.least_log_ratio)
         return found.withField("base_failed", failed).withField("kept", kept).withField("log_ratio", log_ratio)
 
-    return F.zip_with(F.array(bind(words_of(text), measures)), F.array(_mean_ratio(text, log_ratios)), decided)[0]
+    measured = bind(F.regexp_extract_all(text, F.lit(WORD), 0), measures)
+    return F.zip_with(F.array(measured), F.array(_mean_ratio(text, log_ratios)), decided)[0]
 
 
 def _token_hashes(text: Column) -> Column:

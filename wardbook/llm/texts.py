@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.joins import Lookup
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array that Catalyst folds into a single literal, which stays cheap to plan with many thousand values."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
