@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import ascii_lower, documents, plain_words, stored_rows
+from wardbook.llm import suffix_tree
 from wardbook.llm.queries import language_model_scores
 from wardbook.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
 
@@ -81,10 +82,30 @@ def test_scores_match_a_plain_model_whose_distributions_sum_to_one(spark):
         logs = [math.log10(probability(token, tuple(tokens[max(at - 3, 0) : at]))) for at, token in enumerate(tokens)]
         assert row.score == pytest.approx(sum(logs))
 
-    words = list(tree.frequent)
-    pairs = [divmod(key, len(words)) for key in tree.levels[0].keys]
-    states = {(words[first], words[last]): kept for (first, last), kept in zip(pairs, tree.levels[1].is_state)}
-    assert states[b"d", b"b"] and not states[b"g", b"h"]
+    states = {bytes(row.gram) for row in tree.grams.where("context_words > 0").collect()}
+    assert b"d b" in states and b"g h" not in states
+
+
+def test_a_predictive_context_is_kept_however_much_other_text_there_is(spark):
+    phrases = ["seldom seen", f"{'long' * 20} word"]
+    copies = spark.range(2, 702).selectExpr("id AS doc_id", "repeat('la ', 10000) AS text")
+    tree = fit_suffix_tree(copies.union(documents(spark, enumerate(phrases * 5))))
+    root_total = 700 * 10_001 + 30 + 0.5 * 7
+    second, end = [(5 + 50 * (count + 0.5) / root_total) / 55 for count in (5, 710)]
+    # The end follows both the second word and the whole phrase every time, so it is smoothed twice.
+    expected = math.log10(5.5 / root_total * second * (5 + 50 * end) / 55)
+    rows = score_texts(documents(spark, enumerate(phrases)), tree).collect()
+    assert [(row.score, row.mean_context) for row in rows] == [pytest.approx((expected, 1))] * 2
+
+
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, monkeypatch, at_scale):
+    docs = documents(spark, [(seed, patterned_text(seed)) for seed in range(240)])
+    expected = sorted(score_texts(docs, fit_suffix_tree(docs.where("doc_id < 200"))).collect())
+    monkeypatch.setattr(suffix_tree, "FILTER_BYTES", 8)
+    tree = fit_suffix_tree(docs.where("doc_id < 200"))
+    for head_bytes in (0, 2000):
+        monkeypatch.setattr(suffix_tree, "HEAD_BYTES", head_bytes)
+        assert sorted(score_texts(docs, tree).collect()) == expected
 
 
 def test_contexts_make_held_out_text_likelier(spark, supplied_data):

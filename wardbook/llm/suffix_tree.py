@@ -1,23 +1,25 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-The root predicts a token by its count in the whole vocabulary, which is a table of any size. The
-other states are contexts of one or more words. The tree grows a level per pass over the corpus:
-the n-grams whose two halves are frequent are counted exactly, and a context becomes a state if
-what follows it diverges enough from what its own longest state predicts.
+The root predicts a token by its count in the whole vocabulary. The other states are contexts of
+one or more words. The tree grows a level per pass over the corpus: the n-grams whose two halves
+are frequent are counted exactly, and a context becomes a state if what follows it diverges enough
+from what its own longest state predicts. Every level is a table of any size.
+
+A text's score is a sum over its n-grams, since each state only corrects the next shorter one. So
+the terms of the most frequent n-grams can be added where the text is read, and all others by a join.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import repeat
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from wardbook.llm.batches import SliceFunction, map_texts, offsets_of, text_slices, with_text_bytes
 from wardbook.operators.joins import salted_join
@@ -27,51 +29,45 @@ from wardbook.sources.scratch import written
 END = b"\n"
 # Added to every count at the root, and to that of one more token, which stands for all unknown ones.
 ROOT_SMOOTHING = 0.5
-_UNLISTED = -1
-_COUNTED_BYTES = 8 * 2**20
+# Bounds on what is broadcast. They decide how much is shuffled, and never a result.
+HEAD_BYTES = 16 * 2**20
+FILTER_BYTES = 16 * 2**20
+_SLICE_BYTES = 4 * 2**20
+# Logarithms are whole multiples of one over this, so that their sums don't depend on the order.
+_PRECISION = 2**32
+# What each occurrence of an n-gram adds to its text: to the known tokens, to log10 of the probability at the root
+# over that of unknown tokens, to log10 of the tree's probability over the root's, and to the lengths of the states.
+_TERMS = ("known", "root", "lift", "context_words")
 
 
 @dataclass(frozen=True)
 class Growth:
     """How the tree grows.
 
-    A context or its successor is considered if it makes up ``least_share`` of the training tokens,
-    occurs ``least_count`` times, and has no word beyond ``longest_word`` bytes. So a level never has
-    more than ``1 / least_share`` entries, which is the bound on what is broadcast. ``least_gain`` is
-    the divergence test: the context's count times the Kullback-Leibler divergence, in nats per
-    successor. ``prior`` is how many observations the shorter state's prediction is worth.
+    A context or its successor is considered if it occurs ``least_count`` times, whatever the size
+    of the corpus. ``least_gain`` is the divergence test: the context's count times the
+    Kullback-Leibler divergence, in nats per successor. ``prior`` is how many observations the
+    shorter state's prediction is worth.
     """
 
     depth: int = 3
-    least_share: float = 1e-6
     least_count: int = 5
-    longest_word: int = 64
     least_gain: float = 2.0
     prior: float = 50.0
 
 
-class Level(NamedTuple):
-    """The frequent n-grams of one length, and the contexts before their last words.
+@dataclass(frozen=True)
+class SuffixTree:
+    """``grams`` has a row for every token, state and state with a successor.
 
-    An n-gram's key is made of the numbers that its first and its last n - 1 words have one level
-    down. ``lifts`` is, per n-gram, log10 of its last word's probability over that at the root. Per
-    context, ``is_state`` tells whether it is retained, and ``backoffs`` is log10 of the factor by
-    which it scales the shorter state's probability of any other successor.
+    Its columns are ``gram``, the tokens joined by spaces, its ``length`` and ``count``, and its terms
+    of a text's sums. The states are the rows whose ``context_words`` is positive.
     """
 
-    keys: np.ndarray
-    lifts: np.ndarray
-    is_state: np.ndarray
-    backoffs: np.ndarray
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    vocabulary: DataFrame
+    grams: DataFrame
     train_tokens: int
     root_total: float
-    frequent: dict[bytes, int]
-    levels: Sequence[Level]
+    depth: int
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
@@ -80,26 +76,30 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     A null or empty text is just its end, and repeated rows count each time. Without any row, the
     tree knows only the unknown token and gives it the probability 1.
     """
-    texts = with_text_bytes(docs)
-    vocabulary = written(_summed(texts.mapInArrow(_count_tokens, "token binary, count long"), "token"))
+    texts, count = with_text_bytes(docs), F.col("count")
+    vocabulary = written(_summed(texts.mapInArrow(_count_tokens, "gram binary, count long")))
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    is_frequent = F.col("count") >= max(growth.least_count, math.ceil(total * growth.least_share))
-    listed = vocabulary.where(is_frequent & (F.length("token") <= growth.longest_word)).toArrow().sort_by("token")
-    tokens, counts = listed["token"].to_pylist(), listed["count"].to_numpy()
-    frequent = dict(zip(tokens, counts.tolist()))
-
     root_total = total + ROOT_SMOOTHING * (distinct + 1)
-    at_root = probabilities = (counts + ROOT_SMOOTHING) / root_total
-    levels = []
-    while len(levels) < growth.depth and len(counts):
-        grams = _longer_grams(texts, frequent, levels).where(is_frequent).toArrow().sort_by("key")
-        keys, gram_counts = grams["key"].to_numpy(), grams["count"].to_numpy()
-        contexts, shorter = np.divmod(keys, len(counts))
-        inherited = probabilities[shorter]
-        is_state, probabilities, backoffs = _test_and_smooth(counts, contexts, gram_counts, inherited, growth)
-        counts, at_root = gram_counts, at_root[shorter]
-        levels.append(Level(keys, np.log10(probabilities / at_root), is_state, np.log10(backoffs)))
-    return SuffixTree(vocabulary, total, root_total, frequent, levels)
+    parts = [_terms(vocabulary, 1, known=F.lit(1), root=_whole_log(1 + count / ROOT_SMOOTHING))]
+
+    is_frequent = count >= growth.least_count
+    at_root = {"probability": (count + ROOT_SMOOTHING) / root_total, "depth": F.lit(0)}
+    level = vocabulary.where(is_frequent).withColumns(at_root)
+    for depth in range(1, growth.depth + 1):
+        grams = _with_inherited(written(_longer_grams(texts, level, depth).where(is_frequent)), level, depth)
+        states = written(_states(grams, level, growth))
+        level = written(_smoothed(grams, states, depth, growth))
+
+        backoff, gained_words = F.col("backoff"), depth - F.col("shorter_depth")
+        contexts = states.withColumnsRenamed({"context": "gram", "seen": "count"})
+        parts.append(_terms(contexts, depth, lift=_whole_log(backoff), context_words=gained_words))
+        # A state scales whatever follows it by its backoff, which its listed successors take back.
+        lift = _whole_log(F.col("probability") / F.col("inherited")) - _whole_log(backoff)
+        parts.append(_terms(level.where(backoff.isNotNull()), depth + 1, lift=lift))
+
+    merged = reduce(DataFrame.unionByName, parts).groupBy("gram", "length", "count")
+    sums = [F.sum(term).alias(term) for term in _TERMS]
+    return SuffixTree(written(merged.agg(*sums)), total, root_total, growth.depth)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -107,136 +107,212 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     Also ``doc_id``, ``n_tokens`` with the end, ``n_known``, those seen in training, and ``mean_context``,
     the average length of the states used. No context reaches back before the text's start. Frequent
-    tokens are scored where they are read. Only the rare ones are shuffled, to meet their counts.
+    n-grams are scored where they are read. The rare ones are shuffled, once per text, to meet their terms.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tree.frequent, list(map(tuple, tree.levels))))
+    listed = _GramFilter(tree.grams.where(F.col("length") > 1))
+    shared = docs.sparkSession.sparkContext.broadcast((_head(tree.grams), listed, tree.depth))
 
     def start_task() -> SliceFunction:
-        return _Walker(*shared.value).score
-
-    columns = "n_tokens long, frequent_logs double, lift double, context_words long, rare array<binary>"
-    walked = written(map_texts(docs, start_task, columns).withColumn("row", F.monotonically_increasing_id()))
-    counted = salted_join(walked.select("row", F.explode("rare").alias("token")), tree.vocabulary, ["token"])
-    # Summed as whole numbers, so that the order in which the tokens arrive doesn't matter.
-    over_unknown = F.log10(1 + F.col("count") / ROOT_SMOOTHING)
-    known = counted.groupBy("row").agg(
-        F.count("*").alias("rare_known"), (F.sum(F.rint(over_unknown * 2**32).cast("long")) / 2**32).alias("rare_logs")
-    )
-    tokens, rare = F.col("n_tokens"), F.col("n_rare")
-    logs = F.col("frequent_logs") + F.zeroifnull("rare_logs") + rare * math.log10(ROOT_SMOOTHING)
-    base_score = logs - tokens * math.log10(tree.root_total)
-    return (
-        walked.withColumn("n_rare", F.size("rare"))
-        .join(known, "row", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            (tokens - rare + F.zeroifnull("rare_known")).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("lift")).alias("score"),
-            (F.col("context_words") / tokens).alias("mean_context"),
-        )
+        return partial(_score_slice, *shared.value)
+
+    columns = ", ".join(["n_tokens long", *[f"{term} long" for term in _TERMS], "rare array<binary>, times array<int>"])
+    walked = map_texts(docs, start_task, columns, slice_bytes=_SLICE_BYTES)
+    walked = written(walked.withColumn("row", F.monotonically_increasing_id()))
+    rare = walked.select("row", F.inline(F.arrays_zip("rare", "times")).alias("gram", "times"))
+    joined = salted_join(rare, tree.grams.select("gram", *_TERMS), ["gram"])
+    rare_sums = joined.groupBy("row").agg(*[F.sum(F.col(term) * rare.times).alias(f"rare_{term}") for term in _TERMS])
+
+    known, root, lift, context_words = [F.col(term) + F.zeroifnull(f"rare_{term}") for term in _TERMS]
+    base_score = root / _PRECISION + F.col("n_tokens") * math.log10(ROOT_SMOOTHING / tree.root_total)
+    return walked.join(rare_sums, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        known.alias("n_known"),
+        base_score.alias("base_score"),
+        (base_score + lift / _PRECISION).alias("score"),
+        (context_words / F.col("n_tokens")).alias("mean_context"),
     )
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END]
+def _summed(partial_counts: DataFrame) -> DataFrame:
+    return partial_counts.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _summed(partial_counts: DataFrame, key: str) -> DataFrame:
-    return partial_counts.groupBy(key).agg(F.sum("count").alias("count"))
+def _counted(grams: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(pc.value_counts(grams).flatten(), names=["gram", "count"])
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_slices(batches, _COUNTED_BYTES):
-        counts = pc.value_counts(pa.chunked_array([pa.array(_tokens(text), pa.binary()) for text in texts]))
-        yield pa.record_batch(counts.flatten(), names=["token", "count"])
+    for _, texts in text_slices(batches, _SLICE_BYTES):
+        yield _counted(_Slice(texts).tokens)
 
 
-def _longer_grams(texts: DataFrame, frequent: dict[bytes, int], levels: Sequence[Level]) -> DataFrame:
-    """The ``key`` and ``count`` of every n-gram that could be frequent at the next level."""
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, list(map(tuple, levels))))
+def _longer_grams(texts: DataFrame, level: DataFrame, length: int) -> DataFrame:
+    """The ``gram`` and ``count`` of every n-gram whose halves, of ``length`` tokens, could both be in ``level``."""
+    shared = texts.sparkSession.sparkContext.broadcast(_GramFilter(level))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walker = _Walker(*shared.value)
-        for _, part in text_slices(batches, _COUNTED_BYTES):
-            yield pa.record_batch(list(np.unique(walker.next_keys(part), return_counts=True)), names=["key", "count"])
+        for _, some_texts in text_slices(batches, _SLICE_BYTES):
+            part = _Slice(some_texts)
+            listed = shared.value.may_hold(_window_hashes(_token_hashes(part.tokens), length))
+            starts = part.starts(length + 1)
+            yield _counted(part.grams(starts[listed[starts] & listed[starts + 1]], length + 1))
 
-    return _summed(texts.mapInArrow(count, "key long, count long"), "key")
+    return _summed(texts.mapInArrow(count, "gram binary, count long"))
 
 
-def _test_and_smooth(
-    context_counts: np.ndarray, contexts: np.ndarray, counts: np.ndarray, inherited: np.ndarray, growth: Growth
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which contexts become states, each n-gram's probability, and each context's factor for all other successors.
+def _with_inherited(grams: DataFrame, level: DataFrame, depth: int) -> DataFrame:
+    """Adds each n-gram's ``context``, its probability ``inherited`` from the shorter state, and that state's depth."""
 
-    ``contexts``, ``counts`` and ``inherited``, the shorter state's probabilities, are given per n-gram.
-    The successors that aren't listed enter the test together, as one more outcome.
+    def half(tokens: int) -> Column:
+        return F.substring_index(F.col("gram").cast("string"), " ", tokens).cast("binary")
+
+    below = level.selectExpr("gram AS shorter", "probability AS inherited", "depth AS shorter_depth")
+    joined = salted_join(grams.withColumn("shorter", half(-depth)), below, ["shorter"])
+    return written(joined.drop("shorter")).withColumn("context", half(depth))
+
+
+def _states(grams: DataFrame, level: DataFrame, growth: Growth) -> DataFrame:
+    """The contexts that pass the divergence test, how often each is ``seen``, and its factor for all other successors.
+
+    The successors that aren't listed enter the test together, as one more outcome. Sums are taken as
+    decimals, so that they don't depend on the order.
     """
+    count, seen, listed, inherited = map(F.col, ("count", "seen", "listed", "inherited"))
+    contexts = grams.groupBy("context", "shorter_depth").agg(
+        F.count("*").alias("successors"),
+        F.sum(count).alias("listed"),
+        (1 - F.sum(inherited.cast("decimal(26,24)"))).cast("double").alias("inherited_rest"),
+        F.sum((count * F.log(count / inherited)).cast("decimal(28,12)")).cast("double").alias("logs"),
+    )
+    rest, inherited_rest = seen - listed, F.greatest("inherited_rest", F.lit(1e-15))
+    gain = F.col("logs") - listed * F.log(seen) + rest * F.log(F.greatest(rest, F.lit(1)) / (seen * inherited_rest))
+    backoff = (rest / inherited_rest + growth.prior) / (seen + growth.prior)
+    return (
+        contexts.join(level.selectExpr("gram AS context", "count AS seen"), "context")
+        .where(gain >= growth.least_gain * F.col("successors"))
+        .select("context", "seen", "shorter_depth", backoff.alias("backoff"))
+    )
+
+
+def _smoothed(grams: DataFrame, states: DataFrame, depth: int, growth: Growth) -> DataFrame:
+    """The next level: each n-gram's ``probability`` under the longest state of its context, and that one's depth."""
+    smoothed = (F.col("count") + growth.prior * F.col("inherited")) / (F.col("seen") + growth.prior)
+    return salted_join(grams, states.drop("shorter_depth"), ["context"], "left").select(
+        "gram",
+        "count",
+        "inherited",
+        "backoff",
+        F.coalesce(smoothed, "inherited").alias("probability"),
+        F.when(F.isnotnull("seen"), depth).otherwise(F.col("shorter_depth")).alias("depth"),
+    )
+
+
+def _whole_log(value: Column) -> Column:
+    return F.rint(F.log10(value) * _PRECISION).cast("long")
+
+
+def _terms(grams: DataFrame, length: int, **given: Column) -> DataFrame:
+    terms = [given.get(term, F.lit(0)).cast("long").alias(term) for term in _TERMS]
+    return grams.select("gram", F.lit(length).alias("length"), "count", *terms)
+
+
+def _head(grams: DataFrame) -> pa.Table:
+    """The most frequent n-grams with their terms, as far as they fit into ``HEAD_BYTES``."""
+    band = F.floor(8 * F.log2("count"))
+    sizes = grams.groupBy(band).agg(F.sum(F.octet_length("gram") + 4 + 8 * len(_TERMS))).collect()
+    left, fitting = HEAD_BYTES, F.lit(False)
+    for number, size in sorted(sizes, reverse=True):
+        if (left := left - size) >= 0:
+            fitting = band >= number
+    return grams.where(fitting).select("gram", *_TERMS).toArrow().combine_chunks()
+
+
+def _score_slice(head: pa.Table, listed: "_GramFilter", depth: int, texts: list[bytes]) -> list:
+    """Per text: its tokens, the sums of its terms in ``head``, and its other n-grams with how often it has each."""
+    part = _Slice(texts)
+    hashes, grams, owners = _token_hashes(part.tokens), [part.tokens], [part.owners]
+    for length in range(2, depth + 2):
+        starts = part.starts(length)
+        starts = starts[listed.may_hold(_window_hashes(hashes, length))[starts]]
+        grams.append(part.grams(starts, length))
+        owners.append(part.owners[starts])
+
+    encoded, owners = pa.concat_arrays(grams).dictionary_encode(), np.concatenate(owners)
+    distinct, numbers = encoded.dictionary, encoded.indices.to_numpy()
+    places = pc.index_in(distinct, head["gram"].combine_chunks()).fill_null(-1).to_numpy()[numbers]
+    in_head = places >= 0
+    sums = np.zeros((len(_TERMS), len(texts)), np.int64)
+    for term, per_text in zip(_TERMS, sums):
+        np.add.at(per_text, owners[in_head], head[term].to_numpy()[places[in_head]])
+
+    pairs, times = np.unique((owners * len(distinct) + numbers)[~in_head], return_counts=True)
+    owners, numbers = np.divmod(pairs, len(distinct))
+    offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+    rare = [pa.ListArray.from_arrays(offsets, values) for values in (distinct.take(numbers), times.astype(np.int32))]
+    return [part.sizes, *sums, *rare]
+
+
+def _token_hashes(tokens: pa.Array) -> np.ndarray:
+    encoded = tokens.dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+
+
+def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Per position, a hash of the ``length`` tokens from there on, as far as there are so many."""
+    windows = max(len(hashes) - length + 1, 0)
+    shifted = [hashes[step : step + windows] for step in range(length)]
+    return reduce(lambda so_far, following: so_far * np.uint64(0x9E3779B97F4A7C15) + following, shifted)
+
+
+class _Slice:
+    """The tokens of some texts laid end to end, and per token the number of the text that owns it."""
+
+    def __init__(self, texts: Sequence[bytes]):
+        per_text = [pa.array([*text.lower().split(), END], pa.binary()) for text in texts]
+        self.tokens = pa.concat_arrays(per_text)
+        self.sizes = list(map(len, per_text))
+        self.owners = np.repeat(np.arange(len(texts)), self.sizes)
+
+    def starts(self, length: int) -> np.ndarray:
+        """The positions from which ``length`` tokens lie in one text."""
+        last = self.owners[length - 1 :]
+        return np.flatnonzero(self.owners[: len(last)] == last)
+
+    def grams(self, starts: np.ndarray, length: int) -> pa.Array:
+        return pc.binary_join_element_wise(*[self.tokens.take(starts + step) for step in range(length)], b" ")
+
+
+class _GramFilter:
+    """A Bloom filter of a table's n-grams, which keeps most others out of a shuffle.
+
+    It passes every n-gram of the table. One that passes wrongly is still counted or joined by its
+    own bytes, so a filter that is too full costs time and changes no result.
+    """
+
+    def __init__(self, table: DataFrame):
+        slots = 1 + min(table.count() // 4, FILTER_BYTES // 8 - 1)
+
+        def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                grams = pc.split_pattern(batch["gram"], b" ")
+                hashes, lengths = _token_hashes(grams.flatten()), grams.value_lengths().to_numpy()
+                for length in np.unique(lengths).tolist():
+                    own = _window_hashes(hashes, length)[offsets_of(lengths)[:-1][lengths == length]]
+                    yield pa.record_batch(list(_GramFilter._marks(own, slots)), names=["slot", "bits"])
+
+        marks = table.select("gram").mapInArrow(mark, "slot long, bits long")
+        merged = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+        self.bits = np.zeros(slots, np.int64)
+        self.bits[merged["slot"].to_numpy()] = merged["bits"].to_numpy()
 
-    def per_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(contexts, values, len(context_counts))
-
-    rest, inherited_rest = context_counts - per_context(counts), np.maximum(1 - per_context(inherited), 1e-15)
-    gains = per_context(counts * np.log(counts / (context_counts[contexts] * inherited)))
-    gains = gains + rest * np.log(np.maximum(rest, 1) / (context_counts * inherited_rest))
-    successors = per_context(None)
-    is_state = (successors > 0) & (gains >= growth.least_gain * successors)
-
-    weights = context_counts + growth.prior
-    smoothed = (counts + growth.prior * inherited) / weights[contexts]
-    backoffs = (rest / inherited_rest + growth.prior) / weights
-    return is_state, np.where(is_state[contexts], smoothed, inherited), np.where(is_state, backoffs, 1.0)
-
-
-class _Walker:
-    """One task's copy of the tree. It follows all positions of a slice down the levels at once."""
-
-    def __init__(self, frequent: dict[bytes, int], levels: Sequence[tuple]):
-        self.numbers = {token: number for number, token in enumerate(frequent)}
-        self.logs = np.append(np.log10(np.array(list(frequent.values())) + ROOT_SMOOTHING), 0.0)
-        self.levels = [Level(*level) for level in levels]
-        self.indexes = [pd.Index(level.keys) for level in self.levels]
-
-    def next_keys(self, texts: list[bytes]) -> np.ndarray:
-        """The keys of the n-grams that are a word longer than the last level's and have both halves in it."""
-        symbols = np.concatenate([self._numbered(_tokens(text)) for text in texts])
-        grams, size = symbols, len(self.numbers)
-        for index in self.indexes:
-            grams, size = self._extend(self._contexts(grams, symbols), grams, size, index), len(index)
-        contexts = self._contexts(grams, symbols)
-        return (contexts * size + grams)[(contexts != _UNLISTED) & (grams != _UNLISTED)]
-
-    def score(self, texts: list[bytes]) -> list:
-        tokens = list(map(_tokens, texts))
-        numbered = list(map(self._numbered, tokens))
-        grams = symbols = np.concatenate(numbered)
-        lifts, depths = np.zeros(len(symbols)), np.zeros(len(symbols), np.int64)
-        for depth, (level, index) in enumerate(zip(self.levels, self.indexes), 1):
-            contexts = self._contexts(grams, symbols)
-            grams = self._extend(contexts, grams, len(level.is_state), index)
-            reached = np.flatnonzero((contexts != _UNLISTED) & level.is_state[contexts])
-            listed = reached[grams[reached] != _UNLISTED]
-            lifts[reached] += level.backoffs[contexts[reached]]
-            lifts[listed], depths[reached] = level.lifts[grams[listed]], depth
-
-        offsets = offsets_of(list(map(len, tokens)))
-        sums = [np.add.reduceat(values, offsets[:-1]) for values in (self.logs[symbols], lifts, depths)]
-        rare = [[text[at] for at in np.flatnonzero(own == _UNLISTED).tolist()] for text, own in zip(tokens, numbered)]
-        return [np.diff(offsets), *sums, rare]
-
-    def _numbered(self, tokens: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.numbers.get, tokens, repeat(_UNLISTED)), np.int64, len(tokens))
-
-    def _contexts(self, grams: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Per position, the listed n-gram that ends just before it in the same text."""
-        within_text = np.where(symbols == self.numbers.get(END, _UNLISTED), _UNLISTED, grams)
-        return np.concatenate([[_UNLISTED], within_text[:-1]])
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        slots, bits = self._marks(hashes, len(self.bits))
+        return (self.bits[slots] & bits) == bits
 
     @staticmethod
-    def _extend(contexts: np.ndarray, grams: np.ndarray, size: int, longer: pd.Index) -> np.ndarray:
-        """Per position, the listed n-gram that ends there and is one word longer than those in ``grams``."""
-        possible = (contexts != _UNLISTED) & (grams != _UNLISTED)
-        extended = np.full(len(grams), _UNLISTED)
-        extended[possible] = longer.get_indexer(contexts[possible] * size + grams[possible])
-        return extended
+    def _marks(hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per hash, one of the slots and up to four of its 64 bits."""
+        bits = reduce(np.bitwise_or, (np.uint64(1) << (hashes >> shift & 63) for shift in (8, 14, 20, 26)))
+        return ((hashes >> 32) * slots >> 32).view(np.int64), bits.view(np.int64)
