@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import assert_stays_in_the_jvm, documents, plain_words, plan_steps, prose, stored_rows
+from wardbook.llm import quality_rules
 from wardbook.llm.quality_rules import fit_log_ratios, judge
 from wardbook.llm.queries import quality_verdicts
 
@@ -75,6 +76,19 @@ def test_a_good_text_stays_though_its_near_copies_fill_a_third_of_the_corpus(spa
     assert judge(docs, fit_log_ratios(docs.where("doc_id < 500"), docs)).where("NOT kept").isEmpty()
 
 
+def test_texts_that_only_share_a_passage_count_in_full(spark, monkeypatch):
+    docs = documents(spark, [(number, f"{prose(0, 40)} {prose(number, 80)}") for number in range(1, 200)])
+    ratios = fit_log_ratios(docs.where("doc_id < 50"), docs)
+    monkeypatch.setattr(quality_rules, "MOST_COPY_SHARE", 1.0)
+    assert ratios == fit_log_ratios(docs.where("doc_id < 50"), docs)
+
+
+def test_copies_weigh_as_one_among_texts_that_share_a_passage_with_them(spark, at_scale):
+    texts = [f"{prose(0, 40)} {prose(number, 80)}" for number in range(1, 50)]
+    once, copied = documents(spark, enumerate(texts)), documents(spark, enumerate(texts + texts[:1] * 63))
+    assert not any(fit_log_ratios(once, copied))
+
+
 def test_without_trusted_text_only_the_base_rules_reject(spark):
     docs = documents(spark, [(0, prose(0, 50)), (1, "short")])
     assert_rows(judge(docs, fit_log_ratios(docs.limit(0), docs)).select("doc_id", "kept"), [(0, True), (1, False)])

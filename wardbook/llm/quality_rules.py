@@ -2,7 +2,7 @@
 
 The last test is the importance weight of Xie et al., "Data Selection for Language Models via
 Importance Resampling" (2023), divided by the text's length and held against a fixed threshold.
-All of it runs in the JVM, and only hashes and counts are shuffled.
+All of it runs in the JVM. Only hashes and counts are shuffled, while the copies' weights fit a broadcast.
 """
 
 import math
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.columns import bind, evaluated_once
 from wardbook.llm.texts import constant_array, whole_text
-from wardbook.operators.joins import Lookup
+from wardbook.operators.joins import join_lookup
+from wardbook.sources.scratch import written
 
 SYMBOL = "[#*$%&|<>]"
 # ASCII white space and punctuation. Java finds listed characters with one lookup, but tries ranges in turn.
@@ -25,10 +26,14 @@ WORD = f"[^{_SPACES}]+"
 # Punctuation is a token of its own, so that "buy!!" and "now!!" have an n-gram in common.
 TOKEN = f"[^{_SPACES}{_MARKS}]+|[{_MARKS}]+"
 REPEAT_WINDOW = 8
-# Copies are told by two landmarks: the runs of this many tokens at a text's lowest and highest token hash.
-LANDMARK_TOKENS = 8
-# The texts with one landmark together weigh as one document, or as this share of all if that is more. So the
-# table of such landmarks has at most 20,000 rows.
+# A text's sketch is the lowest hashes of all its runs of tokens, and so a sample of the whole text.
+SHINGLE_TOKENS = 5
+SKETCH_SIZE = 128
+# Texts are compared if they share a landmark: one of this many lowest hashes, or the hash of the whole text.
+LANDMARKS = 8
+# They are copies if their sketches show that this share of all their runs is in both.
+LEAST_RESEMBLANCE = 0.5
+# The copies of a text together weigh as one document, or as this share of all if that is more.
 MOST_COPY_SHARE = 1e-4
 # Weights are whole numbers, so that their sums don't depend on the order.
 _FULL_WEIGHT = 2**16
@@ -91,23 +96,63 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> list[float]:
 
 
 def _weighted_tokens(docs: DataFrame) -> DataFrame:
-    """Each document's hashed ``tokens`` and its ``weight``, which the more frequent of its landmarks sets."""
-    texts = docs.select(_token_hashes(whole_text()).alias("tokens"), F.lit(_FULL_WEIGHT).alias("weight"))
-    landmarks = [_landmark(F.col("tokens"), extreme("tokens")) for extreme in (F.array_min, F.array_max)]
-    listed = texts.select(F.explode(F.array_distinct(F.array(*landmarks))).alias("landmark"))
-    allowed, copies = max(1.0, docs.count() * MOST_COPY_SHARE), F.col("count")
-    share = F.ceil(_FULL_WEIGHT * allowed / copies).alias("share")
-    shares = Lookup(listed.groupBy("landmark").count().where(copies > allowed).select("landmark", share), ["landmark"])
-    for landmark in landmarks:
-        marked = shares.attach(texts.withColumn("landmark", landmark), "left")
-        texts = marked.select("tokens", F.least("weight", "share").alias("weight"))
-    return texts
-
-
-def _landmark(tokens: Column, anchor: Column) -> Column:
-    """A hash of the run of tokens from ``anchor`` on, or of the text's last run. An edit elsewhere leaves it alone."""
-    start = F.least(F.array_position(tokens, anchor).cast("int"), F.size(tokens) - LANDMARK_TOKENS + 1)
-    return F.xxhash64(F.slice(tokens, F.greatest(start, F.lit(1)), LANDMARK_TOKENS))
+    """Each document's hashed ``tokens`` and its ``weight``, which is full unless it has too many copies."""
+    # The id lets a salted join spread exact copies over its tasks.
+    texts = docs.select("doc_id", whole_text().alias("text"), F.xxhash64(whole_text()).alias("text_hash"))
+    weight = F.coalesce("share", F.lit(_FULL_WEIGHT)).alias("weight")
+    marked = join_lookup(texts, _copy_shares(texts), ["text_hash"], "left")
+    return marked.select(_token_hashes(F.col("text")).alias("tokens"), weight)
+
+
+def _copy_shares(texts: DataFrame) -> DataFrame:
+    """The ``text_hash`` of each much-copied text, and its ``share`` of the weight of its largest group of copies.
+
+    The texts with a landmark are compared with one of them, its leader, and those that resemble it
+    are a group. Each landmark draws its leader anew, so one stranger can't keep copies apart.
+    """
+    sketches = written(texts.select("doc_id", "text_hash", _sketch(F.col("text")).alias("sketch")))
+    allowed, copies = max(1.0, sketches.count() * MOST_COPY_SHARE), F.col("copies")
+    landmarks = F.concat(F.array("text_hash"), F.slice("sketch", 1, LANDMARKS).cast("array<long>"))
+    listed = sketches.withColumn("landmark", F.explode(landmarks))
+
+    leader = F.min_by("text_hash", F.xxhash64("text_hash", "landmark")).alias("text_hash")
+    crowded = listed.groupBy("landmark").agg(F.count("*").alias("copies"), leader).where(copies > allowed)
+    leaders = join_lookup(sketches, crowded, ["text_hash"]).selectExpr("landmark", "sketch AS of_leader").distinct()
+    is_copy = _resemblance(F.col("sketch"), F.col("of_leader")) >= LEAST_RESEMBLANCE
+    confirmed = join_lookup(listed, leaders, ["landmark"]).where(is_copy)
+    members = written(confirmed.groupBy("landmark", "text_hash").count())
+
+    groups = members.groupBy("landmark").agg(F.sum("count").alias("copies")).where(copies > allowed)
+    share = F.ceil(_FULL_WEIGHT * allowed / F.max(copies)).alias("share")
+    return join_lookup(members, groups, ["landmark"]).groupBy("text_hash").agg(share)
+
+
+def _sketch(text: Column) -> Column:
+    """The lowest hashes of the text's runs of tokens, in order. A text that is shorter than a run counts as one."""
+
+    def shingles(tokens: Column) -> Column:
+        def run(first: Column, place: Column) -> Column:
+            # Several times faster than taking a slice.
+            return F.hash(first, *[F.get(tokens, place + step) for step in range(1, SHINGLE_TOKENS)])
+
+        return F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - SHINGLE_TOKENS + 1, F.lit(1))), run)
+
+    def lowest(hashes: Column) -> Column:
+        # Sorting is costly, and about one and a half sketches lie below this bound.
+        bound = (1.5 * SKETCH_SIZE / F.size(hashes) - 0.5) * 2**32
+        low = F.array_distinct(bind(bound, lambda most: F.filter(hashes, lambda value: value <= most)))
+        enough = bind(low, lambda few: F.when(F.size(few) >= SKETCH_SIZE, few).otherwise(F.array_distinct(hashes)))
+        return F.slice(F.sort_array(enough), 1, SKETCH_SIZE)
+
+    tokens = bind(_token_hashes(text), lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(0))))
+    return bind(bind(tokens, shingles), lowest)
+
+
+def _resemblance(first: Column, second: Column) -> Column:
+    """The Jaccard similarity of two texts, judged by the lowest hashes of their two sketches (Broder, 1997)."""
+    lowest = F.slice(F.sort_array(F.array_union(first, second)), 1, SKETCH_SIZE)
+    in_both = F.array_intersect(first, second)
+    return bind(lowest, lambda drawn: F.size(F.array_intersect(drawn, in_both)) / F.size(drawn))
 
 
 def _verdict(text: Column, log_ratios: Sequence[float], limits: Thresholds) -> Column:
