@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 from hashlib import sha256
 
@@ -83,6 +84,20 @@ def test_entropy_adds_unnamed_keys_but_nothing_on_the_allow_list(spark):
     assert [row.secrets for row in sorted(found)] == list(expected.values())
 
 
+def test_random_keys_are_masked_without_a_keyword(spark):
+    # The keys are made up for the test.
+    letters = [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters, "ABCDEF"]
+    draw, kinds = random.Random(0), [(some + string.digits, length) for some in letters for length in (20, 24, 32, 40)]
+    rows = [
+        (number, f"use {''.join(draw.choices(alphabet, k=length))} here")
+        for number, (alphabet, length) in enumerate(kinds)
+        for _ in range(500)
+    ]
+    masked = mask_secrets(documents(spark, rows)).collect()
+    missed = Counter(kinds[number] for number, text in masked if text != f"use {MASK} here")
+    assert all(count <= 5 for count in missed.values()), missed
+
+
 def test_masking_replaces_exactly_the_spans(spark):
     rows = [*jumbles(), (-1, None)]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))

@@ -41,10 +41,14 @@ SHAPES = (
     Shape("access", "AKIA[A-Z0-9]{16,}", 0, 20),
     Shape("hex", "[0-9a-f]{24,}", 0, 24),
 )
+# Each threshold is the highest multiple of 0.05 bits that 999 in 1,000 random windows reach, when they are drawn
+# from the 16, 32, 36 or 64 characters of the encoding. Longer keys have more windows and are missed less often.
 CLASSES = (
-    CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
-    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 24, 3.7),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_hex", string.hexdigits, 20, 2.7),
+    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 20, 3.1),
+    CharacterClass("entropy_lower36", string.ascii_lowercase + string.digits, 20, 3.2),
+    CharacterClass("entropy_upper36", string.ascii_uppercase + string.digits, 20, 3.2),
+    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.45),
 )
 # Patterns of strings that look random but are no secrets.
 ALLOWED = (
@@ -67,8 +71,8 @@ def find_secrets(
     """``doc_id`` and ``secrets``: each one's ``kind``, ``start`` and exclusive ``end``, in code points from 0.
 
     They are sorted by start, then by the order of ``SHAPES`` and ``classes``. Spans of different
-    kinds may overlap. ``allowed`` suppresses only what entropy finds, never a known shape. A null
-    or empty text has no secrets.
+    kinds may overlap, but a run that several classes find is listed once, under the first of them.
+    ``allowed`` suppresses only what entropy finds, never a known shape. A null or empty text has no secrets.
     """
     return docs.select("doc_id", evaluated_once(_secrets(whole_text(), classes, allowed)).alias("secrets"))
 
@@ -143,7 +147,8 @@ def _secrets(text: Column, classes: Sequence[CharacterClass], allowed: Sequence[
         return f"[{alphabet}]{{{characters.window},}}", secret_length
 
     finders = [*map(by_shape, SHAPES), *map(by_entropy, classes)]
-    spans = F.concat(*[_spans(text, order, *finder) for order, finder in enumerate(finders)])
+    found = [_spans(text, order, *finder) for order, finder in enumerate(finders)]
+    spans = _once_per_run(F.concat(*found))
     kinds = F.array(*[F.lit(rule.kind) for rule in (*SHAPES, *classes)])
     return F.transform(
         F.sort_array(spans),
@@ -170,6 +175,21 @@ def _spans(text: Column, order: int, pattern: str, secret_length: Callable[[Colu
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
+def _once_per_run(spans: Column) -> Column:
+    """Drops each span of a character class that an earlier class has too. Sorting puts them side by side."""
+
+    def firsts(ordered: Column) -> Column:
+        def is_first(entry: Column, place: Column) -> Column:
+            before = F.get(ordered, place - 1).span
+            repeats = (before.start == entry.span.start) & (before.end == entry.end) & (before.order >= len(SHAPES))
+            return (place == 0) | ~repeats
+
+        return F.filter(ordered, is_first).span
+
+    by_end = F.transform(spans, lambda span: F.struct(span.end.alias("end"), span.alias("span")))
+    return bind(F.sort_array(by_end), firsts)
+
+
 def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums or maxima of an array of counts that isn't empty, in a logarithmic number of passes."""
 
