@@ -25,7 +25,7 @@ RANDOM_KEY = "q7Zp2LmX9vRt4KbN8wYc3HdF6sJg1AeU"
 
 def known_shapes(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), order, match.end(group), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, (pattern, group, least)) in enumerate(PLAIN_SHAPES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,6 +54,15 @@ def test_known_shapes_in_jumbles_and_by_the_thousand(spark, tmp_path):
     assert_rows(secret_spans(spark, write_corpus(tmp_path, rows)).drop("spans"), [known_shapes(*row) for row in rows])
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_only_its_value_is_masked(spark, tmp_path):
+    # The credentials are made up for the test.
+    rows = [(1, f"😀 Token = '{'a' * 24}' secret=short")]
+    [row] = secret_spans(spark, write_corpus(tmp_path, rows)).collect()
+    listed = "assign:2:35,hex:11:35"
+    assert tuple(row) == (1, 1, 0, 1, sha256(listed.encode()).hexdigest(), listed)
+    assert mask_secrets(documents(spark, rows)).first().text == f"😀 Token = '{MASK}' secret=short"
+
+
 @pytest.mark.parametrize("characters", CLASSES, ids=lambda characters: characters.kind)
 def test_incremental_entropy_matches_a_fresh_count_of_every_window(spark, characters):
     draw, size = random.Random(0), characters.window

@@ -66,15 +66,20 @@ _PRECISION = 2**40
 
 
 def find_secrets(
-    docs: DataFrame, classes: Sequence[CharacterClass] = CLASSES, allowed: Sequence[str] = ALLOWED
+    docs: DataFrame,
+    classes: Sequence[CharacterClass] = CLASSES,
+    allowed: Sequence[str] = ALLOWED,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``secrets``: each one's ``kind``, ``start`` and exclusive ``end``, in code points from 0.
 
     They are sorted by start, then by the order of ``SHAPES`` and ``classes``. Spans of different
     kinds may overlap, but a run that several classes find is listed once, under the first of them.
     ``allowed`` suppresses only what entropy finds, never a known shape. A null or empty text has no secrets.
+    The span of an assignment is its value, or with ``whole_matches`` everything from its keyword on.
     """
-    return docs.select("doc_id", evaluated_once(_secrets(whole_text(), classes, allowed)).alias("secrets"))
+    secrets = _secrets(whole_text(), classes, allowed, whole_matches)
+    return docs.select("doc_id", evaluated_once(secrets).alias("secrets"))
 
 
 def mask_secrets(
@@ -128,13 +133,15 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     return math.log2(window) - F.aggregate(bind(codes, moves), empty, slide).lowest / (window * _PRECISION)
 
 
-def _secrets(text: Column, classes: Sequence[CharacterClass], allowed: Sequence[str]) -> Column:
+def _secrets(
+    text: Column, classes: Sequence[CharacterClass], allowed: Sequence[str], whole_matches: bool = False
+) -> Column:
     harmless = "|".join(f"(?:{pattern})" for pattern in allowed) or "(?!)"
 
     def by_shape(shape: Shape) -> tuple[str, Callable[[Column], Column]]:
         def secret_length(match: Column) -> Column:
             length = F.length(F.regexp_extract(match, shape.pattern, shape.group))
-            return F.when(length >= shape.least_length, length)
+            return F.when(length >= shape.least_length, F.length(match) if whole_matches else length)
 
         return shape.pattern, secret_length
 
