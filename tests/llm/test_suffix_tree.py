@@ -1,14 +1,18 @@
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ascii_lower, documents, plain_words, stored_rows
 from wardbook.llm import suffix_tree
 from wardbook.llm.queries import language_model_scores
 from wardbook.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
+from wardbook.sources import scratch
 
 END = None
 
@@ -108,6 +112,45 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, monkeypatch, at_sc
         assert sorted(score_texts(docs, tree).collect()) == expected
 
 
+def test_scores_do_not_depend_on_rounds_or_split_buckets(spark, monkeypatch):
+    training = documents(spark, [(seed, patterned_text(seed)) for seed in range(200)])
+    # One word that is rare in training fills its bucket many times over.
+    docs, growth = training.union(documents(spark, [(None, "rare7")] * 5000)), Growth(depth=1)
+    expected = Counter(score_texts(docs, fit_suffix_tree(training, growth)).collect())
+    for name, value in {"HEAD_BYTES": 0, "COUNTING_ROUND": 1, "SCORING_ROUND": 1.5, "BUCKET_BYTES": 4000}.items():
+        monkeypatch.setattr(suffix_tree, name, value)
+    assert Counter(score_texts(docs, fit_suffix_tree(training, growth)).collect()) == expected
+
+
+def test_n_grams_with_equal_hashes_are_counted_apart():
+    part, counts = suffix_tree._Slice([b"a b a b a c"]), Counter()
+    starts, times = part.merged(np.arange(5), np.zeros(5, np.uint64), 2)
+    for gram, count in zip(part.grams(starts, 2).to_pylist(), times):
+        counts[gram] += count
+    assert counts == {b"a b": 2, b"b a": 2, b"a c": 1}
+
+
+def test_only_the_tree_and_the_scores_stay_on_disk(spark, tmp_path, folder, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        return {file for folder in block_folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    block_folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    docs, earlier = documents(spark, [(seed, patterned_text(seed)) for seed in range(200)]), shuffle_files()
+    foreign = tmp_path / "foreign.parquet"
+    foreign.touch()
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: folder)
+    tree = fit_suffix_tree(docs, Growth(depth=2))
+    scores = score_texts(docs, tree)
+    needed = {*tree.grams.inputFiles(), *scores.inputFiles(), foreign.as_uri()}
+    assert {file.as_uri() for file in tmp_path.rglob("*.parquet")} == needed
+    # Spark frees shuffle files in the background.
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert len(scores.collect()) == 200
+
+
 def test_contexts_make_held_out_text_likelier(spark, supplied_data):
     rows = language_model_scores(spark, supplied_data).where("held_out").collect()
     assert sum(row.score for row in rows) > sum(row.base_score for row in rows)

@@ -7,23 +7,32 @@ from what its own longest state predicts. Every level is a table of any size.
 
 A text's score is a sum over its n-grams, since each state only corrects the next shorter one. So
 the terms of the most frequent n-grams can be added where the text is read, and all others by a join.
+
+A corpus has several times its own size in n-grams. They are therefore shuffled in compressed blocks,
+one per hash bucket, in as many rounds as it takes, and each round's files are freed before the next.
+Hashes only route an n-gram; it is counted and joined by its bytes.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from wardbook.llm.batches import SliceFunction, map_texts, offsets_of, text_slices, with_text_bytes
+from wardbook.llm.batches import map_texts, offsets_of, text_slices, with_text_bytes
+from wardbook.llm.blocks import BLOCK, cut_at, gathered, packed, unpacked
+from wardbook.llm.texts import whole_text
 from wardbook.operators.joins import salted_join
-from wardbook.sources.scratch import written
+from wardbook.sources.scratch import short_lived_shuffles, temporary_table, written
 
 # The token after a text's last word. It is white space, so no word equals it.
 END = b"\n"
@@ -32,7 +41,15 @@ ROOT_SMOOTHING = 0.5
 # Bounds on what is broadcast. They decide how much is shuffled, and never a result.
 HEAD_BYTES = 16 * 2**20
 FILTER_BYTES = 16 * 2**20
+# About how many bytes of n-grams a task gets, and how many times the texts' size a round holds before compression.
+# They decide how the work is split, and never a result.
+BUCKET_BYTES = 32 * 2**20
+COUNTING_ROUND = 3
+# N-grams to score are on disk three times: as a table, on their way to their terms, and on the way back.
+SCORING_ROUND = 0.5
 _SLICE_BYTES = 4 * 2**20
+# The terms of rare n-grams return to their texts in pages of at most this many rows.
+_PAGE_ROWS = 4096
 # Logarithms are whole multiples of one over this, so that their sums don't depend on the order.
 _PRECISION = 2**32
 # What each occurrence of an n-gram adds to its text: to the known tokens, to log10 of the probability at the root
@@ -76,30 +93,37 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     A null or empty text is just its end, and repeated rows count each time. Without any row, the
     tree knows only the unknown token and gives it the probability 1.
     """
-    texts, count = with_text_bytes(docs), F.col("count")
-    vocabulary = written(_summed(texts.mapInArrow(_count_tokens, "gram binary, count long")))
-    total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    root_total = total + ROOT_SMOOTHING * (distinct + 1)
-    parts = [_terms(vocabulary, 1, known=F.lit(1), root=_whole_log(1 + count / ROOT_SMOOTHING))]
-
-    is_frequent = count >= growth.least_count
-    at_root = {"probability": (count + ROOT_SMOOTHING) / root_total, "depth": F.lit(0)}
-    level = vocabulary.where(is_frequent).withColumns(at_root)
-    for depth in range(1, growth.depth + 1):
-        grams = _with_inherited(written(_longer_grams(texts, level, depth).where(is_frequent)), level, depth)
-        states = written(_states(grams, level, growth))
-        level = written(_smoothed(grams, states, depth, growth))
-
-        backoff, gained_words = F.col("backoff"), depth - F.col("shorter_depth")
-        contexts = states.withColumnsRenamed({"context": "gram", "seen": "count"})
-        parts.append(_terms(contexts, depth, lift=_whole_log(backoff), context_words=gained_words))
-        # A state scales whatever follows it by its backoff, which its listed successors take back.
-        lift = _whole_log(F.col("probability") / F.col("inherited")) - _whole_log(backoff)
-        parts.append(_terms(level.where(backoff.isNotNull()), depth + 1, lift=lift))
-
-    merged = reduce(DataFrame.unionByName, parts).groupBy("gram", "length", "count")
-    sums = [F.sum(term).alias(term) for term in _TERMS]
-    return SuffixTree(written(merged.agg(*sums)), total, root_total, growth.depth)
+    count = F.col("count")
+    with short_lived_shuffles(docs.sparkSession), ExitStack() as level_files:
+        texts, size = with_text_bytes(docs), _text_bytes(docs)
+        vocabulary = written(_counted(texts, size, 1))
+        total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        root_total = total + ROOT_SMOOTHING * (distinct + 1)
+
+        is_frequent = count >= growth.least_count
+        tokens = _terms(vocabulary, 1, known=F.lit(1), root=_whole_log(1 + count / ROOT_SMOOTHING))
+        parts, successors = [tokens.where(~is_frequent)], tokens.where(is_frequent)
+        at_root = {"probability": (count + ROOT_SMOOTHING) / root_total, "depth": F.lit(0)}
+        level = vocabulary.where(is_frequent).withColumns(at_root)
+        for depth in range(1, growth.depth + 1):
+            # The level below goes with this step's tables, once the next level is written.
+            with level_files.pop_all() as step_files:
+                rounds = _longer_grams(texts, size, total, level, depth + 1, growth.least_count)
+                counted = _united(step_files.enter_context(temporary_table(some)) for some in rounds)
+                grams = step_files.enter_context(temporary_table(_with_inherited(counted, level, depth)))
+                grams = grams.withColumn("context", _half(depth))
+                states = step_files.enter_context(temporary_table(_states(grams, level, growth)))
+                level = level_files.enter_context(temporary_table(_smoothed(grams, states, depth, growth)))
+
+                backoff, gained_words = F.col("backoff"), depth - F.col("shorter_depth")
+                contexts = states.withColumnsRenamed({"context": "gram", "seen": "count"})
+                contexts = _terms(contexts, depth, lift=_whole_log(backoff), context_words=gained_words)
+                merged = successors.unionByName(contexts).groupBy("gram", "length", "count")
+                parts.append(written(merged.agg(*[F.sum(term).alias(term) for term in _TERMS])))
+            # A state scales whatever follows it by its backoff, which its listed successors take back.
+            lift = _whole_log(F.col("probability") / F.col("inherited")) - _whole_log(backoff)
+            successors = _terms(level.where(backoff.isNotNull()), depth + 1, lift=lift)
+        return SuffixTree(_united([*parts, written(successors)]), total, root_total, growth.depth)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -109,22 +133,24 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     the average length of the states used. No context reaches back before the text's start. Frequent
     n-grams are scored where they are read. The rare ones are shuffled, once per text, to meet their terms.
     """
-    listed = _GramFilter(tree.grams.where(F.col("length") > 1))
-    shared = docs.sparkSession.sparkContext.broadcast((_head(tree.grams), listed, tree.depth))
-
-    def start_task() -> SliceFunction:
-        return partial(_score_slice, *shared.value)
-
-    columns = ", ".join(["n_tokens long", *[f"{term} long" for term in _TERMS], "rare array<binary>, times array<int>"])
-    walked = map_texts(docs, start_task, columns, slice_bytes=_SLICE_BYTES)
-    walked = written(walked.withColumn("row", F.monotonically_increasing_id()))
-    rare = walked.select("row", F.inline(F.arrays_zip("rare", "times")).alias("gram", "times"))
-    joined = salted_join(rare, tree.grams.select("gram", *_TERMS), ["gram"])
-    rare_sums = joined.groupBy("row").agg(*[F.sum(F.col(term) * rare.times).alias(f"rare_{term}") for term in _TERMS])
-
-    known, root, lift, context_words = [F.col(term) + F.zeroifnull(f"rare_{term}") for term in _TERMS]
+    spark = docs.sparkSession
+    with short_lived_shuffles(spark):
+        head = _Head(tree.grams)
+        listed = {n: _GramFilter(tree.grams.where(F.col("length") == n)) for n in range(2, tree.depth + 2)}
+        shared = spark.sparkContext.broadcast((head, listed))
+
+        # How many times the texts' size their rare n-grams take, if the texts are like those of the training.
+        rare = 1 + sum(n * grams.passing_share(tree.train_tokens) for n, grams in listed.items())
+        rare -= head.covered_tokens / max(tree.train_tokens, 1)
+        rounds = _rounds(rare, SCORING_ROUND)
+        buckets = _buckets(spark, head.tree_bytes + _text_bytes(docs) * rare / rounds)
+        turn = F.pmod(F.xxhash64("doc_id", "text"), rounds) if rounds > 1 else F.lit(0)
+        with temporary_table(_term_blocks(tree.grams, buckets)) as terms:
+            sums = _united(_text_sums(docs.where(turn == number), shared, terms, buckets) for number in range(rounds))
+
+    known, root, lift, context_words = map(F.col, _TERMS)
     base_score = root / _PRECISION + F.col("n_tokens") * math.log10(ROOT_SMOOTHING / tree.root_total)
-    return walked.join(rare_sums, "row", "left").select(
+    return sums.select(
         "doc_id",
         "n_tokens",
         known.alias("n_known"),
@@ -134,42 +160,84 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     )
 
 
-def _summed(partial_counts: DataFrame) -> DataFrame:
-    return partial_counts.groupBy("gram").agg(F.sum("count").alias("count"))
+def _united(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.zeroifnull(F.sum(F.octet_length(whole_text())))).first()[0]
 
 
-def _counted(grams: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(pc.value_counts(grams).flatten(), names=["gram", "count"])
+def _rounds(size: float, per_round: float) -> int:
+    return max(math.ceil(size / per_round), 1)
 
 
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_slices(batches, _SLICE_BYTES):
-        yield _counted(_Slice(texts).tokens)
+def _buckets(spark: SparkSession, size: float) -> int:
+    return max(math.ceil(size / BUCKET_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _longer_grams(texts: DataFrame, level: DataFrame, length: int) -> DataFrame:
-    """The ``gram`` and ``count`` of every n-gram whose halves, of ``length`` tokens, could both be in ``level``."""
-    shared = texts.sparkSession.sparkContext.broadcast(_GramFilter(level))
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """As narrow integers, which numpy sorts in linear time."""
+    return ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+
+
+def _by_key(blocks: DataFrame, tasks: int) -> GroupedData:
+    """Deals the keys out in turn. They are so few that a hash would give some tasks several times their share."""
+    return blocks.withColumn("key", F.col("key").cast("int")).repartitionById(tasks, "key").groupBy("key")
+
+
+def _counted(
+    texts: DataFrame,
+    size: int,
+    length: int,
+    least_count: int = 1,
+    halves: Broadcast | None = None,
+    turn: int = 0,
+    rounds: int = 1,
+) -> DataFrame:
+    """The ``gram`` and ``count`` of one round's frequent n-grams, from ``texts`` of ``size`` bytes.
+
+    ``halves`` is a filter that spares counting those whose first or last tokens are too rare already.
+    """
+    buckets = _buckets(texts.sparkSession, size * length / rounds)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, some_texts in text_slices(batches, _SLICE_BYTES):
             part = _Slice(some_texts)
-            listed = shared.value.may_hold(_window_hashes(_token_hashes(part.tokens), length))
-            starts = part.starts(length + 1)
-            yield _counted(part.grams(starts[listed[starts] & listed[starts + 1]], length + 1))
+            if length == 1:
+                yield packed(_bucket_of(part.word_hashes, buckets), [np.bincount(part.tokens)], part.words)
+                continue
+            listed, hashes = halves.value.may_hold(part.hashes(length - 1)), part.hashes(length)
+            starts = part.starts(length, listed[:-1] & listed[1:] & (hashes % rounds == turn))
+            starts, counts = part.merged(starts, hashes, length)
+            yield packed(_bucket_of(hashes[starts], buckets), [counts], part.grams(starts, length))
 
-    return _summed(texts.mapInArrow(count, "gram binary, count long"))
+    def add_up(blocks: pa.Table) -> pa.Table:
+        counts, grams = unpacked(blocks, 1)
+        grams, [counts] = _sums_by(grams, counts)
+        return pa.table({"gram": grams, "count": counts}).filter(counts >= least_count)
 
+    return _by_key(texts.mapInArrow(count, BLOCK), buckets).applyInArrow(add_up, "gram binary, count long")
+
+
+def _longer_grams(
+    texts: DataFrame, size: int, tokens: int, level: DataFrame, length: int, least_count: int
+) -> list[DataFrame]:
+    """The frequent n-grams of ``length`` tokens, whose halves are in ``level``, in parts to be computed in turn."""
+    listed = _GramFilter(level)
+    halves = texts.sparkSession.sparkContext.broadcast(listed)
+    rounds = _rounds(length * listed.passing_share(tokens), COUNTING_ROUND)
+    return [_counted(texts, size, length, least_count, halves, turn, rounds) for turn in range(rounds)]
 
-def _with_inherited(grams: DataFrame, level: DataFrame, depth: int) -> DataFrame:
-    """Adds each n-gram's ``context``, its probability ``inherited`` from the shorter state, and that state's depth."""
 
-    def half(tokens: int) -> Column:
-        return F.substring_index(F.col("gram").cast("string"), " ", tokens).cast("binary")
+def _half(tokens: int) -> Column:
+    return F.substring_index(F.col("gram").cast("string"), " ", tokens).cast("binary")
 
+
+def _with_inherited(grams: DataFrame, level: DataFrame, depth: int) -> DataFrame:
+    """Adds each n-gram's probability ``inherited`` from the shorter state, and that state's depth."""
     below = level.selectExpr("gram AS shorter", "probability AS inherited", "depth AS shorter_depth")
-    joined = salted_join(grams.withColumn("shorter", half(-depth)), below, ["shorter"])
-    return written(joined.drop("shorter")).withColumn("context", half(depth))
+    return salted_join(grams.withColumn("shorter", _half(-depth)), below, ["shorter"]).drop("shorter")
 
 
 def _states(grams: DataFrame, level: DataFrame, growth: Growth) -> DataFrame:
@@ -217,46 +285,83 @@ def _terms(grams: DataFrame, length: int, **given: Column) -> DataFrame:
     return grams.select("gram", F.lit(length).alias("length"), "count", *terms)
 
 
-def _head(grams: DataFrame) -> pa.Table:
-    """The most frequent n-grams with their terms, as far as they fit into ``HEAD_BYTES``."""
-    band = F.floor(8 * F.log2("count"))
-    sizes = grams.groupBy(band).agg(F.sum(F.octet_length("gram") + 4 + 8 * len(_TERMS))).collect()
-    left, fitting = HEAD_BYTES, F.lit(False)
-    for number, size in sorted(sizes, reverse=True):
-        if (left := left - size) >= 0:
-            fitting = band >= number
-    return grams.where(fitting).select("gram", *_TERMS).toArrow().combine_chunks()
-
-
-def _score_slice(head: pa.Table, listed: "_GramFilter", depth: int, texts: list[bytes]) -> list:
-    """Per text: its tokens, the sums of its terms in ``head``, and its other n-grams with how often it has each."""
-    part = _Slice(texts)
-    hashes, grams, owners = _token_hashes(part.tokens), [part.tokens], [part.owners]
-    for length in range(2, depth + 2):
-        starts = part.starts(length)
-        starts = starts[listed.may_hold(_window_hashes(hashes, length))[starts]]
-        grams.append(part.grams(starts, length))
-        owners.append(part.owners[starts])
-
-    encoded, owners = pa.concat_arrays(grams).dictionary_encode(), np.concatenate(owners)
-    distinct, numbers = encoded.dictionary, encoded.indices.to_numpy()
-    places = pc.index_in(distinct, head["gram"].combine_chunks()).fill_null(-1).to_numpy()[numbers]
-    in_head = places >= 0
-    sums = np.zeros((len(_TERMS), len(texts)), np.int64)
-    for term, per_text in zip(_TERMS, sums):
-        np.add.at(per_text, owners[in_head], head[term].to_numpy()[places[in_head]])
-
-    pairs, times = np.unique((owners * len(distinct) + numbers)[~in_head], return_counts=True)
-    owners, numbers = np.divmod(pairs, len(distinct))
-    offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-    rare = [pa.ListArray.from_arrays(offsets, values) for values in (distinct.take(numbers), times.astype(np.int32))]
-    return [part.sizes, *sums, *rare]
-
-
-def _token_hashes(tokens: pa.Array) -> np.ndarray:
-    encoded = tokens.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+def _term_blocks(grams: DataFrame, buckets: int) -> DataFrame:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches, 4 * _SLICE_BYTES):
+            keys = _bucket_of(_gram_hashes(batch["gram"]), buckets)
+            yield packed(keys, [batch[term].to_numpy() for term in _TERMS], batch["gram"])
+
+    return grams.select("gram", *_TERMS).mapInArrow(pack, BLOCK)
+
+
+def _text_sums(docs: DataFrame, shared: Broadcast, term_blocks: DataFrame, buckets: int) -> DataFrame:
+    """A table of ``doc_id``, ``n_tokens`` and each text's terms: from the ``shared`` head, or else by a join."""
+    columns = ", ".join([*[f"{name} long" for name in ("row", "n_tokens", *_TERMS)], f"rare array<struct<{BLOCK}>>"])
+    walking = map_texts(docs, lambda: _Walk(*shared.value, buckets), columns, slice_bytes=_SLICE_BYTES)
+    with temporary_table(walking) as walked:
+        sums = [(F.col(term) + F.zeroifnull(f"rare_{term}")).alias(term) for term in _TERMS]
+        joined = walked.join(_rare_sums(walked, term_blocks, buckets), "row", "left")
+        return written(joined.select("doc_id", "n_tokens", *sums))
+
+
+def _rare_sums(walked: DataFrame, term_blocks: DataFrame, buckets: int) -> DataFrame:
+    """Per ``row``, the terms of its rare n-grams. A heavy bucket is split, and each share gets the bucket's terms."""
+    sizes = walked.select(F.inline(F.arrays_zip("rare.key", "rare.size")).alias("key", "size"))
+    splits = F.broadcast(sizes.groupBy("key").agg(F.ceil(F.sum("size") / (2 * BUCKET_BYTES)).alias("shares")))
+    asking = walked.select("row", F.inline("rare"), F.lit(True).alias("asks")).join(splits, "key")
+    asking = asking.withColumn("share", F.pmod(F.xxhash64("row"), "shares")).drop("row")
+    telling = term_blocks.withColumn("asks", F.lit(False)).join(splits, "key")
+    telling = telling.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    both = asking.unionByName(telling).withColumn("key", F.col("key") + F.col("share") * buckets)
+
+    def answer(blocks: pa.Table) -> pa.Table:
+        (rows, times), asked = unpacked(blocks.filter(blocks["asks"]), 2)
+        terms, grams = unpacked(blocks.filter(pc.invert(blocks["asks"])), len(_TERMS))
+        places = pc.index_in(asked, grams).fill_null(-1).to_numpy()
+        rows, times, places = [column[places >= 0] for column in (rows, times, places)]
+        rows, sums = _sums_by(pa.array(rows), (term[places] * times for term in terms))
+        return pa.table(packed(rows.to_numpy() // _PAGE_ROWS, [rows.to_numpy(), *sums]))
+
+    names = ["row", *[f"rare_{term}" for term in _TERMS]]
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        (rows, *terms), _ = unpacked(blocks, len(names))
+        rows, sums = _sums_by(pa.array(rows), terms)
+        return pa.table([rows, *sums], names)
+
+    # With one task more than buckets, the shares of a bucket go to different tasks.
+    pages = _by_key(both, buckets + 1).applyInArrow(answer, BLOCK).groupBy("key")
+    return pages.applyInArrow(add_up, ", ".join(f"{name} long" for name in names))
+
+
+def _sums_by(keys: pa.Array, columns: Iterable[np.ndarray]) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct ``keys``, and each column's sums for them."""
+    encoded = keys.dictionary_encode()
+    groups = encoded.indices.to_numpy()
+    return encoded.dictionary, [_added(groups, column, len(encoded.dictionary)) for column in columns]
+
+
+def _added(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, np.int64)
+    np.add.at(sums, groups, values)
+    return sums
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """Per word of a dictionary, a hash. Nearly all fit into two integers, and those are hashed without a loop."""
+
+    def mixed(values: np.ndarray) -> np.ndarray:
+        for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+            values = (values ^ values >> 33) * np.uint64(factor)
+        return values ^ values >> 33
+
+    lengths, data = pc.binary_length(words).to_numpy(), words.buffers()[2].to_pybytes() + bytes(16)
+    openings = np.ndarray(len(data) - 15, "V16", data, strides=(1,))[offsets_of(lengths)[:-1]]
+    masks = (255 * np.tri(17, 16, -1, np.uint8)).view("<u8").take(lengths, axis=0, mode="clip")
+    first, second = (openings.view("<u8").reshape(-1, 2) & masks).T
+    hashes, long = mixed(mixed(first) + second), np.flatnonzero(lengths > 16)
+    hashes[long] = np.fromiter(map(xxh3_64_intdigest, words.take(long).to_numpy(zero_copy_only=False)), np.uint64)
+    return hashes
 
 
 def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -266,22 +371,124 @@ def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return reduce(lambda so_far, following: so_far * np.uint64(0x9E3779B97F4A7C15) + following, shifted)
 
 
+def _gram_hashes(grams: pa.Array) -> np.ndarray:
+    """Per n-gram, the hash that its tokens have as a window of a text."""
+    split = pc.split_pattern(grams, b" ")
+    encoded, lengths = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
+    tokens, starts = _word_hashes(encoded.dictionary)[encoded.indices.to_numpy()], offsets_of(lengths)[:-1]
+    hashes = np.empty(len(grams), np.uint64)
+    for length in np.unique(lengths).tolist():
+        hashes[lengths == length] = _window_hashes(tokens, length)[starts[lengths == length]]
+    return hashes
+
+
 class _Slice:
-    """The tokens of some texts laid end to end, and per token the number of the text that owns it."""
+    """The ``tokens`` of some texts laid end to end, as places in ``words``, and per token the text that owns it."""
 
     def __init__(self, texts: Sequence[bytes]):
-        per_text = [pa.array([*text.lower().split(), END], pa.binary()) for text in texts]
-        self.tokens = pa.concat_arrays(per_text)
-        self.sizes = list(map(len, per_text))
+        gap = b" " + END + b" "
+        data = (b" " + gap.join([*texts, b""])).lower()
+        codes, ends = np.frombuffer(data, np.uint8), np.cumsum([len(text) + len(gap) for text in texts]) - 1
+        in_token = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
+        in_token[ends] = True
+        # Tokens and white space take turns between the edges.
+        edges = np.flatnonzero(in_token[1:] != in_token[:-1]) + 1
+        encoded = cut_at(data, edges).take(np.arange(0, len(edges), 2)).dictionary_encode()
+        self.words, self.tokens = encoded.dictionary, encoded.indices.to_numpy()
+        self.word_hashes = _word_hashes(self.words)
+        self.token_hashes = self.word_hashes.take(self.tokens)
+        self.sizes = np.diff(np.searchsorted(edges, ends) // 2, prepend=-1)
         self.owners = np.repeat(np.arange(len(texts)), self.sizes)
 
-    def starts(self, length: int) -> np.ndarray:
-        """The positions from which ``length`` tokens lie in one text."""
+    def hashes(self, length: int) -> np.ndarray:
+        return _window_hashes(self.token_hashes, length)
+
+    def starts(self, length: int, wanted: np.ndarray) -> np.ndarray:
+        """The ``wanted`` positions from which ``length`` tokens lie in one text."""
         last = self.owners[length - 1 :]
-        return np.flatnonzero(self.owners[: len(last)] == last)
+        return np.flatnonzero(wanted & (self.owners[: len(last)] == last))
 
     def grams(self, starts: np.ndarray, length: int) -> pa.Array:
-        return pc.binary_join_element_wise(*[self.tokens.take(starts + step) for step in range(length)], b" ")
+        words = [self.words.take(self.tokens[step:][starts]) for step in range(length)]
+        return pc.binary_join_element_wise(*words, b" ") if length > 1 else words[0]
+
+    def merged(self, starts: np.ndarray, hashes: np.ndarray, length: int, per_text: bool = False) -> list[np.ndarray]:
+        """Merges equal n-grams, of the slice or of each text: one of their ``starts``, and for how many it stands.
+
+        Sorting by their ``hashes`` puts them side by side. Where hashes collide, an n-gram may stay in several parts.
+        """
+        bits = len(self.tokens).bit_length()
+        starts = (np.sort(hashes[starts] >> bits << bits | starts.view(np.uint64)) & (2**bits - 1)).view(np.int64)
+        columns = [self.tokens[step:] for step in range(length)] + [self.owners] * per_text
+        firsts = np.flatnonzero(reduce(np.logical_or, (np.diff(column[starts], prepend=-1) for column in columns)))
+        counts = np.zeros(len(self.tokens), np.int32)
+        counts[starts[firsts]] = np.diff(firsts, append=len(starts))
+        starts = np.flatnonzero(counts > 0)
+        return [starts, counts[starts]]
+
+
+class _Head:
+    """The most frequent n-grams with their ``terms``, as far as they fit into ``HEAD_BYTES``.
+
+    ``covered_tokens`` are the tokens in all their occurrences, and ``tree_bytes`` is what all n-grams would take.
+    """
+
+    def __init__(self, grams: DataFrame):
+        band = F.floor(8 * F.log2("count"))
+        figures = F.sum(F.octet_length("gram") + 12 + 8 * len(_TERMS)), F.sum(F.col("count") * F.col("length"))
+        self.tree_bytes, self.covered_tokens, fitting = 0, 0, F.lit(False)
+        for number, size, tokens in sorted(grams.groupBy(band).agg(*figures).collect(), reverse=True):
+            self.tree_bytes += size
+            if self.tree_bytes <= HEAD_BYTES:
+                fitting, self.covered_tokens = band >= number, self.covered_tokens + tokens
+        head = grams.where(fitting).select("gram", *_TERMS).toArrow()
+        hashes = [np.empty(0, np.uint64), *[_gram_hashes(some) for some in head["gram"].chunks if len(some)]]
+        # Of n-grams with the same hash one stays, and the others are left to the join.
+        hashes, kept = np.unique(np.concatenate(hashes), return_index=True)
+        self.hashes, self.grams = pd.Index(hashes), head["gram"].take(kept).combine_chunks()
+        self.terms = [head[term].to_numpy()[kept] for term in _TERMS]
+
+    def places(self, hashes: np.ndarray, spelled: Callable[[np.ndarray], pa.Array]) -> np.ndarray:
+        """Per n-gram, its place in ``terms`` or -1. ``spelled`` gives the bytes of those with the given numbers."""
+        places = self.hashes.get_indexer(hashes)
+        found = np.flatnonzero(places >= 0)
+        differs = pc.not_equal(self.grams.take(places[found]), spelled(found))
+        places[found[differs.to_numpy(zero_copy_only=False)]] = -1
+        return places
+
+
+class _Walk:
+    """Scores a task's slices by the head, and packs their other n-grams for the join."""
+
+    def __init__(self, head: _Head, listed: dict[int, "_GramFilter"], buckets: int):
+        self.head, self.listed, self.buckets = head, listed, buckets
+        self.next_row = TaskContext.get().partitionId() << 40
+
+    def __call__(self, texts: list[bytes]) -> list:
+        """Per text: a row number, its tokens and its terms in the head. The first text carries the slice's blocks."""
+        part, rows = _Slice(texts), self.next_row + np.arange(len(texts))
+        self.next_row += math.ceil(len(texts) / _PAGE_ROWS) * _PAGE_ROWS
+        sums, rare = np.zeros((len(_TERMS), len(texts)), np.int64), []
+        for length in (1, *self.listed):
+            hashes = part.hashes(length)
+            starts, places = self._places(part, hashes, length)
+            hits, misses = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+            owners, places = part.owners[starts[hits]], places[hits]
+            sums += [_added(owners, term[places], len(texts)) for term in self.head.terms]
+            starts, times = part.merged(starts[misses], hashes, length, per_text=True)
+            rare.append((hashes[starts], rows[part.owners[starts]], times, part.grams(starts, length)))
+
+        *numbers, grams = zip(*rare)
+        hashes, *numbers = map(np.concatenate, numbers)
+        blocks = packed(_bucket_of(hashes, self.buckets), numbers, pa.concat_arrays(grams)).to_struct_array()
+        return [rows, part.sizes, *sums, pa.ListArray.from_arrays([0, *[len(blocks)] * len(texts)], blocks)]
+
+    def _places(self, part: _Slice, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the n-grams start that the tree may hold, and their places in the head."""
+        if length == 1:
+            return np.arange(len(part.tokens)), self.head.places(part.word_hashes, part.words.take).take(part.tokens)
+        starts = part.starts(length, self.listed[length].may_hold(hashes))
+        return starts, self.head.places(hashes[starts], lambda found: part.grams(starts[found], length))
 
 
 class _GramFilter:
@@ -292,15 +499,13 @@ class _GramFilter:
     """
 
     def __init__(self, table: DataFrame):
-        slots = 1 + min(table.count() // 4, FILTER_BYTES // 8 - 1)
+        grams, self.occurrences = table.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        slots = 1 + min(grams // 4, FILTER_BYTES // 8 - 1)
 
         def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                grams = pc.split_pattern(batch["gram"], b" ")
-                hashes, lengths = _token_hashes(grams.flatten()), grams.value_lengths().to_numpy()
-                for length in np.unique(lengths).tolist():
-                    own = _window_hashes(hashes, length)[offsets_of(lengths)[:-1][lengths == length]]
-                    yield pa.record_batch(list(_GramFilter._marks(own, slots)), names=["slot", "bits"])
+            for batch in gathered(batches, _SLICE_BYTES):
+                marks = _GramFilter._marks(_gram_hashes(batch["gram"]), slots)
+                yield pa.record_batch(list(marks), names=["slot", "bits"])
 
         marks = table.select("gram").mapInArrow(mark, "slot long, bits long")
         merged = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
@@ -311,6 +516,11 @@ class _GramFilter:
         slots, bits = self._marks(hashes, len(self.bits))
         return (self.bits[slots] & bits) == bits
 
+    def passing_share(self, tokens: int) -> float:
+        """About what share of the positions pass, in the so many ``tokens`` from which the table was counted."""
+        rightly, wrongly = self.occurrences / max(tokens, 1), np.bitwise_count(self.bits.view(np.uint64)).mean() / 64
+        return rightly + (1 - rightly) * float(wrongly) ** 4
+
     @staticmethod
     def _marks(hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
         """Per hash, one of the slots and up to four of its 64 bits."""

@@ -1,5 +1,7 @@
 """Folders and small text files on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -24,6 +26,17 @@ class Folder:
         files, location = self._locate()
         files.mkdirs(location)
 
+    @contextmanager
+    def temporary(self) -> Iterator["Folder"]:
+        """A new folder inside this one. It is made here, and it alone is removed after the block."""
+        made = self / f"temporary-{uuid4().hex}"
+        made.create()
+        try:
+            yield made
+        finally:
+            files, location = made._locate()
+            files.delete(location, True)
+
     def matching(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to it and sorted."""
         files, location = (self / pattern)._locate()

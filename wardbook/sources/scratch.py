@@ -2,12 +2,12 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.session import runs_in_one_process
+from wardbook.session import runs_in_one_process, temporary_setting
 from wardbook.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -43,9 +43,19 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint keeps its plan's size estimate, and every join multiplies two of these. After a few
     steps the number has millions of digits and planning all but stops. A table starts from its true size.
     """
-    path = new_workspace(rows.sparkSession, "step").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_workspace(rows.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``written``, for the actions inside the block. The table's files are removed after it."""
+    with shared_folder(rows.sparkSession).temporary() as folder:
+        yield _stored(rows, folder / "rows")
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each action in the block at its end, and not at some garbage collection."""
+    return temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 @contextmanager
@@ -56,3 +66,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
