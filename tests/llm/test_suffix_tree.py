@@ -6,12 +6,16 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from tests.llm.corpus import ascii_lower, documents, plain_words, stored_rows
-from wardbook.llm import suffix_tree
+from wardbook.llm import batches, suffix_tree
+from wardbook.llm.blocks import packed, unpacked
 from wardbook.llm.queries import language_model_scores
 from wardbook.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
+from wardbook.session import temporary_setting
 from wardbook.sources import scratch
 
 END = None
@@ -130,6 +134,53 @@ def test_n_grams_with_equal_hashes_are_counted_apart():
     assert counts == {b"a b": 2, b"b a": 2, b"a c": 1}
 
 
+def test_a_task_is_handed_one_slice_of_its_texts_at_a_time(spark, monkeypatch):
+    slice_bytes, text_bytes, text_slices = 50_000, 3000, batches.text_slices
+    sizes = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    def measured_slices(arriving, size):
+        for batch in arriving:
+            sizes.add([batch.nbytes])
+            yield from text_slices([batch], size)
+
+    monkeypatch.setattr(suffix_tree, "_SLICE_BYTES", slice_bytes)
+    for module in (batches, suffix_tree):
+        monkeypatch.setattr(module, "text_slices", measured_slices)
+    rows, settings = 100 * spark.sparkContext.defaultParallelism, spark.conf.getAll
+    docs = spark.range(rows).selectExpr("id AS doc_id", f"repeat('la ', {text_bytes // 3}) AS text")
+    scores = score_texts(docs, fit_suffix_tree(docs, Growth(depth=1)))
+    assert [row.n_known for row in scores.collect()] == [text_bytes // 3 + 1] * rows
+    assert max(sizes.value) <= slice_bytes + 2 * text_bytes
+    assert spark.conf.getAll == settings
+
+
+def test_rare_n_grams_are_counted_out_without_a_dictionary_of_them_all(monkeypatch):
+    alike = b"one and the same opening "
+    rows = [(b"rare %d" % number, 1) for number in range(40_000)]
+    rows += [(b"a b", 1)] * 5 + [(b"a c", 2)] * 2 + [(alike + b"x", 4), (alike + b"y", 3), (alike + b"y", 4)]
+    entered, sums_by = [], suffix_tree._sums_by
+
+    def measured_sums(keys, columns):
+        entered.append(len(keys))
+        return sums_by(keys, columns)
+
+    monkeypatch.setattr(suffix_tree, "_sums_by", measured_sums)
+    grams, counts = zip(*rows)
+    frequent = suffix_tree._frequent(pa.array(grams), np.array(counts), 5)
+    assert frequent.to_pydict() == {"gram": [b"a b", alike + b"y"], "count": [5, 7]}
+    assert max(entered) < len(rows) / 10
+
+
+def test_blocks_give_back_integers_of_every_size():
+    values = [0, 1, 254, 255, 256, 511, -1, -255, 2**63 - 1, -(2**63)]
+    keys, strings = np.arange(len(values)) % 3, [b"x" * 51 * number for number in range(len(values))]
+    blocks = pa.table(packed(keys, [np.array(values), np.array(values[::-1])], pa.array(strings)))
+    for key in range(3):
+        numbers, texts = unpacked(blocks.take([key, key]), 2)
+        assert numbers.tolist() == [values[key::3] * 2, values[::-1][key::3] * 2]
+        assert texts.to_pylist() == strings[key::3] * 2
+
+
 def test_only_the_tree_and_the_scores_stay_on_disk(spark, tmp_path, folder, monkeypatch):
     def shuffle_files() -> set[Path]:
         return {file for folder in block_folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")}
@@ -151,6 +202,14 @@ def test_only_the_tree_and_the_scores_stay_on_disk(spark, tmp_path, folder, monk
     assert len(scores.collect()) == 200
 
 
+def test_a_small_tree_has_few_files_however_many_shuffle_partitions_there_are(spark):
+    docs = documents(spark, [(seed, patterned_text(seed)) for seed in range(200)])
+    cores = spark.sparkContext.defaultParallelism
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", str(4 * cores)):
+        tree = fit_suffix_tree(docs, Growth(depth=1))
+    assert max(Counter(Path(file).parent for file in tree.grams.inputFiles()).values()) <= cores
+
+
 def test_contexts_make_held_out_text_likelier(spark, supplied_data):
     rows = language_model_scores(spark, supplied_data).where("held_out").collect()
     assert sum(row.score for row in rows) > sum(row.base_score for row in rows)

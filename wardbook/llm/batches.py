@@ -1,20 +1,24 @@
 """Hands texts to Python tasks in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from wardbook.functions.columns import ColumnOrName
 from wardbook.llm.texts import whole_text
 from wardbook.operators.skew import spread_over_cores
+from wardbook.session import temporary_setting
 
 SLICE_BYTES = 2**20
+# Spark's Parquet reader can bound a batch only by its rows.
+_SCANNED_ROWS = 256
 
 # Takes the UTF-8 texts of a slice and gives the result's columns, each with one value per text.
 SliceFunction = Callable[[list[bytes]], Iterable]
@@ -45,6 +49,20 @@ def map_texts(
     return rows.mapInArrow(task, schema)
 
 
+@contextmanager
+def bounded_batches(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
+    """Have the actions in the block read few rows at a time, and pass them to Python in about ``batch_bytes``.
+
+    Spark's own batches hold thousands of rows. With long ones that is a task's whole input, which then lies in the
+    heap, twice in the JVM's direct memory, and once more in Python.
+    """
+    with (
+        temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(batch_bytes)),
+        temporary_setting(spark, "spark.sql.parquet.columnarReaderBatchSize", str(_SCANNED_ROWS)),
+    ):
+        yield
+
+
 def with_text_bytes(docs: DataFrame, carried: Sequence[ColumnOrName] = ()) -> DataFrame:
     """The input of ``text_slices``: the ``carried`` columns, and last the text as UTF-8."""
     return spread_over_cores(docs.select(*carried, whole_text().cast("binary").alias("text_bytes")))

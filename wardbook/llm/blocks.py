@@ -1,6 +1,6 @@
 """Packs many short rows into one compressed block per key, so that a shuffle pays per block and not per row."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Buffer, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +11,9 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 from wardbook.llm.batches import offsets_of
 
 # ``size`` is the number of bytes that a block takes when it is unpacked.
-BLOCK = "key long, size long, strings binary, numbers binary"
+BLOCK = "key long, size long, strings binary, narrow binary, wide binary"
+# Each integer has a byte in ``narrow``. This one says that it doesn't fit there, and is the next of ``wide``.
+_WIDE = 255
 
 
 def packed(keys: np.ndarray, numbers: Sequence[np.ndarray], strings: pa.Array | None = None) -> pa.RecordBatch:
@@ -21,24 +23,31 @@ def packed(keys: np.ndarray, numbers: Sequence[np.ndarray], strings: pa.Array |
     strings = pa.repeat(b"", len(keys)) if strings is None else strings.take(order)
     lengths = pc.binary_length(strings).to_numpy()
     matrix = np.stack([lengths, *[column[order] for column in numbers]], axis=1, dtype="<i8")
-    string_cuts, number_cuts = offsets_of(lengths)[offsets_of(rows)], offsets_of(rows) * 8 * matrix.shape[1]
+    string_cuts, number_cuts = offsets_of(lengths)[offsets_of(rows)], offsets_of(rows) * matrix.shape[1]
+    unsigned = matrix.ravel().view("<u8")
+    narrow, wide = unsigned.astype(np.uint8), np.flatnonzero(unsigned >= _WIDE)
+    narrow[wide] = _WIDE
     return pa.record_batch(
         {
             "key": distinct.astype(np.int64),
-            "size": np.diff(string_cuts + number_cuts),
+            "size": np.diff(string_cuts + 8 * number_cuts),
             "strings": _compressed(strings.buffers()[2], string_cuts),
-            "numbers": _compressed(pa.py_buffer(matrix), number_cuts),
+            "narrow": _compressed(pa.py_buffer(narrow), number_cuts),
+            "wide": _compressed(pa.py_buffer(unsigned[wide]), 8 * np.searchsorted(wide, number_cuts)),
         }
     )
 
 
 def unpacked(blocks: pa.Table, columns: int) -> tuple[np.ndarray, pa.Array]:
     """The rows of all ``blocks``: their so many ``columns`` of integers, and their strings."""
-    matrix = np.frombuffer(_decompressed(blocks["numbers"]), "<i8").reshape(-1, 1 + columns).T
+    narrow = np.frombuffer(_decompressed(blocks["narrow"]), np.uint8)
+    numbers = narrow.astype(np.int64)
+    numbers[narrow == _WIDE] = np.frombuffer(_decompressed(blocks["wide"]), "<i8")
+    matrix = numbers.reshape(-1, 1 + columns).T
     return matrix[1:], cut_at(_decompressed(blocks["strings"]), offsets_of(matrix[0]))
 
 
-def cut_at(data: bytes, offsets: np.ndarray) -> pa.Array:
+def cut_at(data: Buffer, offsets: np.ndarray) -> pa.Array:
     """The strings between neighbouring ``offsets``, without a copy of ``data``."""
     buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -17,7 +17,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from wardbook.llm.batches import map_texts, offsets_of, text_slices, with_text_bytes
+from wardbook.llm.batches import bounded_batches, map_texts, offsets_of, text_slices, with_text_bytes
 from wardbook.llm.blocks import BLOCK, cut_at, gathered, packed, unpacked
 from wardbook.llm.texts import whole_text
 from wardbook.operators.joins import salted_join
@@ -48,6 +48,10 @@ COUNTING_ROUND = 3
 # N-grams to score are on disk three times: as a table, on their way to their terms, and on the way back.
 SCORING_ROUND = 0.5
 _SLICE_BYTES = 4 * 2**20
+# Work of many steps is done for so many rows at a time, which keeps the results in between small.
+_RUN_ROWS = 2**14
+# A table gets a file for about this much of what it is made from, however many partitions its shuffle had.
+_BYTES_PER_FILE = 32 * 2**20
 # The terms of rare n-grams return to their texts in pages of at most this many rows.
 _PAGE_ROWS = 4096
 # Logarithms are whole multiples of one over this, so that their sums don't depend on the order.
@@ -93,10 +97,11 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     A null or empty text is just its end, and repeated rows count each time. Without any row, the
     tree knows only the unknown token and gives it the probability 1.
     """
-    count = F.col("count")
-    with short_lived_shuffles(docs.sparkSession), ExitStack() as level_files:
+    spark, count = docs.sparkSession, F.col("count")
+    with short_lived_shuffles(spark), bounded_batches(spark, _SLICE_BYTES), ExitStack() as level_files:
         texts, size = with_text_bytes(docs), _text_bytes(docs)
-        vocabulary = written(_counted(texts, size, 1))
+        files = _files(spark, size)
+        vocabulary = written(_counted(texts, size, 1).coalesce(files))
         total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         root_total = total + ROOT_SMOOTHING * (distinct + 1)
 
@@ -109,21 +114,24 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
             # The level below goes with this step's tables, once the next level is written.
             with level_files.pop_all() as step_files:
                 rounds = _longer_grams(texts, size, total, level, depth + 1, growth.least_count)
-                counted = _united(step_files.enter_context(temporary_table(some)) for some in rounds)
-                grams = step_files.enter_context(temporary_table(_with_inherited(counted, level, depth)))
+                counted = _united(_kept(step_files, some, files) for some in rounds)
+                grams = _kept(step_files, _with_inherited(counted, level, depth), files)
                 grams = grams.withColumn("context", _half(depth))
-                states = step_files.enter_context(temporary_table(_states(grams, level, growth)))
-                level = level_files.enter_context(temporary_table(_smoothed(grams, states, depth, growth)))
+                states = _kept(step_files, _states(grams, level, growth), files)
+                level = _kept(level_files, _smoothed(grams, states, depth, growth), files)
 
                 backoff, gained_words = F.col("backoff"), depth - F.col("shorter_depth")
                 contexts = states.withColumnsRenamed({"context": "gram", "seen": "count"})
                 contexts = _terms(contexts, depth, lift=_whole_log(backoff), context_words=gained_words)
                 merged = successors.unionByName(contexts).groupBy("gram", "length", "count")
-                parts.append(written(merged.agg(*[F.sum(term).alias(term) for term in _TERMS])))
+                merged = written(merged.agg(*[F.sum(term).alias(term) for term in _TERMS]).coalesce(files))
+                # As a constant, the length spares a reader of one level all tasks for the others.
+                parts.append(merged.withColumn("length", F.lit(depth)))
             # A state scales whatever follows it by its backoff, which its listed successors take back.
             lift = _whole_log(F.col("probability") / F.col("inherited")) - _whole_log(backoff)
             successors = _terms(level.where(backoff.isNotNull()), depth + 1, lift=lift)
-        return SuffixTree(_united([*parts, written(successors)]), total, root_total, growth.depth)
+        parts.append(written(successors).withColumn("length", F.lit(growth.depth + 1)))
+        return SuffixTree(_united(parts), total, root_total, growth.depth)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -134,7 +142,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     n-grams are scored where they are read. The rare ones are shuffled, once per text, to meet their terms.
     """
     spark = docs.sparkSession
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), bounded_batches(spark, _SLICE_BYTES):
         head = _Head(tree.grams)
         listed = {n: _GramFilter(tree.grams.where(F.col("length") == n)) for n in range(2, tree.depth + 2)}
         shared = spark.sparkContext.broadcast((head, listed))
@@ -142,11 +150,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         # How many times the texts' size their rare n-grams take, if the texts are like those of the training.
         rare = 1 + sum(n * grams.passing_share(tree.train_tokens) for n, grams in listed.items())
         rare -= head.covered_tokens / max(tree.train_tokens, 1)
-        rounds = _rounds(rare, SCORING_ROUND)
-        buckets = _buckets(spark, head.tree_bytes + _text_bytes(docs) * rare / rounds)
+        rounds, size = _rounds(rare, SCORING_ROUND), _text_bytes(docs)
+        buckets, files = _buckets(spark, head.tree_bytes + size * rare / rounds), _files(spark, size / rounds)
         turn = F.pmod(F.xxhash64("doc_id", "text"), rounds) if rounds > 1 else F.lit(0)
-        with temporary_table(_term_blocks(tree.grams, buckets)) as terms:
-            sums = _united(_text_sums(docs.where(turn == number), shared, terms, buckets) for number in range(rounds))
+        with temporary_table(_term_blocks(tree.grams, buckets).coalesce(_files(spark, head.tree_bytes))) as terms:
+            sums = _united(_text_sums(docs.where(turn == n), shared, terms, buckets, files) for n in range(rounds))
 
     known, root, lift, context_words = map(F.col, _TERMS)
     base_score = root / _PRECISION + F.col("n_tokens") * math.log10(ROOT_SMOOTHING / tree.root_total)
@@ -176,6 +184,17 @@ def _buckets(spark: SparkSession, size: float) -> int:
     return max(math.ceil(size / BUCKET_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _files(spark: SparkSession, size: float) -> int:
+    """The same number for every core. Small files are costly: for a local one, Hadoop may start several processes."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * _rounds(size, cores * _BYTES_PER_FILE)
+
+
+def _kept(owner: ExitStack, rows: DataFrame, files: int) -> DataFrame:
+    """``rows`` as a table of at most so many ``files``, which are removed when their ``owner`` closes."""
+    return owner.enter_context(temporary_table(rows.coalesce(files)))
+
+
 def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """As narrow integers, which numpy sorts in linear time."""
     return ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
@@ -213,13 +232,26 @@ def _counted(
             yield packed(_bucket_of(hashes[starts], buckets), [counts], part.grams(starts, length))
 
     def add_up(blocks: pa.Table) -> pa.Table:
-        counts, grams = unpacked(blocks, 1)
-        grams, [counts] = _sums_by(grams, counts)
-        return pa.table({"gram": grams, "count": counts}).filter(counts >= least_count)
+        [counts], grams = unpacked(blocks, 1)
+        return _frequent(grams, counts, least_count)
 
     return _by_key(texts.mapInArrow(count, BLOCK), buckets).applyInArrow(add_up, "gram binary, count long")
 
 
+def _frequent(grams: pa.Array, counts: np.ndarray, least_count: int) -> pa.Table:
+    """The distinct ``grams`` whose ``counts`` add up to ``least_count`` or more, as ``gram`` and ``count``.
+
+    Most n-grams are rare, and a dictionary of them all would take several times their size. No n-gram has more
+    than the sum of its hash slot, so only those of the fuller slots need an entry.
+    """
+    if least_count > 1:
+        slots = _bucket_of(_rough_hashes(grams), len(grams)).astype(np.intp)
+        may_reach = (_added(slots, counts, len(grams)) >= least_count)[slots]
+        grams, counts = grams.filter(may_reach), counts[may_reach]
+    grams, [counts] = _sums_by(grams, [counts])
+    return pa.table({"gram": grams, "count": counts}).filter(counts >= least_count)
+
+
 def _longer_grams(
     texts: DataFrame, size: int, tokens: int, level: DataFrame, length: int, least_count: int
 ) -> list[DataFrame]:
@@ -294,14 +326,14 @@ def _term_blocks(grams: DataFrame, buckets: int) -> DataFrame:
     return grams.select("gram", *_TERMS).mapInArrow(pack, BLOCK)
 
 
-def _text_sums(docs: DataFrame, shared: Broadcast, term_blocks: DataFrame, buckets: int) -> DataFrame:
+def _text_sums(docs: DataFrame, shared: Broadcast, term_blocks: DataFrame, buckets: int, files: int) -> DataFrame:
     """A table of ``doc_id``, ``n_tokens`` and each text's terms: from the ``shared`` head, or else by a join."""
     columns = ", ".join([*[f"{name} long" for name in ("row", "n_tokens", *_TERMS)], f"rare array<struct<{BLOCK}>>"])
     walking = map_texts(docs, lambda: _Walk(*shared.value, buckets), columns, slice_bytes=_SLICE_BYTES)
     with temporary_table(walking) as walked:
         sums = [(F.col(term) + F.zeroifnull(f"rare_{term}")).alias(term) for term in _TERMS]
         joined = walked.join(_rare_sums(walked, term_blocks, buckets), "row", "left")
-        return written(joined.select("doc_id", "n_tokens", *sums))
+        return written(joined.select("doc_id", "n_tokens", *sums).coalesce(files))
 
 
 def _rare_sums(walked: DataFrame, term_blocks: DataFrame, buckets: int) -> DataFrame:
@@ -349,21 +381,32 @@ def _added(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
     """Per word of a dictionary, a hash. Nearly all fit into two integers, and those are hashed without a loop."""
+    hashes, long = _rough_hashes(words), np.flatnonzero(pc.binary_length(words).to_numpy() > 16)
+    hashes[long] = np.fromiter(map(xxh3_64_intdigest, words.take(long).to_numpy(zero_copy_only=False)), np.uint64)
+    return hashes
+
+
+def _rough_hashes(strings: pa.Array) -> np.ndarray:
+    """Per string, a hash of its first 16 bytes."""
 
     def mixed(values: np.ndarray) -> np.ndarray:
         for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
             values = (values ^ values >> 33) * np.uint64(factor)
         return values ^ values >> 33
 
-    lengths, data = pc.binary_length(words).to_numpy(), words.buffers()[2].to_pybytes() + bytes(16)
-    openings = np.ndarray(len(data) - 15, "V16", data, strides=(1,))[offsets_of(lengths)[:-1]]
-    masks = (255 * np.tri(17, 16, -1, np.uint8)).view("<u8").take(lengths, axis=0, mode="clip")
-    first, second = (openings.view("<u8").reshape(-1, 2) & masks).T
-    hashes, long = mixed(mixed(first) + second), np.flatnonzero(lengths > 16)
-    hashes[long] = np.fromiter(map(xxh3_64_intdigest, words.take(long).to_numpy(zero_copy_only=False)), np.uint64)
+    lengths, data = pc.binary_length(strings).to_numpy(), b"".join([strings.buffers()[2], bytes(16)])
+    openings, starts = np.ndarray(len(data) - 15, "V16", data, strides=(1,)), offsets_of(lengths)[:-1]
+    masks, hashes = (255 * np.tri(17, 16, -1, np.uint8)).view("<u8"), np.empty(len(strings), np.uint64)
+    for run in _runs(len(strings)):
+        halves = openings[starts[run]].view("<u8").reshape(-1, 2) & masks.take(lengths[run], axis=0, mode="clip")
+        hashes[run] = mixed(mixed(halves[:, 0]) + halves[:, 1])
     return hashes
 
 
+def _runs(size: int) -> Iterator[slice]:
+    return (slice(start, start + _RUN_ROWS) for start in range(0, size, _RUN_ROWS))
+
+
 def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Per position, a hash of the ``length`` tokens from there on, as far as there are so many."""
     windows = max(len(hashes) - length + 1, 0)
@@ -409,8 +452,14 @@ class _Slice:
         return np.flatnonzero(wanted & (self.owners[: len(last)] == last))
 
     def grams(self, starts: np.ndarray, length: int) -> pa.Array:
-        words = [self.words.take(self.tokens[step:][starts]) for step in range(length)]
-        return pc.binary_join_element_wise(*words, b" ") if length > 1 else words[0]
+        pieces = [self.tokens[step:][starts] + (len(self.words) if step else 0) for step in range(length)]
+        _, offsets, data = self._pieces.take(np.stack(pieces, axis=1).ravel()).buffers()
+        return cut_at(data, np.frombuffer(offsets, np.int32, len(starts) * length + 1)[::length])
+
+    @cached_property
+    def _pieces(self) -> pa.Array:
+        """What n-grams are made of: the ``words``, and then each of them after a space."""
+        return pa.concat_arrays([self.words, pc.binary_join_element_wise(b"", self.words, b" ")])
 
     def merged(self, starts: np.ndarray, hashes: np.ndarray, length: int, per_text: bool = False) -> list[np.ndarray]:
         """Merges equal n-grams, of the slice or of each text: one of their ``starts``, and for how many it stands.
@@ -446,7 +495,7 @@ class _Head:
         # Of n-grams with the same hash one stays, and the others are left to the join.
         hashes, kept = np.unique(np.concatenate(hashes), return_index=True)
         self.hashes, self.grams = pd.Index(hashes), head["gram"].take(kept).combine_chunks()
-        self.terms = [head[term].to_numpy()[kept] for term in _TERMS]
+        self.terms = np.stack([head[term].to_numpy()[kept] for term in _TERMS], axis=1)
 
     def places(self, hashes: np.ndarray, spelled: Callable[[np.ndarray], pa.Array]) -> np.ndarray:
         """Per n-gram, its place in ``terms`` or -1. ``spelled`` gives the bytes of those with the given numbers."""
@@ -473,8 +522,10 @@ class _Walk:
             hashes = part.hashes(length)
             starts, places = self._places(part, hashes, length)
             hits, misses = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-            owners, places = part.owners[starts[hits]], places[hits]
-            sums += [_added(owners, term[places], len(texts)) for term in self.head.terms]
+            for run in _runs(len(hits)):
+                owners, terms = part.owners[starts[hits[run]]], self.head.terms.take(places[hits[run]], axis=0)
+                firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+                sums[:, owners[firsts]] += np.add.reduceat(terms, firsts).T
             starts, times = part.merged(starts[misses], hashes, length, per_text=True)
             rare.append((hashes[starts], rows[part.owners[starts]], times, part.grams(starts, length)))
 
@@ -513,8 +564,11 @@ class _GramFilter:
         self.bits[merged["slot"].to_numpy()] = merged["bits"].to_numpy()
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        slots, bits = self._marks(hashes, len(self.bits))
-        return (self.bits[slots] & bits) == bits
+        held = np.empty(len(hashes), bool)
+        for run in _runs(len(hashes)):
+            slots, bits = self._marks(hashes[run], len(self.bits))
+            held[run] = (self.bits.take(slots) & bits) == bits
+        return held
 
     def passing_share(self, tokens: int) -> float:
         """About what share of the positions pass, in the so many ``tokens`` from which the table was counted."""
