@@ -11,6 +11,7 @@ from tests.stopping import data_files, stopped_at
 from wardbook.plans.lifecycle.prices import PriceAlerts, PriceHistory
 from wardbook.plans.lifecycle.spells import SpellHistory
 from wardbook.schemas import AD_SIGHTINGS, DISTRICTS, HOUSE, LISTING_PAGES, RAW_LISTINGS
+from wardbook.session import temporary_setting
 from wardbook.sources.inputs import input_table
 from wardbook.sources.keyed import IDS_PER_RANGE, KeyedTable
 from wardbook.sources.tables import ParquetTable
@@ -88,6 +89,36 @@ def test_a_late_sighting_moves_only_the_first_seen_time(feeding, folder):
     assert_rows(states.read().select("first_seen", "last_seen", "state", "price"), [(at(1), at(30), "sold", None)])
 
 
+def test_a_batch_of_states_writes_one_file_per_part(feeding, folder):
+    states = monitors.latest_state_table(folder / "states")
+    deliver = feeding(AD_SIGHTINGS, lambda sightings: monitors.track_latest_states(sightings, states))
+    ads = [part * IDS_PER_RANGE + number for part in range(3) for number in range(40)]
+    for batch in (1, 2):
+        deliver(*[sighting(2 * ad_id + batch, at(batch), ad_id=ad_id) for ad_id in ads])
+        assert len(data_files(states)) == 3 * batch
+    assert_rows(states.read().select("ad_id", "first_seen", "last_seen"), [(ad_id, at(1), at(2)) for ad_id in ads])
+
+
+def test_a_huge_part_of_the_states_is_written_by_several_tasks(spark, feeding, folder):
+    states = monitors.latest_state_table(folder / "states")
+    deliver = feeding(AD_SIGHTINGS, lambda sightings: monitors.track_latest_states(sightings, states))
+    with temporary_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k"):
+        deliver(*[sighting(number, at(1), ad_id=number) for number in range(4000)])
+    assert len(data_files(states)) > 1 and states.read().count() == 4000
+
+
+def test_states_bear_null_ads_repeats_and_a_batch_without_ads(feeding, folder):
+    states = monitors.latest_state_table(folder / "states")
+    deliver = feeding(AD_SIGHTINGS, lambda sightings: monitors.track_latest_states(sightings, states))
+    latest = sighting(3, at(2), state=None, ward=None, price=NAN)
+    deliver(sighting(1, at(1), ad_id=None))
+    assert states.read().isEmpty()
+    deliver(latest, latest, sighting(4, at(1), ad_id=-1, state=""))
+    deliver(latest, sighting(2, at(2)))
+    expected = [(1, 3, None, None, NAN), (-1, 4, "", 7, 2e9)]
+    assert_rows(states.read().select("ad_id", "sighting_id", "state", "ward", "price"), expected)
+
+
 def test_late_sightings_add_correct_and_withdraw_alerts(feeding, folder):
     history = PriceAlerts.in_folder(folder / "history")
     deliver = feeding(AD_SIGHTINGS, lambda sightings: each_batch(sightings, history.load))

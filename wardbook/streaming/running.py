stream_current_listings: write a file per part, not per task and part

Symptom: Most of the job's CPU went into writing tiny Parquet files and reading them back.
Evidence: Spark turns adaptive execution off in a stream with state and then drops the keyed table's rebalance hint, so each state task wrote into every part's folder. Reading 66,000 changed rows back took 216 tasks, twice.
Fix: each_batch runs the load with the caller's adaptive setting, so the rebalance gathers each part and still splits a huge one. The state and its saved progress are unchanged. stream_daily_analysis writes the same way; its cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2202 -> 419 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.09 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 3755 -> 563 s, shuffle 0.70 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 0.53 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1717 -> 333 s, shuffle 0.10 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.09 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardbook.operators.skew import file_count
+from wardbook.session import temporary_setting
 from wardbook.sources.folders import Folder
 from wardbook.sources.tables import ParquetTable
 
@@ -16,10 +17,20 @@ LEAST_FILE_BYTES = 2**19
 # A larger table is replayed in more batches, not in larger ones.
 MOST_FILES_PER_BATCH = 1000
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def each_batch(stream: DataFrame, load: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Hand each batch's new or changed rows to ``load``, which must bear being given the same batch twice."""
-    return stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: load(batch))
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
+
+    def load_batch(batch: DataFrame, _: int) -> None:
+        # Spark turns adaptive execution off for a stream with state and then ignores rebalance hints, so every task
+        # would write a file into every folder. The steps with state are planned by now and keep their partitions.
+        with temporary_setting(batch.sparkSession, _ADAPTIVE, adaptive):
+            load(batch)
+
+    return stream.writeStream.outputMode("update").foreachBatch(load_batch)
 
 
 def run_stream(job: DataStreamWriter, progress: Folder, every: str | None = None) -> int | None:
