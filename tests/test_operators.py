@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate
 from statistics import median
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, physical_plan
-from tests.samples import day
+from tests.samples import NAN, day, listing
 from wardbook.functions.geo import EARTH_RADIUS_M
 from wardbook.operators import nearest, quantiles
 from wardbook.operators.calendar import fill_days
@@ -19,7 +20,11 @@ from wardbook.operators.components import label_components
 from wardbook.operators.joins import Lookup, salted_join
 from wardbook.operators.ordering import OrderedGroups, SlicedGroups, first_per_group
 from wardbook.operators.skew import tasks_per_key
+from wardbook.plans.places.maps import comparables
 from wardbook.session import temporary_setting
+from wardbook.sources.scratch import checkpoint
+
+POINTS = "id long, group int, latitude double, longitude double, value long"
 
 
 @pytest.fixture(autouse=True)
@@ -182,3 +187,23 @@ def test_nearest_neighbours_are_exact_however_dense_the_points(spark, monkeypatc
         expected += [(number, rank, other, far, -other) for rank, (far, other) in ranked if far <= 300]
     rows = spark.createDataFrame(points, "id long, group int, latitude double, longitude double, value long")
     assert_rows(nearest.nearest_neighbours(rows, 3, 300), expected)
+
+
+def test_only_the_best_pairs_are_shuffled_and_without_positions(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(nearest, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
+    points = spark.createDataFrame([(number, 1, 10.5 + number / 1e4, 106.5, 0) for number in range(40)], POINTS)
+    assert nearest.nearest_neighbours(points, 3, 300).count() == 120
+    [shuffled] = re.findall(r"Input .*?: (.*)\nArguments: \[id#\d+L\], .*, 3, Partial", "".join(plans))
+    assert not {"x", "y", "z"} & set(re.findall(r"(\w+)#", shuffled))
+
+
+def test_comparables_bear_nulls_repeats_and_a_crowded_spot(raw_table):
+    crowded = [listing(ad_id=number) for number in (1, 2, 3, 4, 5, 5)]
+    unusable = [listing(ad_id=None), listing(ad_id=6, latitude=None), listing(ad_id=7, price=NAN)]
+    without_category = [listing(ad_id=number, category=None) for number in range(8, 13)]
+    raw = raw_table(*crowded, *unusable, *without_category).read()
+    others = {1: (2, 3), 2: (1, 3), 3: (1, 2), 4: (1, 2), 5: (1, 2)}
+    expected = [(ad_id, rank, other, 0, 40.0) for ad_id in others for rank, other in enumerate(others[ad_id], 1)]
+    assert_rows(comparables(raw, count=2), expected)
+    assert comparables(raw.where(F.isnull("ad_id"))).isEmpty()

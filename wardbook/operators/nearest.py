nearest_comparables: shuffle only each ad's best pairs, and only once

Symptom: The search shuffled 269 MB for 58 MB of input.
Evidence: All 2.9 million candidate pairs crossed the network twice at 66 MB a time, each with its ad's position: once to pick out the few unfinished ads, and once to be ranked. The distinct before the ranking kept Spark from cutting them down first.
Fix: Pairs are ranked once, cut to the best five per ad and task before the shuffle, and carry a position only where a crowded spot needs it. Only unfinished ads go on to later steps, the one place where a pair can repeat.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 794 -> 532 s, shuffle 3.42 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 1007 -> 268 MB; at 6 GB of input CPU 2872 -> 2119 s, shuffle 20.91 -> 9.97 GB, spill 2.31 -> 2.32 GB, read 0.82 -> 0.84 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 764 -> 618 s, shuffle 3.42 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1007 -> 268 MB.

@@ -50,7 +50,7 @@ def nearest_neighbours(points: DataFrame, k: int, max_distance_m: int) -> DataFr
     found = _search(checkpoint(_with_bounds(leading, k, max_distance_m)), leading.rows, k)
 
     answer = ["rank", "other_id", "distance_m", "other_value"]
-    shared = found.where(F.col("on_spot") == k + 1).select(*_SPOT, F.col("id").alias("last_leading_id"), *answer)
+    shared = found.where(F.isnotnull("full_spot")).select("full_spot.*", F.col("id").alias("last_leading_id"), *answer)
     set_aside = join_lookup(points, shared, _SPOT).where(F.col("id") > F.col("last_leading_id"))
     return found.select("id", *answer).unionByName(set_aside.select("id", *answer))
 
@@ -91,23 +91,32 @@ def _with_bounds(leading: SlicedGroups, k: int, max_distance_m: int) -> DataFram
 
 
 def _search(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best candidates within each seeker's bound."""
+    """The ``k`` best candidates within each seeker's bound.
+
+    A seeker with no unfinished probe is settled. Its pairs are ranked once and take no part in later steps.
+    """
     levels_above_tiny = F.ceil((F.log2(2.0 * _reach()) - _TINY_LEVEL) / _LEVEL_STEP)
     probes = seekers.withColumn("level", (_TINY_LEVEL + _LEVEL_STEP * levels_above_tiny).cast("int"))
     members = _members(candidates, probes)
     for axis in _AXES:
         probes = probes.withColumn(f"cube_{axis}", F.explode(F.sequence(*_reached_cubes(axis))))
 
-    meetings = [_meet(probes, members, k)]
-    while not (unfinished := meetings[-1].where("more")).isEmpty():
-        so_far = reduce(DataFrame.unionByName, meetings).join(unfinished.select("id"), "id", "semi")
-        improved = _best(so_far, k).where(F.col("rank") == k)
+    meeting = _meet(probes, members, k)
+    best, settled = _best(_pairs(meeting, k), k), []
+    while not (unfinished := meeting.where("more")).isEmpty():
+        # Ranking has dealt the pairs out by id already, so this join doesn't shuffle them again.
+        marked = checkpoint(best.join(unfinished.select("id", "more").distinct(), "id", "left"))
+        settled.append(marked.where(F.isnull("more")).drop("more"))
+        so_far = marked.where("more").drop("more")
+        improved = so_far.where(F.col("rank") == k)
         bounds = improved.select("id", _standing(F.col("distance_m"), F.col("other_id")).alias("improved"))
         unfinished = unfinished.join(bounds, "id", "left").withColumn("bound", F.least("bound", "improved"))
         probes = written(_subdivide(unfinished).select(*probes.columns))
         members = join_lookup(_members(candidates, probes), probes.select(*_CUBE).distinct(), _CUBE, "semi")
-        meetings.append(_meet(probes, members, k))
-    return checkpoint(_best(reduce(DataFrame.unionByName, meetings), k))
+        meeting = _meet(probes, members, k)
+        # A subdivision may repeat an answer of the cube around it.
+        best = _best(_pairs(meeting, k).unionByName(so_far.drop("rank")).repartition("id").distinct(), k)
+    return reduce(DataFrame.unionByName, settled, checkpoint(best))
 
 
 def _reach() -> Column:
@@ -158,9 +167,14 @@ def _within_bound() -> Column:
     return (F.col("other_id") != F.col("id")) & (_standing(F.col("distance_m"), F.col("other_id")) <= F.col("bound"))
 
 
-def _best(meetings: DataFrame, k: int) -> DataFrame:
-    pairs = meetings.where(_within_bound()).select("id", "on_spot", *_SPOT, "other_id", "other_value", "distance_m")
-    return first_per_group(pairs.repartition("id").distinct(), ["id"], ["distance_m", "other_id"], k, "rank")
+def _pairs(meeting: DataFrame, k: int) -> DataFrame:
+    """The seekers with their possible neighbours. Only one that stands in for points set aside keeps its position."""
+    full_spot = F.when(F.col("on_spot") == k + 1, F.struct(*_SPOT)).alias("full_spot")
+    return meeting.where(_within_bound()).select("id", full_spot, "other_id", "other_value", "distance_m")
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return first_per_group(pairs, ["id"], ["distance_m", "other_id"], k, "rank")
 
 
 def _subdivide(unfinished: DataFrame) -> DataFrame:
