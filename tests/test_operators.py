@@ -198,6 +198,25 @@ def test_only_the_best_pairs_are_shuffled_and_without_positions(spark, monkeypat
     assert not {"x", "y", "z"} & set(re.findall(r"(\w+)#", shuffled))
 
 
+@pytest.mark.parametrize(("close_together", "grids"), [(4, 1), (100, 2)])
+def test_candidates_are_not_copied_to_a_grid_that_few_points_need(spark, monkeypatch, close_together, grids):
+    copies, meet = [], nearest._meet
+
+    def counted(probes, members, k):
+        copies.append(members.count())
+        return meet(probes, members, k)
+
+    monkeypatch.setattr(nearest, "_meet", counted)
+    places = [(latitude, 106.5) for latitude in accumulate([10.5] + [1e-4] * close_together + [3e-4] * 200)]
+    points = spark.createDataFrame([(number, 1, *place, 0) for number, place in enumerate(places)], POINTS)
+    expected = [
+        (number, *min((metres(place, there), other) for other, there in enumerate(places) if other != number))
+        for number, place in enumerate(places)
+    ]
+    assert_rows(nearest.nearest_neighbours(points, 1, 50).select("id", "distance_m", "other_id"), expected)
+    assert copies == [grids * len(places)]
+
+
 def test_comparables_bear_nulls_repeats_and_a_crowded_spot(raw_table):
     crowded = [listing(ad_id=number) for number in (1, 2, 3, 4, 5, 5)]
     unusable = [listing(ad_id=None), listing(ad_id=6, latitude=None), listing(ad_id=7, price=NAN)]

nearest_comparables: don't copy all ads to a grid that few need

Symptom: The candidates were the largest shuffle left, 58 MB for 258,000 ads.
Evidence: Every ad was copied to each of six grids, although two of them served under 3% of the ads together.
Fix: The ads of a little-used grid start on the next coarser one, as long as the extra comparisons weigh less than one search per ad. The driver gets one count per grid. The search is exact from any starting grid.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 794 -> 532 s, shuffle 3.42 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 1007 -> 268 MB; at 6 GB of input CPU 2872 -> 2119 s, shuffle 20.91 -> 9.97 GB, spill 2.31 -> 2.32 GB, read 0.82 -> 0.84 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 764 -> 618 s, shuffle 3.42 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1007 -> 268 MB.

@@ -13,6 +13,7 @@
 
 import math
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,8 +96,7 @@ def _search(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     A seeker with no unfinished probe is settled. Its pairs are ranked once and take no part in later steps.
     """
-    levels_above_tiny = F.ceil((F.log2(2.0 * _reach()) - _TINY_LEVEL) / _LEVEL_STEP)
-    probes = seekers.withColumn("level", (_TINY_LEVEL + _LEVEL_STEP * levels_above_tiny).cast("int"))
+    probes = seekers.withColumn("level", _first_level(seekers))
     members = _members(candidates, probes)
     for axis in _AXES:
         probes = probes.withColumn(f"cube_{axis}", F.explode(F.sequence(*_reached_cubes(axis))))
@@ -119,6 +119,25 @@ def _search(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     return reduce(DataFrame.unionByName, settled, checkpoint(best))
 
 
+def _first_level(seekers: DataFrame) -> Column:
+    """The grid on which a seeker starts: the finest one in use whose cubes are twice as wide as its reach.
+
+    Each grid in use shuffles a copy of all candidates. So a grid hands its seekers to the next coarser one as
+    long as, counted by the growth in their cubes' area, they weigh less than all seekers together. The tiny
+    grid never does, since only its small quota keeps a crowd's ties cheap.
+    """
+    levels_above_tiny = F.ceil((F.log2(2.0 * _reach()) - _TINY_LEVEL) / _LEVEL_STEP)
+    finest = (_TINY_LEVEL + _LEVEL_STEP * levels_above_tiny).cast("int")
+    counts = dict(seekers.groupBy(finest).count().collect())
+    choices, weight = [], 0
+    for level, coarser in pairwise(sorted(counts)):
+        weight = (weight + counts[level]) * 4 ** (coarser - level)
+        if level == _TINY_LEVEL or weight >= sum(counts.values()):
+            choices.append(F.when(finest <= level, level))
+            weight = 0
+    return F.coalesce(*choices, F.lit(max(counts, default=_TINY_LEVEL)))
+
+
 def _reach() -> Column:
     """How far off, along any axis, a point may lie and still round to the bound's distance."""
     return F.col("bound.distance_m") * _UNITS_PER_METRE + math.ceil(0.501 * _UNITS_PER_METRE)
