@@ -217,6 +217,15 @@ def test_candidates_are_not_copied_to_a_grid_that_few_points_need(spark, monkeyp
     assert copies == [grids * len(places)]
 
 
+def test_the_search_for_neighbours_leaves_no_shuffle_registered(spark):
+    shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+    points = spark.createDataFrame([(number, 1, 10.5 + number / 1e4, 106.5, 0) for number in range(40)], POINTS)
+    before = shuffles.size()
+    found = nearest.nearest_neighbours(points, 3, 300)
+    assert shuffles.size() <= before
+    assert found.count() == found.count() == 120
+
+
 def test_comparables_bear_nulls_repeats_and_a_crowded_spot(raw_table):
     crowded = [listing(ad_id=number) for number in (1, 2, 3, 4, 5, 5)]
     unusable = [listing(ad_id=None), listing(ad_id=6, latitude=None), listing(ad_id=7, price=NAN)]

nearest_comparables: free each step's shuffle files at its end

Symptom: The search held 0.23 GB of disk for 58 MB of input.
Evidence: Every step ends in a checkpoint or a table, yet the 149 MB of shuffle files behind them stayed until some garbage collection.
Fix: The search runs under short_lived_shuffles, so Spark drops a step's shuffle files once its result is stored.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 794 -> 532 s, shuffle 3.42 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 1007 -> 268 MB; at 6 GB of input CPU 2872 -> 2119 s, shuffle 20.91 -> 9.97 GB, spill 2.31 -> 2.32 GB, read 0.82 -> 0.84 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 764 -> 618 s, shuffle 3.42 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1007 -> 268 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.geo import EARTH_RADIUS_M, whole_metres, z_order
 from wardbook.operators.joins import join_lookup, salted_join
 from wardbook.operators.ordering import SlicedGroups, first_per_group
-from wardbook.sources.scratch import checkpoint, written
+from wardbook.sources.scratch import checkpoint, short_lived_shuffles, written
 
 # How many members a cube answers with at a time. In cubes of two metres or less nearly all
 # distances tie and the ids decide, so a few are enough.
@@ -46,9 +46,11 @@ def nearest_neighbours(points: DataFrame, k: int, max_distance_m: int) -> DataFr
     any ``value``. The result has ``id``, ``rank``, ``other_id``, ``distance_m`` and ``other_value``.
     """
     curve = z_order("latitude", "longitude").alias("curve")
-    points = checkpoint(points.select("id", "group", "value", *_position(), curve))
-    leading = SlicedGroups.of(first_per_group(points, _SPOT, ["id"], k + 1, "on_spot"), ["group"], ["curve", "id"])
-    found = _search(checkpoint(_with_bounds(leading, k, max_distance_m)), leading.rows, k)
+    # Every step ends in a checkpoint or a table, so its shuffle files are of no use afterwards.
+    with short_lived_shuffles(points.sparkSession):
+        points = checkpoint(points.select("id", "group", "value", *_position(), curve))
+        leading = SlicedGroups.of(first_per_group(points, _SPOT, ["id"], k + 1, "on_spot"), ["group"], ["curve", "id"])
+        found = _search(checkpoint(_with_bounds(leading, k, max_distance_m)), leading.rows, k)
 
     answer = ["rank", "other_id", "distance_m", "other_value"]
     shared = found.where(F.isnotnull("full_spot")).select("full_spot.*", F.col("id").alias("last_leading_id"), *answer)
