@@ -77,6 +77,14 @@ def test_that_shuffle_splits_a_hot_day(spark, raw_table, at_scale):
     assert len(placed) == 300 and len({task for on, task in placed if on == day(5)}) >= 3
 
 
+def test_that_shuffle_carries_the_free_texts_behind_the_codes(raw_table):
+    raw = raw_table(listing())
+    shuffled = re.search(r"\) Exchange\nInput .*", physical_plan(raw.without_repeats(raw.read())))[0]
+    columns = [name for name in re.findall(r"(\w+)#", shuffled) if name in RAW_LISTINGS.names]
+    assert len(columns) == 64 and columns[-2:] == ["subject", "body"]
+    assert columns.index("commercial_type") < columns.index("account_name")
+
+
 def test_dimensions_without_statistics_cause_no_shuffle_of_the_rows(spark, raw_table):
     raw = raw_table(listing()).read()
     tables = session_tables(spark, wards=WARD_INFO, districts=DISTRICTS)

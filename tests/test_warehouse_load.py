@@ -252,6 +252,16 @@ def test_compaction_can_be_resumed_and_finds_nothing_the_second_time(raw_table,
     assert_rows(upkeep.compact_raw(once, twice), [(day(1), 3, 3, 1), (day(2), 2, 2, 1)])
 
 
+def test_compaction_keeps_odd_rows_apart_and_the_columns_in_their_order(spark, raw_table, folder):
+    texts = [(None, None), ("", None), (None, ""), ("a", None), (None, "a"), (None, "a ")]
+    distinct = [listing(ad_id=ad_id, subject=subject, body=body) for ad_id in (1, None) for subject, body in texts]
+    compacted = ParquetTable(folder / "compacted", RAW_LISTINGS, "list_time")
+    assert_rows(upkeep.compact_raw(raw_table(*distinct, *distinct), compacted), [(day(1), 24, 12, 1)])
+    assert_rows(compacted.read(), frame(spark, RAW_LISTINGS, distinct))
+    [file] = data_files(compacted)
+    assert spark.read.parquet(str(file)).columns == [name for name in RAW_LISTINGS.names if name != "list_time"]
+
+
 def test_exporting_twice_leaves_the_same_rows(spark, listings):
     house = DatabaseTable(spark, HOUSE, "house", trial_database(spark))
     raw = listings(listing(rooms=NAN), listing(rooms=None), *on_days(5, ad_id=2**62))

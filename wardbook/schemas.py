@@ -100,6 +100,23 @@ RAW_LISTINGS = layout(
     commercial_type=TEXT,
 )
 
+# The texts of an ad whose length differs from row to row, unlike that of its codes and flags.
+FREE_TEXTS = (
+    "date",
+    "ward_name",
+    "price_string",
+    "location",
+    "street_number",
+    "street_name",
+    "detail_address",
+    "address",
+    "company_logo",
+    "projectimages",
+    "account_name",
+    "subject",
+    "body",
+)
+
 # Fields that the listing service is known to send and that are left out on purpose.
 SKIPPED_AD_FIELDS = (
     "params",

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from wardbook.functions.dates import on_or_after
 from wardbook.operators.calendar import days_in
 from wardbook.operators.skew import tasks_per_key
+from wardbook.schemas import FREE_TEXTS
 from wardbook.session import temporary_setting
 from wardbook.sources.folders import Folder
 from wardbook.sources.scratch import checkpoint
@@ -143,7 +144,9 @@ class ParquetTable(Table):
         """A single shuffle both brings equal rows together and lays them out for writing."""
         if self.day_column is None:
             return super().without_repeats(rows)
-        rows = self.as_stored(rows)
+        # A shuffled row notes where each text starts. Ahead of the free texts these offsets recur, and so compress.
+        last = [name for name in FREE_TEXTS if name in self.schema.names]
+        rows = self.as_stored(rows).select(*[name for name in self.schema.names if name not in last], *last)
         slices = tasks_per_key(rows, [self.day_column])
         sliced = rows.withColumn(_DAY_SLICE, F.pmod(F.xxhash64(*rows.columns), F.lit(1) if slices is None else slices))
         return sliced.repartition(self.day_column, _DAY_SLICE).distinct()
